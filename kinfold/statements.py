@@ -1,15 +1,19 @@
 """Plain SQL definitions of what the jobs return, in the DuckDB dialect.
 
 They lie in the ``sql`` folders beside the jobs and are written for clarity, not for scale. The
-tests compare every job with its definition. A first line ``-- uses: a, b`` names the other
-definitions that a file reads as tables.
+tests compare every job with its definition.
+
+A ``-- uses:`` line names the other definitions that a file reads as tables. The form
+``alias = name(input: other)`` reads ``name`` with one of its inputs replaced by another
+definition, or by a day.
 """
 
+import re
 from functools import cache
-from graphlib import TopologicalSorter
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES_LINE = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_REBOUND = re.compile(r"(\w+) = (\w+)\((\w+): ([\w-]+)\)")
 
 
 @cache
@@ -18,14 +22,26 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
-    """The definitions that ``name`` and everything below it use."""
-    first_line = _texts()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if _USES in first_line else []
-    graph = {name: used}
-    for other in used:
-        graph |= _dependencies(other)
-    return graph
+def _tables(name: str, replaced: dict[str, str]) -> dict[str, str]:
+    """The query of ``name``, preceded by those of all the tables that it needs."""
+    if name in replaced:
+        return {name: replaced[name]}
+    tables = {}
+    for line in _USES_LINE.findall(_texts()[name]):
+        for use in line.split(", "):
+            if rebound := _REBOUND.fullmatch(use):
+                alias, target, source, other = rebound.groups()
+                is_day = other[0].isdigit()
+                query = f"SELECT DATE '{other}' AS day\n" if is_day else _compose(other, replaced)
+                tables[alias] = _compose(target, {**replaced, source: query})
+            else:
+                tables |= _tables(use, replaced)
+    return {**tables, name: _texts()[name]}
+
+
+def _compose(name: str, replaced: dict[str, str]) -> str:
+    tables = (f"{table} AS (\n{query})" for table, query in _tables(name, replaced).items())
+    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}\n"
 
 
 def names() -> list[str]:
@@ -34,7 +50,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """A self-contained statement over the input tables."""
-    order = TopologicalSorter(_dependencies(name)).static_order()
-    tables = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in order)
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    """A definition as one self-contained statement over the input tables."""
+    return _compose(name, {})
