@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.functions.cells import is_known
 from kinfold.functions.sql import listed, literal, present
 from kinfold.model import DETAILS, FEEDS
+from kinfold.operators.blocking import RAPID_AND_CRM
 from kinfold.operators.frames import derive, small_frame, stack_feeds, summarize
 from kinfold.operators.matching import subsets
-from kinfold.plans.candidates import RAPID_AND_CRM, keyed_records
-from kinfold.sources.dataset import staged_feeds
+from kinfold.sources.dataset import keyed_records, staged_feeds
 
 WEIGHED_FIELDS = ("name_key", "email_key", "phone_key", "title")
 

@@ -1,25 +1,20 @@
 """Matching on standardized keys: blocking, candidate pairs and their evaluation."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import or_unknown
 from kinfold.functions.keys import STANDARD_KEYS
 from kinfold.functions.sql import commonest, listed, literal, present
-from kinfold.model import FEEDS
 from kinfold.operators import blocking
-from kinfold.operators.blocking import PAIR
+from kinfold.operators.blocking import PAIR, RAPID_AND_CRM
 from kinfold.operators.cleaning import standardize
-from kinfold.operators.frames import derive, melt, small_frame, stack_feeds, summarize, union_all
+from kinfold.operators.frames import derive, melt, small_frame, summarize, union_all
 from kinfold.operators.matching import match_condition
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE
-from kinfold.sources.dataset import read_table, staged_feed, staged_feeds
+from kinfold.sources.dataset import keyed_records, read_table, staged_feed
 from kinfold.sources.scratch import materialize
 
-RAPID_AND_CRM = ("rapid", "crm")
-
 # The two values that must be equal at each tier, from strict to loose.
 TIERS = {
     1: ("email_key", "name_key"),
@@ -41,11 +36,6 @@ EVALUATED_RULES = {
 }
 
 
-def keyed_records(spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS) -> DataFrame:
-    """The staged records of the feeds in one table, with their comparison keys."""
-    return standardize(stack_feeds(staged_feeds(spark, data_dir, feeds)))
-
-
 def standardize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record keys that ignore case, layout, word order in names and legal forms."""
     return keyed_records(spark, data_dir).selectExpr("feed", "record_id", *STANDARD_KEYS)

@@ -14,10 +14,9 @@ from kinfold.operators.frames import derive, stack_feeds, summarize
 from kinfold.operators.maintenance import ClusterTable
 from kinfold.operators.skew import lookup
 from kinfold.operators.splitting import split_clusters
-from kinfold.plans.candidates import keyed_records
 from kinfold.rules import EVERY_OPT_OUT
 from kinfold.sources.csv_files import write_csv
-from kinfold.sources.dataset import staged_feeds
+from kinfold.sources.dataset import keyed_records, staged_feeds
 from kinfold.sources.scratch import materialize, output_folder
 from kinfold.sources.tables import refresh_table
 

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.model import FEEDS, Feeds, raw_schema
-from kinfold.operators.cleaning import stage
+from kinfold.operators.cleaning import stage, standardize
+from kinfold.operators.frames import stack_feeds
 from kinfold.rules import LITERAL, Preset
 from kinfold.sources import files
 from kinfold.sources.csv_files import read_csv
@@ -69,3 +70,8 @@ def staged_feeds(
 ) -> Feeds:
     """The current exports of several feeds, cleaned and typed."""
     return {feed: staged_feed(spark, data_dir, feed, preset) for feed in feeds}
+
+
+def keyed_records(spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS) -> DataFrame:
+    """The staged records of the feeds in one table, with their comparison keys."""
+    return standardize(stack_feeds(staged_feeds(spark, data_dir, feeds)))
