@@ -43,10 +43,10 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[chosen, ["left_id", "right_id", "score"]]
 
 
-def _choose(pairs: DataFrame, scored: Sequence[str]) -> DataFrame:
+def _choose(pairs: DataFrame, rule: MatchRule, scored: Sequence[str]) -> DataFrame:
     agreements = (f"INT({is_known(f'left_{c}')} AND left_{c} <=> right_{c})" for c in scored)
     candidates = pairs.selectExpr(
-        "left_block AS block",
+        f"xxhash64({listed(matching.block_of(rule, 'left_'))}) AS block",
         "left_record_id AS left_id",
         "right_record_id AS right_id",
         f"{' + '.join(agreements)} AS score",
@@ -154,23 +154,24 @@ def greedy_assignment(
 
     A pair's score is the number of ``scored`` columns in which it shares a known value.
     """
-    block = f"xxhash64({listed(matching.block_of(rule))}) AS block"
     columns = dict.fromkeys(["record_id", *rule.columns, *scored])
-    left, right = (rows.selectExpr(*columns, block) for rows in (left, right))
+    left, right = (rows.selectExpr(*columns) for rows in (left, right))
     crowded = matching.crowded_blocks([left, right], rule)
     if crowded is None:
-        return _choose(matching.match_pairs(left, right, rule, None), scored)
+        return _choose(matching.match_pairs(left, right, rule, None), rule, scored)
 
     small_left, left = matching.split_crowded(left, rule, crowded)
     small_right, right = matching.split_crowded(right, rule, crowded)
-    chosen = [_choose(matching.match_pairs(small_left, small_right, rule, None), scored)]
+    chosen = [_choose(matching.match_pairs(small_left, small_right, rule, None), rule, scored)]
+    left, right = matching.with_block(left, rule), matching.with_block(right, rule)
     while True:
         left, right = materialize(left, "free-left"), materialize(right, "free-right")
         keys = _shared_keys(_key_members(left, right, rule))
         loads = summarize(keys, ["block"], pairs="sum(pairs)")
         heavy = materialize(loads.where(f"pairs > {WALK_LIMIT}").drop("pairs"), "heavy-blocks")
         light = (lookup(rows, heavy, ["block"], "left_anti") for rows in (left, right))
-        chosen.append(_choose(matching.join_on_match_keys(*light, rule, "record_id"), scored))
+        pairs = matching.join_on_match_keys(*light, rule, "record_id")
+        chosen.append(_choose(pairs, rule, scored))
         if heavy.isEmpty():
             return union_all(chosen)
         left, right = (lookup(rows, heavy, ["block"], "left_semi") for rows in (left, right))

@@ -50,7 +50,7 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """One contraction: every node with the ``component`` that it merges into."""
+    """One contraction: each node's new ``component``, and whether tasks ``disagree`` on it."""
     node_type = edges.schema["src"].dataType.simpleString()
     # Rebalancing keeps a node's edges together unless they are too many for one task.
     arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
@@ -60,7 +60,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         dst_rank=f"xxhash64({seed}, dst)",
     )
     local = ranked.mapInPandas(_local_leaders, f"node {node_type}, leader {node_type}, rank BIGINT")
-    return summarize(local, ["node"], component="min_by(leader, rank)")
+    return summarize(
+        local, ["node"], component="min_by(leader, rank)", disagree="min(leader) <> max(leader)"
+    )
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
@@ -75,14 +77,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are non-null integers or strings. A component is named after an arbitrary member.
     """
-    edges = materialize(edges.selectExpr("src", "dst"), "edges")
     contractions = []
-    while not contractions or not edges.isEmpty():
-        merged = materialize(_merge_neighbours(edges, seed=len(contractions)), "contraction")
-        contractions.append(merged)
-        between = _relabel(_relabel(edges, "src", merged), "dst", merged).where("src <> dst")
-        edges = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    while True:
+        edges = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges = materialize(edges.distinct(), "edges")
+        merged = materialize(_merge_neighbours(edges, seed=len(contractions)), "contraction")
+        contractions.append(merged.drop("disagree"))
+        if merged.where("disagree").isEmpty():
+            break
+        edges = _relabel(_relabel(edges, "src", merged), "dst", merged).where("src <> dst")
     labels = contractions.pop()
     while contractions:
         labels = _relabel(contractions.pop(), "component", labels)

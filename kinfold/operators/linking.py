@@ -1,6 +1,6 @@
 """Linking sources: one merged row per matching pair, plus every row that matches nothing."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from kinfold.functions.sql import listed, present
 from kinfold.model import CONTACT_COLUMNS, Feeds
 from kinfold.operators import matching
 from kinfold.operators.frames import derive, summarize, union_all
-from kinfold.operators.matching import Side, as_side
+from kinfold.operators.matching import as_side
+from kinfold.operators.skew import lookup
 from kinfold.rules import MatchRule
 from kinfold.sources.scratch import materialize
 
@@ -57,23 +58,30 @@ def _outer_join_on_match_keys(left: DataFrame, right: DataFrame, rule: MatchRule
     """The same rows as ``_outer_join_on_blocks``, for blocks of any size."""
     left = materialize(derive(left, slot="monotonically_increasing_id()"), "crowded-left")
     right = materialize(derive(right, slot="monotonically_increasing_id()"), "crowded-right")
-    pairs = materialize(matching.join_on_match_keys(left, right, rule, "slot"), "crowded-pairs")
-
-    def unmatched(rows: DataFrame, side: Side) -> DataFrame:
-        slot = f"{side}_slot"
-        return as_side(rows, side).join(pairs.select(slot).distinct(), slot, "left_anti")
-
-    joined = union_all([pairs, unmatched(left, "left"), unmatched(right, "right")])
+    left_keys = matching.with_match_keys(left, rule, "left")
+    right_keys = matching.with_match_keys(right, rule, "right")
+
+    def unmatched(rows: DataFrame, keys: DataFrame, other_keys: DataFrame) -> DataFrame:
+        offered = other_keys.select("match_key").distinct()
+        return rows.join(lookup(keys, offered, ["match_key"], "left_semi"), "slot", "left_anti")
+
+    joined = union_all(
+        [
+            matching.join_on_match_keys(left, right, rule, "slot"),
+            as_side(unmatched(left, left_keys, right_keys), "left"),
+            as_side(unmatched(right, right_keys, left_keys), "right"),
+        ]
+    )
     return joined.drop("left_slot", "right_slot")
 
 
 def link_steps(
     sources: Feeds,
     rule: MatchRule,
+    crowded: DataFrame | None,
     *,
     prefer_known: bool = False,
     count_copies: bool = False,
-    sized_by: Iterable[DataFrame] | None = None,
 ) -> list[DataFrame]:
     """Link the two least trusted sources, then each next one with the merged result.
 
@@ -83,32 +91,32 @@ def link_steps(
     Args:
         sources: Two or more tables, the most trusted first. Columns with the same name are
             merged; ``label_source`` keeps ids and dates apart.
+        crowded: The result of ``crowded_blocks`` for the sources, or for supersets of them.
         prefer_known: See ``coalesce_by_priority``.
         count_copies: Link identical rows of a crowded block once instead of multiplying them.
             Adds a column ``<source>_copies`` per source; ``total_copies`` multiplies them.
-        sized_by: Tables that are cheaper to scan and hold at least the sources' rows, in which
-            to look for crowded blocks.
     """
     if len(sources) < 2:
         raise ValueError(f"linking needs at least two sources, got {list(sources)}")
-    blocks = matching.crowded_blocks(sized_by or sources.values(), rule)
-    small, crowded = [], []
-    for name, rows in reversed(list(sources.items())):
+    small, large = [], []
+    for name, rows in sources.items():
         copies = f"{name}_copies"
-        if blocks is not None:
-            rows, inside = matching.split_crowded(rows, rule, blocks)
+        if crowded is not None:
+            rows, inside = matching.split_crowded(rows, rule, crowded)
             if count_copies:
                 inside = summarize(inside, inside.columns, **{copies: "count(*)"})
-            crowded.append(inside)
+            large.append(inside)
         small.append(derive(rows, **{copies: "1L"}) if count_copies else rows)
 
-    routes = []
-    for tables, join in ((small, _outer_join_on_blocks), (crowded, _outer_join_on_match_keys)):
-        steps = tables[:1]
-        for table in tables[1:]:
-            steps.append(coalesce_by_priority(join(table, steps[-1], rule), prefer_known))
-        if steps:
-            routes.append(steps[1:])
+    def chain(tables: list[DataFrame], outer_join: Callable) -> list[DataFrame]:
+        steps = [tables[-1]]
+        for table in reversed(tables[:-1]):
+            steps.append(coalesce_by_priority(outer_join(table, steps[-1], rule), prefer_known))
+        return steps[1:]
+
+    routes = [chain(small, _outer_join_on_blocks)]
+    if large:
+        routes.append(chain(large, _outer_join_on_match_keys))
     return [union_all(parts) for parts in zip(*routes, strict=True)]
 
 

@@ -1,0 +1,71 @@
+"""Counting a record's matches in a standing table, and naming the newest, without pairing."""
+
+from pyspark.sql import DataFrame
+
+from kinfold.functions.sql import listed, present
+from kinfold.operators import matching
+from kinfold.operators.frames import derive, summarize, union_all
+from kinfold.operators.skew import lookup
+from kinfold.rules import MatchRule
+from kinfold.sources.scratch import materialize
+
+# Blocks of up to this many standing records are kept as a list and searched one by one.
+LIST_LIMIT = 50
+
+
+class MatchIndex:
+    """Standing records, stored once in a form that arriving records can look themselves up in.
+
+    A small block is a list of its records. A larger one is a count and a newest record per
+    match key, so that the work for one arriving record stays bounded.
+    """
+
+    def __init__(self, standing: DataFrame, rule: MatchRule) -> None:
+        self._rule = rule
+        self._alternatives = matching.subsets(rule.any_equal)[1:]
+        self._crowded = matching.crowded_blocks([standing], rule, LIST_LIMIT)
+        if self._crowded is not None:
+            standing, many = matching.split_crowded(standing, rule, self._crowded)
+            keys = summarize(
+                matching.with_match_keys(many, rule, "right", self._alternatives),
+                ["match_key"],
+                records="count(*)",
+                newest="max(struct(updated_at, record_id))",
+            )
+            self._keys = materialize(keys, "index-keys")
+        lists = summarize(
+            matching.with_block(standing.where(present(*matching.block_of(rule))), rule),
+            ["block"],
+            members=f"collect_list(struct(updated_at, record_id, {listed(rule.columns)}))",
+        )
+        self._lists = materialize(lists, "index-lists")
+
+    def best_matches(self, records: DataFrame) -> DataFrame:
+        """Per ``record_id``: ``has_block``, ``match_count`` and the newest as ``match_id``."""
+        records = derive(records, has_block=present(*matching.block_of(self._rule)))
+        if self._crowded is None:
+            return self._search_lists(records)
+        few, many = matching.split_crowded(records, self._rule, self._crowded)
+        return self._search_lists(few).unionByName(self._sum_keys(many))
+
+    def _search_lists(self, records: DataFrame) -> DataFrame:
+        beside = lookup(matching.with_block(records, self._rule), self._lists, ["block"])
+        is_match = matching.match_condition(self._rule, "", "member.")
+        return derive(beside, matches=f"filter(members, member -> {is_match})").selectExpr(
+            "record_id",
+            "has_block",
+            "coalesce(array_size(matches), 0L) AS match_count",
+            "array_max(matches).record_id AS match_id",
+        )
+
+    def _sum_keys(self, records: DataFrame) -> DataFrame:
+        """Inclusion and exclusion counts once a match that agrees on several alternatives."""
+        probes = matching.with_match_keys(records, self._rule, "left", self._alternatives)
+        agreeing = " + ".join(f"INT(match_key.{c} IS NOT NULL)" for c in self._rule.any_equal)
+        hits = lookup(probes, self._keys, ["match_key"], "inner")
+        return summarize(
+            union_all([hits, records]),
+            ["record_id", "has_block"],
+            match_count=f"coalesce(sum(IF(({agreeing or 1}) % 2 = 1, records, -records)), 0)",
+            match_id="max(newest).record_id",
+        )

@@ -43,14 +43,19 @@ def _value(rule: MatchRule, column: str, prefix: str = "") -> str:
     return value
 
 
-def block_of(rule: MatchRule) -> list[str]:
+def block_of(rule: MatchRule, prefix: str = "") -> list[str]:
     """The expressions that name a record's block. With a null among them it matches nothing."""
-    return [_value(rule, column) for column in rule.equal]
+    return [_value(rule, column, prefix) for column in rule.equal]
 
 
-def as_side(rows: DataFrame, side: Side) -> DataFrame:
-    """Prefix every column with ``left_`` or ``right_``."""
-    return rows.toDF(*(f"{side}_{column}" for column in rows.columns))
+def with_block(rows: DataFrame, rule: MatchRule) -> DataFrame:
+    """Add ``block``, the hash of the record's block."""
+    return derive(rows, block=f"xxhash64({listed(block_of(rule))})")
+
+
+def as_side(rows: DataFrame, side: Side, shared: str | None = None) -> DataFrame:
+    """Prefix every column with ``left_`` or ``right_``, except a ``shared`` one to join on."""
+    return rows.toDF(*(c if c == shared else f"{side}_{c}" for c in rows.columns))
 
 
 def match_condition(rule: MatchRule, left: str = "left_", right: str = "right_") -> str:
@@ -116,19 +121,20 @@ def with_match_keys(
     return keyed.where("match_key IS NOT NULL")
 
 
-def crowded_blocks(sources: Iterable[DataFrame], rule: MatchRule) -> DataFrame | None:
-    """The hashes of the crowded blocks, or ``None`` if there are none.
+def crowded_blocks(
+    sources: Iterable[DataFrame], rule: MatchRule, limit: int | None = None
+) -> DataFrame | None:
+    """The hashes of the blocks above the limit, by default ``CROWD_LIMIT``; ``None`` if none.
 
     A hash collision only sends a small block down the route for crowded ones, which is as exact.
     """
-    block = block_of(rule)
     tagged = [
-        rows.where(present(*block)).selectExpr(f"xxhash64({listed(block)}) AS _block", f"{n} AS n")
+        with_block(rows.where(present(*block_of(rule))), rule).selectExpr("block", f"{n} AS n")
         for n, rows in enumerate(sources)
     ]
     load = " * ".join(f"greatest(count_if(n = {n}), 1D)" for n in range(len(tagged)))
-    blocks = summarize(union_all(tagged), ["_block"], load=load)
-    crowded = materialize(blocks.where(f"load > {CROWD_LIMIT}").drop("load"), "crowded-blocks")
+    blocks = summarize(union_all(tagged), ["block"], load=load)
+    crowded = materialize(blocks.where(f"load > {limit or CROWD_LIMIT}").drop("load"), "crowded")
     return None if crowded.isEmpty() else crowded
 
 
@@ -136,24 +142,19 @@ def split_crowded(
     rows: DataFrame, rule: MatchRule, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The rows outside and inside the blocks that ``crowded_blocks`` found."""
-    tagged = derive(rows, _block=f"xxhash64({listed(block_of(rule))})")
-    outside = lookup(tagged, crowded, ["_block"], "left_anti")
-    inside = lookup(tagged, crowded, ["_block"], "left_semi")
-    return outside.drop("_block"), inside.drop("_block")
+    tagged = with_block(rows, rule)
+    outside = lookup(tagged, crowded, ["block"], "left_anti")
+    inside = lookup(tagged, crowded, ["block"], "left_semi")
+    return outside.drop("block"), inside.drop("block")
 
 
 def join_on_match_keys(
     left: DataFrame, right: DataFrame, rule: MatchRule, row_id: str
 ) -> DataFrame:
     """Every matching pair once, without comparing any two records that do not match."""
-
-    def keyed(rows: DataFrame, side: Side) -> DataFrame:
-        prefixed = as_side(with_match_keys(rows, rule, side), side)
-        return prefixed.withColumnRenamed(f"{side}_match_key", "match_key")
-
-    pairs = pair_join(
-        keyed(left, "left"), keyed(right, "right"), "match_key", f"left_{row_id}", f"right_{row_id}"
-    )
+    left = as_side(with_match_keys(left, rule, "left"), "left", shared="match_key")
+    right = as_side(with_match_keys(right, rule, "right"), "right", shared="match_key")
+    pairs = pair_join(left, right, "match_key", f"left_{row_id}", f"right_{row_id}")
     if len(rule.any_equal) > 1:
         first_agreement = " ".join(
             f"WHEN {_value(rule, c, 'left_')} = {_value(rule, c, 'right_')} THEN match_key.{c}"
@@ -181,34 +182,3 @@ def match_pairs(
     return match_pairs(left_small, right_small, rule, None).unionByName(
         join_on_match_keys(left_crowded, right_crowded, rule, row_id)
     )
-
-
-def match_index(standing: DataFrame, rule: MatchRule) -> DataFrame:
-    """Summarize standing records per match key, for ``best_matches``."""
-    return summarize(
-        with_match_keys(standing, rule, "right", subsets(rule.any_equal)[1:]),
-        ["match_key"],
-        records="count(*)",
-        newest="max(struct(updated_at, record_id))",
-    )
-
-
-def best_matches(records: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
-    """Per ``record_id``: ``match_count``, the newest match as ``match_id``, and ``has_block``.
-
-    No pair is formed. A standing record that agrees on several ``any_equal`` columns is counted
-    once by inclusion and exclusion over the subsets of those columns.
-    """
-    probes = with_match_keys(records, rule, "left", subsets(rule.any_equal)[1:])
-    agreeing = " + ".join(f"INT(match_key.{c} IS NOT NULL)" for c in rule.any_equal) or "1"
-    hits = lookup(probes, index, ["match_key"], "inner").selectExpr(
-        "record_id", "newest", f"IF(({agreeing}) % 2 = 1, records, -records) AS signed"
-    )
-    everyone = records.selectExpr("record_id", f"{present(*block_of(rule))} AS has_block")
-    return summarize(
-        union_all([hits, everyone]),
-        ["record_id"],
-        match_count="coalesce(sum(signed), 0)",
-        match_id="max(newest).record_id",
-        has_block="bool_or(has_block)",
-    )

@@ -9,7 +9,7 @@ from kinfold.operators import dedup, linking
 from kinfold.operators.cleaning import fill_defaults
 from kinfold.operators.enrichment import propagate_attributes
 from kinfold.operators.frames import derive
-from kinfold.operators.matching import fold_case
+from kinfold.operators.matching import crowded_blocks, fold_case
 from kinfold.operators.numbering import assign_ids, assign_ids_to_copies
 from kinfold.rules import EMAIL_RULE, LITERAL, SOURCE_PRIORITY, MatchRule, Preset
 from kinfold.sources.scratch import materialize
@@ -38,14 +38,17 @@ def link_feeds(
 ) -> list[DataFrame]:
     """Deduplicate the sightings and link the feeds named in ``priority``; see ``link_steps``."""
     sources = {feed: staged[feed] for feed in priority}
+    crowded = crowded_blocks(sources.values(), rule)
     if "rapid" in sources:
-        sources["rapid"] = dedupe_sightings(sources["rapid"], preset, rule.ignore_case)
+        latest = dedupe_sightings(sources["rapid"], preset, rule.ignore_case)
+        # Crowded blocks take a route of their own, which reads the sightings a second time.
+        sources["rapid"] = latest if crowded is None else materialize(latest, "sightings")
     return linking.link_steps(
         {feed: linking.label_source(rows, feed) for feed, rows in sources.items()},
         rule,
+        crowded,
         prefer_known=not preset.unknown_is_value,
         count_copies=count_copies,
-        sized_by=[staged[feed] for feed in priority],
     )
 
 

@@ -19,12 +19,15 @@ HASHES_PER_BAND = 6
 BUCKET_LIMIT = 50
 
 
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The few entries that are not alone in their ``bucket``, with its number of ``members``."""
+    shared = summarize(entries, ["bucket"], members="count(*)").where("members > 1")
+    return materialize(lookup(entries, shared, ["bucket"], "inner"), "shared-buckets")
+
+
 def _candidates(entries: DataFrame) -> DataFrame:
     """The pairs of different ``item`` values that share a ``bucket``."""
-    left, right = (
-        as_side(entries, side).withColumnRenamed(f"{side}_bucket", "bucket")
-        for side in ("left", "right")
-    )
+    left, right = (as_side(entries, side, shared="bucket") for side in ("left", "right"))
     pairs = pair_join(left, right, "bucket", "left_item", "right_item")
     return pairs.where("left_item < right_item")
 
@@ -54,7 +57,7 @@ def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     )
     bucket = f"xxhash64({group}, IF(at = 0, {text}, {_without(text, 'at')}))"
     entries = deletions.selectExpr("item", "at", f"{bucket} AS bucket")
-    candidates = _candidates(entries).selectExpr(
+    candidates = _candidates(_in_shared_buckets(entries)).selectExpr(
         "left_item", "right_item", "greatest(left_at, right_at) AS at"
     )
     a, b = f"left_{text}", f"right_{text}"
@@ -122,10 +125,7 @@ def similar_sets(rows: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
     entries = items.where("size(tokens) > 0").select(
         "item", F.expr("size(tokens) AS size"), F.explode_outer(buckets).alias("bucket")
     )
-    entries = materialize(entries, "bands")
-
-    shared = summarize(entries, ["bucket"], members="count(*)").where("members > 1")
-    entries = materialize(lookup(entries, shared, ["bucket"], "inner"), "shared-bands")
+    entries = _in_shared_buckets(materialize(entries, "bands"))
     small = entries.where(f"members <= {BUCKET_LIMIT}").drop("members")
     large = entries.where(f"members > {BUCKET_LIMIT}")
     if not large.isEmpty():

@@ -8,64 +8,71 @@ evidence that points to one person. Clusters can split but never merge.
 from pyspark.sql import DataFrame
 
 from kinfold.functions.names import similar_names
-from kinfold.functions.sql import commonest, present
+from kinfold.functions.sql import commonest, listed, literal, present
 from kinfold.operators.blocking import COMMUNAL_NAMES
 from kinfold.operators.clustering import LinkGroup, cluster_records
-from kinfold.operators.frames import derive, summarize
+from kinfold.operators.frames import derive, melt, summarize
 from kinfold.operators.skew import lookup
 from kinfold.sources.scratch import materialize
 
 IDENTIFIERS = ("phone_key", "email_key", "ip_address")
 
-# A value is spread out if it goes with many others and none of them has the majority.
-_SPREAD_OUT = f"(variety > {COMMUNAL_NAMES} AND NOT has_majority)"
+# Mailboxes that belong to a function of a company rather than to a person.
+ROLE_MAILBOXES = ("admin", "contact", "hello", "info", "office", "sales", "support", "team")
 
 
-def _with_usual(records: DataFrame, key: str, other: str) -> DataFrame:
-    """Add the ``usual`` ``other`` value of each ``key``, their ``variety`` and ``has_majority``."""
-    votes = summarize(records.where(present(key, other)), [key, other], n="count(*)")
-    habits = summarize(
-        votes,
-        [key],
-        usual=commonest(other, "n"),
-        variety="count(*)",
-        has_majority="2 * max(n) > sum(n)",
+def _without_filler_names(records: DataFrame) -> DataFrame:
+    """Blank the names that are seen at many company domains, none of which has the majority."""
+    keys = ["name_key", "domain_key"]
+    votes = summarize(records.where(present(*keys)), keys, n="count(*)")
+    names = summarize(
+        votes, ["name_key"], is_filler=f"count(*) > {COMMUNAL_NAMES} AND 2 * max(n) <= sum(n)"
     )
-    return lookup(records, habits, [key])
+    flagged = lookup(records, names.where("is_filler"), ["name_key"])
+    return derive(flagged, name_key="IF(is_filler, NULL, name_key)").drop("is_filler")
 
 
-def _with_holder(records: DataFrame, identifier: str) -> DataFrame:
-    """Add ``<identifier>_holder``: whom the record's identifier stands for, null if nobody.
+def _holders(records: DataFrame) -> DataFrame:
+    """Whom each phone, email or address stands for when it is used under a name, or under none.
 
-    Variants of the usual name count as that name. A nameless record goes to the usual name only
-    if that has the majority.
+    Variants of the value's commonest name count as that name, and a nameless use goes to it if
+    it has the majority. A value with many names and no majority stands for nobody.
     """
-    holder = f"""
-        CASE WHEN {_SPREAD_OUT} THEN NULL
-             WHEN usual IS NULL THEN IF({identifier} IS NULL, NULL, '')
-             WHEN name_key IS NULL THEN IF(has_majority, usual, NULL)
-             WHEN {similar_names("name_key", "usual")} THEN usual
-             ELSE name_key
-        END AS {identifier}_holder"""
-    held = _with_usual(records, identifier, "name_key").selectExpr(*records.columns, holder)
-    return materialize(held, "holders")
+    value = ["identifier", "value"]
+    uses = melt(records, ["name_key"], IDENTIFIERS, *value).where("value IS NOT NULL")
+    votes = summarize(uses, [*value, "name_key"], n="count(*)")
+    usual = summarize(votes, value, usual=f"coalesce({commonest('name_key', 'n')}, '')")
+    is_usual = f"name_key IS NULL OR {similar_names('name_key', 'usual')}"
+    held = derive(lookup(votes, usual, value), holder=f"IF({is_usual}, usual, name_key)")
+    held = materialize(held, "uses")
+    shares = summarize(
+        held,
+        value,
+        names="count(name_key)",
+        lead="sum(CASE WHEN name_key IS NULL THEN 0 WHEN holder = usual THEN n ELSE -n END)",
+    )
+    trusted = lookup(held, shares, value).where(
+        f"lead > 0 OR names <= IF(name_key IS NULL, 0, {COMMUNAL_NAMES})"
+    )
+    return materialize(trusted.selectExpr(*value, "name_key", "holder"), "holders")
 
 
 def split_clusters(records: DataFrame, within: str) -> DataFrame:
     """Add a finer ``cluster`` to standardized records that are grouped by the column ``within``."""
-    records = materialize(records, "keyed")
-    without_fillers = derive(
-        _with_usual(records, "name_key", "domain_key"), name_key=f"IF({_SPREAD_OUT}, NULL, name_key)"
-    )
-    held = without_fillers.selectExpr(*records.columns)
+    held = materialize(_without_filler_names(materialize(records, "keyed")), "named")
+    holders = _holders(held)
     for identifier in IDENTIFIERS:
-        held = _with_holder(held, identifier)
-    # A nameless record follows its phone, and its email only if that leads to nobody else.
+        own = holders.where(f"identifier = {literal(identifier)}").selectExpr(
+            f"value AS {identifier}", "name_key", f"holder AS {identifier}_holder"
+        )
+        held = lookup(held, own, [identifier, "name_key"], null_safe=True)
+    # A nameless record follows its phone, and its email only if that is the same person's own.
+    doubtful_email = f"""
+        substring_index(email_key, '@', 1) IN ({listed(map(literal, ROLE_MAILBOXES))})
+        OR NOT {similar_names("phone_key_holder", "email_key_holder")}"""
     held = derive(
         held,
-        email_key_holder="""
-            IF(name_key IS NULL AND phone_key_holder NOT IN ('', email_key_holder),
-               NULL, email_key_holder)""",
+        email_key_holder=f"IF(name_key IS NULL AND ({doubtful_email}), NULL, email_key_holder)",
         ip_address_holder="IF(name_key IS NULL, NULL, ip_address_holder)",
     )
     evidence = [

@@ -128,7 +128,8 @@ def _count_camps(records: DataFrame) -> dict[str, Counter]:
     camps = []
     for field in DETAILS:
         values = [f"{feed}_{field}" for feed in FEEDS]
-        camps += [literal(field), *(f"array_position(array({listed(values)}), {v})" for v in values)]
+        camps.append(literal(field))
+        camps += [f"array_position(array({listed(values)}), {value})" for value in values]
     ways = claims.selectExpr(f"stack({len(DETAILS)}, {listed(camps)}) AS (field, {listed(FEEDS)})")
     counts = {field: Counter() for field in DETAILS}
     for field, *way, emails in summarize(ways, ways.columns, emails="count(*)").collect():

@@ -44,7 +44,8 @@ def _link_profiles(profiles: DataFrame) -> list[DataFrame]:
         )
         for feed in SOURCE_PRIORITY
     }
-    rapid_crm, three_feeds = linking.link_steps(sources, EMAIL_RULE)
+    crowded = matching.crowded_blocks(sources.values(), EMAIL_RULE)
+    rapid_crm, three_feeds = linking.link_steps(sources, EMAIL_RULE, crowded)
     return [
         derive(rapid_crm, copies=linking.total_copies(("rapid", "crm"))),
         derive(three_feeds, copies=linking.total_copies(FEEDS)),

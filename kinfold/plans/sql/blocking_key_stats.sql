@@ -3,7 +3,8 @@ WITH uses AS (
     UNPIVOT (FROM standardize_contacts WHERE feed <> 'acme')
     ON COLUMNS('_key') INTO NAME key_name VALUE value
 ), shared AS (
-    SELECT key_name, value, count(*) FILTER (feed = 'rapid') AS r, count(*) FILTER (feed = 'crm') AS c
+    SELECT key_name, value,
+           count(*) FILTER (feed = 'rapid') AS r, count(*) FILTER (feed = 'crm') AS c
     FROM uses GROUP BY ALL HAVING r > 0 AND c > 0
 )
 SELECT key_name, count(value) AS blocks, CAST(coalesce(sum(r * c), 0) AS BIGINT) AS pairs,

@@ -2,8 +2,8 @@
 WITH records AS (FROM staged_records JOIN standardize_contacts USING (feed, record_id)),
 predictions AS (
     SELECT label,
-           (rapid_id, crm_id) IN (SELECT (right_id, left_id) FROM match_pairs WHERE left_feed = 'crm')
-               AS email_name_company,
+           (rapid_id, crm_id) IN (SELECT (right_id, left_id) FROM match_pairs
+                                  WHERE left_feed = 'crm') AS email_name_company,
            r.name = c.name AND ifnull(r.phone_number, 'N/A') = ifnull(c.phone_number, 'N/A')
                AS name_phone,
            (r.email_key = c.email_key) IS TRUE AS email_key,

@@ -1,2 +1,3 @@
 -- uses: numbered_snapshots, newest_versions
-SELECT * EXCLUDE (version_id) FROM numbered_snapshots SEMI JOIN newest_versions USING (feed, version_id)
+SELECT * EXCLUDE (version_id)
+FROM numbered_snapshots SEMI JOIN newest_versions USING (feed, version_id)

@@ -8,7 +8,7 @@ from kinfold.model import ALL_CELLS, FEED_CELLS
 from kinfold.operators.frames import derive
 from kinfold.operators.skew import lookup
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _per_feed(values: dict[str, str | int]) -> str:

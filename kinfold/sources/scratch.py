@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.sources import files
+from kinfold.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,10 +41,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, store them in scratch space and return the stored table."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, new_folder(rows.sparkSession, label))
 
 
 def release(spark: SparkSession) -> None:

@@ -4,13 +4,21 @@ import logging
 
 from pyspark.sql import DataFrame
 
+# A row group is the unit of parallel reading. Small ones let many tasks read what one wrote.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 
-def refresh_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create the Parquet table at ``path`` or replace all its rows, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rows as a Parquet table and read it back."""
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def refresh_table(rows: DataFrame, path: str) -> DataFrame:
+    """Create the table at ``path`` or replace all its rows, and read it back."""
+    return write_table(rows, path, "overwrite")
+
+
 def replace_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish rows to the session under a name, replacing any earlier definition."""
     rows.createOrReplaceTempView(name)

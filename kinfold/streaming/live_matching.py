@@ -6,6 +6,7 @@ from kinfold.functions.sql import listed
 from kinfold.model import typed_schema
 from kinfold.operators import matching
 from kinfold.operators.frames import small_frame, stack_feeds, union_all
+from kinfold.operators.match_index import MatchIndex
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE
 from kinfold.sources import files
@@ -22,9 +23,9 @@ LINK_FIELDS = ("name", "email_address", "phone_number", "company_name")
 LINK_SCHEMA = f"acme_id BIGINT, crm_id BIGINT, {typed_schema([*LINK_FIELDS, 'updated_at'])}"
 
 
-def route_sightings(rapid: DataFrame, crm_index: DataFrame) -> DataFrame:
+def route_sightings(rapid: DataFrame, crm: MatchIndex) -> DataFrame:
     """Each sighting with its ``status``, its number of crm matches and the newest of them."""
-    return matching.best_matches(rapid, crm_index, EMAIL_RULE).selectExpr(
+    return crm.best_matches(rapid).selectExpr(
         "record_id AS rapid_id",
         """CASE WHEN NOT has_block THEN 'no_email'
                 WHEN match_count = 0 THEN 'new'
@@ -46,11 +47,10 @@ def stream_match_crm(
     """
     folder = f"{output_folder(spark, out_dir)}/routed"
     output = f"{folder}/sightings"
-    crm = staged_feed(spark, data_dir, "crm")
-    index = materialize(matching.match_index(crm, EMAIL_RULE), "crm-index")
+    crm = MatchIndex(staged_feed(spark, data_dir, "crm"), EMAIL_RULE)
 
     def route(batch: DataFrame, number: int) -> None:
-        routed = route_sightings(batch, index).selectExpr("*", f"{number} AS batch")
+        routed = route_sightings(batch, crm).selectExpr("*", f"{number} AS batch")
         writer = routed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(output, "overwrite", ["status", "batch"])
 
@@ -110,8 +110,8 @@ def stream_link_feeds(
     """
     folder = f"{output_folder(spark, out_dir)}/links"
     table = VersionedTable(spark, f"{folder}/table", LINK_KEY)
-    arrivals = stack_feeds({feed: staged_stream(spark, data_dir, feed) for feed in ("acme", "crm")})
-    arrivals = arrivals.selectExpr("feed", "record_id", *LINK_FIELDS, "company_domain", "updated_at")
+    both = stack_feeds({feed: staged_stream(spark, data_dir, feed) for feed in ("acme", "crm")})
+    arrivals = both.selectExpr("feed", "record_id", *LINK_FIELDS, "company_domain", "updated_at")
 
     def link(batch: DataFrame, number: int) -> None:
         refresh_table(batch, f"{folder}/records/batch={number}")

@@ -19,7 +19,7 @@ from kinfold.operators.frames import derive, small_frame, stack_feeds, summarize
 from kinfold.plans.resolve import publish_contacts
 from kinfold.rules import LITERAL, Preset
 from kinfold.sources import files
-from kinfold.sources.dataset import SCHEMAS, table_path
+from kinfold.sources.dataset import table_path
 from kinfold.sources.deliveries import newest_versions
 from kinfold.sources.scratch import output_folder
 from kinfold.sources.versioned import VersionedTable
