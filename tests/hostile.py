@@ -47,7 +47,7 @@ ODD_NUMBERS = [
 ODD = {
     "name": [
         *("ann lee", "Lee, Ann", "Ann Lee ", " Ann Lee", "Ann\xa0Lee", "Anne Lee", "Ann Lea"),
-        *("Nan Lee", "Änn Lee", "Änn Lee", "Анн Ли", "Ann 𐐨ee", "Ann ｚee", "O'Brien"),
+        *("Nan Lee", "Änn Lee", "A\u0308nn Lee", "Анн Ли", "Ann 𐐨ee", "Ann ｚee", "O'Brien"),
         *('Bo "B" Kay', "Ed Pister", "N/A", "N/A ", "N/a", "NA", "", " ", "🌿", "Ann Lee\n"),
     ],
     "email_address": [
@@ -105,8 +105,9 @@ MALFORMED_VERSIONS = {1, 10}
 
 def _rows(rng, feed, count):
     """Random rows, of which a tenth are copies of the first two."""
+    cells = FEED_CELLS[feed]
     rows = [
-        {cell: rng.choice((ODD if rng.random() < 0.25 else USUAL)[cell]) for cell in FEED_CELLS[feed]}
+        {cell: rng.choice((ODD if rng.random() < 0.25 else USUAL)[cell]) for cell in cells}
         for _ in range(count)
     ]
     shared = {"email_address": "info@oak.example", "company_name": "Oak", "phone_number": "-1"}
@@ -140,8 +141,8 @@ def _csv_lines(rng):
         header = ",".join(cells)
         for first_line, quoting, count in (
             (header, csv.QUOTE_MINIMAL, 30),
-            ("﻿" + header, csv.QUOTE_ALL, 20),
-            ("﻿﻿" + header, csv.QUOTE_MINIMAL, 2),
+            ("\ufeff" + header, csv.QUOTE_ALL, 20),
+            ("\ufeff\ufeff" + header, csv.QUOTE_MINIMAL, 2),
             (None, csv.QUOTE_MINIMAL, 2),
         ):
             body = [_csv_line(row.values(), quoting) for row in _rows(rng, feed, count)]

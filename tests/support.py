@@ -49,7 +49,9 @@ def append_rows(folder, table, rows):
     numbered = [{"record_id": number, **row} for number, row in enumerate(rows, 1)]
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(numbered, schema), path / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(numbered, schema), path / ".draft")
+    (path / ".draft").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **tables):
