@@ -36,7 +36,7 @@ def _holders(records: DataFrame) -> DataFrame:
     """Whom each phone, email or address stands for when it is used under a name, or under none.
 
     Variants of the value's commonest name count as that name, and a nameless use goes to it if
-    it has the majority. A value with many names and no majority stands for nobody.
+    it has half of the named uses. A value with many names and no such lead stands for nobody.
     """
     value = ["identifier", "value"]
     uses = melt(records, ["name_key"], IDENTIFIERS, *value).where("value IS NOT NULL")
@@ -52,7 +52,7 @@ def _holders(records: DataFrame) -> DataFrame:
         lead="sum(CASE WHEN name_key IS NULL THEN 0 WHEN holder = usual THEN n ELSE -n END)",
     )
     trusted = lookup(held, shares, value).where(
-        f"lead > 0 OR names <= IF(name_key IS NULL, 0, {COMMUNAL_NAMES})"
+        f"lead >= 0 OR name_key IS NOT NULL AND names <= {COMMUNAL_NAMES}"
     )
     return materialize(trusted.selectExpr(*value, "name_key", "holder"), "holders")
 
@@ -67,18 +67,21 @@ def split_clusters(records: DataFrame, within: str) -> DataFrame:
         )
         held = lookup(held, own, [identifier, "name_key"], null_safe=True)
     # A nameless record follows its phone, and its email only if that is the same person's own.
-    doubtful_email = f"""
-        substring_index(email_key, '@', 1) IN ({listed(map(literal, ROLE_MAILBOXES))})
-        OR NOT {similar_names("phone_key_holder", "email_key_holder")}"""
+    is_role = f"substring_index(email_key, '@', 1) IN ({listed(map(literal, ROLE_MAILBOXES))})"
+    doubtful_email = f"{is_role} OR NOT {similar_names('phone_key_holder', 'email_key_holder')}"
     held = derive(
         held,
         email_key_holder=f"IF(name_key IS NULL AND ({doubtful_email}), NULL, email_key_holder)",
         ip_address_holder="IF(name_key IS NULL, NULL, ip_address_holder)",
     )
+    both_own = f"{present('email_key_holder', 'phone_key_holder')} AND NOT {is_role}"
     evidence = [
-        *((identifier, f"{identifier}_holder") for identifier in IDENTIFIERS),
+        # A value that never comes with a name links its records only within one company.
+        *((key, f"IF({key}_holder = '', domain_key, {key}_holder)") for key in IDENTIFIERS),
         ("name_key", "domain_key"),
         ("name_key", "company_key"),
+        # An own email and phone together outweigh a name, which may be in another script.
+        ("email_key", f"IF({both_own}, phone_key, NULL)"),
     ]
     groups = [LinkGroup((within, *values)) for values in evidence]
     return cluster_records(held, groups).selectExpr(*records.columns, "cluster")
