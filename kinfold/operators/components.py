@@ -54,8 +54,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     # Rebalancing keeps a node's edges together unless they are too many for one task.
     arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
+    # In sorted order, a task that is run again gives the same answer.
     ranked = derive(
-        arcs.sortWithinPartitions("src"),
+        arcs.sortWithinPartitions("src", "dst"),
         src_rank=f"xxhash64({seed}, src)",
         dst_rank=f"xxhash64({seed}, dst)",
     )

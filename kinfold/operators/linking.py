@@ -46,7 +46,8 @@ def coalesce_by_priority(pairs: DataFrame, prefer_known: bool = False) -> DataFr
 def _outer_join_on_blocks(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """One full outer join, for rows whose blocks are all small."""
     # Rows without a block match nothing. Scattering them keeps them out of one shared task.
-    scatter = f"IF({present(*matching.block_of(rule))}, -1, spark_partition_id())"
+    block = matching.block_of(rule)
+    scatter = f"IF({present(*block)}, xxhash64({listed(block)}), spark_partition_id())"
     condition = f"left_scatter = right_scatter AND {matching.match_condition(rule)}"
     joined = as_side(derive(left, scatter=scatter), "left").join(
         as_side(derive(right, scatter=scatter), "right"), F.expr(condition), "full"

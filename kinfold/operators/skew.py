@@ -35,15 +35,17 @@ def lookup(
     gives the table that shuffle, and lets the sort compare numbers before text.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
+    hashed = f"xxhash64({listed(keys)})"
     equals = "<=>" if null_safe else "="
-    condition = all_of(
-        [
-            f"xxhash64({listed(aliases)}) = xxhash64({listed(aliases.values())})",
-            *(f"{key} {equals} {alias}" for key, alias in aliases.items()),
-        ]
-    )
-    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    same_keys = (f"{key} {equals} {alias}" for key, alias in aliases.items())
+    condition = F.expr(all_of([f"{hashed} = _hash", *same_keys]))
+    table = table.selectExpr("*", f"{hashed} AS _hash").withColumnsRenamed(aliases)
+    if how == "inner":
+        # An inner join could broadcast the rows instead, and Spark underestimates exploded rows.
+        joined = rows.join(table, condition, "left").where(f"{hashed} <=> _hash")
+    else:
+        joined = rows.join(table, condition, how)
+    return joined.drop("_hash", *aliases.values())
 
 
 def pair_join(

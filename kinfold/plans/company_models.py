@@ -12,6 +12,7 @@ from kinfold.functions.keys import words
 from kinfold.functions.sql import commonest
 from kinfold.operators.frames import derive, melt, summarize, union_all
 from kinfold.operators.skew import lookup
+from kinfold.session import side_by_side
 from kinfold.sources.dataset import staged_feed
 from kinfold.sources.scratch import materialize, output_folder
 from kinfold.sources.tables import report_metrics
@@ -121,13 +122,13 @@ def _guess_revenues(companies: DataFrame) -> DataFrame:
     )
     assembler = VectorAssembler(inputCols=["size", "categories"], outputCol="features")
     rows = assembler.transform(hasher.transform(rows))
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    predicted = union_all(
-        regression.fit(rows.where(f"fold <> {fold} AND label IS NOT NULL")).transform(
-            rows.where(f"fold = {fold}")
-        )
-        for fold in range(FOLDS)
-    )
+
+    def hold_out(fold: int) -> DataFrame:
+        examples = rows.where(f"fold <> {fold} AND label IS NOT NULL")
+        model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
+        return model.transform(rows.where(f"fold = {fold}"))
+
+    predicted = union_all(side_by_side(rows.sparkSession, hold_out, range(FOLDS)).values())
     revenue = f"exp(least(greatest(prediction, 0), {MAX_LOG_REVENUE})) AS predicted_revenue"
     return materialize(predicted.selectExpr(*companies.columns, revenue), "revenues")
 

@@ -14,7 +14,8 @@ from kinfold.operators.frames import derive, stack_feeds, summarize, union_all
 from kinfold.operators.maintenance import CombinedTable, ContactMaster
 from kinfold.operators.skew import lookup
 from kinfold.plans.resolve import publish_contacts
-from kinfold.plans.staging import load_staging
+from kinfold.plans.staging import load_all_staging
+from kinfold.session import side_by_side
 from kinfold.sources.dataset import read_table
 from kinfold.sources.deliveries import VERSION_ORDER, newest_versions, staged_as_of, staged_versions
 from kinfold.sources.scratch import output_folder
@@ -58,8 +59,7 @@ def gate_feed_versions(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     verdicts = refresh_table(verdicts, f"{out_dir}/version_gate")
     current = newest_versions(versions.join(verdicts.where("is_current"), _VERSION, "left_semi"))
-    for feed, staged in staged_versions(spark, data_dir, current).items():
-        load_staging(staged, feed, out_dir)
+    load_all_staging(spark, staged_versions(spark, data_dir, current), out_dir)
     return verdicts
 
 
@@ -139,7 +139,7 @@ def backfill_contacts(
         contacts = publish_contacts(staged, f"{out_dir}/backfill/as_of={day}")
         return contacts.selectExpr(f"DATE '{day}' AS as_of", "*")
 
-    return union_all(map(rebuild, days))
+    return union_all(side_by_side(spark, rebuild, sorted(set(days))).values())
 
 
 def upsert_contact_master(

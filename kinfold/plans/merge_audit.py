@@ -10,7 +10,8 @@ from kinfold.operators.cleaning import standardize
 from kinfold.operators.dedup import has_known_key
 from kinfold.operators.frames import derive, summarize, union_all
 from kinfold.operators.skew import lookup
-from kinfold.rules import CORRECTED, EVERY_OPT_OUT, LITERAL, Preset
+from kinfold.rules import EVERY_OPT_OUT, LITERAL, PRESETS, Preset
+from kinfold.session import side_by_side
 from kinfold.sources.dataset import staged_feed, staged_feeds
 
 
@@ -93,13 +94,13 @@ def compare_rule_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids and intent signals are left out of the comparison, because they differ everywhere.
     """
     content = [column for column in CONTACT_COLUMNS if column != "intent_signals"]
-    both = union_all(
-        resolution.merge(_combined(spark, data_dir, preset), preset).selectExpr(
-            *content, f"copies AS {name}"
-        )
-        for name, preset in (("literal_rows", LITERAL), ("corrected_rows", CORRECTED))
-    )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("literal_rows", "corrected_rows")}
+
+    def merged(name: str) -> DataFrame:
+        contacts = resolution.merge(_combined(spark, data_dir, PRESETS[name]), PRESETS[name])
+        return contacts.selectExpr(*content, f"copies AS {name}_rows")
+
+    both = union_all(side_by_side(spark, merged, PRESETS).values())
+    totals = {f"{name}_rows": f"coalesce(sum({name}_rows), 0)" for name in PRESETS}
     emails = summarize(
         summarize(both, content, **totals),
         ["email_address"],

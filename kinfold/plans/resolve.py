@@ -8,7 +8,7 @@ from kinfold.model import FEEDS, Feeds
 from kinfold.operators import resolution
 from kinfold.operators.cleaning import stage
 from kinfold.operators.skew import repeat_rows
-from kinfold.plans.staging import load_staging
+from kinfold.plans.staging import load_all_staging
 from kinfold.rules import CORRECTED, LITERAL, Preset
 from kinfold.sources.csv_files import write_contacts
 from kinfold.sources.dataset import feed_path, read_export
@@ -35,10 +35,8 @@ def run_resolution(
     Args:
         inputs: The path of each feed, either a ``.parquet`` table or headed CSV files.
     """
-    staged = {}
-    for feed in FEEDS:
-        cleaned = stage(read_export(spark, inputs[feed], feed), feed, preset)
-        staged[feed] = load_staging(cleaned, feed, out_dir)
+    cleaned = {feed: stage(read_export(spark, inputs[feed], feed), feed, preset) for feed in FEEDS}
+    staged = load_all_staging(spark, cleaned, out_dir)
     combined = resolution.combine_counted(staged, preset)
     replace_view(resolution.dedupe_sightings(staged["rapid"], preset), "rapid_latest")
     replace_view(repeat_rows(combined), "combined_contacts")

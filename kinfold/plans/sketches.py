@@ -80,7 +80,7 @@ def approx_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = _sketch_known_values(
         spark, data_dir, OVERLAP_COLUMNS, sketch=f"theta_sketch_agg({{}}, {SKETCH_BITS})"
     )
-    side_by_side = summarize(
+    per_column = summarize(
         sketches,
         ["column_name"],
         **{feed: f"max(IF(feed = {literal(feed)}, sketch, NULL))" for feed in FEEDS},
@@ -88,7 +88,7 @@ def approx_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = [f"{literal(a)}, {literal(b)}, {a}, {b}" for a, b in combinations(sorted(FEEDS), 2)]
     either = f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS}))"
     shared = "theta_sketch_estimate(theta_intersection(a, b))"
-    return side_by_side.selectExpr(
+    return per_column.selectExpr(
         "column_name", f"stack({len(pairs)}, {listed(pairs)}) AS (left_feed, right_feed, a, b)"
     ).selectExpr(
         "left_feed",

@@ -6,6 +6,8 @@ malformed dates and numbers become null. All other text is kept exactly as deliv
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.model import Feeds
+from kinfold.session import side_by_side
 from kinfold.sources.dataset import staged_feed
 from kinfold.sources.scratch import output_folder
 from kinfold.sources.tables import refresh_table, replace_view
@@ -22,6 +24,11 @@ def load_staging(staged: DataFrame, feed: str, out_dir: str | None) -> DataFrame
     return replace_view(refresh_table(staged, path), f"{feed}_contacts")
 
 
+def load_all_staging(spark: SparkSession, staged: Feeds, out_dir: str) -> Feeds:
+    """``load_staging`` for several feeds."""
+    return side_by_side(spark, lambda feed: load_staging(staged[feed], feed, out_dir), staged)
+
+
 def stage_crm_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the in-house crm export into its staging table."""
     return load_staging(staged_feed(spark, data_dir, "crm"), "crm", out_dir)

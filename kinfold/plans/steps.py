@@ -9,7 +9,7 @@ from kinfold.functions.cells import or_unknown
 from kinfold.model import ALL_CELLS, CONTACT_ORDER, DATES, FEEDS, IDENTITY
 from kinfold.operators import cleaning, enrichment, linking, matching, numbering, resolution
 from kinfold.operators.frames import stack_feeds
-from kinfold.plans.staging import load_staging, staging_path
+from kinfold.plans.staging import load_all_staging, staging_path
 from kinfold.rules import EMAIL_RULE, SOURCE_PRIORITY
 from kinfold.sources import csv_files, files, tables
 from kinfold.sources.dataset import raw_feed, staged_feed, staged_feeds
@@ -59,17 +59,15 @@ def conform_schema(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def refresh_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace all three staging tables and show their rows."""
-    out_dir = output_folder(spark, out_dir)
     staged = staged_feeds(spark, data_dir)
-    return stack_feeds({feed: load_staging(rows, feed, out_dir) for feed, rows in staged.items()})
+    return stack_feeds(load_all_staging(spark, staged, output_folder(spark, out_dir)))
 
 
 def read_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show the stored staging tables as they are, loading only those that do not exist yet."""
     out_dir = output_folder(spark, out_dir)
-    for feed in FEEDS:
-        if not files.exists(spark, staging_path(out_dir, feed)):
-            load_staging(staged_feed(spark, data_dir, feed), feed, out_dir)
+    absent = [feed for feed in FEEDS if not files.exists(spark, staging_path(out_dir, feed))]
+    load_all_staging(spark, staged_feeds(spark, data_dir, absent), out_dir)
     return stack_feeds({feed: spark.read.parquet(staging_path(out_dir, feed)) for feed in FEEDS})
 
 

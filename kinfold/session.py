@@ -1,9 +1,17 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and sharing it among threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 5
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,3 +30,12 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partitions are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("kinfold").config(map=settings).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """Do independent Spark work for each item at once, so that no job's tail idles the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return {item: future.result() for item, future in zip(items, futures, strict=True)}
