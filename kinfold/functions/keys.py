@@ -11,6 +11,7 @@ LEGAL_FORMS = ("inc", "llc", "ltd", "corp")
 
 WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
 PHONE_DIGITS = 10
+FILLER_PHONE_KEY = "0" * PHONE_DIGITS
 
 
 def words(text: str) -> str:

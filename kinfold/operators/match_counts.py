@@ -1,4 +1,4 @@
-"""Counting a record's matches in a standing table, and naming the newest, without pairing."""
+"""Counting matches without forming the pairs."""
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,29 @@ from kinfold.sources.scratch import materialize
 LIST_LIMIT = 50
 
 
+def _signed_keys(rows: DataFrame, rule: MatchRule, side: matching.Side) -> DataFrame:
+    """Match keys for every subset of the ``any_equal`` columns, each with a ``sign``.
+
+    By inclusion and exclusion, the signs of the keys that a matching pair shares add up to one.
+    """
+    keys = matching.with_match_keys(rows, rule, side, matching.subsets(rule.any_equal)[1:])
+    agreeing = " + ".join(f"INT(match_key.{column} IS NOT NULL)" for column in rule.any_equal)
+    return derive(keys, sign=f"IF(({agreeing or 1}) % 2 = 1, 1, -1)")
+
+
+def count_pairs(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+    """The number of matching ``pairs`` in each block that has any."""
+    keys = union_all(
+        _signed_keys(rows, rule, side).selectExpr("match_key", "sign", f"'{side}' AS side")
+        for rows, side in ((left, "left"), (right, "right"))
+    )
+    products = summarize(
+        keys, ["match_key", "sign"], n="count_if(side = 'left') * count_if(side = 'right')"
+    )
+    shared = products.where("n > 0").selectExpr("match_key.*", "sign * n AS signed")
+    return summarize(shared, rule.equal, pairs="sum(signed)")
+
+
 class MatchIndex:
     """Standing records, stored once in a form that arriving records can look themselves up in.
 
@@ -22,12 +45,11 @@ class MatchIndex:
 
     def __init__(self, standing: DataFrame, rule: MatchRule) -> None:
         self._rule = rule
-        self._alternatives = matching.subsets(rule.any_equal)[1:]
         self._crowded = matching.crowded_blocks([standing], rule, LIST_LIMIT)
         if self._crowded is not None:
             standing, many = matching.split_crowded(standing, rule, self._crowded)
             keys = summarize(
-                matching.with_match_keys(many, rule, "right", self._alternatives),
+                _signed_keys(many, rule, "right"),
                 ["match_key"],
                 records="count(*)",
                 newest="max(struct(updated_at, record_id))",
@@ -59,13 +81,10 @@ class MatchIndex:
         )
 
     def _sum_keys(self, records: DataFrame) -> DataFrame:
-        """Inclusion and exclusion counts once a match that agrees on several alternatives."""
-        probes = matching.with_match_keys(records, self._rule, "left", self._alternatives)
-        agreeing = " + ".join(f"INT(match_key.{c} IS NOT NULL)" for c in self._rule.any_equal)
-        hits = lookup(probes, self._keys, ["match_key"], "inner")
+        hits = lookup(_signed_keys(records, self._rule, "left"), self._keys, ["match_key"], "inner")
         return summarize(
             union_all([hits, records]),
             ["record_id", "has_block"],
-            match_count=f"coalesce(sum(IF(({agreeing or 1}) % 2 = 1, records, -records)), 0)",
+            match_count="coalesce(sum(sign * records), 0)",
             match_id="max(newest).record_id",
         )

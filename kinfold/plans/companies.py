@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import is_known, known
-from kinfold.functions.sql import commonest, listed
+from kinfold.functions.sql import commonest, listed, present
 from kinfold.functions.topics import topics
 from kinfold.model import COMPANY_FACTS
 from kinfold.operators import enrichment, resolution
@@ -109,6 +109,28 @@ def cluster_companies(spark: SparkSession, data_dir: str, hub_partners: int = 10
     )
 
 
+def infer_visitor_companies(
+    spark: SparkSession, data_dir: str, min_share: float = 0.8, min_support: int = 2
+) -> DataFrame:
+    """Propose a company domain for sightings that lack one, from the others at their IP address.
+
+    An address speaks for a domain if at least ``min_support`` of its sightings, and ``min_share``
+    of those with any domain, name it. A gateway that many companies use speaks for none.
+    """
+    sightings = standardize(staged_feed(spark, data_dir, "rapid"))
+    keys = ["ip_address", "domain_key"]
+    votes = summarize(sightings.where(present(*keys)), keys, n="count(*)")
+    offices = summarize(
+        votes,
+        ["ip_address"],
+        proposed_domain=commonest("domain_key", "n"),
+        support="max(n)",
+        share="max(n) / sum(n)",
+    ).where(f"support >= {min_support} AND share >= {min_share}D")
+    unknown = sightings.where("domain_key IS NULL").selectExpr("record_id", "ip_address")
+    return lookup(unknown, offices, ["ip_address"], "inner")
+
+
 def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the corrected contacts per company: reach, opt-outs, activity and top topic."""
     staged = staged_feeds(spark, data_dir, preset=CORRECTED)

@@ -89,6 +89,35 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.selectExpr(*_VERSION, *ALL_CELLS, "copies_before", "copies_after")
 
 
+def flag_suspect_versions(spark: SparkSession, data_dir: str, min_share: float = 0.8) -> DataFrame:
+    """Measure each version's churn and flag deliveries that would silently shrink a feed.
+
+    Such versions are well formed, so the gate loads them. ``finding`` is ``empty``, or
+    ``cut_short`` for fewer than ``min_share`` of the rows of the last version that had any, or
+    ``unchanged``, or else ``ok``.
+    """
+    churn = summarize(
+        snapshot_changes(spark, data_dir),
+        _VERSION,
+        added_rows="sum(greatest(copies_after - copies_before, 0))",
+        removed_rows="sum(greatest(copies_before - copies_after, 0))",
+    )
+    versions = read_table(spark, data_dir, "feed_versions").join(churn, _VERSION, "left")
+    sized = derive(versions.fillna(0), row_count=f"sum(added_rows - removed_rows) OVER {_TIMELINE}")
+    usual_rows = f"lag(nullif(row_count, 0)) IGNORE NULLS OVER {_TIMELINE}"
+    return sized.selectExpr(
+        *_VERSION,
+        "row_count",
+        "added_rows",
+        "removed_rows",
+        f"""CASE WHEN row_count = 0 THEN 'empty'
+                 WHEN row_count < {min_share} * {usual_rows} THEN 'cut_short'
+                 WHEN added_rows + removed_rows = 0 THEN 'unchanged'
+                 ELSE 'ok'
+            END AS finding""",
+    )
+
+
 def crm_contact_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,8 @@ links and their contact are reduced to one row with a count. Repeated records th
 counts instead of rows.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import known, or_unknown
@@ -12,6 +14,7 @@ from kinfold.functions.sql import listed, literal
 from kinfold.model import CONTACT_KEY, DETAILS, FEEDS, VISITOR_KEY, Feeds
 from kinfold.operators import linking, matching, resolution
 from kinfold.operators.frames import derive, stack_feeds, summarize, union_all
+from kinfold.operators.match_counts import count_pairs
 from kinfold.operators.numbering import assign_ids
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE, SOURCE_PRIORITY
@@ -111,6 +114,22 @@ def match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_records(linked, ["email_address"]).where("max_copies > 1")
 
 
+def forecast_match_pairs(spark: SparkSession, data_dir: str, min_pairs: int = 10) -> DataFrame:
+    """Count, without forming them, the matching pairs that each email would give between feeds.
+
+    Linking cannot be cheaper than its output. Run this on a new feed first, to find the shared
+    mailboxes and fillers that should be blanked. Lists emails with at least ``min_pairs`` pairs.
+    """
+    staged = staged_feeds(spark, data_dir)
+    counts = union_all(
+        count_pairs(staged[left], staged[right], EMAIL_RULE).selectExpr(
+            f"{literal(left)} AS left_feed", f"{literal(right)} AS right_feed", "*"
+        )
+        for left, right in combinations(sorted(FEEDS), 2)
+    )
+    return counts.where(f"pairs >= {min_pairs}")
+
+
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for a run in one row: how many rows enter, match and leave at every stage."""
     staged = staged_feeds(spark, data_dir)

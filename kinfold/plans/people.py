@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.functions.keys import PHONE_DIGITS, STANDARD_KEYS, phone_key
-from kinfold.functions.sql import listed, present
+from kinfold.functions.keys import FILLER_PHONE_KEY, STANDARD_KEYS, phone_key
+from kinfold.functions.sql import listed, literal, present
 from kinfold.model import DATES
 from kinfold.operators import clustering
 from kinfold.operators.cleaning import standardize
@@ -106,7 +106,7 @@ def export_call_list(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     newest_first = "updated_at IS NULL, -unix_date(updated_at)"
     numbers = summarize(
-        golden.where(f"phone_key <> '{'0' * PHONE_DIGITS}'"),
+        golden.where(f"phone_key <> {literal(FILLER_PHONE_KEY)}"),
         ["phone_key"],
         people="count(*)",
         listed_as=f"min(struct({newest_first}, {listed(ROOT)}, name, company_name, country))",

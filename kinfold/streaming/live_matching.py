@@ -6,7 +6,7 @@ from kinfold.functions.sql import listed
 from kinfold.model import typed_schema
 from kinfold.operators import matching
 from kinfold.operators.frames import small_frame, stack_feeds, union_all
-from kinfold.operators.match_index import MatchIndex
+from kinfold.operators.match_counts import MatchIndex
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE
 from kinfold.sources import files
