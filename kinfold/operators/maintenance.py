@@ -92,7 +92,13 @@ class CombinedTable(VersionedTable):
 
     def relink(self, old: Feeds, new: Feeds, version_ids: dict[str, int]) -> DataFrame:
         """Move the table from the ``old`` to the ``new`` feeds, and return its changes."""
-        scopes = materialize(_touched_scopes(old, new), "scopes")
+        stored_ids = self.version_ids()
+        changed = {}
+        for feed, rows in new.items():
+            edits = count_changes(derive(old[feed], copies="1"), derive(rows, copies="1"))
+            is_redelivered = stored_ids.get(feed) != version_ids.get(feed)
+            changed[feed] = edits if is_redelivered else edits.where("FALSE")
+        scopes = materialize(_touched_scopes(changed, new["rapid"]), "scopes")
 
         def in_scope(rows: DataFrame) -> DataFrame:
             return lookup(derive(rows, scope=_SCOPE), scopes, ["scope"], "left_semi").drop("scope")
@@ -113,14 +119,10 @@ def _same_visitors(sightings: DataFrame, some: DataFrame) -> DataFrame:
     return lookup(sightings, some.selectExpr(*VISITOR_KEY).distinct(), VISITOR_KEY, "left_semi")
 
 
-def _touched_scopes(old: Feeds, new: Feeds) -> DataFrame:
+def _touched_scopes(changed: Feeds, sightings: DataFrame) -> DataFrame:
     """The scopes of all changed rows, and of the sightings that these may revive or displace."""
-    changed = {
-        feed: count_changes(derive(old[feed], copies="1"), derive(new[feed], copies="1"))
-        for feed in new
-    }
-    changed["rapid"] = materialize(changed["rapid"], "changed-sightings")
-    affected = [*changed.values(), _same_visitors(new["rapid"], changed["rapid"])]
+    changed = {**changed, "rapid": materialize(changed["rapid"], "changed-sightings")}
+    affected = [*changed.values(), _same_visitors(sightings, changed["rapid"])]
     return union_all(rows.selectExpr(f"{_SCOPE} AS scope") for rows in affected).distinct()
 
 

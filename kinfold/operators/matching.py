@@ -22,8 +22,10 @@ from kinfold.sources.scratch import materialize
 
 Side = Literal["left", "right"]
 
-# A block is crowded if the product of its row counts over all sources exceeds this.
-CROWD_LIMIT = 100_000
+# A block is crowded if it has more rows than this,
+CROWD_ROWS = 100_000
+# or if combining its rows across the sources could give more than this many rows for each.
+CROWD_GROWTH = 50
 
 
 def fold_case(text: str) -> str:
@@ -122,9 +124,9 @@ def with_match_keys(
 
 
 def crowded_blocks(
-    sources: Iterable[DataFrame], rule: MatchRule, limit: int | None = None
+    sources: Iterable[DataFrame], rule: MatchRule, max_rows: int | None = None
 ) -> DataFrame | None:
-    """The hashes of the blocks above the limit, by default ``CROWD_LIMIT``; ``None`` if none.
+    """The hashes of the crowded blocks, or ``None``. ``max_rows`` overrides ``CROWD_ROWS``.
 
     A hash collision only sends a small block down the route for crowded ones, which is as exact.
     """
@@ -132,9 +134,10 @@ def crowded_blocks(
         with_block(rows.where(present(*block_of(rule))), rule).selectExpr("block", f"{n} AS n")
         for n, rows in enumerate(sources)
     ]
-    load = " * ".join(f"greatest(count_if(n = {n}), 1D)" for n in range(len(tagged)))
-    blocks = summarize(union_all(tagged), ["block"], load=load)
-    crowded = materialize(blocks.where(f"load > {limit or CROWD_LIMIT}").drop("load"), "crowded")
+    combined = " * ".join(f"greatest(count_if(n = {n}), 1D)" for n in range(len(tagged)))
+    is_crowded = f"count(*) > {max_rows or CROWD_ROWS} OR {combined} > {CROWD_GROWTH} * count(*)"
+    blocks = summarize(union_all(tagged), ["block"], is_crowded=is_crowded)
+    crowded = materialize(blocks.where("is_crowded").select("block"), "crowded")
     return None if crowded.isEmpty() else crowded
 
 

@@ -122,6 +122,7 @@ def similar_sets(rows: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
     items = materialize(derive(rows, item="monotonically_increasing_id()"), "sets")
     buckets = _minhash_bands(F.expr("transform(tokens, token -> xxhash64(token))"), bands, seed)
+    # A plain explode would add a filter that calls the Python function a second time.
     entries = items.where("size(tokens) > 0").select(
         "item", F.expr("size(tokens) AS size"), F.explode_outer(buckets).alias("bucket")
     )

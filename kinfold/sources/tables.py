@@ -1,12 +1,15 @@
 """Stored tables and named views."""
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame
 
 # A row group is the unit of parallel reading. Small ones let many tasks read what one wrote.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 
+_VIEW_LOCK = threading.Lock()
+
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows as a Parquet table and read it back."""
@@ -21,8 +24,10 @@ def refresh_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish rows to the session under a name, replacing any earlier definition."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    # Another job in the session may publish the same name at any moment.
+    with _VIEW_LOCK:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 def report_metrics(metrics: DataFrame, path: str) -> None:

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from kinfold.operators import assignment, clustering, match_counts, matching, similarity, skew
 from kinfold.session import get_session
 from kinfold.sources import scratch
 from tests.hostile import hostile_tables
-from tests.support import write_tables
+from tests.support import lower_size_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,14 +53,7 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def hot_routes(monkeypatch):
-    """Lower the size limits, so that a few hundred rows take the routes built for hot keys."""
-    monkeypatch.setattr(matching, "CROWD_LIMIT", 60)
-    monkeypatch.setattr(match_counts, "LIST_LIMIT", 4)
-    monkeypatch.setattr(skew, "TILE_ROWS", 3)
-    monkeypatch.setattr(skew, "RUN_COPIES", 2)
-    monkeypatch.setattr(clustering, "PIECE_RECORDS", 60)
-    monkeypatch.setattr(similarity, "BUCKET_LIMIT", 3)
-    monkeypatch.setattr(assignment, "WALK_LIMIT", 100)
+    lower_size_limits(monkeypatch)
 
 
 @pytest.fixture

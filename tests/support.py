@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kinfold import statements
+from kinfold.operators import assignment, clustering, match_counts, matching, similarity, skew
 from kinfold.sources.dataset import SCHEMAS
 
 _ARROW_TYPES = {
@@ -61,6 +62,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def lower_size_limits(patch):
+    """Make a few hundred rows take the routes that are built for hot keys."""
+    patch.setattr(matching, "CROWD_GROWTH", 4)
+    patch.setattr(match_counts, "LIST_LIMIT", 4)
+    patch.setattr(skew, "TILE_ROWS", 3)
+    patch.setattr(skew, "RUN_COPIES", 2)
+    patch.setattr(clustering, "PIECE_RECORDS", 60)
+    patch.setattr(similarity, "BUCKET_LIMIT", 3)
+    patch.setattr(assignment, "WALK_LIMIT", 100)
+
+
 def run_sql(data_dir, query):
     """The Arrow result of a DuckDB query over a data folder."""
     connection = duckdb.connect()
@@ -94,7 +106,7 @@ def values(rows, *columns):
 def assert_as_defined(result, data_dir, name):
     """Check a result's columns and rows against its SQL definition."""
     expected = run_sql(data_dir, statements.load(name))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     found, wanted = bag(result), bag(expected)
     assert found == wanted, (
         f"missing {list(wanted - found)[:3]}, unexpected {list(found - wanted)[:3]}"

@@ -1,54 +1,84 @@
 """Every job returns what its SQL definition does, by a plan that can scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kinfold import statements
 from kinfold.catalog import all_jobs
-from kinfold.plans import steps
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, bag, lower_size_limits
 
 JOBS = all_jobs()
 DEFINED = sorted(set(JOBS) & set(statements.names()))
-# The single steps are all part of the whole job, which meets the harder tables for them.
-WHOLE = sorted(name for name, job in JOBS.items() if job.__module__ != steps.__name__)
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture
-def plans(spark, monkeypatch):
-    """The physical plan of every DataFrame that a job writes or returns."""
-    seen = []
-    frame = type(spark.range(0))
+def run_together(spark, data_dir, names):
+    """Each job's future result. Sharing the session is faster, and must not mix jobs up."""
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_run(spark, small_dir):
+    """All jobs' results, and the physical plan of everything that they wrote or returned."""
+    plans = []
 
     def recording(original):
         def record_plan(rows):
-            seen.append(rows._jdf.queryExecution().sparkPlan().toString())
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
             return original(rows)
 
         return record_plan
 
-    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
-    monkeypatch.setattr(frame, "toArrow", recording(frame.toArrow))
-    return seen
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        patch.setattr(frame, "toArrow", recording(frame.toArrow))
+        return run_together(spark, small_dir, JOBS), plans
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, small_dir, plans, name):
-    assert_as_defined(JOBS[name](spark, small_dir), small_dir, name)
-    assert plans
-    assert not [op for op in UNSCALABLE_OPERATORS for plan in plans if op in plan]
+@pytest.fixture(scope="module")
+def hostile_results(spark, hostile_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        lower_size_limits(patch)
+        return run_together(spark, hostile_dir, DEFINED)
 
 
-@pytest.mark.parametrize("name", [name for name in WHOLE if name in DEFINED])
-def test_hostile_tables_on_the_hot_key_routes(spark, hostile_dir, hot_routes, name):
-    assert_as_defined(JOBS[name](spark, hostile_dir), hostile_dir, name)
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return run_together(spark, empty_dir, JOBS)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_sample_tables(sample_run, small_dir, name):
+    rows = sample_run[0][name].result()
+    assert len(rows) > 0
+    if name in DEFINED:
+        assert_as_defined(rows, small_dir, name)
+
+
+@pytest.mark.parametrize("operator", UNSCALABLE_OPERATORS)
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(sample_run, operator):
+    _, plans = sample_run
+    assert len(plans) > len(JOBS)
+    assert [plan for plan in plans if operator in plan] == []
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_hostile_tables_on_the_hot_key_routes(hostile_results, hostile_dir, name):
+    assert_as_defined(hostile_results[name].result(), hostile_dir, name)
 
 
-@pytest.mark.parametrize("name", WHOLE)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(empty_results, empty_dir, name):
+    rows = empty_results[name].result()
     if name in DEFINED:
-        assert_as_defined(result, empty_dir, name)
+        assert_as_defined(rows, empty_dir, name)
     else:
-        assert all(row[-1] == 0 for row in result.collect())
+        assert all(row[-1] == 0 for row in bag(rows))

@@ -80,7 +80,7 @@ def test_a_rule_needs_a_column_to_join_on():
 
 @pytest.mark.parametrize("walk_limit", [0, 40, 10_000])
 def test_the_assignment_is_the_greedy_one(spark, monkeypatch, walk_limit):
-    monkeypatch.setattr(matching, "CROWD_LIMIT", 1)
+    monkeypatch.setattr(matching, "CROWD_ROWS", 1)
     monkeypatch.setattr(assignment, "WALK_LIMIT", walk_limit)
     rng = random.Random(walk_limit)
     left, right = (random_records(rng, 30, [*"aaaaaab", "N/A", None]) for _ in "lr")
