@@ -23,7 +23,7 @@ from kinfold.sources.scratch import materialize
 Side = Literal["left", "right"]
 
 # A block is crowded if it has more rows than this,
-CROWD_ROWS = 100_000
+CROWD_ROWS = 2_000
 # or if combining its rows across the sources could give more than this many rows for each.
 CROWD_GROWTH = 50
 
