@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from kinfold.functions.sql import listed, literal
+from kinfold.functions.sql import is_one_of, literal
 from kinfold.model import CELL_TYPES, NUMBERS, UNKNOWN, UNKNOWN_NUMBER
 from kinfold.rules import MISSING_TOKENS
 
@@ -15,7 +15,7 @@ SHORT_DATE = "MM/dd/yy"
 
 def without_missing(cell: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
     """The raw cell, or null if it is one of the missing-value tokens."""
-    return f"IF({cell} IN ({listed(map(literal, tokens))}), NULL, {cell})"
+    return f"IF({is_one_of(cell, tokens)}, NULL, {cell})"
 
 
 def placeholder(column: str) -> str:

@@ -16,6 +16,16 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def array_of(values: Iterable[str | int]) -> str:
+    """Python values as a SQL array."""
+    return f"array({listed(map(literal, values))})"
+
+
+def is_one_of(expression: str, values: Iterable[str]) -> str:
+    """True if the expression equals one of the Python values."""
+    return f"({expression} IN ({listed(map(literal, values))}))"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions; true if there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "TRUE") + ")"

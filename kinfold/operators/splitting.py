@@ -8,7 +8,7 @@ evidence that points to one person. Clusters can split but never merge.
 from pyspark.sql import DataFrame
 
 from kinfold.functions.names import similar_names
-from kinfold.functions.sql import commonest, listed, literal, present
+from kinfold.functions.sql import commonest, is_one_of, literal, present
 from kinfold.operators.blocking import COMMUNAL_NAMES
 from kinfold.operators.clustering import LinkGroup, cluster_records
 from kinfold.operators.frames import derive, melt, summarize
@@ -67,7 +67,7 @@ def split_clusters(records: DataFrame, within: str) -> DataFrame:
         )
         held = lookup(held, own, [identifier, "name_key"], null_safe=True)
     # A nameless record follows its phone, and its email only if that is the same person's own.
-    is_role = f"substring_index(email_key, '@', 1) IN ({listed(map(literal, ROLE_MAILBOXES))})"
+    is_role = is_one_of("substring_index(email_key, '@', 1)", ROLE_MAILBOXES)
     doubtful_email = f"{is_role} OR NOT {similar_names('phone_key_holder', 'email_key_holder')}"
     held = derive(
         held,

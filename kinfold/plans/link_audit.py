@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import known, or_unknown
-from kinfold.functions.sql import listed, literal
+from kinfold.functions.sql import array_of, listed, literal
 from kinfold.model import CONTACT_KEY, DETAILS, FEEDS, VISITOR_KEY, Feeds
 from kinfold.operators import linking, matching, resolution
 from kinfold.operators.frames import derive, stack_feeds, summarize, union_all
@@ -24,6 +24,9 @@ from kinfold.sources.tables import refresh_table
 
 PROFILE = (*EMAIL_RULE.columns, "phone_number")
 
+# What a crm record can share with the rapid feed, strongest first, named for what it implies.
+CLUES = ("matched", "company_differs", "name_differs", "dropped_as_duplicate", "email_spelling")
+
 
 def _linkable(staged: Feeds) -> Feeds:
     """The rows that enter linking, most trusted feed first."""
@@ -226,36 +229,39 @@ def dropped_rapid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clues(linkable: DataFrame, every: DataFrame, side: matching.Side) -> DataFrame:
+    """One row per record and clue: its ``rank`` in ``CLUES``, and a ``match_key`` or ``email``."""
+    company_or_none = [(), *((column,) for column in EMAIL_RULE.any_equal)]
+    keys = matching.with_match_keys(linkable, EMAIL_RULE, side, company_or_none)
+    with_company = "coalesce(match_key.company_name, match_key.company_domain) IS NOT NULL"
+    spellings = """stack(2, 'dropped_as_duplicate', email_address,
+                            'email_spelling', lower(trim(email_address))) AS (clue, email)"""
+    clues = union_all(
+        [
+            derive(keys, clue=f"IF({with_company}, 'matched', 'company_differs')"),
+            derive(linkable, clue="'name_differs'", email="email_address"),
+            every.selectExpr("record_id", spellings),
+        ]
+    )
+    return clues.where("match_key IS NOT NULL OR email IS NOT NULL").selectExpr(
+        "record_id", f"array_position({array_of(CLUES)}, clue) - 1 AS rank", "match_key", "email"
+    )
+
+
 def unmatched_crm_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each crm record without a rapid match which clause of the rule failed.
 
     Both feeds are described by clues of falling strength, from the whole rule down to a
     loosely spelled email. The strongest clue that a crm record shares with rapid is its reason.
     """
-    staged = staged_feeds(spark, data_dir, ("rapid", "crm"))
-    reasons = ("matched", "company_differs", "name_differs", "dropped_as_duplicate")
-    reasons += ("email_spelling", "not_in_rapid")
-    company_or_none = [(), *((column,) for column in EMAIL_RULE.any_equal)]
-
-    def clues(linked: DataFrame, every: DataFrame, side: matching.Side) -> DataFrame:
-        keyed = matching.with_match_keys(linked, EMAIL_RULE, side, company_or_none)
-        whole_rule = "coalesce(match_key.company_name, match_key.company_domain) IS NOT NULL"
-        spellings = "stack(2, 3, email_address, 4, lower(trim(email_address))) AS (level, email)"
-        return union_all(
-            [
-                keyed.selectExpr("record_id", f"IF({whole_rule}, 0, 1) AS level", "match_key"),
-                linked.selectExpr("record_id", "2 AS level", "email_address AS email"),
-                every.selectExpr("record_id", spellings),
-            ]
-        ).where("match_key IS NOT NULL OR email IS NOT NULL")
-
-    crm, rapid = staged["crm"], staged["rapid"]
+    crm, rapid = (staged_feed(spark, data_dir, feed) for feed in ("crm", "rapid"))
     latest = resolution.dedupe_sightings(rapid).selectExpr("record_id", *EMAIL_RULE.columns)
-    offered = clues(materialize(latest, "latest"), rapid, "left").drop("record_id").distinct()
-    shared = lookup(clues(crm, crm, "right"), offered, offered.columns, "left_semi", null_safe=True)
-    strongest = summarize(shared, ["record_id"], level="min(level)")
-    reason = f"array({listed(map(literal, reasons))})[coalesce(level, {len(reasons) - 1})]"
+    offered = _clues(materialize(latest, "latest"), rapid, "left").drop("record_id").distinct()
+    shared = lookup(_clues(crm, crm, "right"), offered, offered.columns, "inner", null_safe=True)
+    strongest = summarize(shared, ["record_id"], clue=f"{array_of(CLUES)}[min(rank)]")
     explained = crm.join(strongest, "record_id", "left").selectExpr(
-        "record_id", "email_address", f"IF(email_address IS NULL, 'no_email', {reason}) AS reason"
+        "record_id",
+        "email_address",
+        "coalesce(clue, IF(email_address IS NULL, 'no_email', 'not_in_rapid')) AS reason",
     )
     return explained.where("reason <> 'matched'")

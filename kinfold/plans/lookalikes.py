@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.keys import trigrams
-from kinfold.functions.sql import commonest, listed, literal, present
+from kinfold.functions.sql import array_of, commonest, listed, present
 from kinfold.operators.cleaning import standardize
 from kinfold.operators.frames import derive, stack_feeds, summarize
 from kinfold.operators.similarity import one_edit_pairs, similar_sets
@@ -129,7 +129,7 @@ def infer_missing_emails(spark: SparkSession, data_dir: str, min_support: int =
     return lookup(gaps, winners, ["company_domain"], "inner").selectExpr(
         "record_id",
         "company_domain",
-        f"array({listed(map(literal, EMAIL_PATTERNS))})[choice] AS pattern",
+        f"{array_of(EMAIL_PATTERNS)}[choice] AS pattern",
         "support",
         f"array({addresses})[choice] AS proposed_email",
     )

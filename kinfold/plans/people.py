@@ -14,6 +14,7 @@ from kinfold.operators.frames import derive, stack_feeds, summarize
 from kinfold.operators.maintenance import ClusterTable
 from kinfold.operators.skew import lookup
 from kinfold.operators.splitting import split_clusters
+from kinfold.operators.tracing import trace_links
 from kinfold.rules import EVERY_OPT_OUT
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.dataset import keyed_records, staged_feeds
@@ -40,7 +41,7 @@ def cluster_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_cluster_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each record's place in its cluster: hops to the root, the next step and its rule."""
-    return clustering.trace_links(_records(spark, data_dir, "updated_at"))
+    return trace_links(_records(spark, data_dir, "updated_at"))
 
 
 def update_contact_clusters(

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import known
-from kinfold.functions.sql import listed, literal
+from kinfold.functions.sql import array_of, listed, literal
 from kinfold.model import FEED_CELLS, FEEDS
 from kinfold.operators.frames import derive, stack_feeds, summarize
 from kinfold.sources.dataset import staged_feeds
@@ -132,7 +132,7 @@ def approx_record_age(
     )
     return ages.selectExpr("*", "posexplode(ages) AS (position, age_days)").selectExpr(
         "feed",
-        f"array({listed(map(str, AGE_PERCENTILES))})[position] AS percentile",
+        f"{array_of(AGE_PERCENTILES)}[position] AS percentile",
         "dated_rows",
         "age_days",
     )

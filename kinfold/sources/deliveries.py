@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.functions.sql import listed, literal
+from kinfold.functions.sql import is_one_of
 from kinfold.model import FEEDS, Feeds
 from kinfold.operators.cleaning import stage
 from kinfold.operators.frames import summarize
@@ -17,7 +17,7 @@ VERSION_ORDER = "modified_at, version_id"
 
 def newest_versions(versions: DataFrame, observed_before: date | None = None) -> dict[str, int]:
     """The id of the newest version of each feed that has one, optionally as of a past day."""
-    versions = versions.where(f"feed IN ({listed(map(literal, FEEDS))})")
+    versions = versions.where(is_one_of("feed", FEEDS))
     if observed_before:
         versions = versions.where(f"observed_at < TIMESTAMP_NTZ '{observed_before}'")
     newest = summarize(versions, ["feed"], version_id=f"max(struct({VERSION_ORDER})).version_id")

@@ -1,6 +1,5 @@
 """A Parquet table whose readers see each change whole or not at all."""
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -13,6 +12,7 @@ from kinfold.functions.sql import listed
 from kinfold.operators.frames import derive, small_frame, summarize, union_all
 from kinfold.operators.skew import lookup
 from kinfold.sources import files
+from kinfold.sources.commits import CommitLog
 
 # After this many upserts the table is rewritten in one piece, which keeps reads cheap.
 MAX_PATCHES = 16
@@ -22,7 +22,6 @@ MAX_PATCHES = 16
 class Commit:
     """One state of a table: a base folder, the patches on top of it, and the writer's notes."""
 
-    number: int
     folders: list[str]
     schema: dict[str, Any]
     notes: dict[str, Any]
@@ -40,16 +39,13 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
+        self._log = CommitLog(spark, f"{path}/commits")
         self._written: set[str] = set()
 
     def head(self) -> Commit | None:
         """The latest commit, or ``None`` if the table has never been written."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        commits = [name for name in names if name.endswith(".json")]
-        if not commits:
-            return None
-        text = files.read_text(self.spark, f"{self.path}/commits/{commits[-1]}")
-        return Commit(**json.loads(text))
+        state = self._log.latest()
+        return Commit(**state) if state else None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -86,7 +82,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
-        self._commit(self.head(), [self._write(rows)], rows.schema.jsonValue(), notes)
+        self._commit(self.head(), Commit([self._write(rows)], rows.schema.jsonValue(), notes))
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> None:
         """Insert or overwrite ``rows`` by key and remove the keys in ``deleted``.
@@ -101,7 +97,8 @@ class VersionedTable:
         if deleted is not None:
             changes.append(deleted.selectExpr(*self.keys, "TRUE AS _deleted"))
         notes = {**head.notes, **notes}
-        self._commit(head, [*head.folders, self._write(union_all(changes))], head.schema, notes)
+        patch = self._write(union_all(changes))
+        self._commit(head, Commit([*head.folders, patch], head.schema, notes))
         if len(head.folders) > MAX_PATCHES:
             self.replace(self.read(), **notes)
 
@@ -111,13 +108,9 @@ class VersionedTable:
         self._written.add(folder)
         return folder
 
-    def _commit(
-        self, head: Commit | None, folders: list[str], schema: dict[str, Any], notes: dict[str, Any]
-    ) -> None:
-        commit = Commit(head.number + 1 if head else 0, folders, schema, notes)
-        path = f"{self.path}/commits/{commit.number:012d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(commit)))
+    def _commit(self, previous: Commit | None, commit: Commit) -> None:
+        self._log.append(asdict(commit))
         # The previous state stays, for readers that are still scanning it.
-        for folder in self._written - {*folders, *(head.folders if head else ())}:
+        for folder in self._written - {*commit.folders, *(previous.folders if previous else ())}:
             files.remove_folder(self.spark, f"{self.path}/{folder}")
             self._written.remove(folder)

@@ -5,7 +5,6 @@ folder. Rows are cleaned and stored as they stream in. A feed's staging table is
 of its current version, so replacing it is one small commit and never shows half a version.
 """
 
-import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ from kinfold.operators.frames import derive, small_frame, stack_feeds, summarize
 from kinfold.plans.resolve import publish_contacts
 from kinfold.rules import LITERAL, Preset
 from kinfold.sources import files
+from kinfold.sources.commits import CommitLog
 from kinfold.sources.dataset import table_path
 from kinfold.sources.deliveries import newest_versions
 from kinfold.sources.scratch import output_folder
@@ -68,14 +68,11 @@ class StagingArea:
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.spark = spark
         self._landed = f"{out_dir}/live_staging/landed"
-        self._commits = f"{out_dir}/live_staging/commits"
+        self._commits = CommitLog(spark, f"{out_dir}/live_staging/commits")
 
     def state(self) -> dict[str, dict[str, int]]:
         """Per loaded feed: its ``version_id``, its ``rows`` and the ``batch`` that completed it."""
-        names = [n for n in files.list_names(self.spark, self._commits) if n.endswith(".json")]
-        if not names:
-            return {}
-        return json.loads(files.read_text(self.spark, f"{self._commits}/{names[-1]}"))
+        return self._commits.latest() or {}
 
     def tables(self) -> Feeds:
         """Each feed's current version: ``version_id`` and the typed cells."""
@@ -95,21 +92,20 @@ class StagingArea:
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
             batch.write.parquet(folder, "overwrite", ["source"])
 
-        state = self.state()
-        switched = {
-            feed: {**version, "batch": number}
-            for feed, version in self._complete_versions(folders).items()
-            if not version.items() <= state.get(feed, {}).items()
-        }
-        if switched:
-            commit = f"{self._commits}/{number:012d}.json"
-            files.create_text(self.spark, commit, json.dumps({**state, **switched}))
+        before = self.state()
+        after = dict(before)
+        for feed, (version_id, rows) in self._complete_versions(folders).items():
+            current = before.get(feed, {})
+            if (current.get("version_id"), current.get("rows")) != (version_id, rows):
+                after[feed] = {"version_id": version_id, "rows": rows, "batch": number}
+        if after != before:
+            self._commits.append(after)
 
     def _read(self) -> DataFrame:
         return self.spark.read.schema(_LANDED_SCHEMA).parquet(self._landed)
 
-    def _complete_versions(self, folders: DeliveryFolders) -> dict[str, dict[str, int]]:
-        """Each feed's newest announced version, if all its delivered rows have been stored."""
+    def _complete_versions(self, folders: DeliveryFolders) -> dict[str, tuple[int, int]]:
+        """The id and size of each feed's newest announced version, once all its rows are stored."""
         landed = self._read()
         newest = newest_versions(landed.where(f"source = {literal(_NOTICES)}"))
         if not newest:
@@ -124,7 +120,7 @@ class StagingArea:
         )
         sizes = dict.fromkeys(newest, (0, 0)) | {feed: pair for feed, *pair in counts.collect()}
         return {
-            feed: {"version_id": newest[feed], "rows": stored}
+            feed: (newest[feed], stored)
             for feed, (stored, delivered) in sizes.items()
             if stored >= delivered
         }

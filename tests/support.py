@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kinfold import statements
-from kinfold.operators import assignment, clustering, match_counts, matching, similarity, skew
+from kinfold.operators import assignment, match_counts, matching, similarity, skew, tracing
 from kinfold.sources.dataset import SCHEMAS
 
 _ARROW_TYPES = {
@@ -68,7 +68,7 @@ def lower_size_limits(patch):
     patch.setattr(match_counts, "LIST_LIMIT", 4)
     patch.setattr(skew, "TILE_ROWS", 3)
     patch.setattr(skew, "RUN_COPIES", 2)
-    patch.setattr(clustering, "PIECE_RECORDS", 60)
+    patch.setattr(tracing, "PIECE_RECORDS", 60)
     patch.setattr(similarity, "BUCKET_LIMIT", 3)
     patch.setattr(assignment, "WALK_LIMIT", 100)
 

@@ -10,6 +10,7 @@ from kinfold.operators.maintenance import ClusterTable, CombinedTable, ContactMa
 from kinfold.operators.numbering import assign_ids
 from kinfold.plans import history, people
 from kinfold.sources import versioned
+from kinfold.sources.commits import CommitLog
 from kinfold.sources.versioned import VersionedTable
 from tests.support import assert_as_defined, bag, defined_rows, values
 
@@ -18,6 +19,13 @@ def pairs(spark, *rows):
     return small_frame(spark, rows, "key STRING, value INT")
 
 
+def test_the_log_finds_its_latest_state(spark, out_dir):
+    assert CommitLog(spark, out_dir).latest() is None
+    for number in range(10):
+        CommitLog(spark, out_dir).append({"number": number})
+        assert CommitLog(spark, out_dir).latest() == {"number": number}
+
+
 def test_upserts_apply_in_order_and_survive_compaction(spark, out_dir, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
     table = VersionedTable(spark, out_dir, ["key"])
