@@ -42,6 +42,20 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
     MatchRule: {"type": _match_rule, "metavar": "JSON"},
 }
 
+_SHARED_HELP = {
+    "out_dir": "the folder for the job's tables and files; without it they are discarded",
+    "poll_seconds": "keep running and look for new input this often",
+}
+
+
+def _about(option: inspect.Parameter) -> str:
+    default = option.default
+    if isinstance(default, Preset):
+        default = next(name for name, preset in PRESETS.items() if preset == default)
+    elif isinstance(default, tuple):
+        default = " ".join(map(str, default))
+    return _SHARED_HELP.get(option.name, f"default: {default}")
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
@@ -55,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=option.default, **_OPTIONS[option.annotation])
+            parsing = _OPTIONS[option.annotation]
+            command.add_argument(flag, default=option.default, help=_about(option), **parsing)
     return parser
 
 

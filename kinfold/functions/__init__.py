@@ -1 +1,5 @@
-"""Scalar expressions, written as Spark SQL text so that they stay in generated code."""
+"""Scalar expressions as Spark SQL text.
+
+They compile to the same plans as ``Column`` objects, but cross from Python to the JVM in one call
+instead of one per operator, and they can be used in ``spark.sql`` as well.
+"""

@@ -5,6 +5,7 @@ links and their contact are reduced to one row with a count. Repeated records th
 counts instead of rows.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,10 @@ def _linkable(staged: Feeds) -> Feeds:
     return {feed: rows[feed] for feed in SOURCE_PRIORITY}
 
 
-def _profiles(records: DataFrame) -> DataFrame:
+def _profiles(records: DataFrame, columns: Sequence[str] = PROFILE) -> DataFrame:
     """Each feed's profiles, named by their first record as ``profile_id``."""
     profiles = summarize(
-        records, ["feed", *PROFILE], profile_id="min(record_id)", records="count(*)"
+        records, ["feed", *columns], profile_id="min(record_id)", records="count(*)"
     )
     return materialize(profiles, "profiles")
 
@@ -45,9 +46,9 @@ def _profiles(records: DataFrame) -> DataFrame:
 def _link_profiles(profiles: DataFrame) -> list[DataFrame]:
     """The two linking steps over profiles; ``copies`` counts the rows that each stands for."""
     sources = {
-        feed: profiles.where(f"feed = {literal(feed)}").selectExpr(
-            *PROFILE, f"profile_id AS {feed}_id", f"records AS {feed}_copies"
-        )
+        feed: profiles.where(f"feed = {literal(feed)}")
+        .drop("feed")
+        .withColumnsRenamed({"profile_id": f"{feed}_id", "records": f"{feed}_copies"})
         for feed in SOURCE_PRIORITY
     }
     crowded = matching.crowded_blocks(sources.values(), EMAIL_RULE)
@@ -59,8 +60,9 @@ def _link_profiles(profiles: DataFrame) -> list[DataFrame]:
 
 
 def _linked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three feeds linked as profiles of just the columns that the rule reads."""
     records = stack_feeds(_linkable(staged_feeds(spark, data_dir)))
-    return _link_profiles(_profiles(records))[-1]
+    return _link_profiles(_profiles(records, EMAIL_RULE.columns))[-1]
 
 
 def _per_member(linked: DataFrame, *keep: str) -> DataFrame:

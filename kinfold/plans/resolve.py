@@ -24,7 +24,11 @@ def publish_contacts(staged: Feeds, folder: str, preset: Preset = LITERAL) -> Da
 
 
 def run_resolution(
-    spark: SparkSession, inputs: Mapping[str, str], out_dir: str, preset: Preset = CORRECTED
+    spark: SparkSession,
+    inputs: Mapping[str, str],
+    out_dir: str,
+    preset: Preset = CORRECTED,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Clean, deduplicate and link the feeds, spread company facts and publish the contacts.
 
@@ -34,8 +38,10 @@ def run_resolution(
 
     Args:
         inputs: The path of each feed, either a ``.parquet`` table or headed CSV files.
+        line_breaks: Whether CSV cells may hold line breaks. If not, large files are split.
     """
-    cleaned = {feed: stage(read_export(spark, inputs[feed], feed), feed, preset) for feed in FEEDS}
+    raw = {feed: read_export(spark, inputs[feed], feed, line_breaks) for feed in FEEDS}
+    cleaned = {feed: stage(rows, feed, preset) for feed, rows in raw.items()}
     staged = load_all_staging(spark, cleaned, out_dir)
     combined = resolution.combine_counted(staged, preset)
     replace_view(resolution.dedupe_sightings(staged["rapid"], preset), "rapid_latest")

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A lookup table whose partitions measure less than this is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # One run generates more classes than the default cache holds, and loops reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.

@@ -41,7 +41,7 @@ def feed_path(spark: SparkSession, data_dir: str, feed: str) -> str:
     return table if files.exists(spark, table) else f"{data_dir}/{feed}_feed.csv"
 
 
-def read_export(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, feed: str, line_breaks: bool = True) -> DataFrame:
     """A feed's export as ``record_id`` and text cells.
 
     A path that ends in ``.parquet`` is a table with ids. Any other path holds headed CSV files,
@@ -49,7 +49,7 @@ def read_export(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS[f"{feed}_feed"]).parquet(path)
-    cells = read_csv(spark, path, raw_schema(feed))
+    cells = read_csv(spark, path, raw_schema(feed), line_breaks)
     return cells.selectExpr("monotonically_increasing_id() AS record_id", "*")
 
 
