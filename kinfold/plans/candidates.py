@@ -8,11 +8,11 @@ from kinfold.functions.sql import commonest, listed, literal, present
 from kinfold.operators import blocking
 from kinfold.operators.blocking import PAIR, RAPID_AND_CRM
 from kinfold.operators.cleaning import standardize
-from kinfold.operators.frames import derive, melt, small_frame, summarize, union_all
+from kinfold.operators.frames import derive, melt, small_frame, stack_feeds, summarize, union_all
 from kinfold.operators.matching import match_condition
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE
-from kinfold.sources.dataset import keyed_records, read_table, staged_feed
+from kinfold.sources.dataset import keyed_records, read_table, staged_feed, staged_feeds
 from kinfold.sources.scratch import materialize
 
 # The two values that must be equal at each tier, from strict to loose.
@@ -38,7 +38,8 @@ EVALUATED_RULES = {
 
 def standardize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record keys that ignore case, layout, word order in names and legal forms."""
-    return keyed_records(spark, data_dir).selectExpr("feed", "record_id", *STANDARD_KEYS)
+    keyed = standardize(stack_feeds(staged_feeds(spark, data_dir)))
+    return keyed.selectExpr("feed", "record_id", *STANDARD_KEYS)
 
 
 def blocking_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def tiered_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     rungs = listed(f"{tier}, {listed(values)}" for tier, values in TIERS.items())
 
     def climb(feed: str) -> DataFrame:
-        return standardize(staged_feed(spark, data_dir, feed)).selectExpr(
+        return keyed_records(spark, data_dir, [feed]).selectExpr(
             "record_id", "updated_at", f"stack({len(TIERS)}, {rungs}) AS ({listed(rung)})"
         )
 

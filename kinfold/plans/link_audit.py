@@ -14,12 +14,13 @@ from kinfold.functions.cells import known, or_unknown
 from kinfold.functions.sql import array_of, listed, literal
 from kinfold.model import CONTACT_KEY, DETAILS, FEEDS, VISITOR_KEY, Feeds
 from kinfold.operators import linking, matching, resolution
+from kinfold.operators.cleaning import stage
 from kinfold.operators.frames import derive, stack_feeds, summarize, union_all
 from kinfold.operators.match_counts import count_pairs
 from kinfold.operators.numbering import assign_ids
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE, SOURCE_PRIORITY
-from kinfold.sources.dataset import staged_feed, staged_feeds
+from kinfold.sources.dataset import spread_feed, staged_feed, staged_feeds
 from kinfold.sources.scratch import materialize, output_folder
 from kinfold.sources.tables import refresh_table
 
@@ -125,7 +126,7 @@ def forecast_match_pairs(spark: SparkSession, data_dir: str, min_pairs: int = 10
     Linking cannot be cheaper than its output. Run this on a new feed first, to find the shared
     mailboxes and fillers that should be blanked. Lists emails with at least ``min_pairs`` pairs.
     """
-    staged = staged_feeds(spark, data_dir)
+    staged = {feed: stage(spread_feed(spark, data_dir, feed), feed) for feed in FEEDS}
     counts = union_all(
         count_pairs(staged[left], staged[right], EMAIL_RULE).selectExpr(
             f"{literal(left)} AS left_feed", f"{literal(right)} AS right_feed", "*"

@@ -8,7 +8,7 @@ from kinfold.operators.cleaning import standardize
 from kinfold.operators.frames import derive, stack_feeds, summarize
 from kinfold.operators.similarity import one_edit_pairs, similar_sets
 from kinfold.operators.skew import lookup, pair_join
-from kinfold.sources.dataset import staged_feed, staged_feeds
+from kinfold.sources.dataset import keyed_records, staged_feeds
 from kinfold.sources.scratch import materialize
 
 # The ways in which companies build a mailbox from a name. Earlier ones win ties.
@@ -79,7 +79,7 @@ def near_duplicate_records(
     Entries with the same trigrams form one *shape*. Shapes are compared once, and only the
     similar ones are expanded to their entries.
     """
-    crm = standardize(staged_feed(spark, data_dir, "crm"))
+    crm = keyed_records(spark, data_dir, ["crm"])
     features = trigrams("name_key", "substring_index(email_key, '@', 1)", "phone_key")
     entries = crm.selectExpr(
         "record_id", f"IF(name_key IS NULL, array(), sort_array({features})) AS tokens"

@@ -6,7 +6,7 @@ from kinfold.functions.cells import is_integer, is_malformed, without_missing
 from kinfold.functions.sql import commonest, listed, literal
 from kinfold.model import DATES, FEED_CELLS, NUMBERS
 from kinfold.operators.frames import derive, melt, small_frame, stack_feeds, summarize, union_all
-from kinfold.sources.dataset import raw_feed
+from kinfold.sources.dataset import raw_feed, spread_feed
 from kinfold.sources.scratch import output_folder
 from kinfold.sources.tables import refresh_table
 
@@ -47,7 +47,7 @@ def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     column = ["feed", "column_name"]
     cells = stack_feeds(
         {
-            feed: melt(raw_feed(spark, data_dir, feed), [], names, "column_name", "cell")
+            feed: melt(spread_feed(spark, data_dir, feed), [], names, "column_name", "cell")
             for feed, names in FEED_CELLS.items()
         }
     )

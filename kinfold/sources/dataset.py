@@ -24,6 +24,9 @@ SCHEMAS = {
     ),
 }
 
+# A file of this many bytes is worth sharing among cores, yet is probably a single row group.
+SINGLE_SPLIT_BYTES = range(2**20, 2**27)
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or a folder of them."""
@@ -58,6 +61,18 @@ def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_export(spark, feed_path(spark, data_dir, feed), feed)
 
 
+def spread_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """``raw_feed`` for work that is costly per row: a lone small file is dealt out to all cores.
+
+    Larger exports are read by many tasks anyway, and are not shuffled.
+    """
+    path = feed_path(spark, data_dir, feed)
+    rows = read_export(spark, path, feed)
+    if files.file_size(spark, path) in SINGLE_SPLIT_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, "record_id")
+    return rows
+
+
 def staged_feed(
     spark: SparkSession, data_dir: str, feed: str, preset: Preset = LITERAL
 ) -> DataFrame:
@@ -72,6 +87,9 @@ def staged_feeds(
     return {feed: staged_feed(spark, data_dir, feed, preset) for feed in feeds}
 
 
-def keyed_records(spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS) -> DataFrame:
+def keyed_records(
+    spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS, preset: Preset = LITERAL
+) -> DataFrame:
     """The staged records of the feeds in one table, with their comparison keys."""
-    return standardize(stack_feeds(staged_feeds(spark, data_dir, feeds)))
+    staged = {feed: stage(spread_feed(spark, data_dir, feed), feed, preset) for feed in feeds}
+    return standardize(stack_feeds(staged))

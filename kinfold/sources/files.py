@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in bytes; 0 for a folder or a path that does not exist."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

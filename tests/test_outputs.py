@@ -9,6 +9,7 @@ import pytest
 from kinfold.model import FEED_CELLS, FEEDS
 from kinfold.plans import csv_intake, database, history, linking, people, resolve, staging
 from kinfold.rules import LITERAL
+from kinfold.sources import dataset
 from kinfold.sources.csv_files import PUBLISHED_COLUMNS
 from kinfold.sources.dataset import read_export, staged_feed
 from kinfold.sources.deliveries import staged_versions
@@ -61,6 +62,24 @@ def test_the_whole_job_from_csv_files_replaces_an_earlier_run(
     assert sorted(written, key=str) == sorted(defined_rows(hostile_dir, "write_csv"), key=str)
 
 
+def test_a_lone_file_is_spread_over_the_cores(spark, small_dir, monkeypatch):
+    assert dataset.spread_feed(spark, small_dir, "crm").rdd.getNumPartitions() == 1
+    monkeypatch.setattr(dataset, "SINGLE_SPLIT_BYTES", range(1, 2**27))
+    spread = dataset.spread_feed(spark, small_dir, "crm")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert bag(spread) == bag(dataset.raw_feed(spark, small_dir, "crm"))
+
+
+def test_a_csv_file_without_line_breaks_is_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1KB"})
+    path = tmp_path / "crm.csv"
+    path.write_text(",".join(FEED_CELLS["crm"]) + "\n" + '"Lee, Ann",,,,,,,,red\n' * 200)
+    rows = read_export(spark, str(path), "crm", line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert values(rows, "name") == ["Lee, Ann"] * 200
+    assert len(set(values(rows, "record_id"))) == 200
+
+
 def test_a_crlf_file_is_read_with_plain_line_feeds(spark, tmp_path):
     path = tmp_path / "crm.csv"
     path.write_bytes((",".join(FEED_CELLS["crm"]) + '\r\nAnn,,,"a\r\nb",,,,,red\r\n').encode())
