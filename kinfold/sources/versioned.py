@@ -14,18 +14,26 @@ from kinfold.operators.skew import lookup
 from kinfold.sources import files
 from kinfold.sources.commits import CommitLog
 
-# After this many upserts the table is rewritten in one piece, which keeps reads cheap.
+# More patches than this are merged into one, which keeps reads cheap.
 MAX_PATCHES = 16
+# The base is rewritten only once the merged patch has this share of its rows.
+REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class Commit:
     """One state of a table: a base folder, the patches on top of it, and the writer's notes."""
 
-    folders: list[str]
+    base: str
+    patches: list[str]
     schema: dict[str, Any]
     notes: dict[str, Any]
 
+    @property
+    def folders(self) -> set[str]:
+        """Every folder that this state needs."""
+        return {self.base, *self.patches}
+
 
 class VersionedTable:
     """A table with one writer, changed by ``replace`` or by keyed ``upsert``.
@@ -61,20 +69,12 @@ class VersionedTable:
         head = self.head()
         if head is None:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        schema = StructType.fromJson(head.schema)
-        base, *patches = (f"{self.path}/{folder}" for folder in head.folders)
-        rows = self.spark.read.schema(schema).parquet(base)
-        if not patches:
+        rows = self._base(head)
+        if not head.patches:
             return rows
-        reader = self.spark.read.schema(StructType(list(schema)).add("_deleted", "boolean"))
-        changes = union_all(
-            derive(reader.parquet(patch), _patch=str(n)) for n, patch in enumerate(patches)
-        )
-        latest = summarize(
-            changes, self.keys, _row=f"max_by(struct({listed(schema.names)}, _deleted), _patch)"
-        )
-        untouched = lookup(rows, latest.drop("_row"), self.keys, "left_anti", null_safe=True)
-        return untouched.union(latest.select("_row.*").where("NOT _deleted").drop("_deleted"))
+        changes = self._changes(head)
+        untouched = lookup(rows, changes.select(*self.keys), self.keys, "left_anti", null_safe=True)
+        return untouched.union(changes.where("NOT _deleted").drop("_deleted"))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The rows, or an empty table with the given schema before the first commit."""
@@ -82,7 +82,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
-        self._commit(self.head(), Commit([self._write(rows)], rows.schema.jsonValue(), notes))
+        self._commit(self.head(), Commit(self._write(rows), [], rows.schema.jsonValue(), notes))
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> None:
         """Insert or overwrite ``rows`` by key and remove the keys in ``deleted``.
@@ -96,11 +96,33 @@ class VersionedTable:
         changes = [derive(rows, _deleted="FALSE")]
         if deleted is not None:
             changes.append(deleted.selectExpr(*self.keys, "TRUE AS _deleted"))
-        notes = {**head.notes, **notes}
-        patch = self._write(union_all(changes))
-        self._commit(head, Commit([*head.folders, patch], head.schema, notes))
-        if len(head.folders) > MAX_PATCHES:
-            self.replace(self.read(), **notes)
+        patches = [*head.patches, self._write(union_all(changes))]
+        commit = Commit(head.base, patches, head.schema, {**head.notes, **notes})
+        self._commit(head, commit)
+        if len(patches) > MAX_PATCHES:
+            self._compact(commit)
+
+    def _base(self, commit: Commit) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        return reader.parquet(f"{self.path}/{commit.base}")
+
+    def _changes(self, commit: Commit) -> DataFrame:
+        """The last change to each patched key: its row, and whether it was ``_deleted``."""
+        schema = StructType.fromJson(commit.schema).add("_deleted", "boolean")
+        reader = self.spark.read.schema(schema)
+        changes = union_all(
+            derive(reader.parquet(f"{self.path}/{patch}"), _patch=str(number))
+            for number, patch in enumerate(commit.patches)
+        )
+        last = summarize(changes, self.keys, _row=f"max_by(struct({listed(schema.names)}), _patch)")
+        return last.select("_row.*")
+
+    def _compact(self, head: Commit) -> None:
+        changes = self._changes(head)
+        if changes.count() > REWRITE_SHARE * self._base(head).count():
+            self.replace(self.read(), **head.notes)
+        else:
+            self._commit(head, Commit(head.base, [self._write(changes)], head.schema, head.notes))
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"rows-{uuid.uuid4().hex}"
@@ -111,6 +133,6 @@ class VersionedTable:
     def _commit(self, previous: Commit | None, commit: Commit) -> None:
         self._log.append(asdict(commit))
         # The previous state stays, for readers that are still scanning it.
-        for folder in self._written - {*commit.folders, *(previous.folders if previous else ())}:
+        for folder in self._written - commit.folders - (previous or commit).folders:
             files.remove_folder(self.spark, f"{self.path}/{folder}")
             self._written.remove(folder)

@@ -26,16 +26,20 @@ def test_the_log_finds_its_latest_state(spark, out_dir):
         assert CommitLog(spark, out_dir).latest() == {"number": number}
 
 
-def test_upserts_apply_in_order_and_survive_compaction(spark, out_dir, monkeypatch):
+@pytest.mark.parametrize(("other_rows", "patches_left"), [(0, 0), (100, 1)])
+def test_upserts_apply_in_order_and_survive_compaction(
+    spark, out_dir, monkeypatch, other_rows, patches_left
+):
     monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
+    others = {f"other {n}": 0 for n in range(other_rows)}
     table = VersionedTable(spark, out_dir, ["key"])
-    table.upsert(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
+    table.upsert(pairs(spark, ("a", 1), ("b", 1), (None, 1), *others.items()))
     table.upsert(pairs(spark, (None, 2)), deleted=pairs(spark, ("a", 0), ("b", 0)))
     table.upsert(pairs(spark, ("a", 3)), note="kept")
-    assert dict(table.read().collect()) == {"a": 3, None: 2}
+    assert dict(table.read().collect()) == {"a": 3, None: 2, **others}
     table.upsert(pairs(spark, ("c", 4)))
-    assert len(table.head().folders) == 1
-    assert dict(table.read().collect()) == {"a": 3, None: 2, "c": 4}
+    assert len(table.head().patches) == patches_left
+    assert dict(table.read().collect()) == {"a": 3, None: 2, "c": 4, **others}
     assert table.notes() == {"note": "kept"}
 
 
