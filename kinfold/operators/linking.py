@@ -1,6 +1,7 @@
 """Linking sources: one merged row per matching pair, plus every row that matches nothing."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,8 +123,13 @@ def link_steps(
 
 
 def total_copies(sources: Iterable[str]) -> str:
-    """How many linked rows a row stands for, from its ``<source>_copies`` columns."""
-    return " * ".join(f"coalesce({source}_copies, 1)" for source in sources)
+    """How many linked rows a row stands for, from its ``<source>_copies`` columns.
+
+    A few million copies in each of three sources pass 64 bits. The count then stays at the
+    largest 64-bit value instead of failing a job that merges the rows anyway.
+    """
+    factors = (f"coalesce({source}_copies, 1)" for source in sources)
+    return f"coalesce({reduce('try_multiply({}, {})'.format, factors)}, {2**63 - 1})"
 
 
 def fold_dates(linked: DataFrame, sources: Sequence[str]) -> DataFrame:

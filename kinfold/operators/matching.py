@@ -27,6 +27,13 @@ CROWD_ROWS = 2_000
 # or if combining its rows across the sources could give more than this many rows for each.
 CROWD_GROWTH = 50
 
+# The exclusive ways to meet an `equal_or_unknown` clause: how each side must compare with N/A.
+_WILDCARD_WAYS = {
+    "equal": {"left": "<>", "right": "<>"},
+    "left unknown": {"left": "="},
+    "right unknown": {"left": "IS DISTINCT FROM", "right": "="},
+}
+
 
 def fold_case(text: str) -> str:
     """Text as a case-insensitive collation sees it: lower case, without trailing spaces."""
@@ -100,18 +107,13 @@ def with_match_keys(
     """
     alternatives = alternatives or [(column,) for column in rule.any_equal] or [()]
     fields = dict.fromkeys([*rule.columns, *(c for columns in alternatives for c in columns)])
-    demands = {
-        "equal": {"left": "<>", "right": "<>"},
-        "left unknown": {"left": "="},
-        "right unknown": {"left": "IS DISTINCT FROM", "right": "="},
-    }
     keys = []
-    for variant, ways in enumerate(product(demands, repeat=len(rule.equal_or_unknown))):
+    for variant, ways in enumerate(product(_WILDCARD_WAYS, repeat=len(rule.equal_or_unknown))):
         wildcards = dict(zip(rule.equal_or_unknown, ways, strict=True))
         fits = [
-            f"{_value(rule, column)} {demands[way][side]} {_unknown(rule)}"
+            f"{_value(rule, column)} {_WILDCARD_WAYS[way][side]} {_unknown(rule)}"
             for column, way in wildcards.items()
-            if side in demands[way]
+            if side in _WILDCARD_WAYS[way]
         ]
         for columns in alternatives:
             fixed = [*rule.equal, *columns, *(c for c, way in wildcards.items() if way == "equal")]

@@ -135,4 +135,8 @@ def combine_contacts_custom_rule(
     priority: Sequence[str] = ("crm", "acme", "rapid"),
 ) -> DataFrame:
     """Combine the feeds under any rule and priority, by default name plus email or phone."""
+    if sorted(priority) != sorted(SOURCE_PRIORITY):
+        raise ValueError(f"priority must list each of {SOURCE_PRIORITY} once, got {priority}")
+    if not set(rule.columns) <= set(IDENTITY):
+        raise ValueError(f"a rule can only use columns that all feeds have: {IDENTITY}")
     return resolution.combine(staged_feeds(spark, data_dir), rule=rule, priority=priority)

@@ -33,6 +33,12 @@ def test_a_custom_rule_runs_from_the_command_line(spark, tmp_path, out_dir):
     assert values(spark.read.parquet(out_dir), "name", "country") == [("Ann", "US")]
 
 
+@pytest.mark.parametrize("options", [["--priority", "crm"], ["--rule", '{"equal": ["country"]}']])
+def test_a_custom_rule_must_cover_all_feeds(spark, empty_dir, options):
+    with pytest.raises(ValueError):
+        cli.run(spark, parse("combine_contacts_custom_rule", empty_dir, *options))
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

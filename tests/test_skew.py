@@ -9,6 +9,7 @@ import pytest
 from kinfold.catalog import all_jobs
 from kinfold.operators import skew
 from kinfold.operators.frames import summarize
+from kinfold.operators.linking import total_copies
 from kinfold.operators.numbering import assign_ids, assign_ids_to_copies, sort_rows
 from tests.support import record, values, write_tables
 
@@ -103,6 +104,12 @@ def test_copies_multiply_counts_instead_of_rows(spark, copies_dir, job, column,
     assert dict(result.groupBy("value").count().collect()) == expected
 
 
+def test_a_count_of_copies_beyond_64_bits_does_not_fail(spark):
+    rows = spark.sql("VALUES (3000000L, 3000000L), (2L, NULL) AS t (a_copies, b_copies)")
+    totals = rows.selectExpr(f"{total_copies('aab')} AS copies")
+    assert values(totals, "copies") == [4, 2**63 - 1]
+
+
 def test_a_filler_email_does_not_compare_everyone_with_everyone(spark, tmp_path):
     names = [f"Person {n}" for n in range(100_000)]
     crm = [record(name=name) for name in names]
