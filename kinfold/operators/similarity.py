@@ -18,9 +18,13 @@ HASHES_PER_BAND = 6
 # Buckets with more members are split by their members' rarest tokens before pairing.
 BUCKET_LIMIT = 50
 
+# Any large odd number will do.
+_HASH_BASE = 0x9E3779B97F4A7C15
+
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The few entries that are not alone in their ``bucket``, with its number of ``members``."""
+    entries = materialize(entries, "buckets")
     shared = summarize(entries, ["bucket"], members="count(*)").where("members > 1")
     return materialize(lookup(entries, shared, ["bucket"], "inner"), "shared-buckets")
 
@@ -39,6 +43,28 @@ def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.drop("left_item", "right_item")
 
 
+def _deletion_hashes(texts: pa.Array) -> pa.Array:
+    """Per text, its own hash followed by its hash without each character, in linear time.
+
+    The hash is a polynomial, so a deletion is the sum of the terms before it and of the shifted
+    terms after it. In a run of equal characters only the first is deleted; the rest get null.
+    """
+    # Each text is preceded by a zero, whose place takes the hash of the whole text.
+    padded = ["\0" + text for text in texts.to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.array([len(text) for text in padded])
+    offsets = np.append(0, np.cumsum(sizes))
+    first, last = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:] - 1, sizes)
+    at = np.arange(len(codes)) - first
+
+    powers = np.cumprod(np.full(sizes.max(), _HASH_BASE, np.uint64))
+    in_place, shifted = np.cumsum(codes * powers[at]), np.cumsum(codes * powers[at - 1])
+    deleted = np.roll(in_place, 1) + shifted[last] - shifted
+    hashes = np.where(at == 0, in_place[last], deleted) - in_place[first]
+    repeats = (at > 1) & (codes == np.roll(codes, 1))
+    return pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64), mask=repeats))
+
+
 def _without(text: str, position: str) -> str:
     return f"overlay({text} PLACING '' FROM {position} FOR 1)"
 
@@ -48,15 +74,14 @@ def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
 
     An edit inserts, deletes or replaces a character, or swaps two neighbours. Two such texts
     become equal once at most one character is deleted from each, so rows meet only under the
-    hashes of those deletions. Texts must be distinct within a group.
+    hashes of those deletions. Texts must be non-null and distinct within a group.
     """
     items = materialize(derive(rows, item="monotonically_increasing_id()"), "texts")
-    # Within a run of equal characters, deleting the first stands for deleting any.
-    deletions = items.selectExpr("*", f"explode(sequence(0, length({text}))) AS at").where(
-        f"at < 2 OR substring({text}, at, 1) <> substring({text}, at - 1, 1)"
+    hashes = F.arrow_udf(_deletion_hashes, "ARRAY<BIGINT>")(text)
+    deletions = items.select("item", group, F.posexplode_outer(hashes).alias("at", "hash"))
+    entries = deletions.where("hash IS NOT NULL").selectExpr(
+        "item", "at", f"xxhash64({group}, hash) AS bucket"
     )
-    bucket = f"xxhash64({group}, IF(at = 0, {text}, {_without(text, 'at')}))"
-    entries = deletions.selectExpr("item", "at", f"{bucket} AS bucket")
     candidates = _candidates(_in_shared_buckets(entries)).selectExpr(
         "left_item", "right_item", "greatest(left_at, right_at) AS at"
     )
@@ -126,7 +151,7 @@ def similar_sets(rows: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
     entries = items.where("size(tokens) > 0").select(
         "item", F.expr("size(tokens) AS size"), F.explode_outer(buckets).alias("bucket")
     )
-    entries = _in_shared_buckets(materialize(entries, "bands"))
+    entries = _in_shared_buckets(entries)
     small = entries.where(f"members <= {BUCKET_LIMIT}").drop("members")
     large = entries.where(f"members > {BUCKET_LIMIT}")
     if not large.isEmpty():

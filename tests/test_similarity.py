@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 
@@ -56,15 +57,15 @@ def test_near_duplicate_records(spark, data_dir):
 
 
 def is_one_edit(a, b):
-    while a and b and a[0] == b[0]:
-        a, b = a[1:], b[1:]
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
     return a[1:] in (b, b[1:]) or a == b[1:] or a[1::-1] + a[2:] == b
 
 
 def test_one_edit_pairs_among_texts_full_of_runs(spark):
     rng = random.Random(0)
     texts = {"".join(rng.choices("aab𐐨", k=rng.randint(1, 6))) for _ in range(400)}
-    texts |= {"ab" * 2_000 + ending for ending in ("", "c", "cd", "dc")}
+    texts |= {"ab" * 20_000 + ending for ending in ("", "c", "cd", "dc")}
     rows = [("one", text) for text in texts] + [("two", "aab")]
     pairs = one_edit_pairs(small_frame(spark, rows, "team STRING, text STRING"), "team", "text")
     found = sorted(tuple(sorted((row.left_text, row.right_text))) for row in pairs.collect())
