@@ -172,6 +172,8 @@ def start_refresh(
             contacts = publish_contacts(staging.tables(), f"{out_dir}/contacts", preset)
             published.replace(contacts, staging=state)
 
+    # Staging may have moved on while only the ingest was running.
+    rebuild(StagingArea(spark, out_dir))
     return start_ingest(spark, folders, out_dir, progress_dir, preset, poll_seconds, rebuild)
 
 

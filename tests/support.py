@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kinfold import statements
+from kinfold.catalog import all_jobs
 from kinfold.operators import assignment, match_counts, matching, similarity, skew, tracing
 from kinfold.sources.dataset import SCHEMAS
 
@@ -73,6 +75,16 @@ def lower_size_limits(patch):
     patch.setattr(assignment, "WALK_LIMIT", 100)
 
 
+def run_together(spark, data_dir, names):
+    """Each job's future result. Sharing the session is faster, and must not mix jobs up."""
+
+    def run(name):
+        return all_jobs()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def run_sql(data_dir, query):
     """The Arrow result of a DuckDB query over a data folder."""
     connection = duckdb.connect()

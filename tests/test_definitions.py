@@ -1,12 +1,10 @@
 """Every job returns what its SQL definition does, by a plan that can scale."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from kinfold import statements
 from kinfold.catalog import all_jobs
-from tests.support import assert_as_defined, bag, lower_size_limits
+from tests.support import assert_as_defined, bag, lower_size_limits, run_together
 
 JOBS = all_jobs()
 DEFINED = sorted(set(JOBS) & set(statements.names()))
@@ -14,16 +12,6 @@ DEFINED = sorted(set(JOBS) & set(statements.names()))
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def run_together(spark, data_dir, names):
-    """Each job's future result. Sharing the session is faster, and must not mix jobs up."""
-
-    def run(name):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def sample_run(spark, small_dir):
     """All jobs' results, and the physical plan of everything that they wrote or returned."""

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from kinfold.plans import candidates, company_models, learning, people
-from tests.support import defined_rows, record, run_sql, values, write_tables
+from tests.support import bag, defined_rows, record, run_sql, run_together, values, write_tables
 
 FEED_TABLES = ("crm_feed", "acme_feed", "rapid_feed")
 TEST_FROM = datetime(2025, 3, 10)
@@ -214,18 +214,16 @@ def test_ten_labelled_companies_are_enough_to_predict_all(spark, tmp_path, job,
     assert [value is not None for value in predictions] == [labelled == 10] * len(rows)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        learning.learn_match_model,
-        learning.choose_pairs_to_label,
-        learning.resolve_contacts_learned,
-        people.split_overmerged_clusters,
-        company_models.predict_company_industry,
-        company_models.predict_company_revenue,
-    ],
-)
-def test_hostile_rows_give_distinct_finite_results(spark, hostile_dir, job):
-    rows = job(spark, hostile_dir).collect()
-    assert len({row[:2] for row in rows}) == len(rows) > 0
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+def test_hostile_rows_give_distinct_finite_results(spark, hostile_dir):
+    jobs = [
+        "learn_match_model",
+        "choose_pairs_to_label",
+        "resolve_contacts_learned",
+        "split_overmerged_clusters",
+        "predict_company_industry",
+        "predict_company_revenue",
+    ]
+    for job, future in run_together(spark, hostile_dir, jobs).items():
+        rows = bag(future.result())
+        assert len({row[:2] for row in rows}) == rows.total() > 0, job
+        assert all(math.isfinite(v) for row in rows for v in row if isinstance(v, float)), job

@@ -11,7 +11,7 @@ from kinfold.operators import skew
 from kinfold.operators.frames import summarize
 from kinfold.operators.linking import total_copies
 from kinfold.operators.numbering import assign_ids, assign_ids_to_copies, sort_rows
-from tests.support import record, values, write_tables
+from tests.support import record, run_together, values, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -78,30 +78,38 @@ def test_every_copy_gets_its_own_id(spark, monkeypatch):
     assert numbered == list(enumerate("aaaa" + "b" * 9 + "c"))
 
 
+# For each job a column, and how often each of its values must occur.
+ON_COPIES = {
+    "assign_one_to_one": ("crm_id", dict.fromkeys(range(1, COPIES + 1), 1)),
+    "trace_cluster_links": ("hops", {1: 3 * COPIES - 1}),
+    "resolve_contacts": ("contact_id", {0: 1}),
+    "reconcile_row_counts": ("combined_rows", {COPIES**3: 1}),
+    "match_fanout": ("max_copies", {COPIES**2: 1}),
+    "forecast_match_pairs": ("pairs", {COPIES**2: 3}),
+    "contact_lineage": ("linked_rows", {COPIES**2: 3 * COPIES}),
+    "stream_match_crm": ("match_count", {COPIES: COPIES}),
+    "estimate_match_weights": ("pairs", {COPIES**2: 4}),
+}
+
+
 @pytest.fixture(scope="module")
-def copies_dir(tmp_path_factory):
-    """One record repeated in all feeds, which makes 27 trillion combined rows."""
+def results_on_copies(spark, tmp_path_factory):
+    """Results for one record repeated in all feeds, which makes 27 trillion combined rows."""
     rows = [record()] * COPIES
     folder = tmp_path_factory.mktemp("copies")
-    return write_tables(folder, crm_feed=rows, acme_feed=rows, rapid_feed=rows)
-
-
-@pytest.mark.parametrize(
-    ("job", "column", "expected"),
-    [
-        ("resolve_contacts", "contact_id", {0: 1}),
-        ("reconcile_row_counts", "combined_rows", {COPIES**3: 1}),
-        ("match_fanout", "max_copies", {COPIES**2: 1}),
-        ("contact_lineage", "linked_rows", {COPIES**2: 3 * COPIES}),
-        ("stream_match_crm", "match_count", {COPIES: COPIES}),
-        ("estimate_match_weights", "pairs", {COPIES**2: 4}),
-        ("trace_cluster_links", "hops", {1: 3 * COPIES - 1}),
-        ("assign_one_to_one", "acme_id - crm_id", {0: COPIES}),
-    ],
-)
-def test_copies_multiply_counts_instead_of_rows(spark, copies_dir, job, column, expected):
-    result = all_jobs()[job](spark, copies_dir).selectExpr(f"{column} AS value")
-    assert dict(result.groupBy("value").count().collect()) == expected
+    data_dir = write_tables(folder, crm_feed=rows, acme_feed=rows, rapid_feed=rows)
+    return run_together(spark, data_dir, ON_COPIES)
+
+
+@pytest.mark.parametrize("job", ON_COPIES)
+def test_copies_multiply_counts_instead_of_rows(results_on_copies, job):
+    column, expected = ON_COPIES[job]
+    assert Counter(results_on_copies[job].result()[column].to_pylist()) == expected
+
+
+def test_copies_are_assigned_to_each_other_in_order(results_on_copies):
+    chosen = results_on_copies["assign_one_to_one"].result()
+    assert chosen["acme_id"].equals(chosen["crm_id"])
 
 
 def test_a_count_of_copies_beyond_64_bits_does_not_fail(spark):

@@ -137,3 +137,10 @@ def test_contacts_are_rebuilt_only_for_a_new_version(spark, tmp_path, out_dir, m
     contacts, files = published()
     assert contacts == [(0, "Bo"), (1, "Cy")]
     assert files.isdisjoint(first[1])
+
+
+def test_refreshing_publishes_what_was_already_ingested(spark, tmp_path, out_dir):
+    data_dir = str(tmp_path / "data")
+    deliver(data_dir, 1, "crm", 10, ["Ann"])
+    snapshots.ingest_snapshots(spark, data_dir, out_dir)
+    assert values(snapshots.refresh_on_change(spark, data_dir, out_dir), "name") == ["Ann"]
