@@ -20,6 +20,7 @@ from tests.support import (
     defined_rows,
     record,
     run_sql,
+    run_together,
     values,
     write_tables,
 )
@@ -43,15 +44,27 @@ def test_a_second_load_replaces_the_first(spark, tmp_path, out_dir):
     assert values(spark.table("crm_contacts"), "name") == ["Cy"]
 
 
-def test_the_whole_job_from_csv_files_replaces_an_earlier_run(
-    spark, hostile_dir, small_dir, tmp_path, out_dir
-):
-    inputs = {feed: str(tmp_path / f"{feed}.csv") for feed in FEEDS}
-    for feed, path in inputs.items():
-        with open(path, "w", newline="", encoding="utf-8-sig") as file:
-            writer = csv.DictWriter(file, FEED_CELLS[feed], extrasaction="ignore", dialect="unix")
+@pytest.fixture
+def csv_dir(hostile_dir, tmp_path):
+    """A data folder that holds the hostile feeds as CSV files with a byte order mark."""
+    for feed, cells in FEED_CELLS.items():
+        with open(tmp_path / f"{feed}_feed.csv", "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.DictWriter(file, cells, extrasaction="ignore", dialect="unix")
             writer.writeheader()
             writer.writerows(run_sql(hostile_dir, f"FROM {feed}_feed").to_pylist())
+    return str(tmp_path)
+
+
+def test_jobs_read_csv_files_where_a_feed_has_no_table(spark, csv_dir, hostile_dir):
+    jobs = ["combine_contacts", "feed_overlap", "profile_feeds", "record_lifespan"]
+    for name, future in run_together(spark, csv_dir, jobs).items():
+        assert_as_defined(future.result(), hostile_dir, name)
+
+
+def test_the_whole_job_from_csv_files_replaces_an_earlier_run(
+    spark, csv_dir, hostile_dir, small_dir, out_dir
+):
+    inputs = {feed: f"{csv_dir}/{feed}_feed.csv" for feed in FEEDS}
     resolve.resolve_contacts(spark, small_dir, out_dir)
     contacts = resolve.run_resolution(spark, inputs, out_dir, LITERAL)
 
