@@ -5,15 +5,12 @@ import threading
 
 from pyspark.sql import DataFrame
 
-# A row group is the unit of parallel reading. Small ones let many tasks read what one wrote.
-ROW_GROUP_BYTES = 4 * 1024 * 1024
-
 _VIEW_LOCK = threading.Lock()
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows as a Parquet table and read it back."""
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode)
+    rows.write.parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
