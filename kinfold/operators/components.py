@@ -21,7 +21,7 @@ from kinfold.sources.scratch import materialize
 BATCHES_IN_MEMORY = 400
 
 
-def _smallest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size - 1``, the smallest node that the edges connect each to."""
     parent = np.arange(size)
     while len(src):
@@ -43,7 +43,7 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks[ends] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
         by_rank = np.argsort(ranks)
         src, dst = np.split(np.argsort(by_rank)[ends], 2)
-        leaders = by_rank[_smallest_connected(len(nodes), src, dst)]
+        leaders = by_rank[smallest_connected(len(nodes), src, dst)]
         yield pd.DataFrame(
             {"node": nodes[by_rank], "leader": nodes[leaders], "rank": ranks[leaders]}
         )
