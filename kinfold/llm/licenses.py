@@ -21,8 +21,7 @@ from kinfold.sources.scratch import materialize
 MAX_TEMPLATE_CHARACTERS = 4 * 2**20
 
 # A passage without one of these, in lower case, says nothing about its licence.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "released under")
-CUES += ("distributed under", "creative commons", "cc by", "cc0")
+CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "gpl", "cc by", "cc0")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
