@@ -58,7 +58,7 @@ def _parse_pages(batches: Batches) -> Batches:
         yield batch.drop_columns("html").append_column("text", texts).append_column("marked", marked)
 
 
-def _unique_blocks(pages: list[list[str]], marked: np.ndarray, rule: TemplateRule) -> np.ndarray:
+def unique_blocks(pages: list[list[str]], marked: np.ndarray, rule: TemplateRule) -> np.ndarray:
     """Whether each block of some different pages of one host is free of its template."""
     words = Words.split(pa.array([block for page in pages for block in page], pa.binary()))
     sizes = words.counts + 2
@@ -100,7 +100,7 @@ def _strip_templates(batches: Batches, rule: TemplateRule) -> Batches:
         articles = {}
         if len(pages) > 1:
             marked = np.array([marked for _, marked in pages])
-            unique = iter(_unique_blocks(list(pages.values()), marked, rule).tolist())
+            unique = iter(unique_blocks(list(pages.values()), marked, rule).tolist())
             for (text, marked), blocks in pages.items():
                 article = "\n".join(compress(blocks, unique))
                 articles[text, marked] = text if marked and not article else article
