@@ -14,6 +14,7 @@ from kinfold.catalog import all_jobs
 from kinfold.rules import PRESETS, MatchRule, Preset
 from kinfold.session import get_session
 from kinfold.sources import scratch
+from kinfold.streaming.runner import POLL_SECONDS
 
 
 def _preset(name: str) -> Preset:
@@ -32,7 +33,7 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
-    int | None: {"type": int},
+    int | None: {"type": int, "nargs": "?", "const": POLL_SECONDS},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -44,7 +45,9 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
 
 _SHARED_HELP = {
     "out_dir": "the folder for the job's tables and files; without it they are discarded",
-    "poll_seconds": "keep running and look for new input this often",
+    "strict": "stop at a malformed date or number instead of loading it as null",
+    "line_breaks": "whether quoted CSV cells may hold line breaks; by default they may",
+    "poll_seconds": f"keep running and look for new input this often, by default {POLL_SECONDS}",
 }
 
 

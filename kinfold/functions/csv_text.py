@@ -9,6 +9,20 @@ from kinfold.functions.sql import listed, literal
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _NEXT_CELL = rf"({_CELL}),"
+# In the text of a file, a line break outside quotes ends the record.
+_FILE_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_FILE_TEXT = rf"\A{_FILE_CELL}(?:[,\r\n]{_FILE_CELL})*+\z"
+_NEXT_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+
+
+def is_well_quoted(text: str) -> str:
+    """True if every cell of some whole records is quoted properly or not at all."""
+    return f"({text} RLIKE {literal(_FILE_TEXT)})"
+
+
+def split_records(text: str) -> str:
+    """The non-empty records of well-quoted text, without their line endings."""
+    return f"regexp_extract_all({text}, {literal(_NEXT_RECORD)}, 0)"
 
 
 def split_record(line: str) -> str:

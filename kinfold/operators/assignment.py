@@ -3,9 +3,10 @@
 Candidates are ranked by score, then left id, then right id. One is chosen unless an earlier
 chosen one uses either of its records.
 
-Blocks are independent, so a block with a bounded number of candidates is walked in rank order
-by one task. A heavier block, such as a record repeated many times on both sides, is first worn
-down by passes that pair up whole runs of records without listing their candidates.
+A candidate that is the best of both its records is chosen outright, which settles nearly all.
+Blocks are independent, so the contested rest of a block with a bounded number of candidates is
+walked in rank order by one task. A heavier block, such as a record repeated many times on both
+sides, is first worn down by passes that pair up whole runs of records without listing candidates.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import is_known
-from kinfold.functions.sql import listed
+from kinfold.functions.sql import all_of, any_of, listed
 from kinfold.operators import matching
 from kinfold.operators.frames import derive, summarize, union_all
-from kinfold.operators.numbering import assign_ids
+from kinfold.operators.numbering import number_within
 from kinfold.operators.skew import lookup
 from kinfold.rules import MatchRule
 from kinfold.sources.scratch import materialize
 
 # The most candidates of one block that a single task walks.
-WALK_LIMIT = 5_000_000
+WALK_LIMIT = 250_000
 
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,10 +52,17 @@ def _choose(pairs: DataFrame, rule: MatchRule, scored: Sequence[str]) -> DataFra
         "right_record_id AS right_id",
         f"{' + '.join(agreements)} AS score",
     )
-    ranked = candidates.repartition("block").sortWithinPartitions(
-        "block", F.desc("score"), "left_id", "right_id"
+    sides = ("left_id", "right_id")
+    rank = "row_number() OVER (PARTITION BY block, {} ORDER BY score DESC, left_id, right_id)"
+    judged = derive(
+        candidates.repartition("block"), mutual=all_of(f"{rank.format(s)} = 1" for s in sides)
     )
-    return ranked.mapInPandas(_walk, "left_id BIGINT, right_id BIGINT, score INT")
+    taken = any_of(f"bool_or(mutual) OVER (PARTITION BY block, {side})" for side in sides)
+    judged = materialize(derive(judged, taken=taken).where("mutual OR NOT taken"), "candidates")
+    contested = judged.where("NOT mutual").repartition("block")
+    contested = contested.sortWithinPartitions("block", F.desc("score"), *sides)
+    walked = contested.mapInPandas(_walk, "left_id BIGINT, right_id BIGINT, score INT")
+    return judged.where("mutual").select(*walked.columns).union(walked)
 
 
 def _key_members(
@@ -127,10 +135,7 @@ def _pair_runs(preferences: DataFrame) -> DataFrame:
     Once the pairs before it are gone, each of these pairs is the best candidate of both its
     records, so the greedy walk would choose it too. Every block yields at least one.
     """
-    half = ["choice", "on_left"]
-    numbered = assign_ids(preferences, [*half, "record_id"], "position")
-    starts = summarize(numbered, half, start="min(position)")
-    queued = derive(lookup(numbered, starts, half), turn="position - start")
+    queued = number_within(preferences, ["choice", "on_left"], "record_id", "turn")
     left, right = (
         queued.where(condition).selectExpr(
             "choice", "score", "turn", f"record_id AS {side}_id", f"rival AS {side}_rival"

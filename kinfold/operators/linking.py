@@ -1,7 +1,6 @@
 """Linking sources: one merged row per matching pair, plus every row that matches nothing."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ def coalesce_by_priority(pairs: DataFrame, prefer_known: bool = False) -> DataFr
     return pairs.selectExpr(*merged)
 
 
-def _outer_join_on_blocks(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+def outer_join_on_blocks(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """One full outer join, for rows whose blocks are all small."""
     # Rows without a block match nothing. Scattering them keeps them out of one shared task.
     block = matching.block_of(rule)
@@ -56,10 +55,13 @@ def _outer_join_on_blocks(left: DataFrame, right: DataFrame, rule: MatchRule) ->
     return joined.drop("left_scatter", "right_scatter")
 
 
-def _outer_join_on_match_keys(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
-    """The same rows as ``_outer_join_on_blocks``, for blocks of any size."""
-    left = materialize(derive(left, slot="monotonically_increasing_id()"), "crowded-left")
-    right = materialize(derive(right, slot="monotonically_increasing_id()"), "crowded-right")
+def with_slots(rows: DataFrame) -> DataFrame:
+    """Store the rows of crowded blocks, each with a unique ``slot``."""
+    return materialize(derive(rows, slot="monotonically_increasing_id()"), "crowded-rows")
+
+
+def unmatched_sides(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+    """The rows of two tables from ``with_slots`` that match nothing, prefixed by their side."""
     left_keys = matching.with_match_keys(left, rule, "left")
     right_keys = matching.with_match_keys(right, rule, "right")
 
@@ -67,23 +69,33 @@ def _outer_join_on_match_keys(left: DataFrame, right: DataFrame, rule: MatchRule
         offered = other_keys.select("match_key").distinct()
         return rows.join(lookup(keys, offered, ["match_key"], "left_semi"), "slot", "left_anti")
 
-    joined = union_all(
+    return union_all(
         [
-            matching.join_on_match_keys(left, right, rule, "slot"),
             as_side(unmatched(left, left_keys, right_keys), "left"),
             as_side(unmatched(right, right_keys, left_keys), "right"),
         ]
     )
-    return joined.drop("left_slot", "right_slot")
+
+
+def _outer_join_on_match_keys(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+    """The same rows as ``outer_join_on_blocks``, for blocks of any size."""
+    left, right = with_slots(left), with_slots(right)
+    pairs = matching.join_on_match_keys(left, right, rule, "slot")
+    return union_all([pairs, unmatched_sides(left, right, rule)]).drop("left_slot", "right_slot")
+
+
+def split_sources(sources: Feeds, rule: MatchRule, crowded: DataFrame | None) -> tuple[Feeds, Feeds]:
+    """Each source's rows outside the crowded blocks and, if there are any, inside them."""
+    if crowded is None:
+        return sources, {}
+    small, large = {}, {}
+    for name, rows in sources.items():
+        small[name], large[name] = matching.split_crowded(rows, rule, crowded)
+    return small, large
 
 
 def link_steps(
-    sources: Feeds,
-    rule: MatchRule,
-    crowded: DataFrame | None,
-    *,
-    prefer_known: bool = False,
-    count_copies: bool = False,
+    sources: Feeds, rule: MatchRule, crowded: DataFrame | None, *, prefer_known: bool = False
 ) -> list[DataFrame]:
     """Link the two least trusted sources, then each next one with the merged result.
 
@@ -95,43 +107,24 @@ def link_steps(
             merged; ``label_source`` keeps ids and dates apart.
         crowded: The result of ``crowded_blocks`` for the sources, or for supersets of them.
         prefer_known: See ``coalesce_by_priority``.
-        count_copies: Link identical rows of a crowded block once instead of multiplying them.
-            Adds a column ``<source>_copies`` per source; ``total_copies`` multiplies them.
     """
     if len(sources) < 2:
         raise ValueError(f"linking needs at least two sources, got {list(sources)}")
-    small, large = [], []
-    for name, rows in sources.items():
-        copies = f"{name}_copies"
-        if crowded is not None:
-            rows, inside = matching.split_crowded(rows, rule, crowded)
-            if count_copies:
-                inside = summarize(inside, inside.columns, **{copies: "count(*)"})
-            large.append(inside)
-        small.append(derive(rows, **{copies: "1L"}) if count_copies else rows)
-
-    def chain(tables: list[DataFrame], outer_join: Callable) -> list[DataFrame]:
-        steps = [tables[-1]]
-        for table in reversed(tables[:-1]):
+
+    def chain(tables: Feeds, outer_join: Callable) -> list[DataFrame]:
+        *trusted, least = tables.values()
+        steps = [least]
+        for table in reversed(trusted):
             steps.append(coalesce_by_priority(outer_join(table, steps[-1], rule), prefer_known))
         return steps[1:]
 
-    routes = [chain(small, _outer_join_on_blocks)]
+    small, large = split_sources(sources, rule, crowded)
+    routes = [chain(small, outer_join_on_blocks)]
     if large:
         routes.append(chain(large, _outer_join_on_match_keys))
     return [union_all(parts) for parts in zip(*routes, strict=True)]
 
 
-def total_copies(sources: Iterable[str]) -> str:
-    """How many linked rows a row stands for, from its ``<source>_copies`` columns.
-
-    A few million copies in each of three sources pass 64 bits. The count then stays at the
-    largest 64-bit value instead of failing a job that merges the rows anyway.
-    """
-    factors = (f"coalesce({source}_copies, 1)" for source in sources)
-    return f"coalesce({reduce('try_multiply({}, {})'.format, factors)}, {2**63 - 1})"
-
-
 def fold_dates(linked: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Add the earliest creation and the latest update date of the sources, skipping nulls."""
     return derive(

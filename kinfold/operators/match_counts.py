@@ -13,7 +13,7 @@ from kinfold.sources.scratch import materialize
 LIST_LIMIT = 50
 
 
-def _signed_keys(rows: DataFrame, rule: MatchRule, side: matching.Side) -> DataFrame:
+def signed_keys(rows: DataFrame, rule: MatchRule, side: matching.Side) -> DataFrame:
     """Match keys for every subset of the ``any_equal`` columns, each with a ``sign``.
 
     By inclusion and exclusion, the signs of the keys that a matching pair shares add up to one.
@@ -26,7 +26,7 @@ def _signed_keys(rows: DataFrame, rule: MatchRule, side: matching.Side) -> DataF
 def count_pairs(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """The number of matching ``pairs`` in each block that has any."""
     keys = union_all(
-        _signed_keys(rows, rule, side).selectExpr("match_key", "sign", f"'{side}' AS side")
+        signed_keys(rows, rule, side).selectExpr("match_key", "sign", f"'{side}' AS side")
         for rows, side in ((left, "left"), (right, "right"))
     )
     products = summarize(
@@ -49,7 +49,7 @@ class MatchIndex:
         if self._crowded is not None:
             standing, many = matching.split_crowded(standing, rule, self._crowded)
             keys = summarize(
-                _signed_keys(many, rule, "right"),
+                signed_keys(many, rule, "right"),
                 ["match_key"],
                 records="count(*)",
                 newest="max(struct(updated_at, record_id))",
@@ -81,7 +81,7 @@ class MatchIndex:
         )
 
     def _sum_keys(self, records: DataFrame) -> DataFrame:
-        hits = lookup(_signed_keys(records, self._rule, "left"), self._keys, ["match_key"], "inner")
+        hits = lookup(signed_keys(records, self._rule, "left"), self._keys, ["match_key"], "inner")
         return summarize(
             union_all([hits, records]),
             ["record_id", "has_block"],

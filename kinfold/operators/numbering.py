@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from kinfold.functions.sql import listed
-from kinfold.operators.frames import derive
-from kinfold.operators.skew import expand_runs, split_runs
+from kinfold.operators.frames import derive, summarize
+from kinfold.operators.skew import expand_runs, lookup, split_runs
 from kinfold.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -35,6 +35,13 @@ def assign_ids_to_copies(
     return _number_sorted(expand_runs(runs), id_column, 0)
 
 
+def number_within(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add a column that numbers the rows of each group from 0, for groups of any size."""
+    numbered = assign_ids(rows, [*group, order], "_position")
+    starts = summarize(numbered, group, _start="min(_position)")
+    return lookup(numbered, starts, group).selectExpr(*rows.columns, f"_position - _start AS {name}")
+
+
 def _number_sorted(rows: DataFrame, id_column: str, start: int) -> DataFrame:
     """Add to each row's position in its partition the size of all earlier partitions.
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kinfold.model import CONTACT_KEY, CONTACT_ORDER, VISITOR_KEY, Feeds
-from kinfold.operators import dedup, linking
+from kinfold.model import CONTACT_COLUMNS, CONTACT_KEY, CONTACT_ORDER, VISITOR_KEY, Feeds
+from kinfold.operators import dedup, folding, linking
 from kinfold.operators.cleaning import fill_defaults
 from kinfold.operators.enrichment import propagate_attributes
 from kinfold.operators.frames import derive
@@ -29,27 +29,32 @@ def dedupe_sightings(
     return kept.drop(*folded)
 
 
-def link_feeds(
+def linkable(
     staged: Feeds,
     preset: Preset = LITERAL,
     rule: MatchRule = EMAIL_RULE,
     priority: Sequence[str] = SOURCE_PRIORITY,
-    count_copies: bool = False,
-) -> list[DataFrame]:
-    """Deduplicate the sightings and link the feeds named in ``priority``; see ``link_steps``."""
+) -> tuple[Feeds, DataFrame | None]:
+    """The feeds named in ``priority`` with the sightings deduplicated, and their crowded blocks."""
     sources = {feed: staged[feed] for feed in priority}
     crowded = crowded_blocks(sources.values(), rule)
     if "rapid" in sources:
         latest = dedupe_sightings(sources["rapid"], preset, rule.ignore_case)
         # Crowded blocks take a route of their own, which reads the sightings a second time.
         sources["rapid"] = latest if crowded is None else materialize(latest, "sightings")
-    return linking.link_steps(
-        {feed: linking.label_source(rows, feed) for feed, rows in sources.items()},
-        rule,
-        crowded,
-        prefer_known=not preset.unknown_is_value,
-        count_copies=count_copies,
-    )
+    return sources, crowded
+
+
+def link_feeds(
+    staged: Feeds,
+    preset: Preset = LITERAL,
+    rule: MatchRule = EMAIL_RULE,
+    priority: Sequence[str] = SOURCE_PRIORITY,
+) -> list[DataFrame]:
+    """Deduplicate the sightings and link the feeds named in ``priority``; see ``link_steps``."""
+    sources, crowded = linkable(staged, preset, rule, priority)
+    labelled = {feed: linking.label_source(rows, feed) for feed, rows in sources.items()}
+    return linking.link_steps(labelled, rule, crowded, prefer_known=not preset.unknown_is_value)
 
 
 def combine(
@@ -74,10 +79,10 @@ def combine_counted(
     A record that is repeated a million times in two feeds gives one row here, not 10^12.
     """
     contents = {feed: rows.drop("record_id", "version_id") for feed, rows in staged.items()}
-    linked = link_feeds(contents, preset, rule, priority, count_copies=True)[-1]
-    copies = f"{linking.total_copies(priority)} AS copies"
-    combined = linking.project_contacts(linking.fold_dates(linked, priority), copies)
-    return materialize(combined, "combined")
+    sources, crowded = linkable(contents, preset, rule, priority)
+    prefer_known = not preset.unknown_is_value
+    combined = folding.link_counted(sources, rule, crowded, CONTACT_COLUMNS, prefer_known)
+    return derive(materialize(combined, "combined"), copies=folding.as_count("copies"))
 
 
 def enrich(combined: DataFrame, preset: Preset = LITERAL) -> DataFrame:
@@ -95,13 +100,13 @@ def merge(counted: DataFrame, preset: Preset = LITERAL) -> DataFrame:
     ``copies`` stays above 1 only for rows that pass through because their key is unknown.
     """
     merge_when = None if preset.unknown_is_value else dedup.has_known_key(CONTACT_KEY)
-    survivors = dedup.merge_survivors(
-        enrich(counted, preset),
+    published = derive(counted, copies=f"IF({merge_when}, 1L, copies)" if merge_when else "1L")
+    return dedup.merge_survivors(
+        enrich(published, preset),
         month_first=preset.month_first_recency,
         inherit_created=preset.inherit_created,
         merge_when=merge_when,
     )
-    return derive(survivors, copies=f"IF({merge_when}, 1L, copies)" if merge_when else "1L")
 
 
 def resolve(counted: DataFrame, preset: Preset = LITERAL) -> DataFrame:

@@ -7,8 +7,9 @@ evidence that points to one person. Clusters can split but never merge.
 
 from pyspark.sql import DataFrame
 
+from kinfold.functions.keys import STANDARD_KEYS
 from kinfold.functions.names import similar_names
-from kinfold.functions.sql import commonest, is_one_of, literal, present
+from kinfold.functions.sql import commonest, is_one_of, listed, literal, present
 from kinfold.operators.blocking import COMMUNAL_NAMES
 from kinfold.operators.clustering import LinkGroup, cluster_records
 from kinfold.operators.frames import derive, melt, summarize
@@ -21,18 +22,17 @@ IDENTIFIERS = ("phone_key", "email_key", "ip_address")
 ROLE_MAILBOXES = ("admin", "contact", "hello", "info", "office", "sales", "support", "team")
 
 
-def _without_filler_names(records: DataFrame) -> DataFrame:
-    """Blank the names that are seen at many company domains, none of which has the majority."""
-    keys = ["name_key", "domain_key"]
-    votes = summarize(records.where(present(*keys)), keys, n="count(*)")
-    names = summarize(
-        votes, ["name_key"], is_filler=f"count(*) > {COMMUNAL_NAMES} AND 2 * max(n) <= sum(n)"
-    )
-    flagged = lookup(records, names.where("is_filler"), ["name_key"])
+def _without_filler_names(records: DataFrame, within: str, max_sharers: int) -> DataFrame:
+    """Blank a name in a cluster that uses it at many company domains, none with the majority."""
+    name = [within, "name_key"]
+    named = records.where(present("name_key", "domain_key"))
+    votes = summarize(named, [*name, "domain_key"], n="count(*)")
+    names = summarize(votes, name, is_filler=f"count(*) > {max_sharers} AND 2 * max(n) <= sum(n)")
+    flagged = lookup(records, names.where("is_filler"), name)
     return derive(flagged, name_key="IF(is_filler, NULL, name_key)").drop("is_filler")
 
 
-def _holders(records: DataFrame) -> DataFrame:
+def _holders(records: DataFrame, max_sharers: int) -> DataFrame:
     """Whom each phone, email or address stands for when it is used under a name, or under none.
 
     Variants of the value's commonest name count as that name, and a nameless use goes to it if
@@ -52,15 +52,21 @@ def _holders(records: DataFrame) -> DataFrame:
         lead="sum(CASE WHEN name_key IS NULL THEN 0 WHEN holder = usual THEN n ELSE -n END)",
     )
     trusted = lookup(held, shares, value).where(
-        f"lead >= 0 OR name_key IS NOT NULL AND names <= {COMMUNAL_NAMES}"
+        f"lead >= 0 OR name_key IS NOT NULL AND names <= {max_sharers}"
     )
     return materialize(trusted.selectExpr(*value, "name_key", "holder"), "holders")
 
 
-def split_clusters(records: DataFrame, within: str) -> DataFrame:
-    """Add a finer ``cluster`` to standardized records that are grouped by the column ``within``."""
-    held = materialize(_without_filler_names(materialize(records, "keyed")), "named")
-    holders = _holders(held)
+def split_clusters(records: DataFrame, within: str, max_sharers: int = COMMUNAL_NAMES) -> DataFrame:
+    """Add a finer ``cluster`` to standardized records that are grouped by the column ``within``.
+
+    Records that are equal in every key are never separated. A name is no evidence if its cluster
+    uses it at more than ``max_sharers`` domains, nor is a value that has more names than that.
+    """
+    keyed = derive(records, profile=f"sha2(to_json(struct({listed(STANDARD_KEYS)}, ip_address)), 256)")
+    held = _without_filler_names(materialize(keyed, "keyed"), within, max_sharers)
+    held = materialize(held, "named")
+    holders = _holders(held, max_sharers)
     for identifier in IDENTIFIERS:
         own = holders.where(f"identifier = {literal(identifier)}").selectExpr(
             f"value AS {identifier}", "name_key", f"holder AS {identifier}_holder"
@@ -76,6 +82,7 @@ def split_clusters(records: DataFrame, within: str) -> DataFrame:
     )
     both_own = f"{present('email_key_holder', 'phone_key_holder')} AND NOT {is_role}"
     evidence = [
+        ("profile",),
         # A value that never comes with a name links its records only within one company.
         *((key, f"IF({key}_holder = '', domain_key, {key}_holder)") for key in IDENTIFIERS),
         ("name_key", "domain_key"),

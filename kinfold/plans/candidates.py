@@ -10,6 +10,7 @@ from kinfold.operators.blocking import PAIR, RAPID_AND_CRM
 from kinfold.operators.cleaning import standardize
 from kinfold.operators.frames import derive, melt, small_frame, stack_feeds, summarize, union_all
 from kinfold.operators.matching import match_condition
+from kinfold.operators.sampling import sample_undecided
 from kinfold.operators.skew import lookup
 from kinfold.rules import EMAIL_RULE
 from kinfold.sources.dataset import keyed_records, read_table, staged_feed, staged_feeds
@@ -67,11 +68,14 @@ def blocking_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = keyed_records(spark, data_dir, RAPID_AND_CRM)
+    return materialize(records.selectExpr("feed", "record_id", *STANDARD_KEYS), "keys")
+
+
 def compare_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rapid and crm pairs worth comparing, and record on which keys each agrees."""
-    records = keyed_records(spark, data_dir, RAPID_AND_CRM)
-    records = materialize(records.selectExpr("feed", "record_id", *STANDARD_KEYS), "keys")
-    pairs = blocking.candidate_pairs(blocking.flag_communal(records))
+    pairs = blocking.candidate_pairs(blocking.flag_communal(_keys(spark, data_dir)))
     compared = pairs.selectExpr(*PAIR, f"{blocking.agreement_pattern()} AS pattern")
     return derive(compared, agreements="length(translate(pattern, '0?', ''))")
 
@@ -81,15 +85,8 @@ def sample_pairs_for_review(
 ) -> DataFrame:
     """Draw a weighted random sample of undecided candidate pairs from each agreement pattern."""
     decided = blocking.latest_verdicts(read_table(spark, data_dir, "pair_reviews"))
-    undecided = compare_candidate_pairs(spark, data_dir).join(decided, list(PAIR), "left_anti")
-    undecided = materialize(undecided.drop("agreements"), "undecided")
-    return blocking.draw_per_stratum(undecided, "pattern", per_pattern, seed).selectExpr(
-        "pattern",
-        "draw_no",
-        *PAIR,
-        "stratum_pairs",
-        f"stratum_pairs / least(stratum_pairs, {per_pattern}) AS weight",
-    )
+    sample = sample_undecided(_keys(spark, data_dir), STANDARD_KEYS, decided, per_pattern, seed)
+    return derive(sample, weight=f"stratum_pairs / least(stratum_pairs, {per_pattern})")
 
 
 def tiered_best_match(spark: SparkSession, data_dir: str) -> DataFrame:

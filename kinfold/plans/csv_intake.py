@@ -1,16 +1,19 @@
-"""Jobs over ``csv_lines``, the delivered files as unparsed CSV records."""
+"""Jobs over the delivered CSV files, mostly as the unparsed records of ``csv_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.csv_text import join_record
 from kinfold.functions.sql import literal
-from kinfold.model import FEED_CELLS
+from kinfold.model import ALL_CELLS, FEED_CELLS, typed_schema
 from kinfold.operators.cleaning import stage
+from kinfold.operators.frames import derive, small_frame, union_all
 from kinfold.plans.resolve import publish_contacts
+from kinfold.plans.staging import load_all_staging
 from kinfold.rules import LITERAL, Preset
+from kinfold.sources import csv_feeds, files
 from kinfold.sources.csv_files import PUBLISHED_COLUMNS, read_contacts
 from kinfold.sources.csv_lines import accepted_rows, classify_lines, refused_lines
-from kinfold.sources.dataset import read_table
+from kinfold.sources.dataset import csv_path, read_table, table_path
 from kinfold.sources.scratch import materialize, output_folder
 from kinfold.sources.tables import refresh_table
 
@@ -19,6 +22,14 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_lines(read_table(spark, data_dir, "csv_lines"))
 
 
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders = {feed: csv_path(data_dir, feed) for feed in FEED_CELLS}
+    found = [(path, feed) for feed, path in folders.items() if files.exists(spark, path)]
+    if not found or files.exists(spark, table_path(data_dir, "csv_lines")):
+        return csv_feeds.lines_of_table(read_table(spark, data_dir, "csv_lines"))
+    return union_all(csv_feeds.lines_of_files(spark, path, feed) for path, feed in found)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every acceptable line into its feed's columns, each cell as untouched text."""
     return accepted_rows(_classified(spark, data_dir))
@@ -32,6 +43,32 @@ def quarantine_csv_lines(
     return refresh_table(refused, f"{output_folder(spark, out_dir)}/quarantine")
 
 
+def load_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Stage whole CSV files, refusing any with a wrong header, broken quoting or extra cells.
+
+    The files are those of the table ``csv_lines`` or, where there is none, the real files in the
+    folders ``<feed>_feed.csv``, whose paths serve as ``file_id``. A refused file does not stop the
+    others, and a feed without a loaded file keeps its earlier staging table.
+
+    Returns the staged records, and one row without cells for each refused file, with ``status``.
+    """
+    statuses, rows = csv_feeds.parse_files(_delivered_lines(spark, data_dir), line_breaks)
+    loaded = statuses.where("status = 'loaded'").select("feed").distinct().collect()
+    staged = {
+        feed: stage(rows.where(f"feed = {literal(feed)}").select("file_id", *FEED_CELLS[feed]), feed)
+        for (feed,) in loaded
+    }
+    stored = load_all_staging(spark, staged, output_folder(spark, out_dir))
+    report = [
+        statuses.where("status <> 'loaded'"),
+        small_frame(spark, [], typed_schema(ALL_CELLS)),
+        *(derive(table, feed=literal(feed), status="'loaded'") for feed, table in stored.items()),
+    ]
+    return union_all(report)
+
+
 def resolve_csv_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: Preset = LITERAL
 ) -> DataFrame:

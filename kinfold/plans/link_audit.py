@@ -1,123 +1,74 @@
 """Reports that explain what deduplication and linking did to the records.
 
-The counting reports link *profiles*: records that are equal in every column that decides their
-links and their contact are reduced to one row with a count. Repeated records then multiply
-counts instead of rows.
+The counting reports never list the linked rows of a crowded block, so they stay cheap on just
+the emails that they are meant to expose.
 """
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import known, or_unknown
 from kinfold.functions.sql import array_of, listed, literal
-from kinfold.model import CONTACT_KEY, DETAILS, FEEDS, VISITOR_KEY, Feeds
+from kinfold.model import CONTACT_KEY, DETAILS, FEEDS, IDENTITY, VISITOR_KEY, Feeds
 from kinfold.operators import linking, matching, resolution
-from kinfold.operators.cleaning import stage
-from kinfold.operators.frames import derive, stack_feeds, summarize, union_all
+from kinfold.operators.folding import as_count, link_counted, link_members
+from kinfold.operators.frames import derive, summarize, union_all
 from kinfold.operators.match_counts import count_pairs
 from kinfold.operators.numbering import assign_ids
-from kinfold.operators.skew import lookup
+from kinfold.operators.skew import lookup, pair_join
 from kinfold.rules import EMAIL_RULE, SOURCE_PRIORITY
-from kinfold.sources.dataset import spread_feed, staged_feed, staged_feeds
+from kinfold.sources.dataset import staged_feed, staged_feeds
 from kinfold.sources.scratch import materialize, output_folder
 from kinfold.sources.tables import refresh_table
 
-PROFILE = (*EMAIL_RULE.columns, "phone_number")
+# True in a linked row that has a record of the feed, and otherwise null.
+FLAGS = tuple(f"in_{feed}" for feed in SOURCE_PRIORITY)
 
 # What a crm record can share with the rapid feed, strongest first, named for what it implies.
 CLUES = ("matched", "company_differs", "name_differs", "dropped_as_duplicate", "email_spelling")
 
 
-def _linkable(staged: Feeds) -> Feeds:
-    """The rows that enter linking, most trusted feed first."""
-    rows = {**staged, "rapid": resolution.dedupe_sightings(staged["rapid"])}
-    return {feed: rows[feed] for feed in SOURCE_PRIORITY}
+def _flagged(staged: Feeds) -> tuple[Feeds, DataFrame | None]:
+    """The rows that enter linking, each with its feed's flag, and their crowded blocks."""
+    sources, crowded = resolution.linkable(staged)
+    return {feed: derive(rows, **{f"in_{feed}": "TRUE"}) for feed, rows in sources.items()}, crowded
 
 
-def _profiles(records: DataFrame, columns: Sequence[str] = PROFILE) -> DataFrame:
-    """Each feed's profiles, named by their first record as ``profile_id``."""
-    profiles = summarize(
-        records, ["feed", *columns], profile_id="min(record_id)", records="count(*)"
-    )
-    return materialize(profiles, "profiles")
-
-
-def _link_profiles(profiles: DataFrame) -> list[DataFrame]:
-    """The two linking steps over profiles; ``copies`` counts the rows that each stands for."""
-    sources = {
-        feed: profiles.where(f"feed = {literal(feed)}")
-        .drop("feed")
-        .withColumnsRenamed({"profile_id": f"{feed}_id", "records": f"{feed}_copies"})
-        for feed in SOURCE_PRIORITY
-    }
-    crowded = matching.crowded_blocks(sources.values(), EMAIL_RULE)
-    rapid_crm, three_feeds = linking.link_steps(sources, EMAIL_RULE, crowded)
-    return [
-        derive(rapid_crm, copies=linking.total_copies(("rapid", "crm"))),
-        derive(three_feeds, copies=linking.total_copies(FEEDS)),
-    ]
-
-
-def _linked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three feeds linked as profiles of just the columns that the rule reads."""
-    records = stack_feeds(_linkable(staged_feeds(spark, data_dir)))
-    return _link_profiles(_profiles(records, EMAIL_RULE.columns))[-1]
+def _members(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    sources, crowded = _flagged(staged_feeds(spark, data_dir))
+    return link_members(sources, EMAIL_RULE, crowded, keep)
 
 
-def _per_member(linked: DataFrame, *keep: str) -> DataFrame:
-    """One row per profile in each linked row.
-
-    ``appearances`` counts the linked rows that one record of the profile is in. ``linked_rows``
-    is given to the row's first profile only, so that it can be summed.
-    """
-    members = listed(f"{literal(feed)}, {feed}_id, {feed}_copies" for feed in FEEDS)
-    first_feed = listed(f"IF({feed}_id IS NULL, NULL, {literal(feed)})" for feed in FEEDS)
-    rows = linked.selectExpr("*", f"stack(3, {members}) AS (feed, profile_id, records)")
-    return rows.where("profile_id IS NOT NULL").selectExpr(
-        *keep,
-        "feed",
-        "profile_id",
-        "records",
-        "copies DIV records AS appearances",
-        f"IF(feed = coalesce({first_feed}), copies, 0) AS linked_rows",
-    )
+def _members_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``link_members`` by email and flags. Only a row's most trusted record ``leads`` it."""
+    leader = " ".join(f"WHEN in_{feed} THEN {literal(feed)}" for feed in SOURCE_PRIORITY)
+    members = _members(spark, data_dir, "email_address", *FLAGS)
+    return derive(members, leads=f"IF(feed = CASE {leader} END, copies, 0)")
 
 
-def _count_records(linked: DataFrame, by: list[str]) -> DataFrame:
-    """Per group: its linked rows, each feed's distinct records, and the most copies of one."""
-    profiles = summarize(
-        _per_member(linked, *by),
-        [*by, "feed", "profile_id", "records"],
-        linked_rows="sum(linked_rows)",
-        appearances="sum(appearances)",
-    )
-    return summarize(
-        profiles,
-        by,
-        linked_rows="sum(linked_rows)",
-        **{f"{f}_records": f"sum(IF(feed = {literal(f)}, records, 0))" for f in SOURCE_PRIORITY},
-        max_copies="max(appearances)",
-    )
+def _totals() -> dict[str, str]:
+    """The linked rows and each feed's records of a group that has one row per record."""
+    records = {f"{feed}_records": f"count_if(feed = {literal(feed)})" for feed in SOURCE_PRIORITY}
+    return {"linked_rows": as_count("sum(leads)"), **records}
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each feed adds: linked rows, records and emails per combination of feeds."""
-    flags = {f"in_{feed}": f"{feed}_id IS NOT NULL" for feed in SOURCE_PRIORITY}
-    linked = derive(_linked_profiles(spark, data_dir), **flags)
-    # A record has one email, so the distinct counts per email add up.
-    per_email = _count_records(linked, [*flags, "email_address"])
-    totals = ("linked_rows", *(f"{feed}_records" for feed in SOURCE_PRIORITY))
-    return summarize(
-        per_email, flags, **{c: f"sum({c})" for c in totals}, emails="count(email_address)"
-    )
+    members = derive(_members_by_email(spark, data_dir), **{f: f"{f} IS TRUE" for f in FLAGS})
+    return summarize(members, FLAGS, **_totals(), emails="count(DISTINCT email_address)")
 
 
 def match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the email addresses on which many-to-many matching multiplies a record."""
-    linked = _linked_profiles(spark, data_dir).where("email_address IS NOT NULL")
-    return _count_records(linked, ["email_address"]).where("max_copies > 1")
+    records = summarize(
+        _members_by_email(spark, data_dir).where("email_address IS NOT NULL"),
+        ["email_address", "feed", "record_id"],
+        leads="sum(leads)",
+        copies="sum(copies)",
+    )
+    emails = summarize(records, ["email_address"], **_totals(), max_copies=as_count("max(copies)"))
+    return emails.where("max_copies > 1")
 
 
 def forecast_match_pairs(spark: SparkSession, data_dir: str, min_pairs: int = 10) -> DataFrame:
@@ -126,7 +77,7 @@ def forecast_match_pairs(spark: SparkSession, data_dir: str, min_pairs: int = 10
     Linking cannot be cheaper than its output. Run this on a new feed first, to find the shared
     mailboxes and fillers that should be blanked. Lists emails with at least ``min_pairs`` pairs.
     """
-    staged = {feed: stage(spread_feed(spark, data_dir, feed), feed) for feed in FEEDS}
+    staged = staged_feeds(spark, data_dir)
     counts = union_all(
         count_pairs(staged[left], staged[right], EMAIL_RULE).selectExpr(
             f"{literal(left)} AS left_feed", f"{literal(right)} AS right_feed", "*"
@@ -139,27 +90,27 @@ def forecast_match_pairs(spark: SparkSession, data_dir: str, min_pairs: int = 10
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for a run in one row: how many rows enter, match and leave at every stage."""
     staged = staged_feeds(spark, data_dir)
-    profiles = _profiles(stack_feeds(_linkable(staged)))
-    rapid_crm, three_feeds = _link_profiles(profiles)
+    sources, crowded = _flagged(staged)
+    first_step = {feed: sources[feed] for feed in ("rapid", "crm")}
+    rapid_crm = link_counted(first_step, EMAIL_RULE, crowded, ["in_rapid", "in_crm"])
+    three_feeds = link_counted(sources, EMAIL_RULE, crowded, [*CONTACT_KEY, *FLAGS])
     contacts = summarize(
         derive(three_feeds, phone_number=or_unknown("phone_number")),
         CONTACT_KEY,
         combined_rows="sum(copies)",
-        combined_pairs=(
-            "sum(IF(acme_id IS NOT NULL AND coalesce(rapid_id, crm_id) IS NOT NULL, copies, 0))"
-        ),
+        combined_pairs="sum(IF(in_acme AND (in_rapid OR in_crm), copies, 0))",
     )
     tallies = union_all(
         [
             *(staged[feed].selectExpr(f"1L AS {feed}_rows") for feed in FEEDS),
-            profiles.where("feed = 'rapid'").selectExpr("records AS rapid_kept"),
+            sources["rapid"].selectExpr("1L AS rapid_kept"),
             rapid_crm.selectExpr(
-                "copies AS linked_rows", "rapid_copies * crm_copies AS linked_pairs"
+                "copies AS linked_rows", "IF(in_rapid AND in_crm, copies, 0) AS linked_pairs"
             ),
             contacts.selectExpr("combined_rows", "combined_pairs", "1L AS contacts"),
         ]
     )
-    return summarize(tallies, [], **{c: f"coalesce(sum({c}), 0)" for c in tallies.columns})
+    return summarize(tallies, [], **{c: as_count(f"coalesce(sum({c}), 0)") for c in tallies.columns})
 
 
 def contact_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -168,37 +119,30 @@ def contact_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Contacts are one per name and phone and are numbered in that order, so their ids follow from
     the linked keys alone.
     """
-    records = stack_feeds(_linkable(staged_feeds(spark, data_dir)))
-    records = materialize(records.selectExpr("feed", "record_id", *PROFILE), "linkable")
-    profiles = _profiles(records)
-    linked = derive(_link_profiles(profiles)[-1], phone_number=or_unknown("phone_number"))
     shares = summarize(
-        _per_member(linked, *CONTACT_KEY),
-        ["feed", "profile_id", *CONTACT_KEY],
-        linked_rows="sum(appearances)",
+        derive(_members(spark, data_dir, *CONTACT_KEY), phone_number=or_unknown("phone_number")),
+        ["feed", "record_id", *CONTACT_KEY],
+        linked_rows=as_count("sum(copies)"),
     )
     shares = materialize(shares, "shares")
     contacts = assign_ids(shares.selectExpr(*CONTACT_KEY).distinct(), CONTACT_KEY)
-    numbered = lookup(shares, contacts, CONTACT_KEY, "inner").drop(*CONTACT_KEY)
-    members = lookup(records, profiles, ["feed", *PROFILE], "inner", null_safe=True)
-    crosswalk = lookup(members, numbered, ["feed", "profile_id"], "inner").selectExpr(
+    crosswalk = lookup(shares, contacts, CONTACT_KEY, "inner").selectExpr(
         "feed", "record_id", "contact_id", "linked_rows"
     )
     return refresh_table(crosswalk, f"{output_folder(spark, out_dir)}/lineage")
 
 
-def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields on which linked records disagree, with the value that priority picks."""
-    staged = {
-        feed: derive(rows, **{f"{feed}_{field}": field for field in DETAILS})
-        for feed, rows in staged_feeds(spark, data_dir).items()
+def _conflicts(sources: Feeds, crowded: DataFrame | None) -> DataFrame:
+    labelled = {
+        feed: derive(linking.label_source(rows, feed), **{f"{feed}_{c}": c for c in DETAILS})
+        for feed, rows in sources.items()
     }
     values = [f"{feed}_value" for feed in SOURCE_PRIORITY]
     fields = listed(
         listed([literal(field), *(f"{feed}_{field}" for feed in SOURCE_PRIORITY), field])
         for field in DETAILS
     )
-    compared = resolution.link_feeds(staged)[-1].selectExpr(
+    compared = linking.link_steps(labelled, EMAIL_RULE, crowded)[-1].selectExpr(
         *(f"{feed}_id" for feed in SOURCE_PRIORITY),
         f"stack({len(DETAILS)}, {fields}) AS (field, {listed(values)}, chosen_value)",
     )
@@ -206,6 +150,32 @@ def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where(f"least({known_values}) <> greatest({known_values})")
 
 
+def _crowded_conflicts(sources: Feeds, crowded: DataFrame) -> DataFrame:
+    """``_conflicts`` between one record per identity, then repeated for the records like it."""
+    firsts = {
+        feed: materialize(summarize(rows, IDENTITY, record_id="min(record_id)"), "identities")
+        for feed, rows in sources.items()
+    }
+    conflicts = _conflicts(firsts, crowded)
+    for feed, rows in sources.items():
+        own_id = f"{feed}_id"
+        first = firsts[feed].withColumnRenamed("record_id", own_id)
+        alike = lookup(rows, first, IDENTITY, null_safe=True).select(own_id, "record_id")
+        conflicts = materialize(conflicts, "conflicts")
+        held, absent = (conflicts.where(f"{own_id} IS {test}") for test in ("NOT NULL", "NULL"))
+        repeated = pair_join(held, alike, own_id, listed(held.columns), "record_id")
+        conflicts = union_all([absent, derive(repeated, **{own_id: "record_id"}).drop("record_id")])
+    return conflicts
+
+
+def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields on which linked records disagree, with the value that priority picks."""
+    sources, crowded = resolution.linkable(staged_feeds(spark, data_dir))
+    small, large = linking.split_sources(sources, EMAIL_RULE, crowded)
+    conflicts = _conflicts(small, None)
+    return conflicts.unionByName(_crowded_conflicts(large, crowded)) if large else conflicts
+
+
 def dropped_rapid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each sighting that deduplication discards, and flag emails that vanish with it."""
     rapid = staged_feed(spark, data_dir, "rapid")

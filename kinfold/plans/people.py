@@ -8,6 +8,7 @@ from kinfold.functions.keys import FILLER_PHONE_KEY, STANDARD_KEYS, phone_key
 from kinfold.functions.sql import listed, literal, present
 from kinfold.model import DATES
 from kinfold.operators import clustering
+from kinfold.operators.blocking import COMMUNAL_NAMES
 from kinfold.operators.cleaning import standardize
 from kinfold.operators.clustering import GOLDEN_FIELDS, LINK_COLUMNS, RECORD, ROOT
 from kinfold.operators.frames import derive, stack_feeds, summarize
@@ -24,6 +25,7 @@ from kinfold.sources.tables import refresh_table
 NEW_FROM = date(2024, 10, 1)
 
 _GOLDEN_INPUTS = (*GOLDEN_FIELDS, *DATES, "do_not_call")
+_COUNTRY_FOLDER = r"IF(country RLIKE r'\A[A-Za-z0-9-]{1,32}\z', country, sha2(country, 256))"
 
 
 def _records(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -59,11 +61,14 @@ def update_contact_clusters(
     return table.add(records)
 
 
-def split_overmerged_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_overmerged_clusters(
+    spark: SparkSession, data_dir: str, max_sharers: int = COMMUNAL_NAMES
+) -> DataFrame:
     """Break up clusters that shared mailboxes, fillers or nameless records chained together.
 
     One row per record: the root of its cluster, the first record and size of the person that it
-    belongs to within that cluster, and whether the cluster was split.
+    belongs to within that cluster, and whether the cluster was split. A name or value with more
+    than ``max_sharers`` domains or names counts as a filler.
     """
     clustered = clustering.with_roots(clustering.cluster_records(_records(spark, data_dir)))
     keyed = standardize(clustered).selectExpr(
@@ -72,8 +77,8 @@ def split_overmerged_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "ip_address",
         f"struct({listed(ROOT)}, cluster_size) AS original",
     )
-    people = split_clusters(keyed, within="original").selectExpr(*RECORD, "original", "cluster")
-    return clustering.with_roots(people).selectExpr(
+    people = split_clusters(keyed, "original", max_sharers)
+    return clustering.with_roots(people.selectExpr(*RECORD, "original", "cluster")).selectExpr(
         *RECORD,
         "original.*",
         "root_feed AS person_feed",
@@ -95,6 +100,9 @@ def export_call_list(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     One opt-out blocks every number that any of the person's records gives, also for colleagues
     who share it. A number that several people give is listed under the most recent of them.
+
+    A country that is not a short, plain code gets a folder named by its hash. The files hold the
+    country as delivered in ``country_text``.
     """
     clustered = clustering.cluster_records(_records(spark, data_dir, *_GOLDEN_INPUTS))
     fields = ("name", "phone_number", "company_name", "country")
@@ -120,7 +128,8 @@ def export_call_list(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     calls = materialize(calls, "calls")
     folder = f"{output_folder(spark, out_dir)}/call_list"
-    write_csv(calls.hint("rebalance", "country"), folder, partition_by=["country"])
+    filed = derive(calls, country_text="country", country=_COUNTRY_FOLDER)
+    write_csv(filed.hint("rebalance", "country"), folder, partition_by=["country"])
     return calls
 
 

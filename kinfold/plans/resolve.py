@@ -8,7 +8,7 @@ from kinfold.model import FEEDS, Feeds
 from kinfold.operators import resolution
 from kinfold.operators.cleaning import stage
 from kinfold.operators.skew import repeat_rows
-from kinfold.plans.staging import load_all_staging
+from kinfold.plans.staging import load_all_staging, refuse_malformed
 from kinfold.rules import CORRECTED, LITERAL, Preset
 from kinfold.sources.csv_files import write_contacts
 from kinfold.sources.dataset import feed_path, read_export
@@ -29,6 +29,7 @@ def run_resolution(
     out_dir: str,
     preset: Preset = CORRECTED,
     line_breaks: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Clean, deduplicate and link the feeds, spread company facts and publish the contacts.
 
@@ -38,9 +39,19 @@ def run_resolution(
 
     Args:
         inputs: The path of each feed, either a ``.parquet`` table or headed CSV files.
-        line_breaks: Whether CSV cells may hold line breaks. If not, large files are split.
+        line_breaks: Whether CSV cells may hold line breaks. If not, files are read faster.
+        strict: Stop before anything is replaced if a date or number is malformed.
     """
     raw = {feed: read_export(spark, inputs[feed], feed, line_breaks) for feed in FEEDS}
+    return resolve_feeds(spark, raw, out_dir, preset, strict)
+
+
+def resolve_feeds(
+    spark: SparkSession, raw: Feeds, out_dir: str, preset: Preset, strict: bool = False
+) -> DataFrame:
+    """``run_resolution`` for feeds that are already read as text cells."""
+    if strict:
+        refuse_malformed(raw)
     cleaned = {feed: stage(rows, feed, preset) for feed, rows in raw.items()}
     staged = load_all_staging(spark, cleaned, out_dir)
     combined = resolution.combine_counted(staged, preset)
@@ -52,15 +63,24 @@ def run_resolution(
 
 
 def resolve_contacts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: Preset = LITERAL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preset: Preset = LITERAL,
+    strict: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Merge the three feeds into one numbered row per name and phone, published as CSV."""
     inputs = {feed: feed_path(spark, data_dir, feed) for feed in FEEDS}
-    return run_resolution(spark, inputs, output_folder(spark, out_dir), preset)
+    return run_resolution(spark, inputs, output_folder(spark, out_dir), preset, line_breaks, strict)
 
 
 def resolve_contacts_corrected(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Merge the three feeds by true date order, never on unknown keys, keeping known facts."""
-    return resolve_contacts(spark, data_dir, out_dir, CORRECTED)
+    return resolve_contacts(spark, data_dir, out_dir, CORRECTED, strict, line_breaks)

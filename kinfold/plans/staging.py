@@ -6,11 +6,23 @@ malformed dates and numbers become null. All other text is kept exactly as deliv
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.model import Feeds
+from kinfold.functions.cells import is_malformed
+from kinfold.functions.sql import literal
+from kinfold.model import DATES, FEED_CELLS, NUMBERS, Feeds
+from kinfold.operators.cleaning import stage
+from kinfold.operators.frames import stack_feeds
 from kinfold.session import side_by_side
-from kinfold.sources.dataset import staged_feed
+from kinfold.sources.dataset import feed_path, read_export
 from kinfold.sources.scratch import output_folder
-from kinfold.sources.tables import refresh_table, replace_view
+from kinfold.sources.tables import refresh_table, register_table, replace_view
+
+
+class MalformedCells(ValueError):
+    """A strict load met ``bad_rows`` rows with a malformed cell, one of which is named."""
+
+    def __init__(self, bad_rows: int, feed: str, column: str, text: str) -> None:
+        super().__init__(f"malformed {feed}.{column}: {text!r} ({bad_rows} bad rows in all)")
+        self.bad_rows = bad_rows
 
 
 def staging_path(out_dir: str, feed: str) -> str:
@@ -29,16 +41,78 @@ def load_all_staging(spark: SparkSession, staged: Feeds, out_dir: str) -> Feeds:
     return side_by_side(spark, lambda feed: load_staging(staged[feed], feed, out_dir), staged)
 
 
-def stage_crm_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refuse_malformed(raw: Feeds) -> None:
+    """Raise ``MalformedCells`` if any row has a date or number that is neither valid nor missing."""
+    offences = {}
+    for feed, rows in raw.items():
+        cases = (
+            f"WHEN {is_malformed(cell)} THEN array({literal(feed)}, {literal(cell)}, {cell})"
+            for cell in FEED_CELLS[feed]
+            if cell in DATES + NUMBERS
+        )
+        offences[feed] = rows.selectExpr(f"CASE {' '.join(cases)} END AS offence")
+    bad_rows, first = stack_feeds(offences).selectExpr("count(offence)", "min(offence)").first()
+    if bad_rows:
+        raise MalformedCells(bad_rows, *first)
+
+
+def stage_feed(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    line_breaks: bool = True,
+    table: str | None = None,
+) -> DataFrame:
+    """Load a feed's current export into its staging table. A failed load keeps the earlier rows.
+
+    Args:
+        strict: Refuse the load if a date or number is malformed.
+        line_breaks: Whether CSV cells may hold line breaks.
+        table: A catalog name under which other sessions find the staging table.
+    """
+    out_dir = output_folder(spark, out_dir)
+    raw = read_export(spark, feed_path(spark, data_dir, feed), feed, line_breaks)
+    if strict:
+        refuse_malformed({feed: raw})
+    stored = load_staging(stage(raw, feed), feed, out_dir)
+    if table:
+        register_table(spark, table, staging_path(out_dir, feed), stored.schema)
+    return stored
+
+
+def stage_crm_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    line_breaks: bool = True,
+    table: str | None = None,
+) -> DataFrame:
     """Load the in-house crm export into its staging table."""
-    return load_staging(staged_feed(spark, data_dir, "crm"), "crm", out_dir)
+    return stage_feed(spark, data_dir, "crm", out_dir, strict, line_breaks, table)
 
 
-def stage_acme_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stage_acme_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    line_breaks: bool = True,
+    table: str | None = None,
+) -> DataFrame:
     """Load the bought acme contacts, with their company facts, into their staging table."""
-    return load_staging(staged_feed(spark, data_dir, "acme"), "acme", out_dir)
+    return stage_feed(spark, data_dir, "acme", out_dir, strict, line_breaks, table)
 
 
-def stage_rapid_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stage_rapid_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    line_breaks: bool = True,
+    table: str | None = None,
+) -> DataFrame:
     """Load the rapid tracker's visitor sightings into their staging table."""
-    return load_staging(staged_feed(spark, data_dir, "rapid"), "rapid", out_dir)
+    return stage_feed(spark, data_dir, "rapid", out_dir, strict, line_breaks, table)

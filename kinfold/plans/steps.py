@@ -11,7 +11,7 @@ from kinfold.operators import cleaning, enrichment, linking, matching, numbering
 from kinfold.operators.frames import stack_feeds
 from kinfold.plans.staging import load_all_staging, staging_path
 from kinfold.rules import EMAIL_RULE, SOURCE_PRIORITY
-from kinfold.sources import csv_files, files, tables
+from kinfold.sources import csv_files, tables
 from kinfold.sources.dataset import raw_feed, staged_feed, staged_feeds
 from kinfold.sources.scratch import materialize, output_folder
 
@@ -64,9 +64,9 @@ def refresh_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def read_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show the stored staging tables as they are, loading only those that do not exist yet."""
+    """Show the stored staging tables as they are, loading only absent or half-written ones."""
     out_dir = output_folder(spark, out_dir)
-    absent = [feed for feed in FEEDS if not files.exists(spark, staging_path(out_dir, feed))]
+    absent = [f for f in FEEDS if not tables.is_whole_table(spark, staging_path(out_dir, f))]
     load_all_staging(spark, staged_feeds(spark, data_dir, absent), out_dir)
     return stack_feeds({feed: spark.read.parquet(staging_path(out_dir, feed)) for feed in FEEDS})
 

@@ -11,7 +11,7 @@ from kinfold.operators.skew import lookup
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def _per_feed(values: dict[str, str | int]) -> str:
+def per_feed(values: dict[str, str | int]) -> str:
     """The value that belongs to a row's feed; null for other feeds."""
     cases = (f"WHEN {literal(feed)} THEN {literal(value)}" for feed, value in values.items())
     return f"CASE feed {' '.join(cases)} END"
@@ -25,8 +25,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     headers = lines.where("line_no = 1").selectExpr("file_id", "line_text AS header").distinct()
     records = lines.where("line_no > 1 AND line_text <> ''").distinct()
-    expected = _per_feed({feed: ",".join(cells) for feed, cells in FEED_CELLS.items()})
-    width = _per_feed({feed: len(cells) for feed, cells in FEED_CELLS.items()})
+    expected = per_feed({feed: ",".join(cells) for feed, cells in FEED_CELLS.items()})
+    width = per_feed({feed: len(cells) for feed, cells in FEED_CELLS.items()})
     good_header = f"header IN ({expected}, concat({literal(BYTE_ORDER_MARK)}, {expected}))"
     split = derive(lookup(records, headers, ["file_id"]), cells=split_record("line_text"))
     reason = f"""
@@ -37,15 +37,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return derive(split, reason=reason).drop("header")
 
 
-def accepted_rows(classified: DataFrame) -> DataFrame:
-    """The good lines as text cells. Empty cells, absent ones and other feeds' are null."""
+def named_cells(records: DataFrame, *keep: str) -> DataFrame:
+    """Spread ``cells`` over the feed's columns. Empty and absent cells and other feeds' are null."""
     quoted = {}
     for cell in ALL_CELLS:
         positions = {feed: cells.index(cell) for feed, cells in FEED_CELLS.items() if cell in cells}
-        quoted[cell] = f"get(cells, {_per_feed(positions)})"
-    return derive(classified.where("reason IS NULL"), **quoted).selectExpr(
-        "file_id", "line_no", "feed", *(f"{unquote(cell)} AS {cell}" for cell in ALL_CELLS)
-    )
+        quoted[cell] = f"get(cells, {per_feed(positions)})"
+    unquoted = (f"{unquote(cell)} AS {cell}" for cell in ALL_CELLS)
+    return derive(records, **quoted).selectExpr(*keep, *unquoted)
+
+
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The good lines as text cells."""
+    return named_cells(classified.where("reason IS NULL"), "file_id", "line_no", "feed")
 
 
 def refused_lines(classified: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from kinfold.operators.cleaning import stage, standardize
 from kinfold.operators.frames import stack_feeds
 from kinfold.rules import LITERAL, Preset
 from kinfold.sources import files
-from kinfold.sources.csv_files import read_csv
+from kinfold.sources.csv_feeds import read_feed_files
 
 SCHEMAS = {
     **{f"{feed}_feed": f"record_id BIGINT, {raw_schema(feed)}" for feed in FEEDS},
@@ -24,9 +24,6 @@ SCHEMAS = {
     ),
 }
 
-# A file of this many bytes is worth sharing among cores, yet is probably a single row group.
-SINGLE_SPLIT_BYTES = range(2**20, 2**27)
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or a folder of them."""
@@ -38,22 +35,26 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def csv_path(data_dir: str, feed: str) -> str:
+    """Where a feed's CSV file, or a folder of them, lies in a data folder."""
+    return f"{data_dir}/{feed}_feed.csv"
+
+
 def feed_path(spark: SparkSession, data_dir: str, feed: str) -> str:
     """Where a feed's current export lies: its table, or ``<feed>_feed.csv`` if there is none."""
     table = table_path(data_dir, f"{feed}_feed")
-    return table if files.exists(spark, table) else f"{data_dir}/{feed}_feed.csv"
+    return table if files.exists(spark, table) else csv_path(data_dir, feed)
 
 
 def read_export(spark: SparkSession, path: str, feed: str, line_breaks: bool = True) -> DataFrame:
     """A feed's export as ``record_id`` and text cells.
 
     A path that ends in ``.parquet`` is a table with ids. Any other path holds headed CSV files,
-    whose rows are given ids by their position.
+    for which see ``read_feed_files``.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS[f"{feed}_feed"]).parquet(path)
-    cells = read_csv(spark, path, raw_schema(feed), line_breaks)
-    return cells.selectExpr("monotonically_increasing_id() AS record_id", "*")
+    return read_feed_files(spark, path, feed, line_breaks)
 
 
 def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -61,18 +62,6 @@ def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_export(spark, feed_path(spark, data_dir, feed), feed)
 
 
-def spread_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """``raw_feed`` for work that is costly per row: a lone small file is dealt out to all cores.
-
-    Larger exports are read by many tasks anyway, and are not shuffled.
-    """
-    path = feed_path(spark, data_dir, feed)
-    rows = read_export(spark, path, feed)
-    if files.file_size(spark, path) in SINGLE_SPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, "record_id")
-    return rows
-
-
 def staged_feed(
     spark: SparkSession, data_dir: str, feed: str, preset: Preset = LITERAL
 ) -> DataFrame:
@@ -91,5 +80,4 @@ def keyed_records(
     spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS, preset: Preset = LITERAL
 ) -> DataFrame:
     """The staged records of the feeds in one table, with their comparison keys."""
-    staged = {feed: stage(spread_feed(spark, data_dir, feed), feed, preset) for feed in feeds}
-    return standardize(stack_feeds(staged))
+    return standardize(stack_feeds(staged_feeds(spark, data_dir, feeds, preset)))

@@ -24,16 +24,21 @@ def newest_versions(versions: DataFrame, observed_before: date | None = None) ->
     return dict(newest.collect())
 
 
+def raw_versions(spark: SparkSession, data_dir: str, version_ids: dict[str, int]) -> Feeds:
+    """The given version of every feed, as delivered. A feed without one is empty."""
+    raw = {}
+    for feed in FEEDS:
+        chosen = f"version_id = {version_ids[feed]}" if feed in version_ids else "FALSE"
+        raw[feed] = read_table(spark, data_dir, f"{feed}_snapshots").where(chosen).drop("version_id")
+    return raw
+
+
 def staged_versions(
     spark: SparkSession, data_dir: str, version_ids: dict[str, int], preset: Preset = LITERAL
 ) -> Feeds:
-    """The given version of every feed, cleaned and typed. A feed without one is empty."""
-    staged = {}
-    for feed in FEEDS:
-        chosen = f"version_id = {version_ids[feed]}" if feed in version_ids else "FALSE"
-        rows = read_table(spark, data_dir, f"{feed}_snapshots").where(chosen)
-        staged[feed] = stage(rows.drop("version_id"), feed, preset)
-    return staged
+    """``raw_versions``, cleaned and typed."""
+    raw = raw_versions(spark, data_dir, version_ids)
+    return {feed: stage(rows, feed, preset) for feed, rows in raw.items()}
 
 
 def staged_as_of(

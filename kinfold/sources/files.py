@@ -4,9 +4,16 @@ They go through the session's Hadoop file system, so paths may be local, on HDFS
 object store.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Marks the folders that this process made, which are the only ones that it may delete.
+RUN_ID = uuid.uuid4().hex
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,10 +26,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes; 0 for a folder or a path that does not exist."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parents."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+    return system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -52,3 +59,50 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for folders that the caller created in this run."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def _aside(folder: str, name: str) -> str:
+    """A path in the hidden folder where versions of ``folder`` are prepared and retired."""
+    parent, slash, own_name = folder.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{own_name}.versions/{name}"
+
+
+def recover(spark: SparkSession, folder: str) -> None:
+    """Bring back a folder if ``replacing`` was stopped between its two renames."""
+    if not exists(spark, folder) and exists(spark, _aside(folder, "outgoing")):
+        _rename(spark, _aside(folder, "outgoing"), folder)
+
+
+def _retire_outgoing(spark: SparkSession, folder: str) -> None:
+    outgoing = _aside(folder, "outgoing")
+    if exists(spark, f"{outgoing}/_run-{RUN_ID}"):
+        remove_folder(spark, outgoing)
+    elif exists(spark, outgoing):
+        _rename(spark, outgoing, _aside(folder, f"replaced-{uuid.uuid4().hex}"))
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new path to write to, which takes the folder's place only if writing succeeds.
+
+    A replaced folder that another run wrote is kept in ``.<name>.versions`` beside it.
+    """
+    recover(spark, folder)
+    _retire_outgoing(spark, folder)
+    draft = _aside(folder, f"draft-{uuid.uuid4().hex}")
+    try:
+        yield draft
+        create_text(spark, f"{draft}/_run-{RUN_ID}", "")
+        if exists(spark, folder):
+            _rename(spark, folder, _aside(folder, "outgoing"))
+        _rename(spark, draft, folder)
+    finally:
+        recover(spark, folder)
+        remove_folder(spark, draft)
+    _retire_outgoing(spark, folder)

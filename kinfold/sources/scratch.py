@@ -7,6 +7,9 @@ columns and gives the planner a measured size to choose joins by.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,7 @@ from kinfold.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"kinfold-{uuid.uuid4().hex}"
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -24,14 +27,25 @@ def _run_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kinfold-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+        shared = f"file:{tempfile.gettempdir()}"
+    return f"{shared.rstrip('/')}/kinfold-{files.RUN_ID}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's scratch space."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work a scratch folder of its own, and delete it afterwards."""
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        files.remove_folder(spark, folder)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -3,20 +3,43 @@
 import logging
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from kinfold.functions.sql import literal
+from kinfold.sources import files
 
 _VIEW_LOCK = threading.Lock()
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table and read it back."""
-    rows.write.parquet(path, mode)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def refresh_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create the table at ``path`` or replace all its rows, and read it back."""
-    return write_table(rows, path, "overwrite")
+    """Create the table at ``path`` or replace all its rows, and read it back.
+
+    If the write fails, the earlier rows stay.
+    """
+    with files.replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def is_whole_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to the end."""
+    files.recover(spark, path)
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Make a catalog name, which outlives the session, show the Parquet table at ``path``."""
+    location = f"LOCATION {literal(files.absolute(spark, path))}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {location}")
+    spark.sql(f"ALTER TABLE {name} SET {location}")
+    spark.catalog.refreshTable(name)
 
 
 def replace_view(rows: DataFrame, name: str) -> DataFrame:

@@ -12,7 +12,6 @@ from kinfold.rules import EMAIL_RULE
 from kinfold.sources import files
 from kinfold.sources.dataset import staged_feed
 from kinfold.sources.scratch import materialize, output_folder
-from kinfold.sources.tables import refresh_table
 from kinfold.sources.versioned import VersionedTable
 from kinfold.streaming.runner import staged_stream, start
 
@@ -100,26 +99,41 @@ def link_changes(arrived: DataFrame, earlier: DataFrame) -> tuple[DataFrame, Dat
     return pairs.union(lookup(singles, matched, LINK_KEY, "left_anti", null_safe=True)), matched
 
 
+def _remember(arrived: DataFrame, folder: str, number: int, parts: int) -> DataFrame:
+    """Store a batch's records that have an email, and return the earlier ones of their parts."""
+    dealt = arrived.where("email_address IS NOT NULL").selectExpr(
+        "*", f"pmod(xxhash64(email_address), {parts}) AS part", f"{number} AS batch"
+    )
+    writer = dealt.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, "overwrite", ["part", "batch"])
+    touched = (f"{folder}/part={row.part}" for row in dealt.select("part").distinct().collect())
+    reader = arrived.sparkSession.read.schema(dealt.schema).option("basePath", folder)
+    return reader.parquet(*touched).where(f"batch < {number}").select(*arrived.columns)
+
+
 def stream_link_feeds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    parts: int = 64,
 ) -> DataFrame:
     """Keep ``links`` current while crm and acme both stream in, withdrawing rows once matched.
 
     Partners may arrive any time apart, which rules out a watermarked stream join. Records are
-    kept in ``links/records`` instead, and each batch is matched against those before it.
+    kept in ``links/records`` instead, dealt by email into as many ``parts`` as the first run
+    asked for. A batch is matched against the earlier records of just the parts that it touches.
     """
     folder = f"{output_folder(spark, out_dir)}/links"
     table = VersionedTable(spark, f"{folder}/table", LINK_KEY)
+    parts = table.notes().get("parts", parts)
     both = stack_feeds({feed: staged_stream(spark, data_dir, feed) for feed in ("acme", "crm")})
     arrivals = both.selectExpr("feed", "record_id", *LINK_FIELDS, "company_domain", "updated_at")
 
     def link(batch: DataFrame, number: int) -> None:
-        refresh_table(batch, f"{folder}/records/batch={number}")
-        records = spark.read.schema(batch.schema).parquet(f"{folder}/records")
-        added, withdrawn = link_changes(
-            records.where(f"batch = {number}"), records.where(f"batch < {number}")
-        )
-        table.upsert(added, withdrawn)
+        arrived = materialize(batch, "arrived")
+        earlier = _remember(arrived, f"{folder}/records", number, parts)
+        table.upsert(*link_changes(arrived, earlier), parts=parts)
 
     start(arrivals, link, f"{folder}/progress", poll_seconds).awaitTermination()
     return table.read_or_empty(LINK_SCHEMA)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinfold.operators.cleaning import stage
+from kinfold.sources import scratch
 from kinfold.sources.dataset import SCHEMAS, table_path
 
 POLL_SECONDS = 45
+# Spark skips files that are this much older than the newest one. A copied file may keep any date.
+MAX_FILE_AGE = "10000000d"
 
 # No row is ever too late, so state is never dropped. It is kept on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -24,7 +27,7 @@ def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear at ``path``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given a plain path the file source insists on a folder. A pattern may match a file too.
@@ -59,10 +62,16 @@ def start(
 ) -> StreamingQuery:
     """Hand every batch of new or changed rows to a handler, resuming from ``progress_dir``.
 
-    After a stop the last batch may be handed over again, so handlers must be idempotent. With
-    ``poll_seconds=None`` the query takes what has arrived and then ends.
+    After a stop the last batch may be handed over again, so handlers must be idempotent. Their
+    scratch tables last for one batch. With ``poll_seconds=None`` the query takes what has arrived
+    and then ends.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch.temporary(batch.sparkSession):
+            handle_batch(batch, number)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -21,7 +21,7 @@ from kinfold.sources import files
 from kinfold.sources.commits import CommitLog
 from kinfold.sources.dataset import table_path
 from kinfold.sources.deliveries import newest_versions
-from kinfold.sources.scratch import output_folder
+from kinfold.sources.scratch import output_folder, temporary
 from kinfold.sources.versioned import VersionedTable
 from kinfold.streaming.runner import POLL_SECONDS, read_stream, start
 
@@ -173,7 +173,8 @@ def start_refresh(
             published.replace(contacts, staging=state)
 
     # Staging may have moved on while only the ingest was running.
-    rebuild(StagingArea(spark, out_dir))
+    with temporary(spark):
+        rebuild(StagingArea(spark, out_dir))
     return start_ingest(spark, folders, out_dir, progress_dir, preset, poll_seconds, rebuild)
 
 
