@@ -1,5 +1,7 @@
 """Building small input tables and comparing results."""
 
+import os
+import time
 import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -45,7 +47,7 @@ def record(**cells):
     }
 
 
-def append_rows(folder, table, rows):
+def append_rows(folder, table, rows, days_old=0):
     """Add one Parquet file to a table. Rows without a ``record_id`` are numbered from 1."""
     fields = (field.split() for field in SCHEMAS[table].split(", "))
     schema = pa.schema([(name, _ARROW_TYPES[sql_type]) for name, sql_type in fields])
@@ -54,6 +56,8 @@ def append_rows(folder, table, rows):
     path.mkdir(parents=True, exist_ok=True)
     # Written under a hidden name first, so that a running stream never sees half a file.
     pq.write_table(pa.Table.from_pylist(numbered, schema), path / ".draft")
+    modified = time.time() - days_old * 24 * 60 * 60
+    os.utime(path / ".draft", (modified, modified))
     (path / ".draft").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 

@@ -20,6 +20,7 @@ def parse(*words):
 def test_options_are_parsed_by_their_types():
     assert parse("resolve_contacts", "in", "--preset", "corrected").preset == CORRECTED
     assert parse("backfill_contacts", "in", "--days", "2025-01-03").days == [date(2025, 1, 3)]
+    assert parse("ingest_snapshots", "in", "--poll-seconds").poll_seconds == 45
     with pytest.raises(SystemExit):
         parse("resolve_contacts", "in", "--preset", "other")
 
@@ -44,10 +45,11 @@ def test_the_readme_lists_every_job():
     assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
+def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark, settings, tmp_path):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({scratch.CHECKPOINT_SETTING: str(tmp_path)})
     (file,) = scratch.materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()
-    setting = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
-    stored, shared = (Path(urlparse(path).path) for path in (file, setting))
-    assert stored.is_relative_to(shared)
+    stored = Path(urlparse(file).path)
+    assert stored.is_relative_to(tmp_path)
     scratch.release(spark)
-    assert shared.exists() and not stored.exists()
+    assert tmp_path.exists() and not stored.exists()

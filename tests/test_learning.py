@@ -3,6 +3,8 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,13 @@ def by_pair(rows):
     return {(row["rapid_id"], row["crm_id"]): row for row in rows}
 
 
+def verdicts(pairs):
+    return [
+        {"review_id": n, "rapid_id": r, "crm_id": c, "reviewed_at": TEST_FROM, "same_person": True}
+        for n, (r, c) in enumerate(pairs)
+    ]
+
+
 def f1(outcomes):
     """The F1 score of (predicted, actual) pairs."""
     counts = Counter(outcomes)
@@ -52,6 +61,26 @@ def test_the_sample_fills_each_stratum_whatever_the_row_order(spark, hostile_dir
     assert sorted(candidates.sample_pairs_for_review(spark, backwards, seed=1).collect()) != sample
 
 
+def test_every_undecided_pair_of_repeated_records_can_be_drawn(spark, tmp_path):
+    decided = [(1, 1), (1, 2), (2, 3), (4, 5)]
+    tables = {"rapid_feed": [record()] * 4, "crm_feed": [record()] * 5}
+    data_dir = write_tables(tmp_path, **tables, pair_reviews=verdicts(decided))
+    drawn = values(candidates.sample_pairs_for_review(spark, data_dir), "rapid_id", "crm_id")
+    assert sorted(drawn + decided) == list(product(range(1, 5), range(1, 6)))
+
+
+def test_pairs_are_equally_likely_whatever_their_number_of_copies(spark, tmp_path):
+    strangers = [
+        record(name=f"P{n}", email_address=f"{n}@oak.example", phone_number=f"{n:010}")
+        for n in range(900)
+    ]
+    rows = [record()] * 30 + strangers
+    data_dir = write_tables(tmp_path, rapid_feed=rows, crm_feed=rows)
+    sample = candidates.sample_pairs_for_review(spark, data_dir, per_pattern=600).collect()
+    assert {row.stratum_pairs for row in sample} == {1_800}
+    assert sum(row.crm_id <= 30 for row in sample) == pytest.approx(300, abs=35)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, tmp_path_factory):
     """The output folder of a training run, and its scored pairs."""
@@ -103,6 +132,29 @@ def test_chosen_pairs_are_undecided_varied_and_uncertain(spark, medium_dir, trai
     assert doubt(chosen) > 2 * doubt([row for row in trained[1] if row.split == "unlabelled"])
 
 
+def test_a_copy_of_a_judged_pair_is_never_offered(spark, tmp_path):
+    tables = {"rapid_feed": [record()] * 2, "crm_feed": [record(), record(), record(title="Chef")]}
+    data_dir = write_tables(tmp_path, **tables, pair_reviews=verdicts([(2, 2)]))
+    assert values(learning.choose_pairs_to_label(spark, data_dir), "rapid_id", "crm_id") == [(1, 3)]
+
+
+def test_no_likely_candidate_lies_in_two_learned_contacts(spark, medium_dir, trained, out_dir):
+    model_dir, scored = trained
+    learning.resolve_contacts_learned(spark, medium_dir, out_dir, 0.7, f"{model_dir}/match_model")
+    contact = {row[:2]: row[2] for row in spark.read.parquet(f"{out_dir}/contact_members").collect()}
+    blocked = by_pair(defined_rows(medium_dir, "compare_candidate_pairs"))
+    likely = [row[:2] for row in scored if row.probability > 0.7 and row[:2] in blocked]
+    assert len(likely) > 1_000
+    assert [(r, c) for r, c in likely if contact["rapid", r] != contact["crm", c]] == []
+
+
+def test_an_untrained_model_publishes_nothing(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", crm_feed=[record()] * 9)
+    with pytest.raises(ValueError, match="verdicts of both kinds"):
+        learning.resolve_contacts_learned(spark, data_dir, out_dir)
+    assert not Path(out_dir).exists()
+
+
 def test_learned_contacts_beat_exact_clusters_on_held_out_verdicts(
     spark, medium_dir, tmp_path, out_dir
 ):
@@ -154,6 +206,23 @@ def test_splitting_separates_people_and_keeps_their_own_records_together(spark,
     assert [row.was_split for row in rows] == [True] * 17 + [False] * 2
 
 
+def test_a_thousand_namesakes_stay_whole(spark, tmp_path):
+    sightings = [
+        record(
+            name="John Smith",
+            email_address=f"info@site{n}.example",
+            phone_number=None,
+            company_name=f"Site {n}",
+            company_domain=f"site{n}.example",
+            ip_address=f"{n}.{office}",
+        )
+        for n in range(1_000)
+        for office in (1, 1, 2)
+    ]
+    split = people.split_overmerged_clusters(spark, write_tables(tmp_path, rapid_feed=sightings))
+    assert values(split, "person_size") == [3] * 3_000
+
+
 def test_splitting_undoes_false_merges_and_few_true_ones(spark, medium_dir):
     rows = {row[:2]: row for row in people.split_overmerged_clusters(spark, medium_dir).collect()}
     outcomes = Counter()

@@ -96,3 +96,14 @@ def test_the_assignment_is_the_greedy_one(spark, monkeypatch, walk_limit):
     sides = frame(spark, left), frame(spark, right)
     chosen = assignment.greedy_assignment(*sides, EMAIL_RULE, DETAILS)
     assert sorted(chosen.collect()) == sorted(expected)
+
+
+def test_uncontested_pairs_never_enter_python(spark, monkeypatch):
+    def refuse(batches):
+        assert not list(batches)
+        yield from ()
+
+    monkeypatch.setattr(assignment, "_walk", refuse)
+    rows = [{"record_id": n, **dict.fromkeys(IDENTITY, "a"), "title": str(n)} for n in range(5)]
+    chosen = assignment.greedy_assignment(frame(spark, rows), frame(spark, rows), EMAIL_RULE, DETAILS)
+    assert sorted(chosen.collect()) == [(n, n, 5) for n in range(5)]

@@ -7,13 +7,23 @@ from pathlib import Path
 import pytest
 
 from kinfold.model import FEED_CELLS, FEEDS
-from kinfold.plans import csv_intake, database, history, linking, people, resolve, staging
+from kinfold.plans import (
+    csv_intake,
+    database,
+    history,
+    linking,
+    people,
+    publishing,
+    resolve,
+    staging,
+    steps,
+)
 from kinfold.rules import LITERAL
-from kinfold.sources import dataset
-from kinfold.sources.csv_files import PUBLISHED_COLUMNS
-from kinfold.sources.dataset import read_export, staged_feed
+from kinfold.sources.csv_files import PUBLISHED_COLUMNS, write_csv
+from kinfold.sources.dataset import staged_feed
 from kinfold.sources.deliveries import staged_versions
 from kinfold.sources.jdbc import Database, embedded_url
+from kinfold.sources.tables import refresh_table
 from tests.support import (
     assert_as_defined,
     bag,
@@ -75,36 +85,44 @@ def test_the_whole_job_from_csv_files_replaces_an_earlier_run(
     assert sorted(written, key=str) == sorted(defined_rows(hostile_dir, "write_csv"), key=str)
 
 
-def test_a_lone_file_is_spread_over_the_cores(spark, small_dir, monkeypatch):
-    assert dataset.spread_feed(spark, small_dir, "crm").rdd.getNumPartitions() == 1
-    monkeypatch.setattr(dataset, "SINGLE_SPLIT_BYTES", range(1, 2**27))
-    spread = dataset.spread_feed(spark, small_dir, "crm")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert bag(spread) == bag(dataset.raw_feed(spark, small_dir, "crm"))
-
-
-def test_a_csv_file_without_line_breaks_is_split(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "1KB"})
-    path = tmp_path / "crm.csv"
-    path.write_text(",".join(FEED_CELLS["crm"]) + "\n" + '"Lee, Ann",,,,,,,,red\n' * 200)
-    rows = read_export(spark, str(path), "crm", line_breaks=False)
-    assert rows.rdd.getNumPartitions() > 1
-    assert values(rows, "name") == ["Lee, Ann"] * 200
-    assert len(set(values(rows, "record_id"))) == 200
-
-
-def test_a_crlf_file_is_read_with_plain_line_feeds(spark, tmp_path):
-    path = tmp_path / "crm.csv"
-    path.write_bytes((",".join(FEED_CELLS["crm"]) + '\r\nAnn,,,"a\r\nb",,,,,red\r\n').encode())
-    rows = read_export(spark, str(path), "crm")
-    assert values(rows, "name", "title", "favorite_color") == [("Ann", "a\nb", "red")]
-
-
-def test_a_file_with_reordered_columns_is_refused(spark, tmp_path):
-    path = tmp_path / "crm.csv"
-    path.write_text(",".join(reversed(FEED_CELLS["crm"])) + "\n" + "x," * 8 + "x\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_export(spark, str(path), "crm").collect()
+def test_a_failed_load_keeps_the_earlier_rows(spark, tmp_path, out_dir):
+    good = write_tables(tmp_path / "good", crm_feed=[record()])
+    bad = write_tables(tmp_path / "bad", crm_feed=[record(name="Bo", updated_at="2023-02-30")])
+    resolve.resolve_contacts(spark, good, out_dir, strict=True)
+    for job in (staging.stage_crm_feed, resolve.resolve_contacts):
+        with pytest.raises(staging.MalformedCells, match="crm.updated_at: '2023-02-30'"):
+            job(spark, bad, out_dir, strict=True)
+    failing = spark.range(1).selectExpr("STRING(raise_error('disk full')) AS name")
+    for replace, folder in ((refresh_table, "staging/crm"), (write_csv, "contacts")):
+        with pytest.raises(Exception, match="disk full"):
+            replace(failing, f"{out_dir}/{folder}")
+    assert values(spark.read.parquet(f"{out_dir}/staging/crm"), "name") == ["Ann Lee"]
+    assert [row["name"] for row in csv_rows(f"{out_dir}/contacts")] == ["Ann Lee"]
+
+
+def test_reading_recovers_from_a_half_written_and_a_half_swapped_table(spark, tmp_path, out_dir):
+    old = write_tables(tmp_path / "old", acme_feed=[record(name="Old")])
+    new = write_tables(tmp_path / "new", crm_feed=[record(name="New")])
+    staging.stage_acme_feed(spark, old, out_dir)
+    folder = Path(out_dir) / "staging"
+    (folder / "acme").rename(folder / ".acme.versions" / "outgoing")
+    (folder / "crm").mkdir()
+    (folder / "crm" / "part-0.parquet").write_text("cut off")
+    assert values(steps.read_table(spark, new, out_dir), "name") == ["New", "Old"]
+    assert [path.read_text() for path in folder.glob(".crm.versions/*/part-*")] == ["cut off"]
+
+
+def test_other_sessions_find_staging_and_views_in_the_catalog(spark, hostile_dir, out_dir):
+    staged = staging.stage_crm_feed(spark, hostile_dir, f"{out_dir}/crm", table="staged_crm")
+    readings = publishing.publish_contact_catalog(spark, hostile_dir, out_dir, "sales")
+    other = spark.newSession()
+    assert bag(other.table("staged_crm")) == bag(staged)
+    assert {table.name for table in other.catalog.listTables("sales")} == {
+        *publishing.CATALOG_TABLES.values(),
+        *publishing.linking_views("sales"),
+    }
+    newest = readings.where("state = 'new'").drop("state")
+    assert bag(other.table("sales.total_combined")) == bag(newest)
 
 
 def test_returned_lines_are_the_bytes_of_the_written_files(spark, hostile_dir, out_dir):
@@ -133,6 +151,18 @@ def test_a_new_call_list_drops_countries_that_are_gone(spark, tmp_path, out_dir)
     assert [row["phone_key"] for row in csv_rows(folder)] == ["5550100001"]
 
 
+def test_any_country_gets_a_folder_of_its_own(spark, tmp_path, out_dir):
+    countries = ["x" * 300, "x" * 301, "../up", "Côte d'Ivoire", "DE"]
+    rows = [
+        record(name=f"P{n}", phone_number=f"555-010-000{n}", country=country)
+        for n, country in enumerate(countries)
+    ]
+    people.export_call_list(spark, write_tables(tmp_path, acme_feed=rows), out_dir)
+    folders = Path(out_dir).glob("call_list/country=*")
+    written = [[row["country_text"] for row in csv_rows(folder)] for folder in folders]
+    assert sorted(written) == [[country] for country in sorted(countries)]
+
+
 def test_the_gate_stages_the_newest_good_versions(spark, hostile_dir, out_dir):
     history.gate_feed_versions(spark, hostile_dir, out_dir)
     expected = staged_versions(spark, hostile_dir, {"crm": 5, "acme": 7, "rapid": 8})

@@ -7,10 +7,13 @@ from itertools import product
 import pytest
 
 from kinfold.catalog import all_jobs
-from kinfold.operators import skew
+from kinfold.operators import folding, skew
 from kinfold.operators.frames import summarize
-from kinfold.operators.linking import total_copies
+from kinfold.operators.matching import crowded_blocks
 from kinfold.operators.numbering import assign_ids, assign_ids_to_copies, sort_rows
+from kinfold.operators.resolution import combine_counted
+from kinfold.rules import MatchRule
+from kinfold.sources.dataset import staged_feeds
 from tests.support import record, run_together, values, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,6 +24,7 @@ SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
 }
 COPIES = 30_000
+SHARERS = 2_000
 
 
 def largest_task_share(rows):
@@ -89,6 +93,8 @@ ON_COPIES = {
     "contact_lineage": ("linked_rows", {COPIES**2: 3 * COPIES}),
     "stream_match_crm": ("match_count", {COPIES: COPIES}),
     "estimate_match_weights": ("pairs", {COPIES**2: 4}),
+    "field_conflicts": ("field", {}),
+    "sample_pairs_for_review": ("stratum_pairs", {COPIES**2: 20}),
 }
 
 
@@ -112,10 +118,56 @@ def test_copies_are_assigned_to_each_other_in_order(results_on_copies):
     assert chosen["acme_id"].equals(chosen["crm_id"])
 
 
-def test_a_count_of_copies_beyond_64_bits_does_not_fail(spark):
-    rows = spark.sql("VALUES (3000000L, 3000000L), (2L, NULL) AS t (a_copies, b_copies)")
-    totals = rows.selectExpr(f"{total_copies('aab')} AS copies")
-    assert values(totals, "copies") == [4, 2**63 - 1]
+def test_millions_of_copies_are_counted_exactly_or_not_at_all(spark):
+    rule = MatchRule(equal=("email_address",))
+    rows = spark.range(3_000_000).selectExpr("id AS record_id", "'a' AS email_address")
+    sources = dict.fromkeys("abc", rows)
+    crowded = crowded_blocks(sources.values(), rule)
+    members = folding.link_members(sources, rule, crowded, rule.equal).where("record_id = 7")
+    assert values(members.selectExpr(f"{folding.as_count('copies')} AS n"), "n") == [9 * 10**12] * 3
+    linked = folding.link_counted(sources, rule, crowded, rule.equal)
+    assert values(linked, "copies") == [27 * 10**18]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        linked.selectExpr(folding.as_count("copies")).collect()
+
+
+# As above, for a mailbox that SHARERS different records of each feed have in common.
+ON_A_SHARED_EMAIL = {
+    "resolve_contacts": ("contact_id", dict.fromkeys(range(SHARERS), 1)),
+    "group_date_bounds": ("row_count", {SHARERS**2: SHARERS}),
+    "reconcile_row_counts": ("combined_pairs", {SHARERS**3: 1}),
+    "feed_overlap": ("linked_rows", {SHARERS**3: 1}),
+    "match_fanout": ("max_copies", {SHARERS**2: 1}),
+    "contact_lineage": ("linked_rows", {SHARERS**2: SHARERS, SHARERS: 2 * SHARERS**2}),
+}
+
+
+@pytest.fixture(scope="module")
+def shared_email_dir(tmp_path_factory):
+    """Nameless sightings that match every one of the different people in the other two feeds."""
+
+    def people(feed):
+        return [record(name=f"{feed} {n}", phone_number=f"{feed} {n}") for n in range(SHARERS)]
+
+    sightings = [record(name=None, ip_address=str(n), phone_number=str(n)) for n in range(SHARERS)]
+    tables = {"crm_feed": people("crm"), "acme_feed": people("acme"), "rapid_feed": sightings}
+    return write_tables(tmp_path_factory.mktemp("shared"), **tables)
+
+
+@pytest.fixture(scope="module")
+def results_on_a_shared_email(spark, shared_email_dir):
+    return run_together(spark, shared_email_dir, ON_A_SHARED_EMAIL)
+
+
+@pytest.mark.parametrize("job", ON_A_SHARED_EMAIL)
+def test_a_shared_email_multiplies_counts_instead_of_rows(results_on_a_shared_email, job):
+    column, expected = ON_A_SHARED_EMAIL[job]
+    counts = results_on_a_shared_email[job].result()[column].value_counts().to_pylist()
+    assert {entry["values"]: entry["counts"] for entry in counts} == expected
+
+
+def test_only_the_different_combined_rows_are_stored(spark, shared_email_dir):
+    assert combine_counted(staged_feeds(spark, shared_email_dir)).count() == SHARERS
 
 
 def test_a_filler_email_does_not_compare_everyone_with_everyone(spark, tmp_path):

@@ -4,16 +4,22 @@ import random
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from kinfold.catalog import all_jobs
-from kinfold.streaming import snapshots
+from kinfold.sources import scratch
+from kinfold.streaming import live_matching, snapshots
 from kinfold.streaming.snapshots import DeliveryFolders, StagingArea
 from tests.hostile import hostile_tables
 from tests.support import append_rows, assert_as_defined, record, values
 
 
+def scratch_tables(spark):
+    return set(Path(urlparse(scratch.new_folder(spark, "unused")).path).parent.glob("*"))
+
+
 def forget_last_commit(out_dir):
     """Make it look as if the job stopped after handling its last batch, before recording that."""
     (commits,) = Path(out_dir).glob("*/progress/commits")
@@ -33,7 +39,7 @@ def forget_last_commit(out_dir):
         "stream_link_feeds",
     ],
 )
-def test_three_waves_with_a_replayed_batch(spark, tmp_path, out_dir, name):
+def test_three_ever_older_waves_with_a_replayed_batch(spark, tmp_path, out_dir, name):
     data_dir, tables = str(tmp_path / "data"), hostile_tables(seed=2)
     streamed = {"rapid_feed"} if name == "stream_match_crm" else set(tables)
     for rows in tables.values():
@@ -41,17 +47,40 @@ def test_three_waves_with_a_replayed_batch(spark, tmp_path, out_dir, name):
     for wave in range(3):
         for table, rows in tables.items():
             if table in streamed or wave == 0:
-                append_rows(data_dir, table, rows[wave::3] if table in streamed else rows)
+                arriving = rows[wave::3] if table in streamed else rows
+                append_rows(data_dir, table, arriving, days_old=365 * wave)
         assert_as_defined(all_jobs()[name](spark, data_dir, out_dir), data_dir, name)
         if wave == 1:
             forget_last_commit(out_dir)
 
 
+def test_linking_reads_only_the_touched_parts_and_keeps_no_scratch(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    data_dir, read = str(tmp_path / "data"), []
+    link_changes = live_matching.link_changes
+
+    def note_files(arrived, earlier):
+        read.append({Path(file).parents[1].name for file in earlier.inputFiles()})
+        return link_changes(arrived, earlier)
+
+    monkeypatch.setattr(live_matching, "link_changes", note_files)
+    before = scratch_tables(spark)
+    append_rows(data_dir, "crm_feed", [record(email_address=f"{n}@oak.example") for n in range(99)])
+    live_matching.stream_link_feeds(spark, data_dir, out_dir, parts=8)
+    append_rows(data_dir, "acme_feed", [record(email_address="6@oak.example")])
+    links = live_matching.stream_link_feeds(spark, data_dir, out_dir)
+    assert values(links.where("acme_id = 1"), "crm_id") == [7]
+    assert [len(parts) for parts in read] == [8, 1]
+    assert scratch_tables(spark) == before
+
+
 def deliver(data_dir, version_id, feed, day, names, announce=True):
-    """Write a version's rows, one file each, and then its notice."""
+    """Write a version's rows, one file each, and then its notice. Later files bear older dates."""
+    days_old = 365 * version_id
     for name in names:
         row = record(version_id=version_id, name=name)
-        append_rows(data_dir, f"{feed}_snapshots", [row])
+        append_rows(data_dir, f"{feed}_snapshots", [row], days_old)
     if announce:
         notice = {
             "version_id": version_id,
@@ -59,7 +88,7 @@ def deliver(data_dir, version_id, feed, day, names, announce=True):
             "modified_at": datetime(2025, 1, day),
             "observed_at": datetime(2025, 2, version_id),
         }
-        append_rows(data_dir, "feed_versions", [notice])
+        append_rows(data_dir, "feed_versions", [notice], days_old)
 
 
 def test_staging_follows_the_newest_announced_version(spark, tmp_path, out_dir):
@@ -112,6 +141,13 @@ def test_a_running_query_picks_up_new_deliveries(spark, tmp_path, out_dir):
         query.stop()
 
 
+@pytest.mark.parametrize("start", [snapshots.start_ingest, snapshots.start_refresh])
+def test_deliveries_are_looked_for_every_45_seconds(spark, tmp_path, out_dir, start):
+    query = start(spark, DeliveryFolders.under(str(tmp_path)), out_dir, f"{out_dir}/progress")
+    query.stop()
+    assert query._jsq.streamingQuery().trigger().intervalMs() == 45_000
+
+
 def test_contacts_are_rebuilt_only_for_a_new_version(spark, tmp_path, out_dir, monkeypatch):
     data_dir = str(tmp_path / "data")
 
@@ -121,6 +157,7 @@ def test_contacts_are_rebuilt_only_for_a_new_version(spark, tmp_path, out_dir, m
 
     deliver(data_dir, 1, "crm", 10, ["Ann", "Bo"])
     deliver(data_dir, 2, "acme", 10, ["Cy"])
+    before = scratch_tables(spark)
     first = published()
     assert first[0] == [(0, "Ann"), (1, "Bo"), (2, "Cy")]
 
@@ -137,6 +174,7 @@ def test_contacts_are_rebuilt_only_for_a_new_version(spark, tmp_path, out_dir, m
     contacts, files = published()
     assert contacts == [(0, "Bo"), (1, "Cy")]
     assert files.isdisjoint(first[1])
+    assert scratch_tables(spark) == before
 
 
 def test_refreshing_publishes_what_was_already_ingested(spark, tmp_path, out_dir):
