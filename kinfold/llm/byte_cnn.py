@@ -81,8 +81,8 @@ class ByteCnn:
 
     def _responses(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few chunks at a time: their windows, and each filter's response to each."""
-        table = self.embedding + np.arange(_ECHO_LEVELS, dtype=np.float32)[:, None, None] * self.echo
-        table = np.vstack([*table, np.zeros((1, CHANNELS), dtype=np.float32)])
+        echoes = np.arange(_ECHO_LEVELS, dtype=np.float32)[:, None, None] * self.echo
+        table = np.vstack([*(self.embedding + echoes), np.zeros((1, CHANNELS), dtype=np.float32)])
         for first in range(0, len(symbols), _CHUNKS_AT_ONCE):
             some = symbols[first : first + _CHUNKS_AT_ONCE]
             vectors = table.take(some, axis=0).reshape(len(some), -1)

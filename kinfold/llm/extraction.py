@@ -20,7 +20,7 @@ from kinfold.llm.scaling import sorted_groups
 from kinfold.llm.spans import Spans
 from kinfold.llm.suffix_arrays import common_prefixes, sort_suffixes
 from kinfold.llm.words import Words
-from kinfold.operators.frames import summarize
+from kinfold.operators.frames import derive, summarize
 from kinfold.operators.skew import lookup
 from kinfold.sources.scratch import materialize
 
@@ -55,7 +55,8 @@ def _parse_pages(batches: Batches) -> Batches:
         pages = [read_blocks(html.as_py().decode(errors="replace")) for html in batch["html"]]
         texts = pa.array(["\n".join(blocks) for blocks, _ in pages], pa.string())
         marked = pa.array([marked for _, marked in pages], pa.bool_())
-        yield batch.drop_columns("html").append_column("text", texts).append_column("marked", marked)
+        parsed = batch.drop_columns("html").append_column("text", texts)
+        yield parsed.append_column("marked", marked)
 
 
 def unique_blocks(pages: list[list[str]], marked: np.ndarray, rule: TemplateRule) -> np.ndarray:
@@ -130,9 +131,10 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule | None = None) -> Dat
     large = materialize(summarize(located, ["host"], shards=shards).where("shards > 1"), "hosts")
     identity = "xxhash64(page_id, url, html)"
     shard = f"xxhash64(host, IF(host IS NULL, {identity}, pmod({identity}, coalesce(shards, 1))))"
-    dealt = lookup(located, large, ["host"]).selectExpr("page_id", "url", "html", f"{shard} AS shard")
+    dealt = derive(lookup(located, large, ["host"]), shard=shard).drop("host", "shards")
     parsed = dealt.mapInArrow(
         _parse_pages, "page_id BIGINT, url STRING, shard BIGINT, text STRING, marked BOOLEAN"
     )
     strip = partial(_strip_templates, rule=rule or TemplateRule())
-    return sorted_groups(parsed, "shard").mapInArrow(strip, "page_id BIGINT, url STRING, text STRING")
+    schema = "page_id BIGINT, url STRING, text STRING"
+    return sorted_groups(parsed, "shard").mapInArrow(strip, schema)

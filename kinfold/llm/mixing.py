@@ -36,7 +36,9 @@ def rotating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
-def _source_targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: float):
+def _source_targets(
+    sized: DataFrame, weights: DataFrame, budget: float, max_epochs: float
+) -> DataFrame:
     """Share the budget by weight, and what a full source cannot take among the others."""
     sizes = summarize(sized, ["source"], source_size="sum(size)")
     weights = summarize(weights, ["source"], weight="max(nanvl(CAST(weight AS DOUBLE), 0))")
@@ -105,14 +107,16 @@ def plan_mix(
     )
     uniform = f"(shiftrightunsigned(xxhash64({seed}, doc_id, checksum), 12) + 0.5D) / {2**52}"
     distinct = ["doc_id", "checksum", "source", "size"]
-    sized = materialize(summarize(measured, distinct, key=f"-ln({uniform}) / max(quality)"), "sized")
+    keyed = summarize(measured, distinct, key=f"-ln({uniform}) / max(quality)")
+    sized = materialize(keyed, "sized")
 
     targets = _source_targets(sized, weights, budget, max_epochs)
     targets = derive(targets, epochs="floor(try_divide(target, source_size))")
     placed = lookup(_words_before(sized), targets, ["source"], null_safe=True)
     drawn = "before + size / 2 < target - epochs * source_size"
     planned = derive(placed, copies=f"IF(size = 0, 0, epochs + IF({drawn}, 1, 0))")
-    return planned.selectExpr(*distinct, "source_size", "target", "copies", "copies * size AS taken")
+    taken = "copies * size AS taken"
+    return planned.selectExpr(*distinct, "source_size", "target", "copies", taken)
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:

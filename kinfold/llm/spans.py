@@ -40,7 +40,9 @@ class Spans:
         return offsets[self.rows] + self.starts, offsets[self.rows] + self.stops
 
 
-def without(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray):
+def without(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> pa.Array:
     """The texts at ``offsets`` in ``data``, less ascending ranges that each lie in one text."""
     removed_before = offsets_of(stops - starts)[np.searchsorted(starts, offsets)]
     return binary_array(data[~covered(len(data), starts, stops)], offsets - removed_before)

@@ -7,10 +7,10 @@ from kinfold.operators.frames import small_frame
 # Extra columns that bear the names which the operators use for their own.
 CLASHING = (
     "anchor bits bucket checksum component copies fingerprint found host kept key label lane marks "
-    "origin part position quality rank row score segment shard size spans start target vector weight"
+    "origin part position quality rank row score segment shard size spans start target weight"
 ).split()
 
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c ", "one", "no break İİ ΣΑΣ 😀 é", "\x00\x01 \x1c\x85")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c ", "one", "a\u00a0b İ ΑΣ 😀 e\u0301", "\x00\x01 \x1c\x85")
 
 
 def frame(spark, rows, schema, partitions=3):
@@ -28,7 +28,8 @@ def prose(seed, words):
     """Invented words in which no long passage repeats."""
     chance = random.Random(seed)
     syllables = "an ble ción der en für ing lo mi ou que ré sch the ung".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(spelled)
 
 
 def overlapping_texts(seed, count, letters="ab", longest=40):
@@ -44,11 +45,13 @@ def overlapping_texts(seed, count, letters="ab", longest=40):
 
 def rows_of(result, *columns):
     """The given columns as tuples in a stable order, with spans as tuples too."""
-    found = (
-        tuple([tuple(v) if isinstance(v, tuple) else v for v in c] if isinstance(c, list) else c for c in row)
-        for row in result.select(*columns).collect()
-    )
-    return ordered(found)
+
+    def plain(cell):
+        if isinstance(cell, list):
+            return [plain(item) for item in cell]
+        return tuple(map(plain, cell)) if isinstance(cell, tuple) else cell
+
+    return ordered(map(plain, result.select(*columns).collect()))
 
 
 def ordered(rows):
@@ -59,4 +62,5 @@ def ordered(rows):
 def runs(positions):
     """The maximal ranges of a set of numbers."""
     starts = sorted(p for p in positions if p - 1 not in positions)
-    return list(zip(starts, sorted(p + 1 for p in positions if p + 1 not in positions), strict=True))
+    stops = sorted(p + 1 for p in positions if p + 1 not in positions)
+    return list(zip(starts, stops, strict=True))

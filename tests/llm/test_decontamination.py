@@ -7,7 +7,16 @@ import pytest
 
 from kinfold.llm import decontamination, scaling
 from kinfold.llm.decontamination import find_contamination, longest_matches, remove_contaminated
-from tests.llm.support import ODD_TEXTS, documents, frame, ordered, overlapping_texts, prose, rows_of, runs
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    frame,
+    ordered,
+    overlapping_texts,
+    prose,
+    rows_of,
+    runs,
+)
 
 REPORTED = ("doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated")
 

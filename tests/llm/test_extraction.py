@@ -31,7 +31,7 @@ def plain_page(*blocks):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ("<header>h</header><nav><ul><li>n</nav>a<aside>s</aside><form>f</form><footer>f", ["a"]),
         ('<p>out<article><header><h1>t</h1></header>a<div id="userComments">c</div>', ["t", "a"]),
-        ('<div class="has-sidebar"><p class="lead">a<p class="top-ad">b<p hidden>c<p>d', ["a", "d"]),
+        ("<div class=has-sidebar><p class=lead>a<p class=top-ad>b<p hidden>c<p>d", ["a", "d"]),
         ('<li class="ad"><b>x<li>a <a href="?a>b">b</a><li><a>menu</a> | <a>bar</a>', ["a b"]),
         ("<p>out</p><main>1 < 2</span></main>", ["1 < 2"]),
         pytest.param("<div>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"], id="deep"),
@@ -58,7 +58,8 @@ def test_a_marked_article_loses_a_notice_but_not_what_its_copies_share(spark):
     notice, story = prose(-1, 12), prose(-2, 50)
     rows = [(n, "//a.example", f"<article><p>{prose(n + 9, 30)}<p>{notice}") for n in range(6)]
     rows += [(n, "//b.example", f"<article><p>{story} {n}") for n in range(10, 16)]
-    expected = [(n, prose(n + 9, 30)) for n in range(6)] + [(n, f"{story} {n}") for n in range(10, 16)]
+    expected = [(n, prose(n + 9, 30)) for n in range(6)]
+    expected += [(n, f"{story} {n}") for n in range(10, 16)]
     assert extracted(spark, rows) == ordered(expected)
 
 
@@ -66,7 +67,8 @@ def test_a_marked_article_loses_a_notice_but_not_what_its_copies_share(spark):
 def test_the_suffix_array_finds_the_runs_that_counting_does(seed):
     chance, rule = random.Random(seed), TemplateRule(run_tokens=5)
     pages = [
-        [" ".join(chance.choices("abc", k=chance.randint(1, 8))) for _ in range(12)] for _ in range(6)
+        [" ".join(chance.choices("abc", k=chance.randint(1, 8))) for _ in range(12)]
+        for _ in range(6)
     ]
 
     def runs_of(block):
@@ -74,8 +76,9 @@ def test_the_suffix_array_finds_the_runs_that_counting_does(seed):
         return [(*tokens[i : i + 5],) for i in range(max(len(tokens) - 4, 1))]
 
     def is_unique(block):
-        shared = (pair for pair in enumerate(runs_of(block)) if sum(pair[1] in s for s in seen) >= 2)
-        return len({i + j for i, run in shared for j in range(len(run))}) < 0.7 * (len(block.split()) + 2)
+        shared = [(i, r) for i, r in enumerate(runs_of(block)) if sum(r in s for s in seen) >= 2]
+        covered = {i + j for i, run in shared for j in range(len(run))}
+        return len(covered) < 0.7 * (len(block.split()) + 2)
 
     seen = [{run for block in page for run in runs_of(block)} for page in pages]
     found = extraction.unique_blocks(pages, np.zeros(6, dtype=bool), rule)
@@ -85,7 +88,8 @@ def test_the_suffix_array_finds_the_runs_that_counting_does(seed):
 def test_odd_rows(spark):
     story, long = prose(1, 30), prose(2, 150_000)
     rows = [(1, "//a.example", None), (2, "//a.example", ""), (3, "//a.example", long)]
-    rows += [(None, "//a.example", story)] * 2 + [(4, None, f"{story}<p>a"), (5, "", f"{story}<p>b")]
+    rows += [(None, "//a.example", story)] * 2
+    rows += [(4, None, f"{story}<p>a"), (5, "", f"{story}<p>b")]
     expected = [(1, ""), (2, ""), (3, long), (4, f"{story}\na"), (5, f"{story}\nb")]
     assert extracted(spark, rows) == [*expected, (None, story), (None, story)]
     assert extracted(spark, []) == []

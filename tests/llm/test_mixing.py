@@ -21,14 +21,14 @@ def weights(spark, rows):
 
 def test_full_sources_hand_their_excess_on(spark):
     # In this order the sources weigh 5, 2, 1, 5 and 2. They share 1,500 words.
-    sizes = {"Z": 5, "a": 15, "￿": 50, "😀": 10, None: 20}
+    sizes = {"Z": 5, "a": 15, "\uffff": 50, "😀": 10, None: 20}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     plan = queries.planned_mix(corpus(spark, [(n, s, "word " * 10) for n, s in enumerate(sources)]))
     rows = plan.collect()
-    targets = {"Z": 100, "a": 300, "￿": 500, "😀": 200, None: 400}
+    targets = {"Z": 100, "a": 300, "\uffff": 500, "😀": 200, None: 400}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
-    assert {row.copies for row in rows if row.source == "￿"} == {1}
-    assert {row.copies for row in rows if row.source != "￿"} == {2}
+    assert {row.copies for row in rows if row.source == "\uffff"} == {1}
+    assert {row.copies for row in rows if row.source != "\uffff"} == {2}
 
 
 def test_whole_epochs_come_first_and_the_rest_meets_the_target(spark, settings):
@@ -55,7 +55,8 @@ def test_documents_are_drawn_by_their_quality(spark):
 
 def test_odd_rows_and_weights(spark):
     rows = [(n, None, text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(None, None, "w " * 200_000), (3, None, "one"), (3, "unlisted", "one"), (7, "zero", "a")]
+    rows += [(None, None, "w " * 200_000), (3, None, "one")]
+    rows += [(3, "unlisted", "one"), (7, "zero", "a")]
     shares = weights(spark, [(None, 1), (None, None), ("zero", float("nan")), ("absent", 9)])
     table = corpus(spark, rows)
     plan = mixing.plan_mix(table, shares, budget=5)

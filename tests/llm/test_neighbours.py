@@ -50,17 +50,19 @@ def test_recall_over_several_segments_and_blocks(spark, monkeypatch, kind):
 
 def test_the_inverted_files_give_the_footrule_distance(spark):
     matrix = np.random.default_rng(2).normal(size=(60, 8))
-    index = PermutationIndex.build(embeddings(spark, enumerate(matrix.tolist())), pivots=16, prefix=5)
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    index = PermutationIndex.build(table, pivots=16, prefix=5)
     nearest = nearest_pivots(matrix, index.pivots, 5)
     ranks = np.full((60, 16), 5)
     np.put_along_axis(ranks, nearest, np.arange(5), axis=1)
     segment = Segment(index.segments.toArrow().combine_chunks().to_batches()[0])
-    assert segment.footrule(nearest[7].tolist()).tolist() == abs(ranks - ranks[7]).sum(axis=1).tolist()
+    assert np.array_equal(segment.footrule(nearest[7].tolist()), abs(ranks - ranks[7]).sum(axis=1))
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(0, [1, 1]), (3, [2, 0]), (2, [0, 2]), (2, [0, 2]), (2, [0, 1]), (4, [-1]), (5, [3, 0, 9])]
+    rows = [(0, [1, 1]), (3, [2, 0]), (2, [0, 2]), (2, [0, 2]), (2, [0, 1])]
+    rows += [(4, [-1]), (5, [3, 0, 9])]
     rows += [(None, [5, 5]), *((20 * n, vector) for n, vector in enumerate(unusable, 1))]
     found = rows_of(search(embeddings(spark, rows)), "query_id", "rank", "vec_id", "score")
     assert found == [(0, 1, 5, 3.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, -1.0)]

@@ -53,7 +53,8 @@ def test_mixing_and_licence_scans_run_no_python_and_no_cross_join(spark, small_d
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path, out_dir):
-    sample = rows_of(spark.read.parquet(f"{medium_dir}/documents.parquet"), "doc_id", "source", "text")
+    table = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    sample = rows_of(table, "doc_id", "source", "text")
     item = spark.read.parquet(f"{medium_dir}/benchmark.parquet").first().text
     story = prose(1, 900)
     planted = {-1: story.replace(" ", "$$$ "), -2: story.replace(" ", "\n", 3), -3: story, -4: item}

@@ -23,7 +23,8 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, f"{prose(n, 60)} {'' if n % 2 else junk(n, 30)}") for n in range(40)]
-    votes = [*((n, n % 2) for n in range(40)), (1, 1), (1, 0), (2, None), (None, 0), (777, 0), (50, 1)]
+    votes = [(n, n % 2) for n in range(40)]
+    votes += [(1, 1), (1, 0), (2, None), (None, 0), (777, 0), (50, 1)]
     corpus = documents(spark, [*rows, rows[0], (None, "x"), (50, None)])
     return quality.fit_quality_model(corpus, labels(spark, votes), steps=60)
 

@@ -37,8 +37,9 @@ def groups(values, links):
 
 def test_groups_of_near_copies_and_odd_rows(spark):
     base = prose(1, 1_500)
-    texts = [base, base.replace(" ", "\n"), f"{base} more", base[20:], prose(2, 70_000), "A b", "a B"]
-    rows = [*enumerate([*texts, "É", "é", "a b c d", *ODD_TEXTS], 1), (None, base), (4, "x"), (4, "x")]
+    texts = [base, base.replace(" ", "\n"), f"{base} more", base[20:], prose(2, 70_000)]
+    texts += ["A b", "a B", "É", "é", "a b c d", *ODD_TEXTS]
+    rows = [*enumerate(texts, 1), (None, base), (4, "x"), (4, "x")]
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
     group = groups(values, near_pairs(values, 3))

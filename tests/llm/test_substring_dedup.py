@@ -12,7 +12,8 @@ def brute_force(rows, window):
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0)):
         words, removed = (text or "").encode().split(), set()
         for start in range(len(words) - window + 1):
-            if first.setdefault((*words[start : start + window],), (doc_id, start)) != (doc_id, start):
+            place = doc_id, start
+            if first.setdefault(tuple(words[start : start + window]), place) != place:
                 removed.update(range(start, start + window))
         kept = b" ".join(word for position, word in enumerate(words) if position not in removed)
         yield doc_id, len(words), runs(removed), kept.decode()
@@ -20,7 +21,8 @@ def brute_force(rows, window):
 
 def check(spark, rows, window=20, period=13):
     found = remove_repeated_words(documents(spark, rows), window, period)
-    assert rows_of(found, "doc_id", "n_words", "spans", "text") == ordered(brute_force(rows, window))
+    expected = ordered(brute_force(rows, window))
+    assert rows_of(found, "doc_id", "n_words", "spans", "text") == expected
 
 
 @pytest.mark.parametrize(("period", "size"), [(1, 1), (2, 2), (7, 3), (13, 4), (21, 5), (31, 6)])

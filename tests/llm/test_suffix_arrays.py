@@ -12,7 +12,9 @@ from kinfold.llm.suffix_arrays import common_prefixes, sort_suffixes, two_stage_
 from kinfold.llm.words import Words
 
 RUNS = st.lists(st.tuples(st.sampled_from(b"\x00ab\xff"), st.integers(1, 11)), max_size=10)
-TEXTS = st.builds(lambda runs, n: b"".join(bytes([b]) * k for b, k in runs) * n, RUNS, st.integers(1, 3))
+TEXTS = st.builds(
+    lambda runs, n: b"".join(bytes([b]) * k for b, k in runs) * n, RUNS, st.integers(1, 3)
+)
 
 
 @settings(deadline=None, max_examples=300)

@@ -22,7 +22,8 @@ def brute_force(rows, length):
 
 def check(spark, rows, length):
     found = remove_repeated_bytes(documents(spark, rows), length)
-    assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == ordered(brute_force(rows, length))
+    expected = ordered(brute_force(rows, length))
+    assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == expected
 
 
 @pytest.mark.parametrize("length", [1, 12])
@@ -51,7 +52,7 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
 
 def test_a_cut_character_is_replaced_in_the_text(spark):
     found = remove_repeated_bytes(documents(spark, [(1, "abcé"), (2, "abcè")]), 4)
-    assert rows_of(found, "kept", "text") == [(b"\xa8", "�"), (b"\xa9", "�")]
+    assert rows_of(found, "kept", "text") == [(b"\xa8", "\ufffd"), (b"\xa9", "\ufffd")]
 
 
 def test_an_empty_table(spark):

@@ -16,7 +16,7 @@ from kinfold.llm.token_store import Shard, TokenStore, write_tokens
 from kinfold.llm.wavelet import WaveletMatrix
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of
 
-PIECES = [*" \n\x0b\x01\x85 ́'sAΣİ1.😀", "<|endoftext|>", "'ll", "word"]
+PIECES = [*" \n\x0b\x01\x85\u00a0\u0301'sAΣİ1.,😀", "<|endoftext|>", "'ll", "word"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_NAME):
@@ -42,7 +42,8 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
 
 
 @pytest.mark.parametrize(
-    ("size", "kinds"), [(0, 1), (1, 1), (511, 2), (512, 3), (3_000, 256), (3_000, 257), (99_000, 10**6)]
+    ("size", "kinds"),
+    [(0, 1), (1, 1), (511, 2), (512, 3), (3_000, 256), (3_000, 257), (99_000, 10**6)],
 )
 def test_the_wavelet_matrix_answers_like_the_plain_sequence(size, kinds):
     symbols = np.random.default_rng(size).integers(5, 5 + kinds, size)
@@ -60,7 +61,8 @@ def test_round_trip_and_searches_over_many_shards(spark, out_dir, name):
     write_tokens(documents(spark, rows[::-1]), out_dir, tokenizer_file(name), 2, shard_bytes=1_500)
     tokenizer, store = Tokenizer.from_file(tokenizer_file(name)), TokenStore(spark, out_dir)
     encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
-    tokens = [(i, *place) for (i, _), ids in zip(rows, encoded, strict=True) for place in enumerate(ids)]
+    stored = zip(rows, encoded, strict=True)
+    tokens = [(doc_id, *place) for (doc_id, _), ids in stored for place in enumerate(ids)]
 
     found = store.documents().orderBy("start").collect()
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == encoded
@@ -71,7 +73,8 @@ def test_round_trip_and_searches_over_many_shards(spark, out_dir, name):
     places = [(at, doc_id, offset) for at, (doc_id, offset, t) in enumerate(tokens) if t == sought]
     assert sorted(store.occurrences(sought).collect()) == places
     assert dict(store.counts([sought, 10**6]).collect()) == {sought: len(places), 10**6: 0}
-    assert sorted(store.tokens(700, 2_500).collect()) == [(p, tokens[p][2]) for p in range(700, 2_500)]
+    middle = [(position, tokens[position][2]) for position in range(700, 2_500)]
+    assert sorted(store.tokens(700, 2_500).collect()) == middle
 
     shards = [Shard.open(path) for path in sorted(Path(out_dir).glob("*.parquet"))]
     assert len(shards) > 10
