@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, each writing to a new folder of its name in ``out_dir``."""
+    """Apply the stages to ``documents``, each writing a new folder of its name in ``out_dir``."""
     out_dir = output_folder(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     *selections, (_, encode) = STAGES
