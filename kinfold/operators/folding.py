@@ -73,7 +73,8 @@ def _folded_pairs(
         as_side(_fold(rows, ["claim", *keep]), side, shared="claim")
         for rows, side in ((left, "left"), (right, "right"))
     )
-    return pair_join(left, right, "claim", listed(left.columns), listed(right.columns)).drop("claim")
+    pairs = pair_join(left, right, "claim", listed(left.columns), listed(right.columns))
+    return pairs.drop("claim")
 
 
 def _link_folded(

@@ -9,7 +9,7 @@ from kinfold.functions.cells import known
 from kinfold.functions.sql import listed, present
 from kinfold.model import CONTACT_COLUMNS, Feeds
 from kinfold.operators import matching
-from kinfold.operators.frames import derive, summarize, union_all
+from kinfold.operators.frames import derive, union_all
 from kinfold.operators.matching import as_side
 from kinfold.operators.skew import lookup
 from kinfold.rules import MatchRule
@@ -84,7 +84,9 @@ def _outer_join_on_match_keys(left: DataFrame, right: DataFrame, rule: MatchRule
     return union_all([pairs, unmatched_sides(left, right, rule)]).drop("left_slot", "right_slot")
 
 
-def split_sources(sources: Feeds, rule: MatchRule, crowded: DataFrame | None) -> tuple[Feeds, Feeds]:
+def split_sources(
+    sources: Feeds, rule: MatchRule, crowded: DataFrame | None
+) -> tuple[Feeds, Feeds]:
     """Each source's rows outside the crowded blocks and, if there are any, inside them."""
     if crowded is None:
         return sources, {}

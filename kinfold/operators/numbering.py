@@ -39,7 +39,8 @@ def number_within(rows: DataFrame, group: Sequence[str], order: str, name: str)
     """Add a column that numbers the rows of each group from 0, for groups of any size."""
     numbered = assign_ids(rows, [*group, order], "_position")
     starts = summarize(numbered, group, _start="min(_position)")
-    return lookup(numbered, starts, group).selectExpr(*rows.columns, f"_position - _start AS {name}")
+    placed = lookup(numbered, starts, group)
+    return placed.selectExpr(*rows.columns, f"_position - _start AS {name}")
 
 
 def _number_sorted(rows: DataFrame, id_column: str, start: int) -> DataFrame:

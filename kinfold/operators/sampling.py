@@ -76,11 +76,14 @@ def _draw_positions(grids: Sequence[Row], size: int, seed: int) -> Iterator[tupl
 
 def _to_records(draws: DataFrame, members: DataFrame, decided: DataFrame) -> DataFrame:
     """Turn ranks among the undecided pairs of a grid, counted row by row, into record ids."""
-    wanted = draws.selectExpr("stack(2, 'rapid', rapid_profile, 'crm', crm_profile) AS (feed, profile)")
+    wanted = draws.selectExpr(
+        "stack(2, 'rapid', rapid_profile, 'crm', crm_profile) AS (feed, profile)"
+    )
     members = lookup(members, wanted, wanted.columns, "left_semi")
     members = materialize(number_within(members, wanted.columns, "record_id", "place"), "places")
 
-    gaps = lookup(with_grids(decided, members), draws.select(*GRID, "width").distinct(), GRID, "inner")
+    grids = draws.select(*GRID, "width").distinct()
+    gaps = lookup(with_grids(decided, members), grids, GRID, "inner")
     gaps = gaps.selectExpr(*GRID, "rapid_place * width + crm_place AS gap")
     gaps = number_within(gaps, GRID, "gap", "earlier_gaps").join(draws, list(GRID), "right")
     cells = summarize(gaps, draws.columns, cell="rank + count_if(gap - earlier_gaps <= rank)")
@@ -103,8 +106,8 @@ def sample_undecided(
     profiles, members = fold_profiles(records, keys)
     decided = materialize(decided.select(*PAIR), "decided")
     judged = summarize(with_grids(decided, members), GRID, judged="count(*)").toDF(*PAIR, "judged")
-    grids = blocking.candidate_pairs(blocking.flag_communal(profiles)).join(judged, list(PAIR), "left")
-    grids = grids.selectExpr(
+    grids = blocking.candidate_pairs(blocking.flag_communal(profiles))
+    grids = grids.join(judged, list(PAIR), "left").selectExpr(
         f"{blocking.agreement_pattern()} AS pattern",
         *PAIR,
         "right_members AS width",

@@ -63,7 +63,8 @@ def split_clusters(records: DataFrame, within: str, max_sharers: int = COMMUNAL_
     Records that are equal in every key are never separated. A name is no evidence if its cluster
     uses it at more than ``max_sharers`` domains, nor is a value that has more names than that.
     """
-    keyed = derive(records, profile=f"sha2(to_json(struct({listed(STANDARD_KEYS)}, ip_address)), 256)")
+    every_key = f"struct({listed(STANDARD_KEYS)}, ip_address)"
+    keyed = derive(records, profile=f"sha2(to_json({every_key}), 256)")
     held = _without_filler_names(materialize(keyed, "keyed"), within, max_sharers)
     held = materialize(held, "named")
     holders = _holders(held, max_sharers)

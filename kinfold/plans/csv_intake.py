@@ -57,7 +57,7 @@ def load_csv_files(
     statuses, rows = csv_feeds.parse_files(_delivered_lines(spark, data_dir), line_breaks)
     loaded = statuses.where("status = 'loaded'").select("feed").distinct().collect()
     staged = {
-        feed: stage(rows.where(f"feed = {literal(feed)}").select("file_id", *FEED_CELLS[feed]), feed)
+        feed: stage(rows.where(f"feed = '{feed}'").select("file_id", *FEED_CELLS[feed]), feed)
         for (feed,) in loaded
     }
     stored = load_all_staging(spark, staged, output_folder(spark, out_dir))

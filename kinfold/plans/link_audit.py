@@ -110,7 +110,8 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             contacts.selectExpr("combined_rows", "combined_pairs", "1L AS contacts"),
         ]
     )
-    return summarize(tallies, [], **{c: as_count(f"coalesce(sum({c}), 0)") for c in tallies.columns})
+    totals = {column: as_count(f"coalesce(sum({column}), 0)") for column in tallies.columns}
+    return summarize(tallies, [], **totals)
 
 
 def contact_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

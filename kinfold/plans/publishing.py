@@ -45,7 +45,8 @@ def publish_validated_contacts(
     for day in days:
         raw, bad_rows = raw_versions(spark, data_dir, newest_versions(versions, day)), 0
         try:
-            published.replace(resolve_feeds(spark, raw, out_dir, LITERAL, strict=True), day=str(day))
+            contacts = resolve_feeds(spark, raw, out_dir, LITERAL, strict=True)
+            published.replace(contacts, day=str(day))
         except MalformedCells as refusal:
             logging.getLogger("kinfold").warning("the run of %s stopped: %s", day, refusal)
             bad_rows = refusal.bad_rows
@@ -113,7 +114,8 @@ def load_catalog_tables(
     """Replace the rows of the three catalog tables with the feeds as of a day, or as of now."""
     stored = load_all_staging(spark, staged_as_of(spark, data_dir, day), out_dir)
     for feed, name in CATALOG_TABLES.items():
-        register_table(spark, f"{namespace}.{name}", staging_path(out_dir, feed), stored[feed].schema)
+        path = staging_path(out_dir, feed)
+        register_table(spark, f"{namespace}.{name}", path, stored[feed].schema)
 
 
 def publish_contact_catalog(

@@ -19,5 +19,7 @@ WITH results AS (
 ), runs AS (
     SELECT run_day, CAST(coalesce(sum(bad_rows), 0) AS BIGINT) AS bad_rows FROM faults GROUP BY ALL
 )
-FROM (SELECT *, max(run_day) FILTER (bad_rows = 0) OVER (ORDER BY run_day) AS published_day FROM runs)
+FROM (
+    SELECT *, max(run_day) FILTER (bad_rows = 0) OVER (ORDER BY run_day) AS published_day FROM runs
+)
 JOIN results USING (published_day)

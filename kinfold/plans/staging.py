@@ -42,7 +42,7 @@ def load_all_staging(spark: SparkSession, staged: Feeds, out_dir: str) -> Feeds:
 
 
 def refuse_malformed(raw: Feeds) -> None:
-    """Raise ``MalformedCells`` if any row has a date or number that is neither valid nor missing."""
+    """Raise ``MalformedCells`` if any date or number is neither valid nor missing."""
     offences = {}
     for feed, rows in raw.items():
         cases = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.functions.csv_text import is_well_quoted, split_record, split_records
 from kinfold.functions.sql import literal
 from kinfold.model import FEED_CELLS
-from kinfold.operators.frames import derive, summarize, union_all
+from kinfold.operators.frames import derive, summarize
 from kinfold.operators.numbering import assign_ids
 from kinfold.operators.skew import lookup
 from kinfold.sources.csv_lines import BYTE_ORDER_MARK, named_cells, per_feed
@@ -47,7 +47,8 @@ def lines_of_table(csv_lines: DataFrame) -> DataFrame:
 def _count_toggles(lines: DataFrame) -> DataFrame:
     """Add ``toggled``: how many earlier lines of the file open or close a quoted cell."""
     parts = summarize(lines, [*FILE, "part"], total="sum(toggles)")
-    parts = derive(parts, earlier="sum(total) OVER (PARTITION BY file_id, feed ORDER BY part) - total")
+    earlier = "sum(total) OVER (PARTITION BY file_id, feed ORDER BY part) - total"
+    parts = derive(parts, earlier=earlier)
     within = "sum(toggles) OVER (PARTITION BY file_id, feed, part ORDER BY position) - toggles"
     counted = derive(lines, within=within).join(parts, [*FILE, "part"])
     return materialize(counted.selectExpr(*lines.columns, "earlier + within AS toggled"), "lines")
@@ -70,7 +71,12 @@ def _records(lines: DataFrame) -> DataFrame:
         derive(lines.where(in_long_record), record="toggled DIV 2"),
         [*FILE, "header", "record"],
         pieces="array_sort(collect_list(struct(part, position, text)))",
-    ).selectExpr(*FILE, "header", *(f"pieces[0].{c} AS {c}" for c in _PLACE), "array_join(pieces.text, '') AS text")
+    ).selectExpr(
+        *FILE,
+        "header",
+        *(f"pieces[0].{column} AS {column}" for column in _PLACE),
+        "array_join(pieces.text, '') AS text",
+    )
     texts = lines.where(f"NOT ({in_long_record})").select(*joined.columns).union(joined)
     records = texts.selectExpr("*", f"posexplode({split_records('text')}) AS (number, record)")
     return records.where("number > 0 OR struct(part, position) <> header").selectExpr(
@@ -118,7 +124,9 @@ def parse_files(
     return statuses, named_cells(loaded, *FILE, *_PLACE, "number")
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: str, line_breaks: bool = True) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, path: str, feed: str, line_breaks: bool = True
+) -> DataFrame:
     """A feed's CSV files as text cells, with a ``record_id`` that follows file name and position.
 
     Raises:

@@ -38,7 +38,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def named_cells(records: DataFrame, *keep: str) -> DataFrame:
-    """Spread ``cells`` over the feed's columns. Empty and absent cells and other feeds' are null."""
+    """Spread ``cells`` over the feed's columns. Empty, absent and other feeds' cells are null."""
     quoted = {}
     for cell in ALL_CELLS:
         positions = {feed: cells.index(cell) for feed, cells in FEED_CELLS.items() if cell in cells}

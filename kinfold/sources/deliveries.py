@@ -29,7 +29,8 @@ def raw_versions(spark: SparkSession, data_dir: str, version_ids: dict[str, int]
     raw = {}
     for feed in FEEDS:
         chosen = f"version_id = {version_ids[feed]}" if feed in version_ids else "FALSE"
-        raw[feed] = read_table(spark, data_dir, f"{feed}_snapshots").where(chosen).drop("version_id")
+        rows = read_table(spark, data_dir, f"{feed}_snapshots")
+        raw[feed] = rows.where(chosen).drop("version_id")
     return raw
 
 

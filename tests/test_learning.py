@@ -141,7 +141,8 @@ def test_a_copy_of_a_judged_pair_is_never_offered(spark, tmp_path):
 def test_no_likely_candidate_lies_in_two_learned_contacts(spark, medium_dir, trained, out_dir):
     model_dir, scored = trained
     learning.resolve_contacts_learned(spark, medium_dir, out_dir, 0.7, f"{model_dir}/match_model")
-    contact = {row[:2]: row[2] for row in spark.read.parquet(f"{out_dir}/contact_members").collect()}
+    members = spark.read.parquet(f"{out_dir}/contact_members").collect()
+    contact = {row[:2]: row.contact_id for row in members}
     blocked = by_pair(defined_rows(medium_dir, "compare_candidate_pairs"))
     likely = [row[:2] for row in scored if row.probability > 0.7 and row[:2] in blocked]
     assert len(likely) > 1_000

@@ -105,5 +105,6 @@ def test_uncontested_pairs_never_enter_python(spark, monkeypatch):
 
     monkeypatch.setattr(assignment, "_walk", refuse)
     rows = [{"record_id": n, **dict.fromkeys(IDENTITY, "a"), "title": str(n)} for n in range(5)]
-    chosen = assignment.greedy_assignment(frame(spark, rows), frame(spark, rows), EMAIL_RULE, DETAILS)
+    table = frame(spark, rows)
+    chosen = assignment.greedy_assignment(table, table, EMAIL_RULE, DETAILS)
     assert sorted(chosen.collect()) == [(n, n, 5) for n in range(5)]

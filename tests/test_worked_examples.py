@@ -96,7 +96,8 @@ def test_the_first_reason_that_applies_explains_an_unmatched_record(spark, tmp_p
         person("x", email_address="b@oak.example"),
         person("y", email_address="c@oak.example"),
         *(person("c", ip_address=None), person("d", ip_address=None)),
-        *(person("e", email_address=" E@OAK.example "), person("f", email_address="\tf@oak.example")),
+        person("e", email_address=" E@OAK.example "),
+        person("f", email_address="\tf@oak.example"),
         person("g", email_address=None),
     ]
     data_dir = write_tables(tmp_path, crm_feed=crm, rapid_feed=rapid)
@@ -111,7 +112,8 @@ def test_the_first_reason_that_applies_explains_an_unmatched_record(spark, tmp_p
 
 
 def test_accounts_chain_through_ten_partners_but_not_eleven(spark, tmp_path):
-    partners = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", None), ("e", None), (None, "x")]
+    partners = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y")]
+    partners += [("d", None), ("e", None), (None, "x")]
     partners += [(f"ten{n}", "ten") for n in range(10)] + [(f"many{n}", "many") for n in range(11)]
     partners += [("hub", domain) for domain in "x0123456789"]
     crm = [record(company_name=name, company_domain=domain) for name, domain in partners]
@@ -136,7 +138,8 @@ def test_a_rollup_counts_each_topic_once_per_contact_and_ties_go_to_the_smallest
         person("d", company_name="Elm", intent_signals=None, updated_at=None),
         person("e", company_name=None),
     ]
-    assert sorted(companies.account_rollup(spark, write_tables(tmp_path, rapid_feed=rapid)).collect()) == [
+    accounts = companies.account_rollup(spark, write_tables(tmp_path, rapid_feed=rapid))
+    assert sorted(accounts.collect()) == [
         ("Elm", 1, 0, 1, 1, 0, None, None),
         ("Oak", 3, 1, 1, 2, 1, "Z", date(2023, 2, 1)),
     ]
