@@ -1,11 +1,12 @@
 """Keeping groups, broadcasts and disk use bounded, however large or skewed the input is."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators.frames import summarize, union_all
 from kinfold.operators.skew import lookup, shuffle_partitions
@@ -17,15 +18,21 @@ BLOCK_BYTES = 16 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the enclosed work."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """``materialize`` the rows, and have Spark drop at once the shuffle files that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def sorted_groups(rows: DataFrame, key: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.llm.arrays import offsets_of, owners
 from kinfold.llm.batches import Batches, binary_array, by_size
 from kinfold.llm.corpus import KEY, keyed_texts
+from kinfold.llm.scaling import setting
 from kinfold.llm.tokenizing import TextEncoder, WordEncoder, encodes_by_word
 from kinfold.llm.wavelet import WaveletMatrix
 from kinfold.operators.frames import derive, summarize
@@ -198,5 +199,6 @@ def write_tokens(
     tasks = max(total // (shard_bytes * _SHARDS_PER_TASK), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(tasks, *KEY, "origin").sortWithinPartitions(*KEY)
     parts = ordered.selectExpr("spark_partition_id() AS part", "doc_id", "text")
-    parts.mapInArrow(encode, _SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(shard_bytes)):
+        parts.mapInArrow(encode, _SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
     return TokenStore(spark, path)

@@ -27,10 +27,9 @@ _WORD_LOCAL_STEPS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# Pre-tokenizer steps that drop white space and never join what it separates.
+# Pre-tokenizer steps that drop white space, split at it, and split punctuation from letters.
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -51,11 +50,20 @@ def encodes_by_word(definition: str) -> bool:
         all(step in _WORD_LOCAL_STEPS for step in normalizer.get("normalizers", [normalizer]))
         and first in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(re.search(r"\s", token["content"]) for token in config["added_tokens"])
+        and not any(re.search(r"[\s.,]", token["content"]) for token in config["added_tokens"])
         and not config["model"].get("dropout")
     )
 
 
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a full stop or comma, so that more words repeat."""
+    data, offsets = byte_view(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[marks - 1]
+    marks = marks[(before >= ord("a")) & (before <= ord("z"))]
+    return binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+
+
 class TextEncoder:
     """Encodes each text whole, without special tokens, truncation or padding."""
 
@@ -99,18 +107,20 @@ class WordEncoder(TextEncoder):
         """The ids of each of some different words, as bytes."""
         if self._known.nbytes > MEMORY_BYTES:
             self._known = self._known.schema.empty_table()
-        seen = self._known.filter(pc.is_in(self._known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        places = pc.index_in(self._known["word"], words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        new = words.take(unseen)
         groups = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
-        ids = [binary_array(*self._together(group.to_pylist())) for group in groups]
-        added = pa.table({"word": new, "ids": pa.chunked_array(ids, pa.binary()).combine_chunks()})
-        self._known = pa.concat_tables([self._known, added])
-        needed = pa.concat_tables([seen, added])
-        return needed["ids"].take(pc.index_in(words, needed["word"])).combine_chunks()
+        encoded = [binary_array(*self._together(group.to_pylist())) for group in groups]
+        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
+        return ids.take(pc.inverse_permutation(np.concatenate([seen, unseen])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more UTF-8 texts, end to end, and their offsets."""
-        words = Words.split(texts)
+        words = Words.split(_detach_punctuation(texts))
         codes, distinct = words.encode()
         data, offsets = byte_view(self._look_up(distinct).take(codes))
         return data.view(np.uint32), offsets[words.texts] // 4
