@@ -71,8 +71,9 @@ def _is_furniture(tag: str, attributes: dict[str, str], names: list[str], mark:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, trust_marks: bool):
         super().__init__()
+        self._trust_marks = trust_marks
         self.blocks: list[Block] = []
         self._stack, self._open = [_Element()], Counter()
         self._pieces, self._mark, self._linked = [], UNMARKED, True
@@ -90,7 +91,8 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(self._stack[-1].block)
         if tag in VOID_TAGS or tag in ("html", "body"):
             return
-        _, block, mark, furniture = self._stack[-1]
+        parent = self._stack[-1]
+        _, block, mark, furniture = parent
         attributes = {name: value or "" for name, value in attrs}
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
         if "article" in (tag, attributes.get("role")) or not ARTICLE_NAMES.isdisjoint(names):
@@ -98,6 +100,8 @@ class _BlockReader(HTMLParser):
         elif "main" in (tag, attributes.get("role")):
             mark = max(mark, MAIN)
         furniture = furniture or _is_furniture(tag, attributes, names, mark)
+        if tag == "main" or self._trust_marks and mark > parent.mark:
+            furniture = False
         self._stack.append(_Element(tag, tag if tag in BLOCK_TAGS else block, mark, furniture))
         self._open[tag] += 1
 
@@ -116,17 +120,23 @@ class _BlockReader(HTMLParser):
             self._linked &= self._open["a"] > 0 or not any(map(str.isalnum, data))
 
 
+def _parse(html: str, trust_marks: bool) -> list[Block]:
+    reader = _BlockReader(trust_marks)
+    reader.feed(html)
+    reader.close()
+    reader.end_block()
+    return reader.blocks
+
+
 def read_blocks(html: str) -> tuple[list[str], bool]:
     """The blocks that may belong to a page's article, and whether its markup marks one.
 
     If some blocks are marked as the article, or else as the main content, the others are left
-    out. Outside a marked article, so are blocks that hold nothing but links.
+    out. Outside a marked article, so are blocks that hold nothing but links. An article inside
+    furniture, such as a form around the whole page, counts only if nothing else is left.
     """
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    best = max((block.mark for block in reader.blocks), default=UNMARKED)
+    blocks = _parse(html, trust_marks=False) or _parse(html, trust_marks=True)
+    best = max((block.mark for block in blocks), default=UNMARKED)
     marked = best == ARTICLE
-    kept = (block for block in reader.blocks if block.mark == best)
+    kept = (block for block in blocks if block.mark == best)
     return [block.text for block in kept if marked or not block.linked], marked

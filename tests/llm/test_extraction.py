@@ -34,6 +34,8 @@ def plain_page(*blocks):
         ("<div class=has-sidebar><p class=lead>a<p class=top-ad>b<p hidden>c<p>d", ["a", "d"]),
         ('<li class="ad"><b>x<li>a <a href="?a>b">b</a><li><a>menu</a> | <a>bar</a>', ["a b"]),
         ("<p>out</p><main>1 < 2</span></main>", ["1 < 2"]),
+        ("<form><nav>n</nav><article>a<aside>s</aside></article><p>f</form>", ["a"]),
+        ("<div class=content-sidebar-wrap><main>a<div id=comments><article>c", ["a"]),
         pytest.param("<div>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"], id="deep"),
     ],
 )
