@@ -59,11 +59,15 @@ def stage(raw: DataFrame, feed: str, preset: Preset = LITERAL, strict: bool = Fa
     return rows
 
 
+def published_value(column: str, preset: Preset) -> str:
+    """A contact column other than a date, with what is published instead of null."""
+    special = {"do_not_call": "FALSE", "intent_signals": literal(preset.empty_signals)}
+    return f"coalesce({column}, {special.get(column, cells.placeholder(column))})"
+
+
 def fill_defaults(contacts: DataFrame, preset: Preset = LITERAL) -> DataFrame:
     """Replace nulls in the contact columns by what is published instead. Dates stay null."""
-    filled = {c: cells.or_unknown(c) for c in CONTACT_COLUMNS if c not in DATES}
-    filled["do_not_call"] = "coalesce(do_not_call, FALSE)"
-    filled["intent_signals"] = f"coalesce(intent_signals, {literal(preset.empty_signals)})"
+    filled = {c: published_value(c, preset) for c in CONTACT_COLUMNS if c not in DATES}
     return derive(contacts, **filled)
 
 

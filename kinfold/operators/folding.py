@@ -6,7 +6,7 @@ that nobody reads, or in values that the more trusted side overwrites. Both side
 those numbers. The cost follows the pairs of folded rows instead of the pairs of records.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,8 @@ from kinfold.rules import MatchRule
 from kinfold.session import side_by_side
 from kinfold.sources.scratch import materialize
 
+Thinning = Callable[[DataFrame], DataFrame]
+
 # A few million copies in each of three sources pass 64 bits, so copies are counted as decimals.
 _ONE = "CAST(1 AS DECIMAL(38))"
 # How the two sides of a linked row combine in the columns where neither simply wins.
@@ -54,38 +56,46 @@ def _merge_sides(pairs: DataFrame, prefer_known: bool) -> DataFrame:
 
 
 def _folded_pairs(
-    left: DataFrame, right: DataFrame, rule: MatchRule, keep: Sequence[str], prefer_known: bool
+    left: DataFrame,
+    right: DataFrame,
+    rule: MatchRule,
+    keep: Sequence[str],
+    prefer_known: bool,
+    thin: Thinning | None,
 ) -> DataFrame:
     """Pairs whose signed ``copies`` add up, for each merged row, to its matching pairs."""
     contested = [column for column in _own(left, _own(right, keep)) if column not in _COMBINED]
-    wins = is_known if prefer_known else present
+    wins = (f"{(is_known if prefer_known else present)(c)} AS {c}" for c in contested)
     left = derive(
         signed_keys(left, rule, "left"),
-        claim=f"struct(match_key, array({listed([*map(wins, contested), 'TRUE'])}) AS wins)",
+        claim=f"struct(match_key, struct({listed(wins) or 'TRUE'}) AS wins)",
         copies="sign * copies",
     )
     claims = left.select("match_key", "claim").distinct()
     right = derive(
         lookup(signed_keys(right, rule, "right"), claims, ["match_key"], "inner"),
-        **{column: f"IF(claim.wins[{n}], NULL, {column})" for n, column in enumerate(contested)},
-    )
-    left, right = (
-        as_side(_fold(rows, ["claim", *keep]), side, shared="claim")
-        for rows, side in ((left, "left"), (right, "right"))
+        **{column: f"IF(claim.wins.{column}, NULL, {column})" for column in contested},
     )
+    left, right = (_fold(rows, ["claim", *keep]) for rows in (left, right))
+    right = materialize(thin(right) if thin else right, "claimed")
+    left, right = as_side(left, "left", shared="claim"), as_side(right, "right", shared="claim")
     pairs = pair_join(left, right, "claim", listed(left.columns), listed(right.columns))
     return pairs.drop("claim")
 
 
 def _link_folded(
-    sources: Feeds, rule: MatchRule, keep: Sequence[str], prefer_known: bool = False
+    sources: Feeds,
+    rule: MatchRule,
+    keep: Sequence[str],
+    prefer_known: bool = False,
+    thin: Thinning | None = None,
 ) -> DataFrame:
     """Link sources that have ``copies`` into different rows of the ``keep`` columns."""
     needed = [*keep, *rule.columns]
     *trusted, linked = sources.values()
     while trusted:
         left, right = (linking.with_slots(_fold(rows, needed)) for rows in (trusted.pop(), linked))
-        pairs = _folded_pairs(left, right, rule, needed if trusted else keep, prefer_known)
+        pairs = _folded_pairs(left, right, rule, needed if trusted else keep, prefer_known, thin)
         alone = linking.unmatched_sides(left, right, rule)
         linked = _merge_sides(union_all([pairs, alone]), prefer_known)
     return _fold(linked, keep)
@@ -97,20 +107,26 @@ def link_counted(
     crowded: DataFrame | None,
     keep: Sequence[str],
     prefer_known: bool = False,
+    thin: Thinning | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of the last of ``link_steps``, each row standing for ``copies``.
 
     ``created_at`` and ``updated_at`` become the earliest and the latest date of the linked
     records. ``copies`` is a decimal; see ``as_count``.
+
+    Args:
+        thin: Drops rows that the caller can do without from the less trusted side of a crowded
+            step. ``claim.wins`` tells it which columns the other side will overwrite.
     """
-    small, large = linking.split_sources(sources, rule, crowded)
+    needed = {name: rows[_own(rows, [*keep, *rule.columns])] for name, rows in sources.items()}
+    small, large = linking.split_sources(needed, rule, crowded)
     *trusted, linked = small.values()
     for rows in reversed(trusted):
         linked = _merge_sides(linking.outer_join_on_blocks(rows, linked, rule), prefer_known)
     routes = [linked.selectExpr(*keep, f"{_ONE} AS copies")]
     if large:
         counted = {name: derive(rows, copies=_ONE) for name, rows in large.items()}
-        routes.append(_link_folded(counted, rule, keep, prefer_known))
+        routes.append(_link_folded(counted, rule, keep, prefer_known, thin))
     return union_all(routes)
 
 

@@ -61,7 +61,7 @@ def with_slots(rows: DataFrame) -> DataFrame:
 
 
 def unmatched_sides(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
-    """The rows of two tables from ``with_slots`` that match nothing, prefixed by their side."""
+    """The rows that match nothing, prefixed by side. Rows with one ``slot`` must match alike."""
     left_keys = matching.with_match_keys(left, rule, "left")
     right_keys = matching.with_match_keys(right, rule, "right")
 
@@ -96,6 +96,16 @@ def split_sources(
     return small, large
 
 
+def _chain(
+    sources: Feeds, outer_join: Callable, rule: MatchRule, prefer_known: bool
+) -> list[DataFrame]:
+    *trusted, least = sources.values()
+    steps = [least]
+    for rows in reversed(trusted):
+        steps.append(coalesce_by_priority(outer_join(rows, steps[-1], rule), prefer_known))
+    return steps[1:]
+
+
 def link_steps(
     sources: Feeds, rule: MatchRule, crowded: DataFrame | None, *, prefer_known: bool = False
 ) -> list[DataFrame]:
@@ -112,21 +122,24 @@ def link_steps(
     """
     if len(sources) < 2:
         raise ValueError(f"linking needs at least two sources, got {list(sources)}")
-
-    def chain(tables: Feeds, outer_join: Callable) -> list[DataFrame]:
-        *trusted, least = tables.values()
-        steps = [least]
-        for table in reversed(trusted):
-            steps.append(coalesce_by_priority(outer_join(table, steps[-1], rule), prefer_known))
-        return steps[1:]
-
     small, large = split_sources(sources, rule, crowded)
-    routes = [chain(small, outer_join_on_blocks)]
+    routes = [_chain(small, outer_join_on_blocks, rule, prefer_known)]
     if large:
-        routes.append(chain(large, _outer_join_on_match_keys))
+        routes.append(_chain(large, _outer_join_on_match_keys, rule, prefer_known))
     return [union_all(parts) for parts in zip(*routes, strict=True)]
 
 
+def link_lazily(sources: Feeds, rule: MatchRule, prefer_known: bool) -> DataFrame:
+    """The last of ``link_steps`` for a view: fit for crowded blocks, yet nothing runs up front."""
+
+    def outer_join(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+        pairs = matching.join_on_match_keys(left, right, rule, row_id=None)
+        slotted = (derive(rows, slot=f"struct({listed(rule.columns)})") for rows in (left, right))
+        return union_all([pairs, unmatched_sides(*slotted, rule)]).drop("left_slot", "right_slot")
+
+    return _chain(sources, outer_join, rule, prefer_known)[-1]
+
+
 def fold_dates(linked: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Add the earliest creation and the latest update date of the sources, skipping nulls."""
     return derive(

@@ -87,7 +87,8 @@ class CombinedTable(VersionedTable):
 
     def create(self, staged: Feeds, version_ids: dict[str, int]) -> None:
         """Start the table by linking the feeds in full."""
-        rows = summarize(resolution.combine_counted(staged), CONTACT_COLUMNS, copies="sum(copies)")
+        combined = resolution.combine_counted(staged, every_row=True)
+        rows = summarize(combined, CONTACT_COLUMNS, copies="sum(copies)")
         self.replace(rows, version_ids=version_ids)
 
     def relink(self, old: Feeds, new: Feeds, version_ids: dict[str, int]) -> DataFrame:
@@ -108,7 +109,8 @@ class CombinedTable(VersionedTable):
         touched = {feed: in_scope(rows) for feed, rows in new.items()}
         visits = _same_visitors(new["rapid"], touched["rapid"])
         touched["rapid"] = materialize(in_scope(resolution.dedupe_sightings(visits)), "sightings")
-        changes = count_changes(in_scope(self.read()), resolution.combine_counted(touched))
+        relinked = resolution.combine_counted(touched, every_row=True)
+        changes = count_changes(in_scope(self.read()), relinked)
         changes = materialize(changes, "changes")
         rows = changes.selectExpr(*CONTACT_COLUMNS, "copies_after AS copies")
         self.upsert(rows.where("copies > 0"), rows.where("copies = 0"), version_ids=version_ids)

@@ -154,12 +154,18 @@ def split_crowded(
 
 
 def join_on_match_keys(
-    left: DataFrame, right: DataFrame, rule: MatchRule, row_id: str
+    left: DataFrame, right: DataFrame, rule: MatchRule, row_id: str | None
 ) -> DataFrame:
-    """Every matching pair once, without comparing any two records that do not match."""
+    """Every matching pair once, without comparing any two records that do not match.
+
+    With a ``row_id``, hot keys are counted right away and their pairs are shared among tasks.
+    """
     left = as_side(with_match_keys(left, rule, "left"), "left", shared="match_key")
     right = as_side(with_match_keys(right, rule, "right"), "right", shared="match_key")
-    pairs = pair_join(left, right, "match_key", f"left_{row_id}", f"right_{row_id}")
+    if row_id:
+        pairs = pair_join(left, right, "match_key", f"left_{row_id}", f"right_{row_id}")
+    else:
+        pairs = left.join(right, "match_key")
     if len(rule.any_equal) > 1:
         first_agreement = " ".join(
             f"WHEN {_value(rule, c, 'left_')} = {_value(rule, c, 'right_')} THEN match_key.{c}"

@@ -1,12 +1,14 @@
 """The steps from staged feeds to numbered contacts, composed under a preset."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from kinfold.model import CONTACT_COLUMNS, CONTACT_KEY, CONTACT_ORDER, VISITOR_KEY, Feeds
 from kinfold.operators import dedup, folding, linking
 from kinfold.operators.cleaning import fill_defaults
+from kinfold.operators.contenders import keep_contenders
 from kinfold.operators.enrichment import propagate_attributes
 from kinfold.operators.frames import derive
 from kinfold.operators.matching import crowded_blocks, fold_case
@@ -68,21 +70,32 @@ def combine(
     return linking.project_contacts(linking.fold_dates(linked, priority))
 
 
-def combine_counted(
-    staged: Feeds,
-    preset: Preset = LITERAL,
-    rule: MatchRule = EMAIL_RULE,
-    priority: Sequence[str] = SOURCE_PRIORITY,
+def combine_lazily(sources: Feeds, preset: Preset) -> DataFrame:
+    """``combine`` for ``linkable`` sources as a plain definition, which computes nothing yet."""
+    labelled = {feed: linking.label_source(rows, feed) for feed, rows in sources.items()}
+    linked = linking.link_lazily(labelled, EMAIL_RULE, not preset.unknown_is_value)
+    return linking.project_contacts(linking.fold_dates(linked, list(sources)))
+
+
+def count_combined(
+    sources: Feeds, crowded: DataFrame | None, preset: Preset, every_row: bool = False
 ) -> DataFrame:
-    """The combined table, stored, with each row standing for ``copies`` identical rows.
+    """``combine_counted`` for the result of ``linkable``."""
+    thin = None if every_row else partial(keep_contenders, preset=preset)
+    combined = folding.link_counted(
+        sources, EMAIL_RULE, crowded, CONTACT_COLUMNS, not preset.unknown_is_value, thin
+    )
+    return derive(materialize(combined, "combined"), copies=folding.as_count("copies"))
 
-    A record that is repeated a million times in two feeds gives one row here, not 10^12.
+
+def combine_counted(staged: Feeds, preset: Preset = LITERAL, every_row: bool = False) -> DataFrame:
+    """The combined table, stored, with each row standing for ``copies`` rows.
+
+    A record that is repeated a million times in two feeds gives one row here, not 10^12. Unless
+    ``every_row`` is needed, a crowded block keeps only what decides the contacts, their dates and
+    their totals of ``copies``; see ``keep_contenders``.
     """
-    contents = {feed: rows.drop("record_id", "version_id") for feed, rows in staged.items()}
-    sources, crowded = linkable(contents, preset, rule, priority)
-    prefer_known = not preset.unknown_is_value
-    combined = folding.link_counted(sources, rule, crowded, CONTACT_COLUMNS, prefer_known)
-    return derive(materialize(combined, "combined"), copies=folding.as_count("copies"))
+    return count_combined(*linkable(staged, preset), preset, every_row)
 
 
 def enrich(combined: DataFrame, preset: Preset = LITERAL) -> DataFrame:

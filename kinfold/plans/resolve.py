@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.model import FEEDS, Feeds
 from kinfold.operators import resolution
 from kinfold.operators.cleaning import stage
-from kinfold.operators.skew import repeat_rows
 from kinfold.plans.staging import load_all_staging, refuse_malformed
 from kinfold.rules import CORRECTED, LITERAL, Preset
 from kinfold.sources.csv_files import write_contacts
@@ -54,9 +53,11 @@ def resolve_feeds(
         refuse_malformed(raw)
     cleaned = {feed: stage(rows, feed, preset) for feed, rows in raw.items()}
     staged = load_all_staging(spark, cleaned, out_dir)
-    combined = resolution.combine_counted(staged, preset)
-    replace_view(resolution.dedupe_sightings(staged["rapid"], preset), "rapid_latest")
-    replace_view(repeat_rows(combined), "combined_contacts")
+    sources, crowded = resolution.linkable(staged, preset)
+    combined = resolution.count_combined(sources, crowded, preset)
+    every_row = combined if crowded is None else resolution.combine_lazily(sources, preset)
+    replace_view(sources["rapid"], "rapid_latest")
+    replace_view(every_row.drop("copies"), "combined_contacts")
     contacts = resolution.resolve(combined, preset)
     write_contacts(contacts, f"{out_dir}/contacts")
     return contacts

@@ -110,7 +110,8 @@ def project_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each combined row with its ``position`` in contact order."""
-    return numbering.assign_ids_to_copies(_counted(spark, data_dir), CONTACT_ORDER, "position")
+    combined = resolution.combine_counted(staged_feeds(spark, data_dir), every_row=True)
+    return numbering.assign_ids_to_copies(combined, CONTACT_ORDER, "position")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

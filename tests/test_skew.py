@@ -7,14 +7,15 @@ from itertools import product
 import pytest
 
 from kinfold.catalog import all_jobs
+from kinfold.model import FEEDS
 from kinfold.operators import folding, skew
 from kinfold.operators.frames import summarize
 from kinfold.operators.matching import crowded_blocks
 from kinfold.operators.numbering import assign_ids, assign_ids_to_copies, sort_rows
-from kinfold.operators.resolution import combine_counted
-from kinfold.rules import MatchRule
+from kinfold.operators.resolution import combine_counted, combine_lazily, linkable
+from kinfold.rules import LITERAL, MatchRule
 from kinfold.sources.dataset import staged_feeds
-from tests.support import record, run_together, values, write_tables
+from tests.support import assert_as_defined, record, run_together, values, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -170,6 +171,33 @@ def test_only_the_different_combined_rows_are_stored(spark, shared_email_dir):
     assert combine_counted(staged_feeds(spark, shared_email_dir)).count() == SHARERS
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_thinning_a_crowded_block_changes_no_contact(spark, tmp_path, hot_routes, seed):
+    chance = random.Random(seed)
+    days = [None, *(f"{year}-{month}-01" for year in (1923, 2022, 2023) for month in (10, 11, 12))]
+
+    def one_of_the_crowd(number):
+        return record(
+            name=chance.choice([None, None, *"abcd"]),
+            phone_number=chance.choice([None, "-1", *"123456"]),
+            company_name=chance.choice([None, "Oak", "Elm"]),
+            created_at=chance.choice(days),
+            updated_at=chance.choice(days),
+            favorite_color=chance.choice([None, "Blue", "red"]),
+            intent_signals=chance.choice([None, "A"]),
+            company_revenue=str(number),
+            ip_address=str(number),
+        )
+
+    tables = {f"{feed}_feed": [one_of_the_crowd(n) for n in range(40)] for feed in FEEDS}
+    data_dir = write_tables(tmp_path, **tables)
+    jobs = ["resolve_contacts", "resolve_contacts_corrected", "group_date_bounds", "donor_profiles"]
+    for name, future in run_together(spark, data_dir, jobs).items():
+        assert_as_defined(future.result(), data_dir, name)
+    sources, _ = linkable(staged_feeds(spark, data_dir))
+    assert_as_defined(combine_lazily(sources, LITERAL), data_dir, "combine_contacts")
+
+
 def test_a_filler_email_does_not_compare_everyone_with_everyone(spark, tmp_path):
     names = [f"Person {n}" for n in range(100_000)]
     crm = [record(name=name) for name in names]
