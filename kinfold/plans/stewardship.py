@@ -1,4 +1,4 @@
-"""Work lists for the people who look after the crm and judge its matches."""
+"""Work lists for the people who look after the crm, and the effect of their verdicts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,10 +7,12 @@ from kinfold.functions.sql import listed, literal
 from kinfold.operators import blocking, clustering
 from kinfold.operators.blocking import PAIR, RAPID_AND_CRM
 from kinfold.operators.clustering import LINK_COLUMNS, RECORD
-from kinfold.operators.frames import summarize
+from kinfold.operators.constraints import apply_verdicts
+from kinfold.operators.frames import stack_feeds, summarize, union_all
+from kinfold.operators.numbering import assign_ids
 from kinfold.operators.skew import lookup
 from kinfold.plans.people import cluster_contacts
-from kinfold.sources.dataset import keyed_records, read_table
+from kinfold.sources.dataset import REVIEWED_FEEDS, keyed_records, read_table, staged_feeds
 from kinfold.sources.scratch import materialize
 
 # The crm fields that go stale, each with the key that tells a new value from a new spelling.
@@ -83,3 +85,42 @@ def contradicted_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "left_cluster_size + IF(label, right_cluster_size, 0) AS records_at_stake",
         "reviewed_at",
     )
+
+
+def _judged_nodes(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
+    """The latest ``label`` of each judged pair of existing records, as ``node`` and ``anchor``."""
+    pairs = union_all(
+        blocking.latest_verdicts(read_table(spark, data_dir, table), [f"{a}_id", f"{b}_id"])
+        .selectExpr("label", f"'{a}'", f"{a}_id", f"'{b}'", f"{b}_id")
+        .toDF("label", "node_feed", "node_id", "anchor_feed", "anchor_id")
+        for table, (a, b) in REVIEWED_FEEDS.items()
+    )
+    for end in ("node", "anchor"):
+        record = [f"{end}_feed", f"{end}_id"]
+        pairs = lookup(pairs, nodes.select(*RECORD, "node").toDF(*record, end), record, "inner")
+    return materialize(pairs.select("node", "anchor", "label"), "verdicts")
+
+
+def apply_steward_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make verdicts binding: join the clusters called one person, and cut those called two.
+
+    One row per record. Its group is what links and confirmed pairs connect. A group that holds a
+    denied pair is ``contested``, and is divided into people that no link could join without
+    joining a denied pair. Groups and people are named by their first record.
+    """
+    records = stack_feeds(staged_feeds(spark, data_dir)).select(*RECORD, *LINK_COLUMNS)
+    nodes = assign_ids(records, RECORD, "node")
+    divided = apply_verdicts(nodes, _judged_nodes(spark, data_dir, nodes))
+    divided = materialize(nodes.select(*RECORD, "node").join(divided, "node"), "divided")
+    first = f"min(struct({listed(RECORD)}))"
+    groups = summarize(divided, ["group"], group_root=first)
+    people = summarize(divided, ["person"], person_root=first, person_size="count(*)")
+    return lookup(lookup(divided, groups, ["group"]), people, ["person"]).selectExpr(
+        *RECORD,
+        "group_root.feed AS group_feed",
+        "group_root.record_id AS group_id",
+        "contested",
+        "person_root.feed AS person_feed",
+        "person_root.record_id AS person_id",
+        "person_size",
+    )

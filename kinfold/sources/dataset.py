@@ -11,6 +11,13 @@ from kinfold.rules import LITERAL, Preset
 from kinfold.sources import files
 from kinfold.sources.csv_feeds import read_feed_files
 
+# The tables of stewards' verdicts, and the two feeds whose records each one compares.
+REVIEWED_FEEDS = {
+    "pair_reviews": ("rapid", "crm"),
+    "acme_crm_reviews": ("acme", "crm"),
+    "acme_rapid_reviews": ("acme", "rapid"),
+}
+
 SCHEMAS = {
     **{f"{feed}_feed": f"record_id BIGINT, {raw_schema(feed)}" for feed in FEEDS},
     **{f"{feed}_snapshots": f"version_id BIGINT, {raw_schema(feed)}" for feed in FEEDS},
@@ -18,10 +25,11 @@ SCHEMAS = {
         "version_id BIGINT, feed STRING, modified_at TIMESTAMP_NTZ, observed_at TIMESTAMP_NTZ"
     ),
     "csv_lines": "file_id BIGINT, feed STRING, line_no BIGINT, line_text STRING",
-    "pair_reviews": (
-        "review_id BIGINT, rapid_id BIGINT, crm_id BIGINT, reviewed_at TIMESTAMP_NTZ, "
-        "same_person BOOLEAN"
-    ),
+    **{
+        table: f"review_id BIGINT, {left}_id BIGINT, {right}_id BIGINT, "
+        "reviewed_at TIMESTAMP_NTZ, same_person BOOLEAN"
+        for table, (left, right) in REVIEWED_FEEDS.items()
+    },
 }
 
 
