@@ -4,9 +4,9 @@ A difference cover is a set of residues modulo a period such that, for any two p
 shift below the period takes both into the set. Short *anchor* windows are hashed only at those
 positions, about a third of all. Two equal windows then contain an anchor at the same offset, so
 only anchors that occur twice are extended, in every alignment, to the full windows around them.
+A later copy of a whole text needs no extending.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
@@ -21,7 +21,8 @@ from kinfold.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_texts
 from kinfold.llm.scaling import store
 from kinfold.llm.spans import SPANS_TYPE, Spans, without
 from kinfold.llm.words import Words
-from kinfold.operators.frames import derive, summarize
+from kinfold.operators.frames import derive, summarize, union_all
+from kinfold.operators.skew import lookup
 
 _BATCH_BYTES = 4 * 2**20
 _MAX_PERIOD = 31
@@ -80,7 +81,7 @@ def _marked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return batch["marks"].value_parent_indices().to_numpy()[entries], blocks[entries] * 64 + bit
 
 
-def _distinct_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _distinct_rows(batches: Batches) -> Batches:
     """Batches of rows sorted by key, without the rows that repeat their predecessor."""
     for batch in by_size(batches, _BATCH_BYTES):
         ids, checksums = (np.diff(_first_equal(batch[column]), prepend=-1) for column in KEY)
@@ -107,7 +108,12 @@ def _cut_windows(batches: Batches, window: int) -> Batches:
     for batch in by_size(batches, _BATCH_BYTES):
         words = Words.split(batch["text"])
         rows, starts = _marked(batch)
-        spans = Spans.merged(rows, starts, starts + window)
+        copies = np.flatnonzero(np.asarray(batch["is_copy"].is_valid()) & (words.counts >= window))
+        spans = Spans.merged(
+            np.append(rows, copies),
+            np.append(starts, np.zeros_like(copies)),
+            np.append(starts + window, words.counts[copies]),
+        )
         lows, highs = (words.offsets[ends] for ends in spans.absolute(words.texts))
         yield pa.record_batch(
             {
@@ -126,6 +132,15 @@ def _mark(places: DataFrame, condition: str) -> DataFrame:
     return store(summarize(blocks, KEY, marks="collect_list(struct(block, bits))"), "marks")
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text an earlier one has. All their windows are repeats."""
+    digests = texts.selectExpr(*KEY, "unhex(sha2(text, 256)) AS digest")
+    digests = store(digests.distinct(), "digests")
+    firsts = summarize(digests, ["digest"], first="min(struct(doc_id))")
+    copies = lookup(digests, firsts, ["digest"]).where("struct(doc_id) <> first")
+    return store(copies.selectExpr(*KEY, "TRUE AS is_copy"), "copies")
+
+
 def remove_repeated_words(documents: DataFrame, window: int = 20, period: int = 13) -> DataFrame:
     """Remove every word covered by ``window`` words that also start earlier in the corpus.
 
@@ -150,7 +165,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, period: int =
     )
     shared = _mark(anchors, "shared OR count(*) OVER (PARTITION BY anchor, lane) > 1")
 
-    anchored = attach(texts, shared, "inner").sortWithinPartitions(*KEY)
+    copies = _later_copies(texts)
+    anchored = attach(texts, attach(shared, copies, "anti"), "inner").sortWithinPartitions(*KEY)
     windows = anchored.mapInArrow(
         partial(_extend_anchors, window=window, period=period),
         f"high BIGINT, low BIGINT, {_PLACE_SCHEMA}",
@@ -159,5 +175,6 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, period: int =
     repeats = _mark(windows, f"lane > 0 OR {occurrence} > 1")
 
     schema = f"doc_id BIGINT, n_words BIGINT, spans {SPANS_TYPE}, kept BINARY"
-    cut = attach(texts, repeats).mapInArrow(partial(_cut_windows, window=window), schema)
+    judged = attach(texts, union_all([repeats, copies]))
+    cut = judged.mapInArrow(partial(_cut_windows, window=window), schema)
     return derive(cut, text="rtrim(CAST(kept AS STRING))").drop("kept")
