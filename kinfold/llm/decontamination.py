@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import owners, ranges, run_starts
+from kinfold.llm.arrays import offsets_of, owners, ranges, run_starts
 from kinfold.llm.batches import Batches, by_size, list_array
 from kinfold.llm.corpus import CHECKSUM, KEY, KEY_SCHEMA, TEXT_BYTES, attach, keyed_texts
 from kinfold.llm.scaling import search_in_blocks
@@ -73,15 +73,21 @@ class _Shard:
         self.word_counts = words.counts
         self._offsets = words.texts + np.arange(len(words.texts))
         self._order = sort_suffixes(own)
+        self._buckets = offsets_of(np.bincount(own, minlength=_FIRST_WORD))
         self._symbols = np.concatenate([own, sought])
         self._suffixes = len(own) + np.arange(len(benchmark.item)) + benchmark.item
         self._matcher = Matcher(self._symbols)
 
-    def _bisect(self, starts: np.ndarray, lengths: np.ndarray, past_equal: bool):
-        """The slot for each benchmark passage, and the most words that a neighbour shares."""
-        bounds = np.zeros((2, len(starts)), dtype=np.int64)
-        bounds[1] = len(self._order)
-        shared = np.zeros_like(bounds)
+    def _bisect(
+        self, starts: np.ndarray, lengths: np.ndarray, past_equal: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The slot for each benchmark passage, and the most words that a neighbour shares.
+
+        The search starts from the slots of the passage's first word. Words that both of its
+        bounds share are not compared again.
+        """
+        bounds = self._buckets[self._symbols[starts] + np.array([[0], [1]])]
+        shared = np.tile(np.sign(bounds[1] - bounds[0]), (2, 1))
         while len(pending := np.flatnonzero(bounds[0] < bounds[1])):
             middle = bounds[:, pending].sum(axis=0) // 2
             ours, theirs, limit = self._order[middle], starts[pending], lengths[pending]
