@@ -129,12 +129,12 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule | None = None) -> Dat
     )
     shards = f"ceil(greatest(count(*) / {SHARD_PAGES}, sum(length(html)) / {SHARD_BYTES}))"
     large = materialize(summarize(located, ["host"], shards=shards).where("shards > 1"), "hosts")
-    identity = "xxhash64(page_id, url, html)"
-    shard = f"xxhash64(host, IF(host IS NULL, {identity}, pmod({identity}, coalesce(shards, 1))))"
-    dealt = derive(lookup(located, large, ["host"]), shard=shard).drop("host", "shards")
-    parsed = dealt.mapInArrow(
-        _parse_pages, "page_id BIGINT, url STRING, shard BIGINT, text STRING, marked BOOLEAN"
+    parsed = derive(located, lot="xxhash64(page_id, url, html)").mapInArrow(
+        _parse_pages,
+        "page_id BIGINT, url STRING, host STRING, lot BIGINT, text STRING, marked BOOLEAN",
     )
+    shard = "xxhash64(host, IF(host IS NULL, lot, pmod(lot, coalesce(shards, 1))))"
+    dealt = derive(lookup(parsed, large, ["host"]), shard=shard).drop("host", "lot", "shards")
     strip = partial(_strip_templates, rule=rule or TemplateRule())
     schema = "page_id BIGINT, url STRING, text STRING"
-    return sorted_groups(parsed, "shard").mapInArrow(strip, schema)
+    return sorted_groups(dealt, "shard").mapInArrow(strip, schema)

@@ -12,7 +12,7 @@ from kinfold.operators.frames import summarize, union_all
 from kinfold.operators.skew import lookup, shuffle_partitions
 from kinfold.sources.scratch import materialize, new_folder
 
-# The most data that is held on the driver, and broadcast, at one time.
+# The most data that is collected, and broadcast, at one time.
 BLOCK_BYTES = 16 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
