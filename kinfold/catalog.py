@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +19,19 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that need only a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public batch or streaming function that needs only a session and a data folder."""
+    """Every batch and streaming job over contact feeds."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs

@@ -4,13 +4,13 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from kinfold.catalog import all_jobs
+from kinfold.catalog import Job, all_jobs
 from kinfold.rules import PRESETS, MatchRule, Preset
 from kinfold.session import get_session
 from kinfold.sources import scratch
@@ -60,11 +60,11 @@ def _about(option: inspect.Parameter) -> str:
     return _SHARED_HELP.get(option.name, f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for ``all_jobs``."""
     parser = argparse.ArgumentParser(prog="kinfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -88,9 +88,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def main() -> None:
+def main(jobs: Mapping[str, Job] | None = None) -> None:
     """The ``kinfold`` command."""
-    arguments = build_parser().parse_args()
+    arguments = build_parser(jobs).parse_args()
     logging.basicConfig()
     logging.getLogger("kinfold").setLevel(logging.INFO)
     spark = get_session()
