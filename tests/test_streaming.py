@@ -71,7 +71,9 @@ def test_linking_reads_only_the_touched_parts_and_keeps_no_scratch(
     append_rows(data_dir, "acme_feed", [record(email_address="6@oak.example")])
     links = live_matching.stream_link_feeds(spark, data_dir, out_dir)
     assert values(links.where("acme_id = 1"), "crm_id") == [7]
-    assert [len(parts) for parts in read] == [8, 1]
+    append_rows(data_dir, "acme_feed", [record(record_id=2, email_address=None)])
+    assert live_matching.stream_link_feeds(spark, data_dir, out_dir).count() == 100
+    assert [len(parts) for parts in read] == [8, 1, 0]
     assert scratch_tables(spark) == before
 
 
