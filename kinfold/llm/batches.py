@@ -26,6 +26,8 @@ def by_size(batches: Batches, limit: int) -> Batches:
             room -= ends[-1] - used
     if held:
         yield pa.concat_batches(held)
+    # The worker outlives its task, and the next one may need the memory for something else.
+    pa.default_memory_pool().release_unused()
 
 
 def by_group(batches: Batches, key: str, rows: int) -> Batches:

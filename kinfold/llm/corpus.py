@@ -37,11 +37,10 @@ def repeat_documents(documents: DataFrame, counts: DataFrame, by: Sequence[str]
     ``counts`` has one row per ``KEY`` and further columns ``by``. Rows that agree in all of these
     are one document, for which any of them stands. Documents that are not listed go.
     """
+    # As text the key has one type on both sides, so the join reuses the shuffle before it.
+    key = "to_json(struct(CAST(doc_id AS BIGINT) AS id, {} AS checksum{})) AS key"
     others = "".join(f", {column}" for column in by)
-    packed = documents.selectExpr(
-        f"struct(CAST(doc_id AS BIGINT) AS doc_id, {CHECKSUM} AS checksum{others}) AS key",
-        "struct(*) AS row",
-    )
-    wanted = counts.selectExpr(f"struct(doc_id, checksum{others}) AS key", "copies")
+    packed = documents.selectExpr(key.format(CHECKSUM, others), "struct(*) AS row")
+    wanted = counts.selectExpr(key.format("checksum", others), "copies")
     repeated = packed.dropDuplicates(["key"]).join(wanted, "key")
     return repeated.selectExpr("inline(array_repeat(row, CAST(copies AS INT)))")

@@ -47,7 +47,7 @@ def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``term``: its ``idf`` over the licences, and its unit-length weight in each template."""
+    """Per template and ``term``: its ``idf`` over the licences and its unit-length ``weight``."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     listed = F.from_json(F.lit(json.dumps(templates)), "ARRAY<ARRAY<STRING>>")
@@ -57,9 +57,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     holders = "size(collect_set(license) OVER (PARTITION BY term))"
     terms = derive(terms, idf=_idf(templates, holders))
     length = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template))"
-    terms = derive(terms, weight=f"tf * idf / {length}")
-    postings = "collect_list(struct(template, license, weight))"
-    return summarize(terms, ["term", "idf"], postings=postings)
+    return terms.selectExpr("term", "idf", "template", "license", f"tf * idf / {length} AS weight")
 
 
 def _idf(templates: Sequence[tuple[str, str]], holders: str) -> str:
@@ -73,29 +71,36 @@ def _passages(files: DataFrame) -> DataFrame:
     )
     whole = "IF(is_license_file, array(text), array())"
     passages = f"array_distinct(filter(concat({pieces}, {whole}), p -> {_has_cue('p')}))"
-    declaring = files.where(_has_cue("text")).dropDuplicates(list(_FILE))
-    return declaring.selectExpr(*_FILE, f"posexplode({passages}) AS (passage, text)")
+    found = files.where(_has_cue("text")).selectExpr(*_FILE, f"explode({passages}) AS text")
+    return derive(found, passage="unhex(sha2(text, 256))")
 
 
-def _declarations(
-    files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+def _best_matches(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """The licence that each file ``declared`` itself, if any."""
-    passage = [*_FILE, "passage"]
-    index = _template_index(files.sparkSession, templates)
-    terms = _term_frequencies(_passages(files), passage).join(F.broadcast(index), "term", "left")
+    """The licence that each different ``passage`` has ``declared``, if any."""
+    index = materialize(_template_index(passages.sparkSession, templates), "templates")
+    vocabulary = F.broadcast(index.select("term", "idf").distinct())
+    distinct = passages.select("passage", "text").distinct()
+    terms = _term_frequencies(distinct, ["passage"]).join(vocabulary, "term", "left")
     # Names, years and other words that no template has weigh like the commonest ones.
     terms = derive(terms, own="tf * coalesce(idf, 1)")
-    terms = derive(terms, length=f"sqrt(sum(own * own) OVER (PARTITION BY {', '.join(passage)}))")
-    products = terms.selectExpr(*passage, "length", "own", "inline(postings)")
+    terms = derive(
+        terms,
+        length="sqrt(sum(own * own) OVER (PARTITION BY passage))",
+        known_length="sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY passage))",
+    )
+    # No cosine can exceed the share of a passage's length that lies in the templates' terms.
+    hopeful = terms.where(F.expr("round(known_length / length, 9)") >= min_similarity)
+    products = hopeful.join(F.broadcast(index.drop("idf")), "term")
     matches = summarize(
         products,
-        [*passage, "template", "license"],
+        ["passage", "template", "license"],
         similarity="round(sum(own * weight / length), 9)",
         evidence="round(sum(own * weight), 9)",
     ).where(F.col("similarity") >= min_similarity)
     best = f"max(struct(license <> {literal(RESERVED)} AS grants, evidence, license, similarity))"
-    return summarize(matches, _FILE, declared=best)
+    return summarize(matches, ["passage"], declared=best)
 
 
 def _inherited(files: DataFrame) -> DataFrame:
@@ -141,7 +146,9 @@ def scan_licenses(
         directory="left(path, length(path) - length(substring_index(path, '/', -1)))",
         is_license_file=f"coalesce(path RLIKE {literal(_LICENSE_FILE)}, FALSE)",
     )
-    declared = _declarations(files, templates, min_similarity)
+    passages = materialize(_passages(files), "passages")
+    matched = lookup(passages, _best_matches(passages, templates, min_similarity), ["passage"])
+    declared = summarize(matched, _FILE, declared="max(declared)")
     scanned = materialize(lookup(files.drop("text"), declared, _FILE, null_safe=True), "scanned")
     own = "struct(declared IS NULL AS unrecognized, path, declared.license, declared.similarity)"
     resolved = derive(

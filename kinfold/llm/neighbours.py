@@ -25,8 +25,13 @@ from kinfold.llm.scaling import search_in_blocks, sorted_groups
 from kinfold.operators.frames import derive, summarize
 from kinfold.sources.scratch import materialize
 
-SEGMENT_ROWS = 4_096
+# A segment has about this many rows per pivot, which fixes the length of its inverted files.
+ROWS_PER_PIVOT = 4
 
+# Candidates are ranked by 16-bit keys, which sort in linear time.
+_KEY_RANGE = 2**15 - 1
+# With fewer results to watch, a search of look-alike vectors could stop early by chance.
+_LEAST_WATCHED = 8
 _SEGMENT_SCHEMA = (
     "ids ARRAY<BIGINT>, vectors ARRAY<ARRAY<DOUBLE>>, "
     "files ARRAY<BIGINT>, members ARRAY<INT>, ranks ARRAY<SMALLINT>"
@@ -106,6 +111,10 @@ def _represent_queries(batches: Batches, pivots: np.ndarray, prefix: int) -> Bat
         yield batch.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int32())))
 
 
+def _last_of_best(scores: np.ndarray, count: int) -> float:
+    return np.partition(scores, -count)[-count] if len(scores) >= count else -np.inf
+
+
 class Segment:
     """One row of the index: some vectors, and for each pivot the file of those posted to it."""
 
@@ -132,30 +141,32 @@ class Segment:
         return prefix * (prefix + 1) - 2 * shared
 
     def search(
-        self, query_id: int, vector: np.ndarray, pivots: list[int], k: int
+        self, query_id: int, vector: np.ndarray, pivots: list[int], k: int, watched: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the best candidates, with all that tie for the last place.
+        """Ids and exact scores of the best ``k`` candidates, with all that tie for the last place.
 
         There is no fixed number of candidates. They are reranked in footrule order, twice as
-        many each time, until the latest half adds nothing to the best ``k``.
+        many each time, until the latest half has at most a twentieth of the ``watched`` best.
         """
         distances = self.footrule(pivots)
-        # The footrule tells only the angle, and an inner product also grows with the length.
-        ranking = np.argsort((distances - distances.mean()) * self._lengths)
+        # The footrule tells only the angle, roughly, and a long vector can win from a wide one.
+        keys = (distances - distances.mean() - 3 * distances.std()) * self._lengths
+        keys *= _KEY_RANGE / (abs(keys).max() or 1)
+        ranking = np.argsort(keys.astype(np.int16), kind="stable")
         ranking = ranking[self.ids[ranking] != query_id]
         width = min(len(vector), self._vectors.shape[1])
-        scores, bar = np.empty(0), -np.inf
+        scores = np.empty(0)
         while len(members := ranking[len(scores) : max(2 * len(scores), 4 * k, 64)]):
-            found = (self._vectors[members, :width] * vector[:width]).sum(axis=1)
-            if found.max() < bar:
+            candidates = self._vectors.take(members, axis=0)
+            found = np.einsum("ij,j", candidates[:, :width], vector[:width])
+            scores = np.concatenate([scores, found])
+            if np.count_nonzero(found >= _last_of_best(scores, watched)) <= watched // 20:
                 break
-            scores = np.append(scores, found)
-            bar = np.sort(scores)[-k:][0]
-        best = np.flatnonzero(scores >= bar)
+        best = np.flatnonzero(scores >= _last_of_best(scores, k))
         return self.ids[ranking[best]], scores[best]
 
 
-def _search_segments(batches: Batches, queries: Broadcast, k: int) -> Batches:
+def _search_segments(batches: Batches, queries: Broadcast, k: int, watched: int) -> Batches:
     table = queries.value
     query_ids, pivots = table["vec_id"].to_pylist(), table["pivots"].to_pylist()
     vectors = _matrix(table["vector"].combine_chunks())
@@ -164,7 +175,7 @@ def _search_segments(batches: Batches, queries: Broadcast, k: int) -> Batches:
         for row in range(len(batch)):
             segment = Segment(batch[row : row + 1])
             for query in zip(query_ids, vectors, pivots, strict=True):
-                ids, scores = segment.search(*query, k)
+                ids, scores = segment.search(*query, k, watched)
                 if earlier := best.get(query[0]):
                     ids, scores = np.append(earlier[0], ids), np.append(earlier[1], scores)
                 top = np.lexsort([ids, -scores])[:k]
@@ -197,12 +208,16 @@ class PermutationIndex:
         sample_rows: int = 4_096,
         seed: int = 0,
     ) -> "PermutationIndex":
-        """Index all ``usable_vectors``, by pivots chosen from at most ``sample_rows`` of them."""
+        """Index all ``usable_vectors``, by pivots chosen from at most ``sample_rows`` of them.
+
+        A query reads ``prefix ** 2 / pivots`` postings per indexed row, so give a large table more
+        pivots: a few times the square root of its rows.
+        """
         vectors = materialize(usable_vectors(embeddings), "vectors")
         sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()
         chosen = _spread_pivots(_matrix(sample["vector"].combine_chunks()), pivots)
         prefix = min(prefix, len(chosen))
-        segments = max(math.ceil(vectors.count() / SEGMENT_ROWS), 1)
+        segments = max(math.ceil(vectors.count() / (ROWS_PER_PIVOT * pivots)), 1)
         dealt = derive(vectors, segment=f"pmod(xxhash64(vec_id), {segments})")
         post = partial(_post_segments, pivots=chosen, prefix=prefix)
         posted = sorted_groups(dealt, "segment").mapInArrow(post, _SEGMENT_SCHEMA)
@@ -219,13 +234,15 @@ class PermutationIndex:
             raise ValueError("k must be positive")
         represent = partial(_represent_queries, pivots=self.pivots, prefix=self.prefix)
         answerable = usable_vectors(queries).where(F.lit(len(self.pivots) > 0))
+        # A segment is a random part of the index, so it rarely holds more of the best k than this.
+        watched = max(math.ceil(k / max(self.segments.count(), 1) ** 0.5), _LEAST_WATCHED)
         found = search_in_blocks(
             answerable.mapInArrow(
                 represent, "vec_id BIGINT, vector ARRAY<DOUBLE>, pivots ARRAY<INT>"
             ),
             "8L * size(vector) + 4 * size(pivots) + 16",
             lambda block: self.segments.mapInArrow(
-                partial(_search_segments, queries=block, k=k), _FOUND_SCHEMA
+                partial(_search_segments, queries=block, k=k, watched=watched), _FOUND_SCHEMA
             ),
         )
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"

@@ -15,23 +15,28 @@ from kinfold.sources.scratch import materialize, new_folder
 # The most data that is collected, and broadcast, at one time.
 BLOCK_BYTES = 16 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+}
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the enclosed work."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Have the enclosed writes send Python small batches, and drop their shuffle files at once."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize`` the rows, and have Spark drop at once the shuffle files that made them."""
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """``materialize`` rows that take much memory or disk to make."""
+    with frugal(rows.sparkSession):
         return materialize(rows, label)
 
 
@@ -75,6 +80,7 @@ def search_in_blocks(
         table = probes.where(f"pmod(xxhash64(*), {blocks}) = {number}").toArrow()
         block = spark.sparkContext.broadcast(table)
         found = search(block)
-        found.write.parquet(folder, "append")
+        with frugal(spark):
+            found.write.parquet(folder, "append")
         block.destroy()
     return spark.read.schema(found.schema).parquet(folder)

@@ -18,7 +18,7 @@ from kinfold.functions.sql import listed
 from kinfold.llm.arrays import ranges, run_starts
 from kinfold.llm.batches import Batches, by_group, by_size
 from kinfold.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, repeat_documents
-from kinfold.llm.scaling import sorted_groups, split_crowds
+from kinfold.llm.scaling import sorted_groups, split_crowds, store
 from kinfold.llm.words import LOWER_CASED, Words
 from kinfold.operators.components import connected_components, smallest_connected
 from kinfold.operators.frames import derive, summarize
@@ -149,7 +149,7 @@ def link_fingerprints(values: DataFrame, max_distance: int = 3) -> DataFrame:
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The fingerprinted rows, each with a label for its ``component``."""
-    rows = materialize(fingerprints(documents, shingle_words), "fingerprints")
+    rows = store(fingerprints(documents, shingle_words), "fingerprints")
     labels = connected_components(link_fingerprints(rows, max_distance))
     labelled = lookup(rows, labels.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     return materialize(derive(labelled, component="coalesce(component, fingerprint)"), "groups")

@@ -196,7 +196,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         )
         kinds = store(kinds, "distinct-segments")
         copied = lookup(segments, kinds.where("copies > 1").select("text"), ["text"], "semi")
-        spans.append(copied.selectExpr(*KEY, "start", "start + length(text) AS stop"))
+        whole = copied.selectExpr(*KEY, "start", "start + length(text) AS stop")
+        spans.append(store(whole, "copied-segments"))
         recut = partial(_recut_segments, length=length, slack=slack // 4**depth)
         return kinds.select("first.*", "text").mapInArrow(recut, _SEGMENT_SCHEMA)
 

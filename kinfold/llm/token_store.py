@@ -17,18 +17,18 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from kinfold.llm.arrays import offsets_of, owners
 from kinfold.llm.batches import Batches, binary_array, by_size
 from kinfold.llm.corpus import KEY, keyed_texts
-from kinfold.llm.scaling import setting
+from kinfold.llm.scaling import frugal
 from kinfold.llm.tokenizing import TextEncoder, WordEncoder, encodes_by_word
 from kinfold.llm.wavelet import WaveletMatrix
 from kinfold.operators.frames import derive, summarize
@@ -151,13 +151,12 @@ def _one_list(values: Sequence) -> pa.Array:
 def _encode_shards(
     batches: Batches,
     encoder_type: type[TextEncoder],
-    definition: Broadcast,
+    tokenizer: Broadcast[Tokenizer],
     end_id: int,
     shard_bytes: int,
 ) -> Batches:
-    encoder, offset = None, 0
+    encoder, offset = encoder_type(tokenizer.value), 0
     for batch in by_size(batches, shard_bytes):
-        encoder = encoder or encoder_type(definition.value)
         ids, offsets = encoder.encode(batch["text"])
         matrix = WaveletMatrix.build(np.insert(ids, offsets[1:], end_id))
         yield pa.record_batch(
@@ -185,20 +184,22 @@ def write_tokens(
     alone. Null ids come first, and different texts under one id are ordered by a hash.
     """
     spark = documents.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     encode = partial(
         _encode_shards,
-        encoder_type=WordEncoder if encodes_by_word(definition) else TextEncoder,
-        definition=spark.sparkContext.broadcast(definition),
+        encoder_type=WordEncoder if encodes_by_word(tokenizer) else TextEncoder,
+        # A worker keeps one tokenizer for all its tasks: each new one would leave a cache behind.
+        tokenizer=spark.sparkContext.broadcast(tokenizer),
         end_id=end_id,
         shard_bytes=shard_bytes,
     )
     texts = derive(keyed_texts(documents), origin="spark_partition_id()")
     # Long tasks meet most words again, and ``origin`` lets a much repeated row span several.
     total = texts.selectExpr("sum(length(text))").first()[0] or 0
-    tasks = max(total // (shard_bytes * _SHARDS_PER_TASK), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(round(total / (cores * shard_bytes * _SHARDS_PER_TASK)), 1)
     ordered = texts.repartitionByRange(tasks, *KEY, "origin").sortWithinPartitions(*KEY)
     parts = ordered.selectExpr("spark_partition_id() AS part", "doc_id", "text")
-    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(shard_bytes)):
+    with frugal(spark):
         parts.mapInArrow(encode, _SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
     return TokenStore(spark, path)

@@ -40,9 +40,9 @@ _WORD_SPLITTERS = (
 )
 
 
-def encodes_by_word(definition: str) -> bool:
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer is known to give a text the ids of its words, one after another."""
-    config = json.loads(definition)
+    config = json.loads(tokenizer.to_str())
     normalizer = config["normalizer"] or {"normalizers": []}
     splitter = config["pre_tokenizer"] or {}
     first, *later = splitter.get("pretokenizers") or [splitter]
@@ -67,12 +67,12 @@ def _detach_punctuation(texts: pa.Array) -> pa.Array:
 class TextEncoder:
     """Encodes each text whole, without special tokens, truncation or padding."""
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -90,8 +90,8 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """The same ids several times faster, where ``encodes_by_word``: a word is encoded once."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
         self._marker = self._ids(_MARKER)
         self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 

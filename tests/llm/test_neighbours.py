@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from kinfold.llm import neighbours, queries, scaling
+from kinfold.llm import queries, scaling
 from kinfold.llm.neighbours import PermutationIndex, Segment, nearest_pivots
 from tests.llm.support import frame, rows_of
 
@@ -39,7 +39,7 @@ def test_recall_on_the_sample_embeddings(spark, medium_dir):
 def test_recall_over_several_segments_and_blocks(spark, monkeypatch, kind):
     monkeypatch.setattr(scaling, "BLOCK_BYTES", 100_000)
     random = np.random.default_rng(1)
-    matrix = random.normal(size=(neighbours.SEGMENT_ROWS + 900, 48))
+    matrix = random.normal(size=(4_996, 48))
     if kind == "uneven lengths":
         matrix *= random.lognormal(size=(len(matrix), 1))
     if kind == "a third alike":

@@ -25,9 +25,9 @@ def tokenizer_file(name=queries.TOKENIZER_NAME):
 
 @pytest.fixture(scope="module")
 def encoders():
-    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
-    assert tokenizing.encodes_by_word(definition)
-    return Tokenizer.from_str(definition), tokenizing.WordEncoder(definition)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert tokenizing.encodes_by_word(tokenizer)
+    return tokenizer, tokenizing.WordEncoder(tokenizer)
 
 
 @settings(deadline=None, max_examples=300)
