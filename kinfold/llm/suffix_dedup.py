@@ -176,7 +176,7 @@ def _candidate_segments(texts: DataFrame, length: int, slack: int) -> DataFrame:
     runs = store(runs, "anchored-runs")
     anchors = summarize(runs, ["anchor"], shared="count(*) > 1 OR bool_or(recurs)")
     wanted = lookup(runs, anchors.where("shared"), ["anchor"], "semi")
-    listed = summarize(wanted, KEY, runs="collect_list(struct(anchor, start, stop))")
+    listed = summarize(wanted, KEY, runs="collect_set(struct(anchor, start, stop))")
     segments = attach(texts, listed, "inner").mapInArrow(_fetch_segments, _SEGMENT_SCHEMA)
     return store(segments, "segments")
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinfold.llm import queries, suffix_dedup
+from kinfold.llm.corpus import keyed_texts
 from kinfold.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import ODD_TEXTS, documents, ordered, overlapping_texts, prose, rows_of, runs
 
@@ -50,6 +51,14 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     assert removed == {0: 400, 1: 400, 8: 401}
 
 
+def test_the_segments_of_repeated_rows_grow_only_with_their_number(spark):
+    def segments(copies):
+        texts = keyed_texts(documents(spark, [(1, prose(1, 200))] * copies))
+        return suffix_dedup._candidate_segments(texts, length=400, slack=300).count()
+
+    assert segments(40) == 20 * segments(2) > 0
+
+
 def test_a_cut_character_is_replaced_in_the_text(spark):
     found = remove_repeated_bytes(documents(spark, [(1, "abcé"), (2, "abcè")]), 4)
     assert rows_of(found, "kept", "text") == [(b"\xa8", "\ufffd"), (b"\xa9", "\ufffd")]
