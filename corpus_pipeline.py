@@ -15,8 +15,11 @@ from kinfold.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Without bad examples, all stay."""
-    return quality.remove_low_quality(docs, queries.trained_quality_model(docs, sf_dir))
+    """Drop the rows that the quality classifier rejects. Without bad examples, all stay.
+
+    It learns from the folder's own documents, which the labels describe, whatever ``docs`` are.
+    """
+    return quality.remove_low_quality(docs, queries.trained_quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,9 +33,10 @@ END_ID = 2
 _SPAN_TOTAL = "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)"
 
 
-def trained_quality_model(documents: DataFrame, data_dir: str) -> ByteCnn:
-    """The quality classifier, fitted to the folder's ``labels`` that are not held out."""
-    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
+def trained_quality_model(spark: SparkSession, data_dir: str) -> ByteCnn:
+    """The quality classifier, fitted to the folder's documents whose labels are not held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
     return quality.fit_quality_model(documents, labels.where(f"NOT {HELD_OUT}"))
 
 
@@ -61,7 +62,7 @@ def written_tokens(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, and say whether its label was held out of training."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    scored = quality.score_quality(documents, trained_quality_model(documents, data_dir))
+    scored = quality.score_quality(documents, trained_quality_model(spark, data_dir))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 

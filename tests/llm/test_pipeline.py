@@ -76,6 +76,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path
     assert Counter(rows_of(index, "doc_id")) == Counter(row[:1] for row in mixed.elements())
 
 
+def test_the_quality_stage_does_not_lend_labels_to_other_texts(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").where(f"NOT {queries.HELD_OUT}")
+    ids = dict(labels.groupBy("quality").min("doc_id").collect())
+    # Made-up texts, each under the id of a document with the opposite label.
+    story = prose(1, 900)
+    rows = [(ids[0], "src0", story), (ids[1], "src0", story.replace(" ", "$$$ "))]
+    kept = corpus_pipeline.filter_quality(spark, frame(spark, rows, SCHEMA), medium_dir)
+    assert rows_of(kept, "text") == [(story,)]
+
+
 def test_an_empty_corpus(spark, small_dir, tmp_path):
     folder = data_folder(tmp_path, small_dir, frame(spark, [], SCHEMA))
     assert corpus_pipeline.run(spark, folder).isEmpty()

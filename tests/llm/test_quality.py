@@ -42,7 +42,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     corpus.selectExpr("doc_id", f"INT(NOT {queries.HELD_OUT}) AS quality").write.parquet(
         f"{tmp_path}/labels.parquet"
     )
-    model = queries.trained_quality_model(corpus, str(tmp_path))
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    model = queries.trained_quality_model(spark, str(tmp_path))
     assert set(rows_of(quality.score_quality(corpus, model), "score")) == {(1.0,)}
 
 
