@@ -3,33 +3,39 @@
 Pages are read as blocks of text and brought together by host. The token streams of a host's pages
 are concatenated, and a suffix array finds the runs of tokens that many different pages share.
 Blocks that such runs cover are the site's template; the unique rest is the article.
+
+A large host is dealt into shards, each with a suffix array of its own. A run that ``n`` pages of
+the host hold is on at least ``n / shards`` pages of some shard, which *nominates* it. Nominees are
+then counted on all pages of the host, so the result does not depend on the shards. As that count
+also weeds out false nominees, the shards need only a short sketch of each word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kinfold.llm.arrays import covered, offsets_of, ranges
-from kinfold.llm.batches import Batches, by_group
+from kinfold.llm.batches import Batches, binary_array, by_group, by_size, byte_view
 from kinfold.llm.html_blocks import read_blocks
-from kinfold.llm.scaling import sorted_groups
-from kinfold.llm.spans import Spans
-from kinfold.llm.suffix_arrays import common_prefixes, sort_suffixes
-from kinfold.llm.words import Words
+from kinfold.llm.page_runs import Runs, sketch, tokenize
+from kinfold.llm.scaling import sorted_groups, store, store_texts
 from kinfold.operators.frames import derive, summarize
 from kinfold.operators.skew import lookup
-from kinfold.sources.scratch import materialize
 
-# A host with more pages or HTML than this is dealt at random into shards of about that size.
+# A host with more pages or text than this is dealt at random into shards of about that size.
 SHARD_PAGES = 128
 SHARD_BYTES = 8 * 2**20
 
-_HOST = "nullif(lower(regexp_extract(url, '^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)', 1)), '')"
-_BLOCK_START, _BLOCK_END, _FIRST_WORD = range(3)
+# A shard of fewer pages would nominate runs that hardly repeat.
+_FEWEST_SHARD_PAGES = 16
+_BATCH_BYTES = 2 * 2**20
+_HOST = "lower(regexp_extract(url, '^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)', 1))"
+_CONTENT = ("host", "content")
 
 
 @dataclass(frozen=True)
@@ -37,9 +43,9 @@ class TemplateRule:
     """When repeated text is a host's template rather than an article.
 
     A *run* is ``run_tokens`` tokens of a block, or all of a shorter block. It is boilerplate if
-    it occurs on ``pages`` different pages, and on a ``share`` of them. Articles quote each other,
-    so in an element marked as the article it takes ``article_pages`` and ``article_share``. A
-    block goes if boilerplate covers a ``coverage`` of it.
+    it occurs on ``pages`` different pages of a host, and on a ``share`` of them. Articles quote
+    each other, so in an element marked as the article it takes ``article_pages`` and
+    ``article_share``. A block goes if boilerplate covers a ``coverage`` of it.
     """
 
     run_tokens: int = 6
@@ -49,6 +55,10 @@ class TemplateRule:
     article_share: float = 0.8
     coverage: float = 0.7
 
+    def __post_init__(self):
+        if min(self.run_tokens, self.share, self.article_share, self.coverage) <= 0:
+            raise ValueError("run_tokens, both shares and coverage must be positive")
+
 
 def _parse_pages(batches: Batches) -> Batches:
     for batch in batches:
@@ -59,54 +69,138 @@ def _parse_pages(batches: Batches) -> Batches:
         yield parsed.append_column("marked", marked)
 
 
-def unique_blocks(pages: list[list[str]], marked: np.ndarray, rule: TemplateRule) -> np.ndarray:
-    """Whether each block of some different pages of one host is free of its template."""
-    words = Words.split(pa.array([block for page in pages for block in page], pa.binary()))
-    sizes = words.counts + 2
-    blocks = offsets_of(sizes)
-    stream = np.full(blocks[-1], _BLOCK_END, dtype=np.int32)
-    stream[blocks[:-1]] = _BLOCK_START
-    stream[ranges(blocks[:-1] + 1, words.counts)] = words.encode()[0] + _FIRST_WORD
-
-    # Suffixes that start with the same run are neighbours in the suffix array.
-    run_tokens = np.full(len(stream), rule.run_tokens)
-    run_tokens[blocks[:-1]] = np.minimum(sizes, rule.run_tokens)
-    order = sort_suffixes(stream)
-    run_at = np.empty(len(stream), dtype=np.int64)
-    run_at[order] = np.cumsum(common_prefixes(stream, order) < run_tokens[order])
-
-    runs_per_block = np.maximum(sizes - rule.run_tokens + 1, 1)
-    starts = ranges(blocks[:-1], runs_per_block)
-    block_page = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    runs, page = run_at[starts], np.repeat(block_page, runs_per_block)
-    repeated = np.bincount(runs)[runs] > 1
-    starts, runs, page = starts[repeated], runs[repeated], page[repeated]
-    pages_with_run = np.bincount(np.unique(runs * len(pages) + page) // len(pages))
-
-    needed = np.where(
-        marked,
-        max(rule.article_pages, rule.article_share * len(pages)),
-        max(rule.pages, rule.share * len(pages)),
-    )
-    starts = starts[pages_with_run[runs] >= needed[page]]
-    template = Spans.merged(np.zeros_like(starts), starts, starts + run_tokens[starts])
-    in_template = np.diff(offsets_of(covered(len(stream), template.starts, template.stops))[blocks])
-    return in_template < rule.coverage * sizes
+def _sketch_pages(batches: Batches) -> Batches:
+    for batch in by_size(batches, _BATCH_BYTES):
+        tokens, offsets = tokenize(batch["text"])
+        sketches = binary_array(sketch(tokens), offsets)
+        yield batch.drop_columns("text").append_column("sketch", sketches)
 
 
-def _strip_templates(batches: Batches, rule: TemplateRule) -> Batches:
+def _nominate_runs(batches: Batches, width: int) -> Batches:
     for shard in by_group(batches, "shard", 1):
-        rows = list(zip(shard["text"].to_pylist(), shard["marked"].to_pylist(), strict=True))
-        pages = {row: row[0].split("\n") for row in rows if row[0]}
-        articles = {}
-        if len(pages) > 1:
-            marked = np.array([marked for _, marked in pages])
-            unique = iter(unique_blocks(list(pages.values()), marked, rule).tolist())
-            for (text, marked), blocks in pages.items():
-                article = "\n".join(compress(blocks, unique))
-                articles[text, marked] = text if marked and not article else article
-        texts = pa.array([articles.get(row, row[0]) for row in rows], pa.string())
-        yield shard.select(["page_id", "url"]).append_column("text", texts)
+        data, offsets = byte_view(shard["sketch"])
+        tokens, hosts, quorum = data.view(np.uint16), shard["host"], shard["quorum"][0].as_py()
+        runs = Runs.of(tokens, offsets // tokens.itemsize, width)
+        groups = runs.suffix_groups(tokens)
+        frequent = np.bincount(groups)[groups] >= quorum
+        runs, pages = runs.take(frequent).count_pages(groups[frequent])
+        runs = runs.take(pages >= quorum)
+        yield pa.record_batch({"host": hosts.take(runs.pages), "run": runs.hashes(tokens, hosts)})
+
+
+def _is_listed(hashes: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each run is on its host's one list. Hashes differ by host, so all lists serve."""
+    return np.asarray(pc.is_in(hashes, lists.flatten()))
+
+
+def _count_nominees(batches: Batches, width: int) -> Batches:
+    for batch in by_size(batches, _BATCH_BYTES):
+        (tokens, offsets), hosts = tokenize(batch["text"]), batch["host"]
+        runs = Runs.of(tokens, offsets, width)
+        runs = runs.take(_is_listed(runs.hashes(sketch(tokens), hosts), batch["nominees"]))
+        runs, pages = runs.count_pages(runs.hashes(tokens, hosts))
+        yield pa.record_batch(
+            {"host": hosts.take(runs.pages), "run": runs.hashes(tokens, hosts), "pages": pages}
+        )
+
+
+def _articles(pages: pa.RecordBatch, marked: bool, rule: TemplateRule) -> Iterator[str]:
+    tokens, offsets = tokenize(pages["text"])
+    runs = Runs.of(tokens, offsets, rule.run_tokens)
+    boilerplate = runs.take(_is_listed(runs.hashes(tokens, pages["host"]), pages["template"]))
+    unique = iter((~boilerplate.fill_blocks(tokens, rule.coverage)).tolist())
+    for text in pages["text"].to_pylist():
+        article = "\n".join(compress(text.split("\n"), unique))
+        yield text if marked and not article else article
+
+
+def _strip_templates(batches: Batches, rule: TemplateRule) -> Batches:
+    for batch in by_size(batches, _BATCH_BYTES):
+        yield batch.filter(batch["template"].is_null()).select(["page_id", "url", "text"])
+        templated = batch.filter(batch["template"].is_valid())
+        for marked in (False, True):
+            if len(pages := templated.filter(pc.equal(templated["marked"], marked))):
+                articles = pa.array(_articles(pages, marked, rule), batch["text"].type)
+                yield pages.select(["page_id", "url"]).append_column("text", articles)
+
+
+def _read_pages(pages: DataFrame) -> DataFrame:
+    """Store each page's blocks as ``text``, with hashes of its ``host`` and its ``content``."""
+    parsed = pages.selectExpr(
+        "CAST(page_id AS BIGINT) AS page_id",
+        "CAST(url AS STRING) AS url",
+        "CAST(coalesce(html, '') AS BINARY) AS html",
+    ).mapInArrow(_parse_pages, "page_id BIGINT, url STRING, text STRING, marked BOOLEAN")
+    described = derive(
+        parsed,
+        host=f"IF({_HOST} <> '', xxhash64({_HOST}), NULL)",
+        content="xxhash64(text, marked)",
+        size="octet_length(text)",
+        place="monotonically_increasing_id()",
+    )
+    return store_texts(described, "parsed-pages")
+
+
+def _without_copies(pages: DataFrame, copied: DataFrame) -> DataFrame:
+    return lookup(pages, copied, _CONTENT).where("original IS NULL OR original = place")
+
+
+def _plan_hosts(pages: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The hosts that can have a template, each with its number of ``shards``.
+
+    Boilerplate is on ``article_bar`` pages for a marked article and on ``plain_bar`` for others.
+    """
+    shards_by_size = f"least(sum(size) / {SHARD_BYTES}, count(*) / {_FEWEST_SHARD_PAGES})"
+    plain_bar = f"greatest({rule.pages}, ceil({rule.share} * count(*)))"
+    article_bar = f"greatest({rule.article_pages}, ceil({rule.article_share} * count(*)))"
+    hosts = summarize(
+        pages,
+        ["host"],
+        host_pages="count(*)",
+        shards=f"ceil(greatest(count(*) / {SHARD_PAGES}, {shards_by_size}))",
+        plain_bar=f"IF(bool_and(marked), NULL, {plain_bar})",
+        article_bar=f"IF(bool_or(marked), {article_bar}, NULL)",
+    )
+    return store(hosts.where("host_pages >= least(plain_bar, article_bar)"), "hosts")
+
+
+def _nominees(sketches: DataFrame, hosts: DataFrame, width: int) -> DataFrame:
+    """For each host, the runs that one of its suffix arrays finds on enough pages."""
+    dealt = lookup(sketches, hosts, ["host"], "inner").selectExpr(
+        "xxhash64(host, pmod(content, shards)) AS shard",
+        "ceil(least(plain_bar, article_bar) / shards) AS quorum",
+        "host",
+        "sketch",
+    )
+    nominate = partial(_nominate_runs, width=width)
+    nominated = sorted_groups(dealt, "shard").mapInArrow(nominate, "host BIGINT, run BIGINT")
+    return store(summarize(nominated, ["host"], nominees="collect_set(run)"), "nominees")
+
+
+def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The runs of each host's ``template``, for pages with and without a ``marked`` article.
+
+    However large the host, a template has no more runs than its average page over the share.
+    """
+    pages = parsed.where("host IS NOT NULL AND size > 0")
+    contents = summarize(pages, _CONTENT, original="min(place)", copies="count(*)")
+    copied = store(contents.where("copies > 1").drop("copies"), "copied-pages")
+    different = _without_copies(pages, copied)
+    hosts = _plan_hosts(different, rule)
+
+    sketches = pages.select(*_CONTENT, "place", "text").mapInArrow(
+        _sketch_pages, "host BIGINT, content BIGINT, place BIGINT, sketch BINARY"
+    )
+    nominees = _nominees(_without_copies(sketches, copied), hosts, rule.run_tokens)
+
+    found = lookup(different.select("host", "text"), nominees, ["host"], "inner").mapInArrow(
+        partial(_count_nominees, width=rule.run_tokens), "host BIGINT, run BIGINT, pages BIGINT"
+    )
+    counts = lookup(summarize(found, ["host", "run"], pages="sum(pages)"), hosts, ["host"])
+    bars = "stack(2, FALSE, plain_bar, TRUE, article_bar) AS (marked, bar)"
+    boilerplate = counts.selectExpr("host", "run", "pages", bars).where("pages >= bar")
+    templates = summarize(boilerplate, ["host", "marked"], template="collect_list(run)")
+    return store(templates, "templates")
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule | None = None) -> DataFrame:
@@ -119,22 +213,12 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule | None = None) -> Dat
 
     Every row gets a result, the empty text if its ``html`` is null, empty or has no article.
     Pages with equal blocks, such as repeated rows, count as one page, and a marked article is
-    never emptied. A page without a host in its ``url`` is compared with no other.
+    never emptied. A page without a host in its ``url`` is compared with no other. Other columns
+    are ignored, and an empty table gives an empty result.
     """
-    located = pages.selectExpr(
-        "CAST(page_id AS BIGINT) AS page_id",
-        "CAST(url AS STRING) AS url",
-        f"{_HOST} AS host",
-        "CAST(coalesce(html, '') AS BINARY) AS html",
-    )
-    shards = f"ceil(greatest(count(*) / {SHARD_PAGES}, sum(length(html)) / {SHARD_BYTES}))"
-    large = materialize(summarize(located, ["host"], shards=shards).where("shards > 1"), "hosts")
-    parsed = derive(located, lot="xxhash64(page_id, url, html)").mapInArrow(
-        _parse_pages,
-        "page_id BIGINT, url STRING, host STRING, lot BIGINT, text STRING, marked BOOLEAN",
+    rule = rule or TemplateRule()
+    parsed = _read_pages(pages)
+    judged = lookup(parsed, _templates(parsed, rule), ["host", "marked"])
+    return judged.select("page_id", "url", "text", "host", "marked", "template").mapInArrow(
+        partial(_strip_templates, rule=rule), "page_id BIGINT, url STRING, text STRING"
     )
-    shard = "xxhash64(host, IF(host IS NULL, lot, pmod(lot, coalesce(shards, 1))))"
-    dealt = derive(lookup(parsed, large, ["host"]), shard=shard).drop("host", "lot", "shards")
-    strip = partial(_strip_templates, rule=rule or TemplateRule())
-    schema = "page_id BIGINT, url STRING, text STRING"
-    return sorted_groups(dealt, "shard").mapInArrow(strip, schema)

@@ -40,6 +40,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_texts(rows: DataFrame, label: str) -> DataFrame:
+    """``store`` rows that are mostly text, which repays a stronger compression."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with frugal(spark):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def sorted_groups(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows to all tasks by a key and sort them by it, for ``batches.by_group``."""
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key)

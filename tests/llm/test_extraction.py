@@ -3,20 +3,24 @@
 import html
 import random
 import re
+from collections import Counter
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kinfold.llm import extraction, queries
 from kinfold.llm.extraction import TemplateRule, extract_main_text
 from kinfold.llm.html_blocks import read_blocks
+from kinfold.llm.page_runs import sketch, tokenize
 from tests.llm.support import frame, ordered, prose, rows_of
 
 
-def extracted(spark, rows):
+def extracted(spark, rows, rule=None):
     pages = frame(spark, rows, "page_id BIGINT, url STRING, html STRING")
-    return rows_of(extract_main_text(pages), "page_id", "text")
+    return rows_of(extract_main_text(pages, rule), "page_id", "text")
 
 
 def plain_page(*blocks):
@@ -65,26 +69,64 @@ def test_a_marked_article_loses_a_notice_but_not_what_its_copies_share(spark):
     assert extracted(spark, rows) == ordered(expected)
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_the_suffix_array_finds_the_runs_that_counting_does(seed):
-    chance, rule = random.Random(seed), TemplateRule(run_tokens=5)
-    pages = [
-        [" ".join(chance.choices("abc", k=chance.randint(1, 8))) for _ in range(12)]
-        for _ in range(6)
-    ]
+def brute_force(pages, rule):
+    """The articles of one host's ``(blocks, marked)`` pages, by counting every run."""
 
     def runs_of(block):
-        tokens = ["<", *block.split(), ">"]
-        return [(*tokens[i : i + 5],) for i in range(max(len(tokens) - 4, 1))]
+        tokens, width = ["<", *block.split(), ">"], rule.run_tokens
+        return [(*tokens[i : i + width],) for i in range(max(len(tokens) - width + 1, 1))]
 
-    def is_unique(block):
-        shared = [(i, r) for i, r in enumerate(runs_of(block)) if sum(r in s for s in seen) >= 2]
+    def is_unique(block, bar):
+        shared = [(i, run) for i, run in enumerate(runs_of(block)) if holders[run] >= bar]
         covered = {i + j for i, run in shared for j in range(len(run))}
-        return len(covered) < 0.7 * (len(block.split()) + 2)
-
-    seen = [{run for block in page for run in runs_of(block)} for page in pages]
-    found = extraction.unique_blocks(pages, np.zeros(6, dtype=bool), rule)
-    assert found.tolist() == [is_unique(block) for page in pages for block in page]
+        return len(covered) < rule.coverage * (len(block.split()) + 2)
+
+    different = [{run for block in blocks for run in runs_of(block)} for blocks, _ in set(pages)]
+    holders = Counter(run for runs in different for run in runs)
+    bars = {
+        False: max(rule.pages, rule.share * len(different)),
+        True: max(rule.article_pages, rule.article_share * len(different)),
+    }
+    for blocks, marked in pages:
+        article = [block for block in blocks if is_unique(block, bars[marked])]
+        yield "\n".join(blocks if marked and not article else article)
+
+
+def random_host(seed):
+    """Pages over three words, some of them copies, whose runs repeat about as often as the bars."""
+    chance = random.Random(seed)
+
+    def page():
+        blocks = (" ".join(chance.choices("abc", k=chance.randint(1, 8))) for _ in range(12))
+        return tuple(blocks), chance.random() < seed % 3 / 2
+
+    pages = [page() for _ in range(1 + 2 * seed)]
+    return pages + chance.choices(pages, k=seed)
+
+
+@pytest.mark.parametrize("shard_pages", [5, 128])
+def test_the_suffix_arrays_find_what_counting_on_the_whole_host_does(
+    spark, monkeypatch, shard_pages
+):
+    monkeypatch.setattr(extraction, "SHARD_PAGES", shard_pages)
+    rule = TemplateRule(run_tokens=5, share=0.25, article_pages=3, article_share=0.5)
+    rows, expected = [], []
+    for seed in range(20):
+        pages = random_host(seed)
+        expected += brute_force(pages, rule)
+        for blocks, marked in pages:
+            page = "<article>" * marked + plain_page(*blocks)
+            rows.append((len(rows), f"//{seed}.example", page))
+    assert extracted(spark, rows, rule) == ordered(enumerate(expected))
+
+
+def test_words_with_one_sketch_are_not_taken_for_each_other(spark):
+    words = [f"w{n}" for n in range(2_000)]
+    sketches = sketch(tokenize(pa.array(words))[0])[1::3]
+    alike = list(compress(words, sketches == np.bincount(sketches).argmax()))
+    rows = [(n, "//a.example", plain_page("Home", word)) for n, word in enumerate(alike)]
+    assert len(alike) > 1
+    assert extracted(spark, rows) == list(enumerate(alike))
 
 
 def test_odd_rows(spark):
