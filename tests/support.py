@@ -95,7 +95,8 @@ def run_sql(data_dir, query):
     for table in SCHEMAS:
         path = Path(data_dir) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
     return pa.table(connection.sql(query))
 
 
