@@ -7,6 +7,7 @@ those numbers. The cost follows the pairs of folded rows instead of the pairs of
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from kinfold.model import Feeds
 from kinfold.operators import linking
 from kinfold.operators.frames import derive, summarize, union_all
 from kinfold.operators.match_counts import signed_keys
-from kinfold.operators.matching import as_side
+from kinfold.operators.matching import Side, as_side, with_match_keys
 from kinfold.operators.skew import lookup, pair_join
 from kinfold.rules import MatchRule
 from kinfold.session import side_by_side
@@ -55,6 +56,19 @@ def _merge_sides(pairs: DataFrame, prefer_known: bool) -> DataFrame:
     return linking.coalesce_by_priority(pairs.drop(*(f"right_{c}" for c in combined)), prefer_known)
 
 
+def _profiles(rows: DataFrame, rule: MatchRule) -> DataFrame:
+    """The different values of the rule's columns. Rows that share them match alike."""
+    return rows.select(*rule.columns).distinct()
+
+
+def _alone(rows: DataFrame, side: Side, others: DataFrame, rule: MatchRule) -> DataFrame:
+    """The rows of one side that match none of the others, found from their profiles alone."""
+    keys = with_match_keys(_profiles(rows, rule), rule, side)
+    offered = with_match_keys(_profiles(others, rule), rule, "right" if side == "left" else "left")
+    matched = lookup(keys, offered.select("match_key").distinct(), ["match_key"], "left_semi")
+    return as_side(lookup(rows, matched, rule.columns, "left_anti", null_safe=True), side)
+
+
 def _folded_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -72,8 +86,9 @@ def _folded_pairs(
         copies="sign * copies",
     )
     claims = left.select("match_key", "claim").distinct()
+    met = lookup(signed_keys(_profiles(right, rule), rule, "right"), claims, ["match_key"], "inner")
     right = derive(
-        lookup(signed_keys(right, rule, "right"), claims, ["match_key"], "inner"),
+        lookup(right, met.select(*rule.columns, "claim"), rule.columns, "inner", null_safe=True),
         **{column: f"IF(claim.wins.{column}, NULL, {column})" for column in contested},
     )
     left, right = (_fold(rows, ["claim", *keep]) for rows in (left, right))
@@ -94,10 +109,10 @@ def _link_folded(
     needed = [*keep, *rule.columns]
     *trusted, linked = sources.values()
     while trusted:
-        left, right = (linking.with_slots(_fold(rows, needed)) for rows in (trusted.pop(), linked))
+        left, right = (materialize(_fold(r, needed), "folded") for r in (trusted.pop(), linked))
         pairs = _folded_pairs(left, right, rule, needed if trusted else keep, prefer_known, thin)
-        alone = linking.unmatched_sides(left, right, rule)
-        linked = _merge_sides(union_all([pairs, alone]), prefer_known)
+        alone = _alone(left, "left", right, rule), _alone(right, "right", left, rule)
+        linked = _merge_sides(union_all([pairs, *alone]), prefer_known)
     return _fold(linked, keep)
 
 
@@ -130,6 +145,46 @@ def link_counted(
     return union_all(routes)
 
 
+def _pools(claimed: DataFrame, step: int) -> DataFrame:
+    """Each ``member`` with its ``pool``: a 128-bit hash of the rows that it brings to a step."""
+    row = f"to_json(struct({listed(c for c in claimed.columns if c != 'member')}))"
+    rows = claimed.where("member IS NOT NULL").selectExpr("member", f"{row} AS row")
+    halves = listed(f"STRING(bit_xor(xxhash64({half}, row)))" for half in range(2))
+    return summarize(rows, ["member"], pool=f"concat_ws(' ', '{step}', {halves})")
+
+
+def _crowded_members(sources: Feeds, rule: MatchRule, keep: Sequence[str], name: str) -> DataFrame:
+    """``link_members`` for one source's records in crowded blocks.
+
+    Members that bring the same rows to a step, once the values that will be overwritten are
+    blanked, go on as one pool. Only the result is repeated for the records of a pool.
+    """
+    pools = []
+
+    def pool_members(claimed: DataFrame) -> DataFrame:
+        if "member" not in claimed.columns:
+            return claimed
+        claimed = materialize(claimed, "unpooled")
+        pools.append(materialize(_pools(claimed, len(pools)), "pools"))
+        return derive(lookup(claimed, pools[-1], ["member"]), member="pool").drop("pool").distinct()
+
+    profile = _own(sources[name], [*keep, *rule.columns])
+    profiles = summarize(sources[name], profile, member="STRING(min(record_id))")
+    profiles = materialize(profiles, "profiles")
+    counted = {n: derive(rows, copies=_ONE) for n, rows in (sources | {name: profiles}).items()}
+    linked = _link_folded(counted, rule, [*keep, "member"], thin=pool_members)
+    linked = materialize(linked.where("member IS NOT NULL"), "member-links")
+
+    records = lookup(sources[name], profiles, profile, null_safe=True)
+    records = records.selectExpr(f"{literal(name)} AS feed", "record_id", "member")
+    for pooled in pools:
+        records = lookup(records, pooled, ["member"]).selectExpr(
+            "feed", "record_id", "explode(array_compact(array(member, pool))) AS member"
+        )
+    records = materialize(records, "members")
+    return pair_join(records, linked, "member", "record_id", listed(linked.columns)).drop("member")
+
+
 def link_members(
     sources: Feeds, rule: MatchRule, crowded: DataFrame | None, keep: Sequence[str]
 ) -> DataFrame:
@@ -143,16 +198,7 @@ def link_members(
     members = linking.link_steps(labelled, rule, None)[-1].selectExpr(
         *keep, f"stack({len(sources)}, {ids}) AS (feed, record_id)", f"{_ONE} AS copies"
     )
-
-    def crowded_members(name: str) -> DataFrame:
-        profile = _own(large[name], [*keep, *rule.columns])
-        profiles = materialize(summarize(large[name], profile, member="min(record_id)"), "profiles")
-        counted = {n: derive(rows, copies=_ONE) for n, rows in (large | {name: profiles}).items()}
-        linked = _link_folded(counted, rule, [*keep, "member"]).where("member IS NOT NULL")
-        records = lookup(large[name], profiles, profile, null_safe=True)
-        records = records.selectExpr(f"{literal(name)} AS feed", "record_id", "member")
-        return lookup(records, linked, ["member"], "inner").drop("member")
-
+    crowded_members = partial(_crowded_members, large, rule, keep)
     crowds = side_by_side(members.sparkSession, crowded_members, large).values()
     members = union_all([members.where("record_id IS NOT NULL"), *crowds])
     return _fold(members, ["feed", "record_id", *keep])

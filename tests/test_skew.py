@@ -192,6 +192,7 @@ def test_thinning_a_crowded_block_changes_no_contact(spark, tmp_path, hot_routes
     tables = {f"{feed}_feed": [one_of_the_crowd(n) for n in range(40)] for feed in FEEDS}
     data_dir = write_tables(tmp_path, **tables)
     jobs = ["resolve_contacts", "resolve_contacts_corrected", "group_date_bounds", "donor_profiles"]
+    jobs += ["contact_lineage", "match_fanout"]
     for name, future in run_together(spark, data_dir, jobs).items():
         assert_as_defined(future.result(), data_dir, name)
     sources, _ = linkable(staged_feeds(spark, data_dir))
