@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.sql import literal
+from kinfold.functions.sql import listed, literal
 from kinfold.llm.corpus import CHECKSUM
 from kinfold.llm.license_templates import RESERVED, TEMPLATES, UNRECOGNIZED
 from kinfold.operators.frames import derive, summarize
@@ -20,9 +20,6 @@ from kinfold.sources.scratch import materialize
 # The templates are broadcast, so their text may not be longer than this.
 MAX_TEMPLATE_CHARACTERS = 4 * 2**20
 
-# A passage without one of these, in lower case, says nothing about its licence.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "gpl", "cc by", "cc0")
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 _PARAGRAPH_END = r"\n\s*\n"
@@ -30,19 +27,42 @@ _SENTENCE_END = r"\n|(?<=[.;]) "
 # Lines that are not comments, which separate the comment blocks of a source file.
 _CODE_LINE = r"(?m)^(?![ \t]*(?:#|//|/?\*|--|;|%)).*\n?"
 _FILE = ("path", "checksum")
+# Bounds on a cosine leave this much room for its rounding.
+_SLACK = 1e-6
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``value`` computed once, where Spark would repeat it for every element."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _terms(text: str) -> str:
+    """Every word and number of a text, and every pair of neighbouring ones."""
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+    words = f"regexp_extract_all(lower({text}), {literal(_TERM)}, 0)"
+    return _let("words", words, f"concat(words, {pairs})")
+
 
+def _is_among(terms: Sequence[str]) -> str:
+    return f"term IN ({listed(map(literal, sorted(terms)))})" if terms else "FALSE"
 
-def _has_cue(text: str) -> str:
-    return f"{text} RLIKE {literal('(?i)' + '|'.join(CUES))}"
+
+def _has_cue(index: DataFrame, min_similarity: float) -> str:
+    """A condition that ``text`` meets if any passage of it can reach ``min_similarity``.
+
+    No cosine can exceed the length of a template's vector over the terms that the passage shares.
+    Each template sets its shortest terms aside for as long as they fall short together, so a
+    match needs one of its other terms, the cues.
+    """
+    reach = "sqrt(sum(weight * weight) OVER (PARTITION BY template ORDER BY length(term), term))"
+    cues = derive(index, reach=reach).where(F.col("reach") >= min_similarity - _SLACK)
+    is_cue = _is_among(cues.agg(F.collect_set("term")).first()[0])
+    return f"exists({_terms('text')}, term -> {is_cue})"
 
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The damped frequency ``tf`` of every word, number and pair of them in each ``text``."""
-    words = passages.selectExpr(
-        *keys, f"regexp_extract_all(lower(text), {literal(_TERM)}, 0) AS words"
-    )
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
+    terms = passages.selectExpr(*keys, f"explode({_terms('text')}) AS term")
     return summarize(terms, [*keys, "term"], tf="1 + ln(count(*))")
 
 
@@ -50,8 +70,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     """Per template and ``term``: its ``idf`` over the licences and its unit-length ``weight``."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
-    listed = F.from_json(F.lit(json.dumps(templates)), "ARRAY<ARRAY<STRING>>")
-    texts = spark.range(1, numPartitions=1).select(F.posexplode(listed))
+    wordings = F.from_json(F.lit(json.dumps(templates)), "ARRAY<ARRAY<STRING>>")
+    texts = spark.range(1, numPartitions=1).select(F.posexplode(wordings))
     texts = texts.selectExpr("pos AS template", "col[0] AS license", "col[1] AS text")
     terms = _term_frequencies(texts, ["template", "license"])
     holders = "size(collect_set(license) OVER (PARTITION BY term))"
@@ -64,22 +84,20 @@ def _idf(templates: Sequence[tuple[str, str]], holders: str) -> str:
     return f"1 + ln({len(dict(templates)) + 1} / ({holders} + 1))"
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """The sentences, paragraphs and comment blocks with a cue, and whole licence files."""
+def _passages(files: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """The sentences, paragraphs, comment blocks and whole licence files that could match."""
     pieces = ", ".join(
         f"split(text, {literal(border)})" for border in (_SENTENCE_END, _PARAGRAPH_END, _CODE_LINE)
     )
     whole = "IF(is_license_file, array(text), array())"
-    passages = f"array_distinct(filter(concat({pieces}, {whole}), p -> {_has_cue('p')}))"
-    found = files.where(_has_cue("text")).selectExpr(*_FILE, f"explode({passages}) AS text")
+    has_cue = _has_cue(index, min_similarity)
+    passages = f"explode(array_distinct(concat({pieces}, {whole}))) AS text"
+    found = files.where(has_cue).selectExpr(*_FILE, passages).where(has_cue)
     return derive(found, passage="unhex(sha2(text, 256))")
 
 
-def _best_matches(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
+def _best_matches(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The licence that each different ``passage`` has ``declared``, if any."""
-    index = materialize(_template_index(passages.sparkSession, templates), "templates")
     vocabulary = F.broadcast(index.select("term", "idf").distinct())
     distinct = passages.select("passage", "text").distinct()
     terms = _term_frequencies(distinct, ["passage"]).join(vocabulary, "term", "left")
@@ -146,8 +164,9 @@ def scan_licenses(
         directory="left(path, length(path) - length(substring_index(path, '/', -1)))",
         is_license_file=f"coalesce(path RLIKE {literal(_LICENSE_FILE)}, FALSE)",
     )
-    passages = materialize(_passages(files), "passages")
-    matched = lookup(passages, _best_matches(passages, templates, min_similarity), ["passage"])
+    index = materialize(_template_index(files.sparkSession, templates), "templates")
+    passages = materialize(_passages(files, index, min_similarity), "passages")
+    matched = lookup(passages, _best_matches(passages, index, min_similarity), ["passage"])
     declared = summarize(matched, _FILE, declared="max(declared)")
     scanned = materialize(lookup(files.drop("text"), declared, _FILE, null_safe=True), "scanned")
     own = "struct(declared IS NULL AS unrecognized, path, declared.license, declared.similarity)"

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from kinfold.llm import licenses
 from kinfold.llm.license_templates import RESERVED, TEMPLATES, UNRECOGNIZED
 from kinfold.llm.licenses import scan_licenses
 from tests.llm.support import frame, ordered, prose, rows_of
@@ -40,6 +41,30 @@ def test_a_notice_counts_anywhere_and_a_mention_does_not(spark):
     assert rows_of(found, "doc_id", "license") == list(enumerate(texts.values()))
 
 
+def test_a_notice_needs_no_particular_word(spark):
+    texts = {
+        "Released under CC-BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under CC-BY-SA 4.0.": "CC-BY-SA-4.0",
+        "CC-BY-4.0": "CC-BY-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        WORDING["ISC"][WORDING["ISC"].index("THE SOFTWARE") :]: "ISC",
+    }
+    files = [(f"{n}.txt", f"{prose(n, 40)}\n\n{text}") for n, text in enumerate(texts)]
+    found = scan(spark, [*files, ("LICENSE", WORDING["MIT"])])
+    assert rows_of(found, "doc_id", "license") == list(enumerate([*texts.values(), "MIT"]))
+
+
+@pytest.mark.parametrize("least", [0.3, 0.75, 1.0])
+def test_the_result_is_that_of_scoring_every_passage(spark, monkeypatch, least):
+    wordings = [text.split() for _, text in TEMPLATES]
+    files = [(None, "-".join(words)) for words in wordings]
+    files += [(None, " ".join(words[len(words) // 2 :])) for words in wordings]
+    files += [(None, " ".join([*words, prose(n, n % 40)])) for n, words in enumerate(wordings)]
+    found = ordered(scan(spark, files, min_similarity=least).collect())
+    monkeypatch.setattr(licenses, "_has_cue", lambda *_: "TRUE")
+    assert found == ordered(scan(spark, files, min_similarity=least).collect())
+
+
 def test_the_nearest_licence_file_is_inherited(spark):
     tree = [
         ("LICENSE", WORDING["MIT"], "MIT", "license_file", "LICENSE"),
