@@ -5,7 +5,9 @@ file that declares nothing inherits from the licence file of its nearest ancesto
 """
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ MAX_TEMPLATE_CHARACTERS = 4 * 2**20
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+_BETWEEN_TERMS = r"[^\p{L}\p{N}]*+"
 _PARAGRAPH_END = r"\n\s*\n"
+# Text without blank lines ends its paragraphs where a sentence and a line end together.
+_ANY_PARAGRAPH_END = rf"{_PARAGRAPH_END}|(?<=[.!?])[ \t\r]*\n"
 _SENTENCE_END = r"\n|(?<=[.;]) "
 # Lines that are not comments, which separate the comment blocks of a source file.
 _CODE_LINE = r"(?m)^(?![ \t]*(?:#|//|/?\*|--|;|%)).*\n?"
@@ -47,27 +52,61 @@ def _is_among(terms: Sequence[str]) -> str:
     return f"term IN ({listed(map(literal, sorted(terms)))})" if terms else "FALSE"
 
 
+def _spelling(terms: Iterable[str]) -> str:
+    """A pattern that finds the terms in lower-case text, branching on their first character."""
+
+    def rest(term: str) -> str:
+        end = r"(?!\p{L})" if term[-1].isalpha() else ""
+        return _BETWEEN_TERMS.join(map(re.escape, term[1:].split(" "))) + end
+
+    words, numbers = [], []
+    for first, alike in groupby(sorted(terms), lambda term: term[0]):
+        (words if first.isalpha() else numbers).append(f"{first}(?:{'|'.join(map(rest, alike))})")
+    return "|".join([rf"(?<!\p{{L}})(?:{'|'.join(words) or '(?!)'})", *numbers])
+
+
 def _has_cue(index: DataFrame, min_similarity: float) -> str:
     """A condition that ``text`` meets if any passage of it can reach ``min_similarity``.
 
     No cosine can exceed the length of a template's vector over the terms that the passage shares.
-    Each template sets its shortest terms aside for as long as they fall short together, so a
-    match needs one of its other terms, the cues.
+    Each template sets aside its short and widespread terms for as long as they fall short
+    together. A match thus needs one of its other terms, the cues.
     """
-    reach = "sqrt(sum(weight * weight) OVER (PARTITION BY template ORDER BY length(term), term))"
-    cues = derive(index, reach=reach).where(F.col("reach") >= min_similarity - _SLACK)
-    is_cue = _is_among(cues.agg(F.collect_set("term")).first()[0])
-    return f"exists({_terms('text')}, term -> {is_cue})"
+    order = "length(term) * idf, term"
+    reach = f"sqrt(sum(weight * weight) OVER (PARTITION BY template ORDER BY {order}))"
+    needed = derive(index, reach=reach).where(F.col("reach") >= min_similarity - _SLACK)
+    cues = set(needed.agg(F.collect_set("term")).first()[0])
+    shortest = (cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split(" ")))
+    return f"lower(text) RLIKE {literal(_spelling(shortest))}"
+
+
+def _is_mostly_known(index: DataFrame, min_similarity: float) -> str:
+    """A condition that ``text`` meets if it can reach ``min_similarity`` as a whole.
+
+    No cosine can exceed the share of a passage's length that lies in the templates' terms. Other
+    terms count only once here, which can only raise the share.
+    """
+    levels = summarize(index, ["idf"], terms="collect_set(term)").orderBy("idf").collect()
+    cases = "".join(f"WHEN {_is_among(terms)} THEN {idf}D " for idf, terms in levels)
+    idf = _let("term", "get(known, border)", f"CASE {cases}END") if levels else "NULL"
+    is_known = _is_among([term for _, terms in levels for term in terms])
+    borders = "filter(sequence(0, size(known)), i -> NOT get(known, i) <=> get(known, i - 1))"
+    weights = f"transform(borders, (border, i) -> (1 + ln(get(borders, i + 1) - border)) * {idf})"
+    squares = f"aggregate({weights}, 0D, (total, own) -> total + coalesce(own * own, 0))"
+    share = max(min_similarity - _SLACK, 0) ** 2
+    enough = f"{squares} * {1 - share}D >= size(array_except(terms, known)) * {share}D"
+    known = f"sort_array(filter(terms, term -> {is_known}))"
+    return _let("terms", _terms("text"), _let("known", known, _let("borders", borders, enough)))
 
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The damped frequency ``tf`` of every word, number and pair of them in each ``text``."""
+    """The ``uses`` and the damped frequency ``tf`` of every term in each ``text``."""
     terms = passages.selectExpr(*keys, f"explode({_terms('text')}) AS term")
-    return summarize(terms, [*keys, "term"], tf="1 + ln(count(*))")
+    return summarize(terms, [*keys, "term"], uses="count(*)", tf="1 + ln(count(*))")
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per template and ``term``: its ``idf`` over the licences and its unit-length ``weight``."""
+    """Per template and ``term``: ``uses``, ``idf`` over the licences and unit-length ``weight``."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     wordings = F.from_json(F.lit(json.dumps(templates)), "ARRAY<ARRAY<STRING>>")
@@ -77,22 +116,42 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     holders = "size(collect_set(license) OVER (PARTITION BY term))"
     terms = derive(terms, idf=_idf(templates, holders))
     length = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template))"
-    return terms.selectExpr("term", "idf", "template", "license", f"tf * idf / {length} AS weight")
+    weight = f"tf * idf / {length} AS weight"
+    return terms.selectExpr("term", "uses", "idf", "template", "license", weight)
 
 
 def _idf(templates: Sequence[tuple[str, str]], holders: str) -> str:
     return f"1 + ln({len(dict(templates)) + 1} / ({holders} + 1))"
 
 
+def _stretches(index: DataFrame) -> str:
+    """For each paragraph of ``text``, those that a template which starts in it could touch."""
+    lengths = summarize(index.where("term NOT LIKE '% %'"), ["template"], words="sum(uses)")
+    longest = lengths.agg(F.max("words")).first()[0] or 0
+    parts = f"split(text, {literal(_ANY_PARAGRAPH_END)})"
+    paragraphs = f"filter({parts}, p -> p RLIKE {literal(_TERM)})"
+    sizes = f"transform(paragraphs, p -> regexp_count(p, {literal(_TERM)}))"
+    touched = (
+        f"aggregate(slice(sizes, i + 2, {longest}), struct(1 AS taken, 0 AS words), (run, n) -> "
+        f"IF(run.words < {longest}, struct(run.taken + 1 AS taken, run.words + n AS words), run))"
+    )
+    stretches = f"transform(paragraphs, (p, i) -> slice(paragraphs, i + 1, {touched}.taken))"
+    return _let("paragraphs", paragraphs, _let("sizes", sizes, stretches))
+
+
 def _passages(files: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
-    """The sentences, paragraphs, comment blocks and whole licence files that could match."""
+    """The sentences, paragraphs, runs of them, comment blocks and licence files that may match."""
     pieces = ", ".join(
         f"split(text, {literal(border)})" for border in (_SENTENCE_END, _PARAGRAPH_END, _CODE_LINE)
     )
     whole = "IF(is_license_file, array(text), array())"
     has_cue = _has_cue(index, min_similarity)
-    passages = f"explode(array_distinct(concat({pieces}, {whole}))) AS text"
-    found = files.where(has_cue).selectExpr(*_FILE, passages).where(has_cue)
+    cued = materialize(files.where(has_cue).select(*_FILE, "is_license_file", "text"), "cued")
+    single = cued.selectExpr(*_FILE, f"explode(array_distinct(concat({pieces}, {whole}))) AS text")
+    stretches = cued.selectExpr(*_FILE, f"explode({_stretches(index)}) AS stretch")
+    prefixes = "transform(stretch, (p, i) -> array_join(slice(stretch, 1, i + 1), ' '))"
+    runs = stretches.selectExpr(*_FILE, f"explode({prefixes}) AS text")
+    found = single.union(runs).where(f"{has_cue} AND {_is_mostly_known(index, min_similarity)}")
     return derive(found, passage="unhex(sha2(text, 256))")
 
 
@@ -110,7 +169,7 @@ def _best_matches(passages: DataFrame, index: DataFrame, min_similarity: float)
     )
     # No cosine can exceed the share of a passage's length that lies in the templates' terms.
     hopeful = terms.where(F.expr("round(known_length / length, 9)") >= min_similarity)
-    products = hopeful.join(F.broadcast(index.drop("idf")), "term")
+    products = hopeful.join(F.broadcast(index.drop("uses", "idf")), "term")
     matches = summarize(
         products,
         ["passage", "template", "license"],
@@ -147,10 +206,11 @@ def scan_licenses(
     """The licence of each row of ``doc_id``, ``path`` and ``text``.
 
     ``templates`` pairs licence names with their wording. A header counts wherever it stands in a
-    text. Of the matches that reach ``min_similarity``, that with the most matched weight wins,
-    ties to the greater name, and any licence wins over "All rights reserved". A licence file
-    (``LICENSE``, ``COPYING`` and the like) that matches nothing is ``NOASSERTION``, and hides
-    those above it. Of several in a directory, the first recognized one by path counts.
+    text, in one paragraph or several. Of the matches that reach ``min_similarity``, that with the
+    most matched weight wins, ties to the greater name, and any licence wins over "All rights
+    reserved". A licence file (``LICENSE``, ``COPYING`` and the like) that matches nothing is
+    ``NOASSERTION``, and hides those above it. Of several in a directory, the first recognized one
+    by path counts.
 
     Returns one row per input row, repeated or not: ``doc_id``, the normalized ``path``,
     ``license``, its ``origin`` (``header``, ``license_file`` or ``inherited``), the cosine

@@ -1,6 +1,7 @@
 """Licence scans of file trees that are made up for the tests."""
 
 import math
+import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
@@ -29,6 +30,27 @@ def test_every_template_is_recognized_in_a_comment_above_code(spark):
     assert rows_of(found, "doc_id", "license") == ordered(enumerate(name for name, _ in TEMPLATES))
 
 
+def test_a_licence_of_several_paragraphs_is_matched_whole(spark):
+    border = r"\s+(?=The above copyright|TH(?:E|IS) SOFTWARE IS PROVIDED|\d\. )"
+    before, after = prose(1, 3_000), prose(2, 3_000)
+    layouts = [
+        ("{}", "\n\n"),
+        (f"# Title\r\n\r\n{before}\r\n\r\n{{}}\r\n\r\n{after}", "\r\n\r\n"),
+        (f'"""Helpers.\n\n{{}}\n"""\n\n{after}', "\n\n"),
+        (f"/*\n{{}}\n*/\n\n{after}", "\n  \n  "),
+        (f"{before}.\n{{}}\n{after}", "\n"),
+    ]
+    cases = [
+        (name, layout.format(re.sub(border, gap, WORDING[name].strip())))
+        for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")
+        for layout, gap in layouts
+    ]
+    found = scan(spark, [(f"{n}.txt", text) for n, (_, text) in enumerate(cases)])
+    assert rows_of(found, "doc_id", "license", "similarity") == ordered(
+        (n, name, 1.0) for n, (name, _) in enumerate(cases)
+    )
+
+
 def test_a_notice_counts_anywhere_and_a_mention_does_not(spark):
     texts = {
         f"{prose(1, 100_000)}. Licensed under CC BY-NC 4.0. {prose(2, 9)}": "CC-BY-NC-4.0",
@@ -62,6 +84,7 @@ def test_the_result_is_that_of_scoring_every_passage(spark, monkeypatch, least):
     files += [(None, " ".join([*words, prose(n, n % 40)])) for n, words in enumerate(wordings)]
     found = ordered(scan(spark, files, min_similarity=least).collect())
     monkeypatch.setattr(licenses, "_has_cue", lambda *_: "TRUE")
+    monkeypatch.setattr(licenses, "_is_mostly_known", lambda *_: "TRUE")
     assert found == ordered(scan(spark, files, min_similarity=least).collect())
 
 
