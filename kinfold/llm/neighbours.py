@@ -234,8 +234,7 @@ class PermutationIndex:
             raise ValueError("k must be positive")
         represent = partial(_represent_queries, pivots=self.pivots, prefix=self.prefix)
         answerable = usable_vectors(queries).where(F.lit(len(self.pivots) > 0))
-        # A segment is a random part of the index, so it rarely holds more of the best k than this.
-        watched = max(math.ceil(k / max(self.segments.count(), 1) ** 0.5), _LEAST_WATCHED)
+        watched = max(k, _LEAST_WATCHED)
         found = search_in_blocks(
             answerable.mapInArrow(
                 represent, "vec_id BIGINT, vector ARRAY<DOUBLE>, pivots ARRAY<INT>"

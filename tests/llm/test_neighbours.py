@@ -1,11 +1,15 @@
 """The permutation index, against computing every inner product."""
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kinfold.llm import queries, scaling
 from kinfold.llm.neighbours import PermutationIndex, Segment, nearest_pivots
+from kinfold.operators.frames import derive, union_all
 from tests.llm.support import frame, rows_of
 
 
@@ -48,6 +52,25 @@ def test_recall_over_several_segments_and_blocks(spark, monkeypatch, kind):
     assert recall(search(embeddings(spark, enumerate(matrix.tolist()))), matrix) >= 0.9
 
 
+def test_recall_over_seven_segments_of_wide_vectors_with_many_copies(spark, record_property):
+    matrix = np.random.default_rng(3).normal(size=(25_000, 384))
+    matrix[::3] = matrix[0]
+    columns = {"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}
+    found = recall(search(spark.createDataFrame(pa.table(columns))), matrix)
+    record_property("recall", found)
+    assert found >= 0.9
+
+
+def test_a_segment_is_searched_as_deeply_beside_any_number_of_others(spark):
+    matrix = np.random.default_rng(4).normal(size=(1_500, 48))
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    index, asked = PermutationIndex.build(table), table.where("vec_id % 5 = 0")
+    # These segments hold vectors that are too short to be among the best.
+    faint = derive(index.segments, vectors="transform(vectors, v -> transform(v, x -> x / 1e6))")
+    larger = replace(index, segments=union_all([index.segments, *[faint] * 6]))
+    assert sorted(larger.search(asked).collect()) == sorted(index.search(asked).collect())
+
+
 def test_the_inverted_files_give_the_footrule_distance(spark):
     matrix = np.random.default_rng(2).normal(size=(60, 8))
     table = embeddings(spark, enumerate(matrix.tolist()))
