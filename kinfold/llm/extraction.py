@@ -8,6 +8,9 @@ A large host is dealt into shards, each with a suffix array of its own. A run th
 the host hold is on at least ``n / shards`` pages of some shard, which *nominates* it. Nominees are
 then counted on all pages of the host, so the result does not depend on the shards. As that count
 also weeds out false nominees, the shards need only a short sketch of each word.
+
+What only one section of a large host repeats may be on a single page of each shard, so long runs
+are counted by their hashes instead, and each page is told which of its own are frequent.
 """
 
 from collections.abc import Iterator
@@ -45,7 +48,9 @@ class TemplateRule:
     A *run* is ``run_tokens`` tokens of a block, or all of a shorter block. It is boilerplate if
     it occurs on ``pages`` different pages of a host, and on a ``share`` of them. Articles quote
     each other, so in an element marked as the article it takes ``article_pages`` and
-    ``article_share``. A block goes if boilerplate covers a ``coverage`` of it.
+    ``article_share``. Where no article is marked, ``long_tokens`` tokens in a row are also
+    boilerplate once they are on ``long_pages`` pages, however large the host. A block goes if
+    boilerplate covers a ``coverage`` of it.
     """
 
     run_tokens: int = 6
@@ -54,10 +59,14 @@ class TemplateRule:
     article_pages: int = 5
     article_share: float = 0.8
     coverage: float = 0.7
+    long_tokens: int = 10
+    long_pages: int = 20
 
     def __post_init__(self):
         if min(self.run_tokens, self.share, self.article_share, self.coverage) <= 0:
             raise ValueError("run_tokens, both shares and coverage must be positive")
+        if self.long_tokens < 1 or self.long_pages < 2:
+            raise ValueError("long_tokens must be positive and long_pages at least 2")
 
 
 def _parse_pages(batches: Batches) -> Batches:
@@ -104,10 +113,28 @@ def _count_nominees(batches: Batches, width: int) -> Batches:
         )
 
 
+def _long_runs(tokens: np.ndarray, offsets: np.ndarray, rule: TemplateRule) -> Runs:
+    runs = Runs.of(tokens, offsets, max(rule.long_tokens, rule.run_tokens))
+    return runs.take(runs.stops - runs.starts == runs.width)
+
+
+def _list_long_runs(batches: Batches, rule: TemplateRule) -> Batches:
+    for batch in by_size(batches, _BATCH_BYTES):
+        tokens, offsets = tokenize(batch["text"])
+        runs = _long_runs(tokens, offsets, rule)
+        hashes = pa.array(runs.hashes(tokens, batch["host"]))
+        yield batch.drop_columns("text").take(runs.pages).append_column("run", hashes)
+
+
 def _articles(pages: pa.RecordBatch, marked: bool, rule: TemplateRule) -> Iterator[str]:
     tokens, offsets = tokenize(pages["text"])
-    runs = Runs.of(tokens, offsets, rule.run_tokens)
-    boilerplate = runs.take(_is_listed(runs.hashes(tokens, pages["host"]), pages["template"]))
+
+    def listed_in(column: str, runs: Runs) -> Runs:
+        return runs.take(_is_listed(runs.hashes(tokens, pages["host"]), pages[column]))
+
+    boilerplate = listed_in("template", Runs.of(tokens, offsets, rule.run_tokens))
+    if not marked:
+        boilerplate = boilerplate.union(listed_in("repeats", _long_runs(tokens, offsets, rule)))
     unique = iter((~boilerplate.fill_blocks(tokens, rule.coverage)).tolist())
     for text in pages["text"].to_pylist():
         article = "\n".join(compress(text.split("\n"), unique))
@@ -116,8 +143,9 @@ def _articles(pages: pa.RecordBatch, marked: bool, rule: TemplateRule) -> Iterat
 
 def _strip_templates(batches: Batches, rule: TemplateRule) -> Batches:
     for batch in by_size(batches, _BATCH_BYTES):
-        yield batch.filter(batch["template"].is_null()).select(["page_id", "url", "text"])
-        templated = batch.filter(batch["template"].is_valid())
+        affected = pc.or_(batch["template"].is_valid(), batch["repeats"].is_valid())
+        yield batch.filter(pc.invert(affected)).select(["page_id", "url", "text"])
+        templated = batch.filter(affected)
         for marked in (False, True):
             if len(pages := templated.filter(pc.equal(templated["marked"], marked))):
                 articles = pa.array(_articles(pages, marked, rule), batch["text"].type)
@@ -177,17 +205,14 @@ def _nominees(sketches: DataFrame, hosts: DataFrame, width: int) -> DataFrame:
     return store(summarize(nominated, ["host"], nominees="collect_set(run)"), "nominees")
 
 
-def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
+def _templates(
+    pages: DataFrame, copied: DataFrame, hosts: DataFrame, rule: TemplateRule
+) -> DataFrame:
     """The runs of each host's ``template``, for pages with and without a ``marked`` article.
 
     However large the host, a template has no more runs than its average page over the share.
     """
-    pages = parsed.where("host IS NOT NULL AND size > 0")
-    contents = summarize(pages, _CONTENT, original="min(place)", copies="count(*)")
-    copied = store(contents.where("copies > 1").drop("copies"), "copied-pages")
     different = _without_copies(pages, copied)
-    hosts = _plan_hosts(different, rule)
-
     sketches = pages.select(*_CONTENT, "place", "text").mapInArrow(
         _sketch_pages, "host BIGINT, content BIGINT, place BIGINT, sketch BINARY"
     )
@@ -203,6 +228,24 @@ def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
     return store(templates, "templates")
 
 
+def _long_repeats(different: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
+    """For each content without a marked article, its long runs that are ``repeats`` on its host.
+
+    A host can have any number of them, so they are listed by page. Where the host's own bar is no
+    higher, its template covers them already.
+    """
+    bar = max(rule.long_pages, rule.pages)
+    large = lookup(different, hosts.where(f"plain_bar > {bar}").select("host"), ["host"], "semi")
+    runs = large.select(*_CONTENT, "marked", "text").mapInArrow(
+        partial(_list_long_runs, rule=rule),
+        "host BIGINT, content BIGINT, marked BOOLEAN, run BIGINT",
+    )
+    counts = summarize(runs, ["host", "run"], pages="count(DISTINCT content)")
+    frequent = store(counts.where(f"pages >= {bar}").drop("pages"), "frequent-runs")
+    found = lookup(runs.where("NOT marked"), frequent, ["host", "run"], "semi")
+    return store(summarize(found, _CONTENT, repeats="collect_set(run)"), "long-repeats")
+
+
 def extract_main_text(pages: DataFrame, rule: TemplateRule | None = None) -> DataFrame:
     """The article in the whole ``html`` of each page, as ``page_id``, ``url`` and ``text``.
 
@@ -218,7 +261,13 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule | None = None) -> Dat
     """
     rule = rule or TemplateRule()
     parsed = _read_pages(pages)
-    judged = lookup(parsed, _templates(parsed, rule), ["host", "marked"])
-    return judged.select("page_id", "url", "text", "host", "marked", "template").mapInArrow(
+    hosted = parsed.where("host IS NOT NULL AND size > 0")
+    contents = summarize(hosted, _CONTENT, original="min(place)", copies="count(*)")
+    copied = store(contents.where("copies > 1").drop("copies"), "copied-pages")
+    different = _without_copies(hosted, copied)
+    hosts = _plan_hosts(different, rule)
+    judged = lookup(parsed, _templates(hosted, copied, hosts, rule), ["host", "marked"])
+    judged = lookup(judged, _long_repeats(different, hosts, rule), _CONTENT)
+    return judged.drop("content", "size", "place").mapInArrow(
         partial(_strip_templates, rule=rule), "page_id BIGINT, url STRING, text STRING"
     )

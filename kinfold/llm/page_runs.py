@@ -65,6 +65,15 @@ class Runs:
         """The runs that a mask or a list of indices chooses."""
         return Runs(self.width, self.pages[chosen], self.starts[chosen], self.stops[chosen])
 
+    def union(self, other: "Runs") -> "Runs":
+        """These runs, followed by others of the same stream."""
+        return Runs(
+            max(self.width, other.width),
+            np.append(self.pages, other.pages),
+            np.append(self.starts, other.starts),
+            np.append(self.stops, other.stops),
+        )
+
     def suffix_groups(self, tokens: np.ndarray) -> np.ndarray:
         """A number that equal runs share, as their suffixes are neighbours in the suffix array."""
         lengths = np.full(len(tokens), self.width)

@@ -60,6 +60,23 @@ def test_a_template_without_markup_hints_goes_only_on_its_own_host(spark, monkey
     assert extracted(spark, rows) == ordered(expected)
 
 
+def test_the_footer_of_one_section_goes_however_large_the_host(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "SHARD_PAGES", 10)
+    footer, quote = prose(-1, 25), prose(-2, 30)
+    articles = [
+        [prose(n + 9, 40), *["Short heading"] * (n < 40), *[quote, quote] * (n < 19)]
+        for n in range(300)
+    ]
+    rows = [
+        (n, "//a.example", plain_page(*blocks, *[f"{footer} page {n}"] * (n < 20)))
+        for n, blocks in enumerate(articles)
+    ]
+    expected = list(enumerate(map("\n".join, articles)))
+    rows += [rows[0], (-1, "//a.example", f"<article>a<p>{footer}"), (-2, "//b.example", footer)]
+    expected += [expected[0], (-1, f"a\n{footer}"), (-2, footer)]
+    assert extracted(spark, rows) == ordered(expected)
+
+
 def test_a_marked_article_loses_a_notice_but_not_what_its_copies_share(spark):
     notice, story = prose(-1, 12), prose(-2, 50)
     rows = [(n, "//a.example", f"<article><p>{prose(n + 9, 30)}<p>{notice}") for n in range(6)]
