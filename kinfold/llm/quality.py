@@ -1,49 +1,52 @@
 """Scoring whole documents for quality with a byte-level convolutional network."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm import byte_cnn
-from kinfold.llm.arrays import offsets_of, ranges
+from kinfold.llm.arrays import offsets_of
 from kinfold.llm.batches import Batches, binary_array, by_size, byte_view
 from kinfold.llm.byte_cnn import ByteCnn
 from kinfold.llm.corpus import TEXT_BYTES, keyed_texts
-from kinfold.operators.frames import summarize
+from kinfold.operators.frames import small_frame, summarize
 from kinfold.operators.skew import lookup
 
 THRESHOLD = 0.7
 
 
-def _sample_chunks(batches: Batches, limit: int) -> Batches:
+def _sample_chunks(batches: Batches) -> Batches:
     for batch in by_size(batches, 2**18):
         data, offsets = byte_view(batch["text"])
         texts, starts, stops = byte_cnn.chunk_bounds(offsets)
-        available = np.bincount(texts)
-        counts = np.minimum(available, limit)
-        rows = np.repeat(np.arange(len(batch)), counts)
-        spread = ranges(0, counts) * (available[rows] - 1) // np.maximum(counts[rows] - 1, 1)
-        chosen = offsets_of(available)[rows] + spread
-        symbols = byte_cnn.chunk_symbols(data, starts[chosen], stops[chosen])
-        chunks = binary_array(symbols.ravel(), offsets_of(counts) * byte_cnn.CHUNK_BYTES)
+        symbols = byte_cnn.chunk_symbols(data, starts, stops).ravel()
+        chunks = binary_array(symbols, offsets_of(np.bincount(texts)) * byte_cnn.CHUNK_BYTES)
         yield batch.select(["doc_id", "label"]).append_column("chunks", chunks)
 
 
+def _within_bytes(sample: DataFrame, room: int) -> DataFrame:
+    """The sampled documents that, taken in the order of their ``lot``, still find room."""
+    taken = []
+    for row in sample.orderBy("lot", "doc_id").collect():
+        if row.size <= room:
+            taken.append((row.doc_id, row.label))
+            room -= row.size
+    return small_frame(sample.sparkSession, taken, "doc_id BIGINT, label INT")
+
+
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     sample_rows: int = 4_000,
-    sample_chunks: int = 16,
+    sample_bytes: int = 16 * 2**20,
     steps: int = 300,
     seed: int = 0,
 ) -> ByteCnn:
     """Learn the ``quality`` of ``labels``, 0 or 1 by ``doc_id``, from the texts alone.
 
-    The network is fitted on a random sample of at most ``sample_rows`` labelled documents, and
-    of each on at most ``sample_chunks`` chunks spread evenly from its start to its end.
+    The network is fitted on a random sample of at most ``sample_rows`` labelled documents with
+    at most ``sample_bytes`` in all. Every byte of a sampled document is read.
 
     Null labels and labels without a document are ignored. Repeated labels vote, a tie counting
     as 1, and of several texts under one id the greatest is used. If no label is 0 the model
@@ -53,10 +56,12 @@ def fit_quality_model(
     votes = summarize(votes.dropna(), ["doc_id"], label="IF(avg(vote) < 0.5, 0, 1)")
     texts = keyed_texts(documents)
     usable = lookup(votes, texts.select("doc_id").distinct(), ["doc_id"], "semi")
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample_rows)
-    labelled = texts.join(F.broadcast(sample), "doc_id")
+    drawn = usable.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+    drawn = texts.join(F.broadcast(drawn.orderBy("lot").limit(sample_rows)), "doc_id")
+    sizes = summarize(drawn, ["doc_id", "label", "lot"], size="max(length(text))")
+    labelled = texts.join(F.broadcast(_within_bytes(sizes, sample_bytes)), "doc_id")
     examples = summarize(labelled, ["doc_id", "label"], text="max(text)").mapInArrow(
-        partial(_sample_chunks, limit=sample_chunks), "doc_id BIGINT, label INT, chunks BINARY"
+        _sample_chunks, "doc_id BIGINT, label INT, chunks BINARY"
     )
     examples = examples.toArrow().sort_by("doc_id")
     chunks = [

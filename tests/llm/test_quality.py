@@ -54,6 +54,21 @@ def test_junk_at_the_end_of_a_very_long_text_lowers_its_score(spark, model):
     assert scores[1] > max(scores[2], 0.7) > scores[3]
 
 
+@pytest.mark.parametrize(("options", "taken"), [({}, 6), ({"sample_bytes": 70_000}, 3)])
+def test_sampled_documents_are_learned_whole(spark, monkeypatch, options, taken):
+    monkeypatch.setattr(byte_cnn, "train", lambda texts, *_: texts)
+    texts = [prose(n, 5_000).encode("ascii", "ignore")[:20_000] for n in range(6)]
+    corpus = documents(spark, enumerate(text.decode() for text in texts))
+    votes = labels(spark, [(n, n % 2) for n in range(6)])
+
+    def spelled(chunks):
+        symbols = np.append(chunks[0], chunks[1:, byte_cnn.OVERLAP_BYTES :])
+        return symbols[:20_000].astype(np.uint8).tobytes()
+
+    learned = set(map(spelled, quality.fit_quality_model(corpus, votes, **options)))
+    assert len(learned) == taken and learned <= set(texts)
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "one"), (3, "one"), (9, junk(1, 50))]
     corpus = documents(spark, rows)
