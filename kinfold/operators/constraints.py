@@ -2,29 +2,31 @@
 
 Records start as *units*: those that confirmed pairs connect, unless that contradicts a denied
 pair. In a group that holds a denied pair, units then merge along links, strongest first, wherever
-no denied pair lies between them. A task does that for a bounded piece of a group. A larger group
-is dealt into pieces again, twice as large each time, until its remaining units have met.
+no denied pair lies between them. A task does that for a bounded piece of a group. What the pieces
+of a larger group leave is merged by joins, pass by pass, until no allowed link is left.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import count, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from kinfold.functions.sql import array_of
+from kinfold.functions.sql import array_of, listed
 from kinfold.operators import clustering
 from kinfold.operators.frames import derive, summarize, union_all
 from kinfold.operators.skew import lookup
 from kinfold.sources.scratch import materialize
 
-# The units of one group that a task merges in the first pass.
+# The units of one group that a task merges, on average.
 PIECE_UNITS = 100_000
 
 # Denied pairs are read first, then confirmed pairs, and last the links through a wildcard name.
 _DENIED, _CONFIRMED, _NAMED, _WILDCARD = range(4)
 _TURNS = array_of(_NAMED if group.core == "TRUE" else _WILDCARD for group in clustering.LINK_GROUPS)
+_LINK = ("turn", "anchor", "kind")
+_BOTH_WAYS = "stack(2, unit, other, other, unit) AS (unit, other)"
 
 
 def _merge_piece(rows: Iterable[tuple]) -> Iterator[tuple[int, int]]:
@@ -79,24 +81,78 @@ def _connect(nodes: DataFrame, links: DataFrame, denied: DataFrame, label: str)
     return materialize(flagged.drop("cluster"), label)
 
 
+def _merged(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Replace each ``unit`` by its ``person``, if it has one."""
+    return derive(lookup(rows, people, ["unit"]), unit="coalesce(person, unit)").drop("person")
+
+
+def _allowed_pairs(entries: DataFrame, denied: DataFrame) -> DataFrame:
+    """Pairs of a ``unit`` and an ``other`` that may merge, some for each link that offers it any.
+
+    A unit that is denied ``n`` others finds a partner among any ``n + 2`` cores of a link, so the
+    pairs of a large link are never all listed.
+    """
+    place = f"BIGINT(row_number() OVER (PARTITION BY {listed(_LINK)} ORDER BY unit)) AS place"
+    cores = entries.where("is_core").selectExpr(*_LINK, place, "unit AS other")
+    sized = lookup(entries, summarize(entries, _LINK, cores="count_if(is_core)"), _LINK)
+    sized = lookup(sized, summarize(denied, ["unit"], denials="count(*)"), ["unit"])
+    places = "explode(sequence(1L, least(cores, coalesce(denials, 0) + 2))) AS place"
+    tried = sized.selectExpr("group", *_LINK, "unit", places)
+    pairs = lookup(tried, cores, [*_LINK, "place"], "inner").where("unit <> other")
+    return lookup(pairs, denied, ["unit", "other"], "anti").select("group", "turn", "unit", "other")
+
+
+def _disjoint_merges(allowed: DataFrame, denied: DataFrame, seed: int) -> DataFrame:
+    """Each ``unit`` that joins a ``person`` in one pass, along its group's strongest links.
+
+    Units that have more partners than any of these stay, and their partners join them. Of two
+    that are denied each other and choose the same, the greater waits.
+    """
+    turns = summarize(allowed, ["group"], turn="min(turn)")
+    arcs = lookup(allowed, turns, ["group", "turn"], "semi").selectExpr(_BOTH_WAYS).distinct()
+    rank = f"struct(count(*) AS partners, xxhash64({seed}, unit) AS lot, unit)"
+    ranks = summarize(arcs, ["unit"], rank=rank)
+    ranked = lookup(lookup(arcs, ranks, ["unit"]), ranks.toDF("other", "other_rank"), ["other"])
+    upward = materialize(ranked.where("rank < other_rank"), "upward-pairs")
+    offers = lookup(upward, upward.selectExpr("unit AS other").distinct(), ["other"], "anti")
+    moves = summarize(offers, ["unit"], person="max_by(other, other_rank)")
+    rivals = lookup(denied.where("unit > other"), moves, ["unit"], "inner")
+    waiting = lookup(rivals, moves.toDF("other", "person"), ["other", "person"], "semi")
+    return lookup(moves, waiting.select("unit").distinct(), ["unit"], "anti")
+
+
+def _merge_across_pieces(units: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge units by joins until every link between two of them would join a denied pair."""
+    entries = links.join(units, "node")
+    for seed in count():
+        entries = summarize(entries, ["group", *_LINK, "unit"], is_core="bool_or(is_core)")
+        entries = materialize(entries, "unit-links")
+        ends = entries.where(f"turn = {_DENIED}").withColumnRenamed("unit", "member")
+        denied = summarize(ends, _LINK, unit="min(member)", other="max(member)")
+        denied = denied.where("unit <> other").selectExpr(_BOTH_WAYS).distinct()
+        allowed = _allowed_pairs(entries.where(f"turn <> {_DENIED}"), denied)
+        allowed = materialize(allowed, "allowed-pairs")
+        if allowed.isEmpty():
+            return units
+        people = materialize(_disjoint_merges(allowed, denied, seed), "merges")
+        units = materialize(_merged(units, people), "merged-units")
+        entries = _merged(entries, people)
+
+
 def _divide(units: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the units of contested groups until each is a whole person."""
-    finished, limit = [], PIECE_UNITS
-    while True:
-        sizes = summarize(units, ["group"], pieces=f"ceil(count(DISTINCT unit) / {limit})")
-        units = derive(lookup(units, sizes, ["group"]), piece=f"xxhash64(unit, {limit}) % pieces")
-        units = materialize(derive(units, piece="abs(piece)"), "units")
-        order = ["group", "piece", "turn", "anchor", "kind"]
-        entries = summarize(links.join(units, "node"), [*order, "unit"], is_core="bool_or(is_core)")
-        entries = entries.select(*order, "is_core", "unit").repartition("group", "piece")
-        entries = entries.sortWithinPartitions(*order, entries["is_core"].desc(), "unit")
-        people = entries.mapInPandas(_merge_pieces, "unit BIGINT, person BIGINT")
-        units = derive(lookup(units, people, ["unit"]), unit="coalesce(person, unit)")
-        units = materialize(units.select("node", "group", "unit", "pieces"), "merged-units")
-        finished.append(units.where("pieces = 1").select("node", "unit"))
-        units, limit = units.where("pieces > 1").drop("pieces"), 2 * limit
-        if units.isEmpty():
-            return union_all(finished)
+    sizes = summarize(units, ["group"], pieces=f"ceil(count(DISTINCT unit) / {PIECE_UNITS})")
+    piece = f"abs(xxhash64(unit, {PIECE_UNITS}) % pieces)"
+    units = materialize(derive(lookup(units, sizes, ["group"]), piece=piece), "units")
+    order = ["group", "piece", *_LINK]
+    entries = summarize(links.join(units, "node"), [*order, "unit"], is_core="bool_or(is_core)")
+    entries = entries.select(*order, "is_core", "unit").repartition("group", "piece")
+    entries = entries.sortWithinPartitions(*order, entries["is_core"].desc(), "unit")
+    people = entries.mapInPandas(_merge_pieces, "unit BIGINT, person BIGINT")
+    units = materialize(_merged(units, people).drop("piece"), "merged-units")
+    if not (dealt := units.where("pieces > 1")).isEmpty():
+        units = union_all([units.where("pieces = 1"), _merge_across_pieces(dealt, links)])
+    return units.select("node", "unit")
 
 
 def apply_verdicts(nodes: DataFrame, verdicts: DataFrame) -> DataFrame:

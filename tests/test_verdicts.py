@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 from kinfold.operators import constraints
+from kinfold.operators.frames import small_frame, summarize
 from kinfold.plans.stewardship import apply_steward_verdicts
 from kinfold.sources.dataset import REVIEWED_FEEDS
+from kinfold.sources.scratch import materialize
 from tests.hostile import hostile_tables
 from tests.support import defined_rows, run_sql, write_tables
 
@@ -59,6 +61,28 @@ def test_the_sample_tables(spark, medium_dir):
     check(apply_steward_verdicts(spark, medium_dir).collect(), medium_dir)
 
 
+def test_pieces_do_not_grow_with_a_long_chain(spark, monkeypatch):
+    sizes = []
+
+    def measure(rows, label):
+        rows = materialize(rows, label)
+        if "piece" in rows.columns:
+            pieces = summarize(rows, ["piece"], size="count(DISTINCT unit)")
+            sizes.extend(piece.size for piece in pieces.collect())
+        return rows
+
+    monkeypatch.setattr(constraints, "PIECE_UNITS", 4)
+    monkeypatch.setattr(constraints, "materialize", measure)
+    links = [(constraints._NAMED, n, 0, True, n + end) for n in range(63) for end in (0, 1)]
+    links += [(constraints._DENIED, 0, 63, True, node) for node in (0, 63)]
+    schema = "turn INT, anchor BIGINT, kind BIGINT, is_core BOOLEAN, node BIGINT"
+    units = spark.range(64).selectExpr("id AS node", "0L AS group", "id AS unit")
+    person = dict(constraints._divide(units, small_frame(spark, links, schema)).collect())
+    assert person[0] != person[63]
+    assert sum(person[n] != person[n + 1] for n in range(63)) == 1
+    assert max(sizes) <= 3 * constraints.PIECE_UNITS
+
+
 def test_contradictions_in_a_group_of_many_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(constraints, "PIECE_UNITS", 30)
     tables, chance = hostile_tables(seed=3), random.Random(3)
