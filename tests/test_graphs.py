@@ -4,6 +4,8 @@ import random
 from collections import defaultdict, deque
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinfold.operators import components
@@ -46,6 +48,17 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, settings, node_
     assert set().union(*found.values()) == {node for edge in edges for node in edge}
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 1_000_000])
+def test_a_task_contracts_a_large_partition_a_bounded_part_at_a_time(batch_rows):
+    src = np.arange(0, 2_000_000, 2)
+    edges = pa.table({"src": src, "dst": src + 1, "src_rank": src, "dst_rank": src + 1})
+    parts = list(components._local_leaders(iter(edges.to_batches(batch_rows))))
+    assert max(map(len, parts)) < 300_000
+    found = pa.Table.from_batches(parts).sort_by("node")
+    assert np.array_equal(found["node"], np.arange(2_000_000))
+    assert np.array_equal(found["leader"], np.repeat(src, 2))
+
+
 def test_distances_when_the_short_way_crosses_pieces(spark):
     long_way = [(0, True, a, b) for a, b in pairwise(range(200))]
     short_way = [(1, True, 0, 500), (2, True, 500, 501), (1, True, 501, 150)]
