@@ -5,15 +5,17 @@ and through nameless records that match everyone. Here each cluster is linked an
 evidence that points to one person. Clusters can split but never merge.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from kinfold.functions.keys import STANDARD_KEYS
 from kinfold.functions.names import similar_names
-from kinfold.functions.sql import commonest, is_one_of, listed, literal, present
+from kinfold.functions.sql import is_one_of, listed, present, top_vote
 from kinfold.operators.blocking import COMMUNAL_NAMES
-from kinfold.operators.clustering import LinkGroup, cluster_records
-from kinfold.operators.frames import derive, melt, summarize
-from kinfold.operators.skew import lookup
+from kinfold.operators.clustering import LinkGroup, memberships, with_clusters
+from kinfold.operators.frames import derive, summarize
+from kinfold.operators.skew import Totals, lookup, within_groups
 from kinfold.sources.scratch import materialize
 
 IDENTIFIERS = ("phone_key", "email_key", "ip_address")
@@ -21,58 +23,88 @@ IDENTIFIERS = ("phone_key", "email_key", "ip_address")
 # Mailboxes that belong to a function of a company rather than to a person.
 ROLE_MAILBOXES = ("admin", "contact", "hello", "info", "office", "sales", "support", "team")
 
+_KEYS = (*STANDARD_KEYS, "ip_address")
+_VALUE = ("value", "identifier")
+
 
-def _without_filler_names(records: DataFrame, within: str, max_sharers: int) -> DataFrame:
+def _without_filler_names(
+    nodes: DataFrame, clusters: DataFrame, within: str, max_sharers: int
+) -> DataFrame:
     """Blank a name in a cluster that uses it at many company domains, none with the majority."""
     name = [within, "name_key"]
-    named = records.where(present("name_key", "domain_key"))
-    votes = summarize(named, [*name, "domain_key"], n="count(*)")
+    sizes = summarize(clusters, [within], n="count(*)")
+    large = lookup(clusters, sizes.where(f"n > {max_sharers}"), [within], "left_semi")
+    named = nodes.where(present("name_key")).join(large.hint("merge"), "node")
+    named = materialize(named.select("node", *name, "domain_key"), "named")
+    votes = summarize(named.where(present("domain_key")), [*name, "domain_key"], n="count(*)")
     names = summarize(votes, name, is_filler=f"count(*) > {max_sharers} AND 2 * max(n) <= sum(n)")
-    flagged = lookup(records, names.where("is_filler"), name)
+    fillers = lookup(named, names.where("is_filler"), name, "inner").select("node", "is_filler")
+    flagged = nodes.join(materialize(fillers, "fillers"), "node", "left")
     return derive(flagged, name_key="IF(is_filler, NULL, name_key)").drop("is_filler")
 
 
-def _holders(records: DataFrame, max_sharers: int) -> DataFrame:
+def _holders(uses: DataFrame, totals: Totals, max_sharers: int) -> DataFrame:
     """Whom each phone, email or address stands for when it is used under a name, or under none.
 
     Variants of the value's commonest name count as that name, and a nameless use goes to it if
     it has half of the named uses. A value with many names and no such lead stands for nobody.
     """
-    value = ["identifier", "value"]
-    uses = melt(records, ["name_key"], IDENTIFIERS, *value).where("value IS NOT NULL")
-    votes = summarize(uses, [*value, "name_key"], n="count(*)")
-    usual = summarize(votes, value, usual=f"coalesce({commonest('name_key', 'n')}, '')")
+    votes = totals(uses, [*_VALUE, "name_key"], n="count(*)", first_use="min(node)")
+    polled = totals(
+        votes,
+        _VALUE,
+        usual=top_vote("name_key", "n"),
+        names="count_if(name_key IS NOT NULL AND node = first_use)",
+    )
+    polled = derive(polled.drop("n", "first_use"), usual="coalesce(usual.value, '')")
     is_usual = f"name_key IS NULL OR {similar_names('name_key', 'usual')}"
-    held = derive(lookup(votes, usual, value), holder=f"IF({is_usual}, usual, name_key)")
-    held = materialize(held, "uses")
-    shares = summarize(
-        held,
-        value,
-        names="count(name_key)",
-        lead="sum(CASE WHEN name_key IS NULL THEN 0 WHEN holder = usual THEN n ELSE -n END)",
+    shares = totals(
+        derive(polled, holder=f"IF({is_usual}, usual, name_key)"),
+        _VALUE,
+        lead="sum(CASE WHEN name_key IS NULL THEN 0 WHEN holder = usual THEN 1 ELSE -1 END)",
     )
-    trusted = lookup(held, shares, value).where(
-        f"lead >= 0 OR name_key IS NOT NULL AND names <= {max_sharers}"
+    trusted = f"lead >= 0 OR name_key IS NOT NULL AND names <= {max_sharers}"
+    return derive(shares, holder=f"IF({trusted}, holder, NULL)")
+
+
+def _with_holders(nodes: DataFrame, max_sharers: int) -> DataFrame:
+    """Add each identifier's holder. Only those that are not the record's own name are joined."""
+    cells = listed(f"{number}, {key}" for number, key in enumerate(IDENTIFIERS))
+    uses = nodes.selectExpr(
+        "node", "name_key", f"stack({len(IDENTIFIERS)}, {cells}) AS (identifier, value)"
+    )
+    held = within_groups(
+        uses.where("value IS NOT NULL"), _VALUE, partial(_holders, max_sharers=max_sharers)
     )
-    return materialize(trusted.selectExpr(*value, "name_key", "holder"), "holders")
+    others = summarize(
+        held.where("NOT holder <=> name_key").repartition("node"),
+        ["node"],
+        others="map_from_entries(collect_list(struct(identifier, holder)))",
+    )
+    holders = {
+        f"{key}_holder": f"IF(map_contains_key(others, {number}), others[{number}], name_key)"
+        for number, key in enumerate(IDENTIFIERS)
+    }
+    return derive(nodes.join(others.hint("merge"), "node", "left"), **holders).drop("others")
 
 
-def split_clusters(records: DataFrame, within: str, max_sharers: int = COMMUNAL_NAMES) -> DataFrame:
-    """Add a finer ``cluster`` to standardized records that are grouped by the column ``within``.
+def split_clusters(
+    nodes: DataFrame, clusters: DataFrame, within: str, max_sharers: int = COMMUNAL_NAMES
+) -> DataFrame:
+    """Add a finer ``cluster`` to the rows of ``clusters``.
 
     Records that are equal in every key are never separated. A name is no evidence if its cluster
     uses it at more than ``max_sharers`` domains, nor is a value that has more names than that.
+
+    Args:
+        nodes: Stored, standardized records, each with a unique ``node``.
+        clusters: A stored row for each ``node``, grouped by the column ``within``.
     """
-    every_key = f"struct({listed(STANDARD_KEYS)}, ip_address)"
-    keyed = derive(records, profile=f"sha2(to_json({every_key}), 256)")
-    held = _without_filler_names(materialize(keyed, "keyed"), within, max_sharers)
-    held = materialize(held, "named")
-    holders = _holders(held, max_sharers)
-    for identifier in IDENTIFIERS:
-        own = holders.where(f"identifier = {literal(identifier)}").selectExpr(
-            f"value AS {identifier}", "name_key", f"holder AS {identifier}_holder"
-        )
-        held = lookup(held, own, [identifier, "name_key"], null_safe=True)
+    keyed = nodes.selectExpr("node", *_KEYS, "name_key AS given_name")
+    named = _without_filler_names(keyed, clusters, within, max_sharers)
+    named = derive(named, filler="IF(name_key IS NULL, given_name, NULL)").drop("given_name")
+    placed = clusters.select("node", within).hint("merge")
+    held = _with_holders(named, max_sharers).join(placed, "node", "left")
     # A nameless record follows its phone, and its email only if that is the same person's own.
     is_role = is_one_of("substring_index(email_key, '@', 1)", ROLE_MAILBOXES)
     doubtful_email = f"{is_role} OR NOT {similar_names('phone_key_holder', 'email_key_holder')}"
@@ -82,8 +114,13 @@ def split_clusters(records: DataFrame, within: str, max_sharers: int = COMMUNAL_
         ip_address_holder="IF(name_key IS NULL, NULL, ip_address_holder)",
     )
     both_own = f"{present('email_key_holder', 'phone_key_holder')} AND NOT {is_role}"
+    # Most holders repeat the name, and only the others are stored.
+    holders = [f"{key}_holder" for key in IDENTIFIERS]
+    packed = {c: f"IF({c} <=> name_key, NULL, struct({c} AS other))" for c in holders}
+    unpacked = {c: f"IF({c} IS NULL, name_key, {c}.other)" for c in holders}
+    held = derive(materialize(derive(held, **packed), "held", compact=True), **unpacked)
     evidence = [
-        ("profile",),
+        (f"to_json(array({listed(_KEYS)}, filler))",),
         # A value that never comes with a name links its records only within one company.
         *((key, f"IF({key}_holder = '', domain_key, {key}_holder)") for key in IDENTIFIERS),
         ("name_key", "domain_key"),
@@ -92,4 +129,4 @@ def split_clusters(records: DataFrame, within: str, max_sharers: int = COMMUNAL_
         ("email_key", f"IF({both_own}, phone_key, NULL)"),
     ]
     groups = [LinkGroup((within, *values)) for values in evidence]
-    return cluster_records(held, groups).selectExpr(*records.columns, "cluster")
+    return with_clusters(clusters, memberships(held, groups))

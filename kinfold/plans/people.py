@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.functions.keys import FILLER_PHONE_KEY, STANDARD_KEYS, phone_key
+from kinfold.functions.keys import FILLER_PHONE_KEY, phone_key
 from kinfold.functions.sql import listed, literal, present
 from kinfold.model import DATES
 from kinfold.operators import clustering
@@ -70,21 +70,25 @@ def split_overmerged_clusters(
     belongs to within that cluster, and whether the cluster was split. A name or value with more
     than ``max_sharers`` domains or names counts as a filler.
     """
-    clustered = clustering.with_roots(clustering.cluster_records(_records(spark, data_dir)))
-    keyed = standardize(clustered).selectExpr(
-        *RECORD,
-        *STANDARD_KEYS,
-        "ip_address",
-        f"struct({listed(ROOT)}, cluster_size) AS original",
+    nodes = clustering.as_nodes(standardize(_records(spark, data_dir)), compact=True)
+    clusters = clustering.with_clusters(nodes, clustering.memberships(nodes))
+    clusters = materialize(clusters.selectExpr("node", *RECORD, "cluster AS original"), "clusters")
+    split = split_clusters(nodes, clusters, "original", max_sharers)
+    members = materialize(split.drop("node"), "members")
+    people = clustering.per_cluster(members, original="min(original)", person_size="count(*)")
+    people = materialize(people, "people")
+    originals = summarize(
+        people, ["original"], root=f"min(struct({listed(ROOT)}))", cluster_size="sum(person_size)"
     )
-    people = split_clusters(keyed, "original", max_sharers)
-    return clustering.with_roots(people.selectExpr(*RECORD, "original", "cluster")).selectExpr(
+    people = lookup(people, originals.hint("merge"), ["original"]).hint("merge")
+    return lookup(members.drop("original"), people, ["cluster"]).selectExpr(
         *RECORD,
-        "original.*",
+        "root.*",
+        "cluster_size",
         "root_feed AS person_feed",
         "root_id AS person_id",
-        "cluster_size AS person_size",
-        "cluster_size < original.cluster_size AS was_split",
+        "person_size",
+        "person_size < cluster_size AS was_split",
     )
 
 

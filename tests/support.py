@@ -74,6 +74,8 @@ def lower_size_limits(patch):
     patch.setattr(match_counts, "LIST_LIMIT", 4)
     patch.setattr(skew, "TILE_ROWS", 3)
     patch.setattr(skew, "RUN_COPIES", 2)
+    patch.setattr(skew, "GROUP_ROWS", 40)
+    patch.setattr(skew, "SAMPLE_STEP", 2)
     patch.setattr(tracing, "PIECE_RECORDS", 60)
     patch.setattr(similarity, "BUCKET_LIMIT", 3)
     patch.setattr(assignment, "WALK_LIMIT", 100)
@@ -120,6 +122,16 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame that has not run yet, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(rows):
+    """The lines of ``plan_of`` that shuffle rows by a key."""
+    return [line for line in plan_of(rows).splitlines() if "Exchange hashpartitioning" in line]
+
+
 def assert_as_defined(result, data_dir, name):
     """Check a result's columns and rows against its SQL definition."""
     expected = run_sql(data_dir, statements.load(name))
