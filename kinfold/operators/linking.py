@@ -66,8 +66,10 @@ def unmatched_sides(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataF
     right_keys = matching.with_match_keys(right, rule, "right")
 
     def unmatched(rows: DataFrame, keys: DataFrame, other_keys: DataFrame) -> DataFrame:
-        offered = other_keys.select("match_key").distinct()
-        return rows.join(lookup(keys, offered, ["match_key"], "left_semi"), "slot", "left_anti")
+        # Both tables grow with the rows, so neither is broadcast through the driver.
+        offered = other_keys.select("match_key").distinct().hint("merge")
+        matched = lookup(keys, offered, ["match_key"], "left_semi").hint("merge")
+        return rows.join(matched, "slot", "left_anti")
 
     return union_all(
         [
