@@ -43,7 +43,9 @@ def linkable(
     if "rapid" in sources:
         latest = dedupe_sightings(sources["rapid"], preset, rule.ignore_case)
         # Crowded blocks take a route of their own, which reads the sightings a second time.
-        sources["rapid"] = latest if crowded is None else materialize(latest, "sightings")
+        if crowded is not None:
+            latest = materialize(latest, "sightings", compact=True)
+        sources["rapid"] = latest
     return sources, crowded
 
 
@@ -85,7 +87,8 @@ def count_combined(
     combined = folding.link_counted(
         sources, EMAIL_RULE, crowded, CONTACT_COLUMNS, not preset.unknown_is_value, thin
     )
-    return derive(materialize(combined, "combined"), copies=folding.as_count("copies"))
+    combined = materialize(combined, "combined", compact=True)
+    return derive(combined, copies=folding.as_count("copies"))
 
 
 def combine_counted(staged: Feeds, preset: Preset = LITERAL, every_row: bool = False) -> DataFrame:

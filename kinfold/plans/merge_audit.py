@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.cells import date_text, or_unknown
-from kinfold.functions.sql import present
+from kinfold.functions.sql import listed, present
 from kinfold.model import CONTACT_COLUMNS, CONTACT_KEY
 from kinfold.operators import resolution
 from kinfold.operators.cleaning import standardize
@@ -91,13 +91,19 @@ def lost_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_rule_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the emails whose published contacts change under the corrected preset.
 
-    Ids and intent signals are left out of the comparison, because they differ everywhere.
+    Ids and intent signals are left out of the comparison, because they differ everywhere. The
+    contacts of an email are compared by a 128-bit hash, which is far cheaper to shuffle.
     """
-    content = [column for column in CONTACT_COLUMNS if column != "intent_signals"]
+    shown = ["email_address", "do_not_call"]
+    hashed = [column for column in CONTACT_COLUMNS if column not in (*shown, "intent_signals")]
+    # A hash skips nulls, so they are marked.
+    cells = [f"{column} IS NULL, {column}" for column in hashed]
+    halves = {"high": f"xxhash64(1, {listed(cells)})", "low": f"xxhash64(2, {listed(cells[::-1])})"}
+    content = [*shown, *halves]
 
     def merged(name: str) -> DataFrame:
         contacts = resolution.merge(_combined(spark, data_dir, PRESETS[name]), PRESETS[name])
-        return contacts.selectExpr(*content, f"copies AS {name}_rows")
+        return derive(contacts, **halves).selectExpr(*content, f"copies AS {name}_rows")
 
     both = union_all(side_by_side(spark, merged, PRESETS).values())
     totals = {f"{name}_rows": f"coalesce(sum({name}_rows), 0)" for name in PRESETS}

@@ -1,8 +1,9 @@
 """Tables that grow with the input stay off the driver, and are shuffled sparingly."""
 
 from kinfold.operators import linking, matching
+from kinfold.plans import merge_audit
 from kinfold.rules import NAME_RULE
-from tests.support import plan_of
+from tests.support import assert_as_defined, plan_of, shuffles
 
 
 def test_the_rows_of_crowded_blocks_are_never_broadcast(spark):
@@ -16,3 +17,9 @@ def test_the_rows_of_crowded_blocks_are_never_broadcast(spark):
     alone = linking.unmatched_sides(left, right, NAME_RULE)
     assert "Broadcast" not in plan_of(pairs) + plan_of(alone)
     assert (pairs.count(), alone.count()) == (20, 60)
+
+
+def test_presets_are_compared_without_shuffling_by_every_column(spark, small_dir):
+    changes = merge_audit.compare_rule_presets(spark, small_dir)
+    assert [line for line in shuffles(changes) if "title" in line] == []
+    assert_as_defined(changes, small_dir, "compare_rule_presets")
