@@ -14,8 +14,9 @@ from kinfold.functions.cells import is_known
 from kinfold.functions.sql import listed, literal, present
 from kinfold.model import DETAILS, FEEDS
 from kinfold.operators.blocking import RAPID_AND_CRM
-from kinfold.operators.frames import derive, small_frame, stack_feeds, summarize
+from kinfold.operators.frames import derive, small_frame, stack_feeds, summarize, union_all
 from kinfold.operators.matching import subsets
+from kinfold.operators.skew import deal_groups
 from kinfold.sources.dataset import keyed_records, staged_feeds
 
 WEIGHED_FIELDS = ("name_key", "email_key", "phone_key", "title")
@@ -28,13 +29,8 @@ MARGIN = 1e-9
 Pattern = frozenset[str]
 
 
-def count_agreement_patterns(records: DataFrame) -> dict[Pattern, int]:
-    """How many rapid and crm pairs of one domain agree on exactly each set of fields.
-
-    No pair is formed. The pairs that agree on at least a set of fields are a sum of products of
-    group sizes, and subtracting the larger sets from that leaves the exact counts.
-    """
-    patterns = subsets(WEIGHED_FIELDS)
+def _pairs_per_group(records: DataFrame, patterns: list[tuple[str, ...]]) -> DataFrame:
+    """The ``pairs`` in each group of a domain's records that agree on a numbered ``pattern``."""
     profiles = summarize(
         records,
         ["domain_key", *WEIGHED_FIELDS],
@@ -51,11 +47,23 @@ def count_agreement_patterns(records: DataFrame) -> dict[Pattern, int]:
         for number, pattern in enumerate(patterns)
     )
     masked = f"stack({len(patterns)}, {listed(masks)}) AS (pattern, {listed(WEIGHED_FIELDS)})"
-    groups = summarize(
+    return summarize(
         profiles.selectExpr("domain_key", "rapid", "crm", masked).where("pattern IS NOT NULL"),
         ["pattern", "domain_key", *WEIGHED_FIELDS],
         pairs="CAST(sum(rapid) AS DECIMAL(18)) * CAST(sum(crm) AS DECIMAL(18))",
     )
+
+
+def count_agreement_patterns(records: DataFrame) -> dict[Pattern, int]:
+    """How many rapid and crm pairs of one domain agree on exactly each set of fields.
+
+    No pair is formed. The pairs that agree on at least a set of fields are a sum of products of
+    group sizes, and subtracting the larger sets from that leaves the exact counts. A record is
+    shuffled once, with its domain; only a hot domain is spread over the tasks pattern by pattern.
+    """
+    patterns = subsets(WEIGHED_FIELDS)
+    parts = deal_groups(records.where(present("domain_key")), ["domain_key"])
+    groups = union_all(_pairs_per_group(part, patterns) for part in parts if part is not None)
     at_least = dict(summarize(groups, ["pattern"], pairs="sum(pairs)").collect())
 
     exactly: dict[Pattern, int] = {}

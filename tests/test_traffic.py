@@ -1,7 +1,7 @@
 """Tables that grow with the input stay off the driver, and are shuffled sparingly."""
 
 from kinfold.operators import linking, matching
-from kinfold.plans import merge_audit
+from kinfold.plans import calibration, merge_audit
 from kinfold.rules import NAME_RULE
 from tests.support import assert_as_defined, plan_of, shuffles
 
@@ -23,3 +23,17 @@ def test_presets_are_compared_without_shuffling_by_every_column(spark, small_dir
     changes = merge_audit.compare_rule_presets(spark, small_dir)
     assert [line for line in shuffles(changes) if "title" in line] == []
     assert_as_defined(changes, small_dir, "compare_rule_presets")
+
+
+def test_agreement_patterns_are_counted_without_shuffling_each(spark, small_dir, monkeypatch):
+    frame, dealt = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recording(rows):
+        dealt.extend(shuffles(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    weights = calibration.estimate_match_weights(spark, small_dir)
+    assert len([line for line in dealt if "domain_key" in line]) == 1
+    assert_as_defined(weights, small_dir, "estimate_match_weights")
