@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from kinfold.llm import queries, tokenizing
 from kinfold.llm.token_store import Shard, TokenStore, write_tokens
@@ -41,6 +41,31 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_of_letters_go_straight_to_the_model(encoders, monkeypatch):
+    tokenizer, _ = encoders
+    by_word = tokenizing.WordEncoder(tokenizer)
+    monkeypatch.setattr(by_word, "_ids", lambda text: pytest.fail(f"normalized {text!r}"))
+    text = "Plain words SHOUTED Grüße and ŁÓDŹ"
+    ids, _ = by_word.encode(pa.array([text], pa.binary()))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("variant", ["as it is", "decomposed", "prefixed", "added word"])
+def test_every_letter_is_encoded_as_the_tokenizer_does(variant):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if variant == "decomposed":
+        tokenizer.normalizer = normalizers.NFD()
+    elif variant == "prefixed":
+        steps = [pre_tokenizers.Whitespace(), pre_tokenizers.ByteLevel(add_prefix_space=True)]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    elif variant == "added word":
+        tokenizer.add_tokens(["aqq"])
+    assert tokenizing.encodes_by_word(tokenizer)
+    text = " ".join(f"{c} a{c}{c}z {c}E" for c in map(chr, range(0x400)))
+    ids, _ = tokenizing.WordEncoder(tokenizer).encode(pa.array([text], pa.binary()))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(
     ("size", "kinds"),
     [(0, 1), (1, 1), (511, 2), (512, 3), (3_000, 256), (3_000, 257), (99_000, 10**6)],
