@@ -5,7 +5,7 @@ a shortest path crosses from one piece to another, not how long the path is.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kinfold.operators.frames import derive, summarize
@@ -13,17 +13,18 @@ from kinfold.operators.skew import lookup, shuffle_partitions
 from kinfold.sources.scratch import materialize
 
 # Small pieces are searched together, about this many arcs at a time.
-ARCS_PER_SEARCH = 1_000_000
+ARCS_PER_SEARCH = 100_000
 
 _UNREACHED = 2**62
 
 
-def _search(arcs: pd.DataFrame) -> pd.DataFrame:
+def _search(arcs: pa.Table) -> pa.Table:
     """Breadth-first search from all arcs whose source has a known ``distance``."""
-    ends, vertices = pd.factorize(np.concatenate([arcs["src"], arcs["dst"]]))
-    src, dst = np.split(ends, 2)
+    ends = pa.concat_arrays([*arcs["src"].chunks, *arcs["dst"].chunks]).dictionary_encode()
+    vertices = ends.dictionary.to_numpy()
+    src, dst = np.split(ends.indices.to_numpy(), 2)
     distance = np.full(len(vertices), _UNREACHED)
-    distance[src] = arcs["distance"]
+    distance[src] = arcs["distance"].to_numpy()
     degree = np.bincount(src, minlength=len(vertices))
     list_end, neighbours = np.cumsum(degree), dst[np.argsort(src)]
 
@@ -37,7 +38,7 @@ def _search(arcs: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(distance, targets[better], offers[better])
         frontier = np.unique(targets[better])
     reached = distance < _UNREACHED
-    return pd.DataFrame({"vertex": vertices[reached], "distance": distance[reached]})
+    return pa.table({"vertex": vertices[reached], "distance": distance[reached]})
 
 
 def _advance(arcs: DataFrame, frontier: DataFrame, searches: int) -> DataFrame:
@@ -47,7 +48,7 @@ def _advance(arcs: DataFrame, frontier: DataFrame, searches: int) -> DataFrame:
         distance=f"coalesce(distance, {_UNREACHED})",
         piece=f"pmod(xxhash64(piece), {searches})",
     )
-    reached = seeded.groupBy("piece").applyInPandas(_search, "vertex BIGINT, distance BIGINT")
+    reached = seeded.groupBy("piece").applyInArrow(_search, "vertex BIGINT, distance BIGINT")
     return summarize(reached, ["vertex"], distance="min(distance)")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kinfold.operators import components
+from kinfold.operators import components, paths
 from kinfold.operators.frames import small_frame
 from kinfold.operators.paths import shortest_distances
 from kinfold.plans import people
@@ -72,6 +72,20 @@ def test_distances_when_the_short_way_crosses_pieces(spark):
     assert dict(distances.collect()) == reachable(plain, 0) | reachable(plain, 1_000)
 
 
+def test_many_small_pieces_are_searched_a_few_at_a_time(spark, settings, monkeypatch):
+    def count_arcs(arcs):
+        return pa.table({"vertex": arcs["src"][:1], "distance": [len(arcs)]})
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(paths, "_search", count_arcs)
+    arcs = spark.range(1, 800_001).selectExpr(
+        "id AS piece", "FALSE AS is_cut", "id AS src", "-id AS dst"
+    )
+    sizes = values(shortest_distances(arcs, spark.range(1).toDF("vertex")), "distance")
+    assert sum(sizes) == 800_000
+    assert max(sizes) < 120_000
+
+
 def test_a_visitor_who_changes_phone_and_address_in_turn_is_traced(spark, tmp_path):
     sightings = [
         record(email_address=None, phone_number=f"p{n // 2}", ip_address=f"i{(n + 1) // 2}")
