@@ -21,6 +21,8 @@ from kinfold.sources.scratch import materialize
 
 # The units of one group that a task merges, on average.
 PIECE_UNITS = 100_000
+# A group is dealt into a further piece for every so many denied pairs of its units.
+PIECE_DENIALS = 500_000
 
 # Denied pairs are read first, then confirmed pairs, and last the links through a wildcard name.
 _DENIED, _CONFIRMED, _NAMED, _WILDCARD = range(4)
@@ -86,6 +88,13 @@ def _merged(rows: DataFrame, people: DataFrame) -> DataFrame:
     return derive(lookup(rows, people, ["unit"]), unit="coalesce(person, unit)").drop("person")
 
 
+def _denied_units(entries: DataFrame) -> DataFrame:
+    """Each pair of a ``unit`` and a greater ``other`` of its ``group`` that must stay apart."""
+    ends = entries.where(f"turn = {_DENIED}").withColumnRenamed("unit", "member")
+    pairs = summarize(ends, ["group", *_LINK], unit="min(member)", other="max(member)")
+    return pairs.where("unit <> other").select("group", "unit", "other").distinct()
+
+
 def _allowed_pairs(entries: DataFrame, denied: DataFrame) -> DataFrame:
     """Pairs of a ``unit`` and an ``other`` that may merge, some for each link that offers it any.
 
@@ -139,13 +148,41 @@ def _merge_across_pieces(units: DataFrame, links: DataFrame) -> DataFrame:
         entries = _merged(entries, people)
 
 
+def _piece(unit: str) -> str:
+    """Which of its group's ``pieces`` a unit is dealt to."""
+    return f"abs(xxhash64({unit}, {PIECE_UNITS}) % pieces)"
+
+
+def _piece_counts(units: DataFrame, denied: DataFrame) -> DataFrame:
+    """How many ``pieces`` each ``group`` needs for a task to hold their units and denied pairs."""
+    by_units = summarize(units, ["group"], needed=f"count(DISTINCT unit) / {PIECE_UNITS}")
+    by_denials = summarize(denied, ["group"], needed=f"count(*) / {PIECE_DENIALS}")
+    return summarize(union_all([by_units, by_denials]), ["group"], pieces="ceil(max(needed))")
+
+
+def _denials_within_pieces(denied: DataFrame, counts: DataFrame) -> DataFrame:
+    """Both ends of the denied pairs that lie in one piece; no others can stop a merge there."""
+    inside = lookup(denied, counts, ["group"]).where(f"{_piece('unit')} = {_piece('other')}")
+    return inside.selectExpr(
+        "group",
+        f"{_piece('unit')} AS piece",
+        f"{_DENIED} AS turn",
+        "unit AS anchor",
+        "other AS kind",
+        "TRUE AS is_core",
+        "explode(array(unit, other)) AS unit",
+    )
+
+
 def _divide(units: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the units of contested groups until each is a whole person."""
-    sizes = summarize(units, ["group"], pieces=f"ceil(count(DISTINCT unit) / {PIECE_UNITS})")
-    piece = f"abs(xxhash64(unit, {PIECE_UNITS}) % pieces)"
-    units = materialize(derive(lookup(units, sizes, ["group"]), piece=piece), "units")
+    denied = materialize(_denied_units(links.join(units, "node")), "denied-units")
+    counts = materialize(_piece_counts(units, denied), "piece-counts")
+    units = materialize(derive(lookup(units, counts, ["group"]), piece=_piece("unit")), "units")
     order = ["group", "piece", *_LINK]
-    entries = summarize(links.join(units, "node"), [*order, "unit"], is_core="bool_or(is_core)")
+    linked = links.where(f"turn <> {_DENIED}").join(units, "node")
+    entries = summarize(linked, [*order, "unit"], is_core="bool_or(is_core)")
+    entries = union_all([entries, _denials_within_pieces(denied, counts)])
     entries = entries.select(*order, "is_core", "unit").repartition("group", "piece")
     entries = entries.sortWithinPartitions(*order, entries["is_core"].desc(), "unit")
     people = entries.mapInPandas(_merge_pieces, "unit BIGINT, person BIGINT")

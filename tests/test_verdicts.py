@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 
 from kinfold.operators import constraints
 from kinfold.operators.frames import small_frame, summarize
@@ -83,6 +84,41 @@ def test_pieces_do_not_grow_with_a_long_chain(spark, monkeypatch):
     assert max(sizes) <= 3 * constraints.PIECE_UNITS
 
 
+def divide_holding(spark, monkeypatch, most_denials, units, linked, denied):
+    """The person of each node of one group, if no task needs more than so many denied pairs."""
+    merge, denial = constraints._merge_piece, constraints._DENIED
+
+    def merge_few(rows):
+        rows = list(rows)
+        if (held := len({link for turn, link, *_ in rows if turn == denial})) > most_denials:
+            raise ValueError(f"a task held {held} denied pairs at once")
+        return merge(rows)
+
+    monkeypatch.setattr(constraints, "_merge_piece", merge_few)
+    links = [(constraints._NAMED, nodes[0], 0, True, node) for nodes in linked for node in nodes]
+    links += [(denial, *pair, True, node) for pair in denied for node in pair]
+    schema = "turn INT, anchor BIGINT, kind BIGINT, is_core BOOLEAN, node BIGINT"
+    units = small_frame(spark, enumerate(units), "node BIGINT, unit BIGINT")
+    units = units.selectExpr("node", "0L AS group", "unit")
+    return dict(constraints._divide(units, small_frame(spark, links, schema)).collect())
+
+
+def test_a_task_holds_no_repeated_or_outside_denials(spark, monkeypatch):
+    units = [0] * 20 + [20] * 20 + [40]
+    denied = [(a, b) for a in range(20) for b in (*range(20, 40), *range(100, 120))]
+    person = divide_holding(spark, monkeypatch, 1, units, [range(41)], denied)
+    assert [n for n in range(41) if person[n] == person[0]] == [*range(20), 40]
+    assert [n for n in range(41) if person[n] == person[20]] == [*range(20, 40)]
+
+
+def test_pieces_do_not_grow_with_the_denied_pairs(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "PIECE_DENIALS", 200, raising=False)
+    linked, denied = [(n, n + 40) for n in range(40)], combinations(range(40), 2)
+    person = divide_holding(spark, monkeypatch, 200, range(80), linked, denied)
+    assert len(set(person.values())) == 40
+    assert all(person[a] == person[b] for a, b in linked)
+
+
 def test_contradictions_in_a_group_of_many_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(constraints, "PIECE_UNITS", 30)
     tables, chance = hostile_tables(seed=3), random.Random(3)
